@@ -7,7 +7,10 @@ and the daily snapshots, which is what the stored fact table holds.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.functions.numbers import finite
+from snapmart.analytics.prices import on_adjacent_day
+from snapmart.functions.dates import HOUR, day_start, micros
+from snapmart.functions.numbers import finite, log_of
+from snapmart.models.star import identified
 from snapmart.operators.joins import lookup
 from snapmart.reports.requests import member_quotes, top_movers
 from snapmart.session import materialize
@@ -24,7 +27,17 @@ FALLING = (
 _HEDGES = "about|almost|another|around|by|just|nearly|roughly|some"
 _MOVE = rf"\b({RISING}|{FALLING})(?: (?:{_HEDGES}))* [+-]?(\d[\d,]*(?:\.(\d+))?) ?(?:%|percent)"
 _WORD = r"[\p{L}\p{N}]+"
+_LINKING_WORDS = "also|closed|ended|has|is|was|which"
+
+# A 24-hour change moves all day, and a writer saw it at some moment near the day's end. So
+# a fair figure may differ from the last snapshot's by some points plus a share of its size,
+# and by more, like a random walk, if that snapshot was already old when the day ended.
+DRIFT_POINTS = 2.0
+DRIFT_SHARE = 0.3
+FRESH_FOR = 2 * HOUR
+
 _LIST_DAY = ("watchlist_id", "full_date")
+_CLAIM = ("reply_id", "claim_no")
 
 
 def mover_check(commentary: DataFrame, watchlists: DataFrame, daily: DataFrame) -> DataFrame:
@@ -62,69 +75,83 @@ def claims(commentary: DataFrame) -> DataFrame:
     )
     statement, verb, figure, decimals = (F.regexp_extract("piece", _MOVE, n) for n in range(4))
     sign = F.when(verb.rlike(f"^({FALLING})$"), -1).otherwise(1)
+    lead_in = F.concat(F.lit(" "), F.array_join(_words(F.regexp_replace("piece", _MOVE, "")), " "))
     return stated.select(
         "reply_id",
         "watchlist_id",
         "snapshot_date",
         (F.col("index") + 1).cast("long").alias("claim_no"),
         statement.alias("statement"),
-        _words(F.regexp_replace("piece", _MOVE, "")).alias("lead_in"),
+        F.regexp_replace(lead_in, f"( ({_LINKING_WORDS})){{1,3}}$", "").alias("lead_in"),
         (sign * F.translate(figure, ",", "").cast("double")).alias("stated_change"),
         F.pow(10, -F.length(decimals)).alias("last_digit"),
     )
 
 
-def check_claims(commentary: DataFrame, watchlists: DataFrame, daily: DataFrame) -> DataFrame:
-    """Compare each stated move with the 24-hour change of the coin that it is about.
+def _evidence(daily: DataFrame) -> DataFrame:
+    """Per coin and day: the labels that name it, its change, and how far off a fair figure can be."""
+    price = log_of("price_usd")
+    from_closes = 100 * F.expm1(price - on_adjacent_day(price, -1))
+    # The feed also says 0 when it knows no change.
+    reported = finite("price_change_24h")
+    change = F.coalesce(F.nullif(reported, F.lit(0.0)), from_closes, reported)
+    day_end = F.unix_micros(day_start(F.date_add("full_date", 1)))
+    staleness = F.greatest((day_end - F.unix_micros("fetched_at")) / micros(FRESH_FOR), F.lit(1))
+    drift = (DRIFT_POINTS + DRIFT_SHARE * F.abs("change")) * F.sqrt(staleness)
+    labels = F.array_distinct(F.array(_words(F.col("coin_name")), _words(F.col("symbol"))))
+    changes = identified(daily).withColumn("change", change)
+    return changes.select("coin_id", "full_date", labels.alias("labels"), "change", drift.alias("drift"))
+
 
-    That coin is the list member whose name or symbol stands just before the move, apart from
-    a linking word such as 'was'. The longest such label wins, and among coins that share it,
-    the one that fits the figure best. The ``verdict`` is 'wrong_direction', 'wrong_figure' if
-    the figure is off by more than its rounding allows, 'unverifiable' if the coin or its
-    change is unknown, and otherwise 'confirmed'.
+def _subjects(stated: DataFrame, watchlists: DataFrame, daily: DataFrame) -> DataFrame:
+    """For each claim, the evidence on the list member whose name or symbol ends its lead-in.
+
+    The longest such label wins, and among coins that share it, the one that fits best.
+    Keyed by its last word, a label meets only the claims that it might belong to.
     """
-    lead_in = F.concat(F.lit(" "), F.array_join("lead_in", " "))
-    subject = F.regexp_replace(lead_in, r"( (also|closed|ended|has|is|was|which))+$", "")
-    stated = materialize(
-        claims(commentary)
-        .withColumnRenamed("snapshot_date", "full_date")
-        .withColumn("lead_in", subject)
-        .withColumn("last_word", F.substring_index("lead_in", " ", -1))
-    )
-    names = F.array_distinct(F.array(_words(F.col("coin_name")), _words(F.col("symbol"))))
-    labelled = daily.select(
-        "coin_id", "full_date", names.alias("labels"), finite("price_change_24h").alias("change")
-    )
-    # Keyed by its last word, a label meets only the claims that it might belong to.
     labels = (
-        member_quotes(stated, watchlists, labelled)
-        .withColumn("label", F.explode("labels"))
-        .withColumns({"last_word": F.try_element_at("label", F.lit(-1))})
-        .withColumn("label", F.concat(F.lit(" "), F.array_join("label", " ")))
+        member_quotes(stated, watchlists, _evidence(daily))
+        .withColumn("words", F.explode("labels"))
+        .withColumn("label", F.concat(F.lit(" "), F.array_join("words", " ")))
+        .withColumn("last_word", F.substring_index("label", " ", -1))
     )
-    claimed, actual = F.col("stated_change"), F.col("change")
-    best_fit = F.struct(-F.length("label"), actual.isNull(), F.abs(claimed - actual), "coin_id")
-    subjects = (
-        lookup(stated, labels, [*_LIST_DAY, "last_word"], "inner")
-        .where(F.col("lead_in").endswith(F.col("label")))
-        .groupBy("reply_id", "claim_no")
-        .agg(F.min_by("coin_id", best_fit).alias("coin_id"), F.min_by(actual, best_fit).alias("change"))
+    keyed = stated.withColumn("last_word", F.substring_index("lead_in", " ", -1))
+    misfit = F.abs(F.col("stated_change") - F.col("change"))
+    best_first = F.struct(-F.length("label"), misfit.isNull(), misfit, "coin_id")
+    return (
+        lookup(keyed, labels.where(F.size("words") > 0), [*_LIST_DAY, "last_word"], "inner")
+        .where(F.endswith("lead_in", "label"))
+        .groupBy(*_CLAIM)
+        .agg(F.min_by(F.struct("coin_id", "change", "drift"), best_first).alias("subject"))
+        .select(*_CLAIM, "subject.*")
     )
+
+
+def check_claims(commentary: DataFrame, watchlists: DataFrame, daily: DataFrame) -> DataFrame:
+    """Compare each stated move with the 24-hour change of the coin that it is about.
+
+    The ``verdict`` is 'consistent' if rounding and the change's drift over the day explain
+    the difference, and otherwise 'wrong_direction' or 'wrong_figure'. It is 'unverifiable'
+    if the coin is not on the list or its change is unknown.
+    """
+    stated = materialize(claims(commentary).withColumnRenamed("snapshot_date", "full_date"))
+    claimed, actual = F.col("stated_change"), F.col("change")
+    tolerance = F.col("drift") + F.col("last_digit") / 2
     verdict = (
         F.when(actual.isNull(), "unverifiable")
-        .when(F.abs(claimed - actual) <= F.col("last_digit") / 2 + 1e-9, "confirmed")
+        .when(F.abs(claimed - actual) <= tolerance, "consistent")
         .when(claimed * actual < 0, "wrong_direction")
         .otherwise("wrong_figure")
     )
-    return lookup(stated, subjects, ["reply_id", "claim_no"]).select(
-        "reply_id",
-        "claim_no",
+    return lookup(stated, _subjects(stated, watchlists, daily), _CLAIM).select(
+        *_CLAIM,
         "watchlist_id",
         F.col("full_date").alias("snapshot_date"),
         "coin_id",
         "statement",
         claimed,
         actual.alias("actual_change"),
+        tolerance.alias("tolerance"),
         verdict.alias("verdict"),
     )
 
