@@ -1,18 +1,18 @@
 """Holding written commentary to the market data that it was about.
 
-Both checks take rows with ``reply_id``, ``watchlist_id``, ``snapshot_date`` and ``commentary``,
-and the daily snapshots, which is what the stored fact table holds.
+Both checks take rows with ``reply_id``, ``watchlist_id``, ``snapshot_date`` and ``commentary``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.analytics.prices import on_adjacent_day
-from snapmart.functions.dates import HOUR, day_start, micros
+from snapmart.functions.dates import HOUR, day_start, micros, utc_day
 from snapmart.functions.numbers import finite, log_of
 from snapmart.models.star import identified
 from snapmart.operators.joins import lookup
 from snapmart.reports.requests import member_quotes, top_movers
+from snapmart.schemas import SNAPSHOT_ORDER
 from snapmart.session import materialize
 
 # Words that give a price move its direction.
@@ -41,7 +41,10 @@ _CLAIM = ("reply_id", "claim_no")
 
 
 def mover_check(commentary: DataFrame, watchlists: DataFrame, daily: DataFrame) -> DataFrame:
-    """Whether each text names, literally, the top gainer and the top loser of its list and day."""
+    """Whether each text names, literally, the top gainer and the top loser of its list and day.
+
+    ``daily`` holds each coin's last snapshot of each day, as the stored fact table does.
+    """
     texts = materialize(commentary.withColumnRenamed("snapshot_date", "full_date"))
     gainer, loser = top_movers(F.struct("coin_id", F.nullif("coin_name", F.lit("")).alias("name")))
     movers = (
@@ -88,62 +91,78 @@ def claims(commentary: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(daily: DataFrame) -> DataFrame:
-    """Per coin and day: the labels that name it, its change, and how far off a fair figure can be."""
-    price = log_of("price_usd")
+def _evidence(snapshots: DataFrame) -> DataFrame:
+    """Per coin and day: its labels, its last change, how far that may drift, and the day's range."""
+    reported, price = finite("price_change_24h"), log_of("price_usd")
+    daily = (
+        identified(snapshots)
+        .groupBy("coin_id", utc_day("fetched_at").alias("full_date"))
+        .agg(
+            F.max(F.struct(*SNAPSHOT_ORDER)).alias("last"),
+            F.min(reported).alias("low"),
+            F.max(reported).alias("high"),
+        )
+        .select("*", "last.*")
+    )
     from_closes = 100 * F.expm1(price - on_adjacent_day(price, -1))
     # The feed also says 0 when it knows no change.
-    reported = finite("price_change_24h")
     change = F.coalesce(F.nullif(reported, F.lit(0.0)), from_closes, reported)
     day_end = F.unix_micros(day_start(F.date_add("full_date", 1)))
     staleness = F.greatest((day_end - F.unix_micros("fetched_at")) / micros(FRESH_FOR), F.lit(1))
     drift = (DRIFT_POINTS + DRIFT_SHARE * F.abs("change")) * F.sqrt(staleness)
     labels = F.array_distinct(F.array(_words(F.col("coin_name")), _words(F.col("symbol"))))
-    changes = identified(daily).withColumn("change", change)
-    return changes.select("coin_id", "full_date", labels.alias("labels"), "change", drift.alias("drift"))
+    return daily.withColumn("change", change).select(
+        "coin_id",
+        "full_date",
+        labels.alias("labels"),
+        F.struct("coin_id", "change", drift.alias("drift"), "low", "high").alias("evidence"),
+    )
 
 
-def _subjects(stated: DataFrame, watchlists: DataFrame, daily: DataFrame) -> DataFrame:
+def _subjects(stated: DataFrame, watchlists: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each claim, the evidence on the list member whose name or symbol ends its lead-in.
 
     The longest such label wins, and among coins that share it, the one that fits best.
     Keyed by its last word, a label meets only the claims that it might belong to.
     """
     labels = (
-        member_quotes(stated, watchlists, _evidence(daily))
+        member_quotes(stated, watchlists, _evidence(snapshots))
         .withColumn("words", F.explode("labels"))
         .withColumn("label", F.concat(F.lit(" "), F.array_join("words", " ")))
         .withColumn("last_word", F.substring_index("label", " ", -1))
     )
     keyed = stated.withColumn("last_word", F.substring_index("lead_in", " ", -1))
-    misfit = F.abs(F.col("stated_change") - F.col("change"))
+    misfit = F.abs(F.col("stated_change") - F.col("evidence.change"))
     best_first = F.struct(-F.length("label"), misfit.isNull(), misfit, "coin_id")
     return (
         lookup(keyed, labels.where(F.size("words") > 0), [*_LIST_DAY, "last_word"], "inner")
         .where(F.endswith("lead_in", "label"))
         .groupBy(*_CLAIM)
-        .agg(F.min_by(F.struct("coin_id", "change", "drift"), best_first).alias("subject"))
+        .agg(F.min_by("evidence", best_first).alias("subject"))
         .select(*_CLAIM, "subject.*")
     )
 
 
-def check_claims(commentary: DataFrame, watchlists: DataFrame, daily: DataFrame) -> DataFrame:
+def check_claims(commentary: DataFrame, watchlists: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Compare each stated move with the 24-hour change of the coin that it is about.
 
-    The ``verdict`` is 'consistent' if rounding and the change's drift over the day explain
-    the difference, and otherwise 'wrong_direction' or 'wrong_figure'. It is 'unverifiable'
-    if the coin is not on the list or its change is unknown.
+    The ``verdict`` is 'consistent' if rounding and drift explain the difference from the day's
+    last change, or if the direction is right and the feed showed such a figure earlier that day.
+    Otherwise it is 'wrong_direction' or 'wrong_figure'. It is 'unverifiable' if the coin is
+    not on the list or its change is unknown.
     """
     stated = materialize(claims(commentary).withColumnRenamed("snapshot_date", "full_date"))
     claimed, actual = F.col("stated_change"), F.col("change")
-    tolerance = F.col("drift") + F.col("last_digit") / 2
+    rounding = F.col("last_digit") / 2
+    tolerance = F.col("drift") + rounding
     verdict = (
         F.when(actual.isNull(), "unverifiable")
         .when(F.abs(claimed - actual) <= tolerance, "consistent")
         .when(claimed * actual < 0, "wrong_direction")
+        .when(claimed.between(F.col("low") - rounding, F.col("high") + rounding), "consistent")
         .otherwise("wrong_figure")
     )
-    return lookup(stated, _subjects(stated, watchlists, daily), _CLAIM).select(
+    return lookup(stated, _subjects(stated, watchlists, snapshots), _CLAIM).select(
         *_CLAIM,
         "watchlist_id",
         F.col("full_date").alias("snapshot_date"),
@@ -156,7 +175,7 @@ def check_claims(commentary: DataFrame, watchlists: DataFrame, daily: DataFrame)
     )
 
 
-def contradictions(commentary: DataFrame, watchlists: DataFrame, daily: DataFrame) -> DataFrame:
+def contradictions(commentary: DataFrame, watchlists: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The statements of :func:`check_claims` whose direction or figure the data contradicts."""
-    checked = check_claims(commentary, watchlists, daily)
+    checked = check_claims(commentary, watchlists, snapshots)
     return checked.where(F.col("verdict").isin("wrong_direction", "wrong_figure"))

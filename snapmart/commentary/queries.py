@@ -71,19 +71,15 @@ def commentary_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.stored_replies(warehouse)
 
 
-def _texts_and_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        replies.first_answers(read_input(spark, data_dir, "model_replies")),
-        read_input(spark, data_dir, "watchlists"),
-        daily_snapshots(read_snapshots(spark, data_dir)),
-    )
-
-
 def commentary_mover_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recorded commentary names its list's top gainer and top loser."""
-    return checks.mover_check(*_texts_and_data(spark, data_dir))
+    texts = replies.first_answers(read_input(spark, data_dir, "model_replies"))
+    daily = daily_snapshots(read_snapshots(spark, data_dir))
+    return checks.mover_check(texts, read_input(spark, data_dir, "watchlists"), daily)
 
 
 def commentary_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements in recorded commentary that the day's market data contradicts."""
-    return checks.contradictions(*_texts_and_data(spark, data_dir))
+    texts = replies.first_answers(read_input(spark, data_dir, "model_replies"))
+    snapshots = read_snapshots(spark, data_dir)
+    return checks.contradictions(texts, read_input(spark, data_dir, "watchlists"), snapshots)

@@ -28,7 +28,9 @@ def _instant(text: Column) -> Column:
 
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per line of each ``body``, numbered from 1 and without its line ending."""
-    lines = files.select("file_name", F.posexplode(F.split("body", "\n")).alias("index", "line"))
+    # Spark's line reader skips a byte order mark too, so both find the same bad lines.
+    text = F.regexp_replace("body", r"\A\uFEFF", "")
+    lines = files.select("file_name", F.posexplode(F.split(text, "\n")).alias("index", "line"))
     return lines.select(
         "file_name",
         (F.col("index") + 1).cast("long").alias("line_no"),

@@ -2,9 +2,9 @@
 
 Each snapshot gives four signals that are steady for a healthy coin, all as logarithms:
 
+- ``price``: the price over the coin's level in the days around it
 - ``supply``: market cap over price, the number of coins in circulation
 - ``turnover``: volume over market cap
-- ``price``: the price over the coin's level in the days around it
 - ``change``: the price of a day earlier that the reported change implies, over that day's level
 
 A coin's normal behaviour is the median and spread of each signal. Quartiles measure both,
@@ -23,7 +23,7 @@ from snapmart.session import materialize
 
 FIGURES = ("price_usd", "market_cap", "volume_24h", "price_change_24h")
 # The least spread assumed for each signal, so that rounding in a steady coin raises no alarm.
-LEAST_SPREAD = {"supply": 0.01, "turnover": 0.2, "price": 0.03, "change": 0.03}
+LEAST_SPREAD = {"price": 0.03, "supply": 0.01, "turnover": 0.2, "change": 0.03}
 # The distance between the quartiles of a normal distribution, in standard deviations.
 QUARTILE_DISTANCE = 1.349
 # The score of a figure that cannot be true at all, such as a price of 0.
@@ -65,35 +65,27 @@ def normal_behaviour(signals: DataFrame) -> DataFrame:
 def score_signals(signals: DataFrame, normal: DataFrame, alarm: float = ALARM_SCORE) -> DataFrame:
     """Give each snapshot the distance of its strangest signal from normal, in standard deviations.
 
-    ``main_signal`` names that signal, or is 'impossible_value'. It is null, and the
-    score is 0, for a snapshot with too few figures to judge.
+    From ``alarm`` on it is an anomaly. Its ``reason`` is the first signal to reach that, since
+    the later ones build on the earlier: a wrong price also makes the supply look wrong.
     """
 
-    def finding(score: Column, name: str) -> Column:
-        return F.when(score.isNotNull(), F.struct(score.alias("score"), F.lit(name).alias("signal")))
-
     def distance(name: str) -> Column:
         low, middle, high = (F.col(f"usual_{name}")[index] for index in range(3))
         spread = F.greatest((high - low) / QUARTILE_DISTANCE, F.lit(LEAST_SPREAD[name]))
         return F.abs(F.col(name) - middle) / spread
 
     possible = F.least(*map(is_positive, ["price_usd", "market_cap", "volume_24h", _growth()]))
-    worst = F.greatest(
-        finding(F.when(~possible, IMPOSSIBLE_SCORE), "impossible_value"),
-        *(finding(distance(name), name) for name in LEAST_SPREAD),
-    )
-    score = F.coalesce("worst.score", F.lit(0.0))
-    return (
-        lookup(signals, normal, ["coin_id"])
-        .withColumn("worst", worst)
-        .select(
-            "coin_id",
-            "fetched_at",
-            *FIGURES,
-            score.alias("anomaly_score"),
-            F.col("worst.signal").alias("main_signal"),
-            (score >= alarm).alias("is_anomaly"),
-        )
+    distances = {"impossible_value": F.when(~possible, IMPOSSIBLE_SCORE).otherwise(0.0)}
+    distances |= {name: distance(name) for name in LEAST_SPREAD}
+    measured = lookup(signals, normal, ["coin_id"]).withColumns(distances)
+    score = F.greatest(*distances)
+    return measured.select(
+        "coin_id",
+        "fetched_at",
+        *FIGURES,
+        score.alias("anomaly_score"),
+        (score >= alarm).alias("is_anomaly"),
+        F.coalesce(*(F.when(F.col(name) >= alarm, name) for name in distances)).alias("reason"),
     )
 
 

@@ -7,6 +7,7 @@ from snapmart.operators.ordered import with_neighbours
 from snapmart.operators.versions import (
     changed_rows,
     current_flag,
+    opens_version,
     previous_value,
     validity_intervals,
 )
@@ -36,6 +37,49 @@ def previous_rank(history: DataFrame) -> DataFrame:
     return history.withColumn("previous_rank", F.lag("market_cap_rank").over(versions))
 
 
+def resumable_history(fact: DataFrame, resumed: DataFrame | None = None) -> DataFrame:
+    """The default history as it is stored, with what it takes to continue it from any day.
+
+    Beside ``previous_rank`` and the month ``closed_in``, a version records ``unranked_on``: the
+    day without a rank that it swallowed, if any, which decides whether the next day opens one.
+    ``resumed`` holds rows from :func:`days_behind`, which stand in for the days before ``fact``.
+    """
+    rank, opens = F.col("market_cap_rank"), F.col("opens")
+    days = fact.where(F.isnotnull("full_date")).select(
+        "coin_id", "full_date", rank, F.lit(None).cast("long").alias("inherited_rank")
+    )
+    if resumed is not None:
+        days = days.unionByName(resumed)
+    steps = previous_value(days, ["coin_id"], "full_date", "market_cap_rank")
+    events = steps.withColumn("opens", opens_version("market_cap_rank")).where(opens | rank.isNull())
+    in_date_order = Window.partitionBy("coin_id").orderBy("full_date")
+    swallowed = F.lead(F.when(~opens, F.col("full_date"))).over(in_date_order)
+    openers = events.withColumn("unranked_on", swallowed).where(opens)
+    return validity_intervals(openers, ["coin_id"], "full_date").select(
+        *HISTORY_COLUMNS,
+        F.coalesce(F.lag(rank).over(in_date_order), "inherited_rank").alias("previous_rank"),
+        "unranked_on",
+        F.trunc("valid_to", "month").alias("closed_in"),
+    )
+
+
+def days_behind(versions: DataFrame, before: str) -> DataFrame:
+    """The daily ranks that stored versions vouch for, up to the date in the column ``before``."""
+    opening = F.struct(
+        F.col("valid_from").alias("full_date"),
+        "market_cap_rank",
+        F.col("previous_rank").alias("inherited_rank"),
+    )
+    no_rank = F.lit(None).cast("long")
+    swallowed = F.struct(
+        F.col("unranked_on").alias("full_date"),
+        no_rank.alias("market_cap_rank"),
+        no_rank.alias("inherited_rank"),
+    )
+    days = versions.select("coin_id", before, F.inline(F.array(opening, swallowed)))
+    return days.where(F.col("full_date") < F.col(before)).drop(before)
+
+
 def history_changes(stored: DataFrame, target: DataFrame) -> DataFrame:
     """The versions to insert, update and delete so that ``stored`` becomes ``target``."""
     state = F.struct("market_cap_rank", "valid_to", "is_current")

@@ -17,23 +17,18 @@ _QUOTE_COLUMNS = (
     "price_change_24h",
 )
 
-# :func:`daily_summary` as the text of a catalog view, which cannot be made from a DataFrame.
+# :func:`daily_summary` over the stored tables, as text, since a catalog view cannot be made
+# from a DataFrame. It reads one partition of the fact and one of the history.
 SUMMARY_VIEW_SQL = f"""
 WITH newest AS (
     SELECT * EXCEPT (coin_name, symbol) FROM {{fact}}
     WHERE full_date = (SELECT max(full_date) FROM {{fact}})
-), aged AS (
-    SELECT *, row_number() OVER (PARTITION BY coin_id ORDER BY valid_from DESC) AS age
-    FROM {{history}}
-), moves AS (
-    SELECT coin_id, is_current, valid_from AS rank_changed_on,
-           lead(market_cap_rank) OVER (PARTITION BY coin_id ORDER BY valid_from DESC) AS previous_rank
-    FROM aged WHERE age <= 2
+), open_versions AS (
+    SELECT coin_id, valid_from AS rank_changed_on, previous_rank FROM {{history}}
+    WHERE closed_in IS NULL
 )
 SELECT {", ".join(_QUOTE_COLUMNS)}, rank_changed_on, previous_rank
-FROM newest
-JOIN {{dim}} USING (coin_id)
-LEFT JOIN (SELECT * FROM moves WHERE is_current) USING (coin_id)
+FROM newest JOIN {{dim}} USING (coin_id) LEFT JOIN open_versions USING (coin_id)
 """
 
 

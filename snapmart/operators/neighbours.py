@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 AUDIT_VECTORS = 200
 TRAINING_VECTORS_PER_CELL = 50
+MIN_MEAN_CELL_SIZE = 32
 # Bounds the broadcast cell centres to 32 MB.
 MAX_CENTRE_NUMBERS = 4_000_000
 # A cell that more vectors than this want to visit is copied, so that several tasks serve it.
@@ -75,7 +76,7 @@ class _Cells:
 
 
 def _train_cells(vectors: DataFrame, count: int, width: int) -> _Cells:
-    clusters = min(math.isqrt(count), MAX_CENTRE_NUMBERS // width)
+    clusters = min(math.isqrt(count), count // MIN_MEAN_CELL_SIZE, MAX_CENTRE_NUMBERS // width)
     if clusters < 2:
         return _Cells(np.zeros((1, width)), np.ones(1, dtype=int))
     training = vectors.sample(min(1.0, TRAINING_VECTORS_PER_CELL * clusters / count), seed=0)

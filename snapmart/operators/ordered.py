@@ -20,7 +20,7 @@ from pyspark.sql.window import WindowSpec
 
 from snapmart.functions.columns import ColumnOrName
 from snapmart.operators.joins import broadcast_if_small, lookup
-from snapmart.session import materialize
+from snapmart.session import materialize_measuring
 
 COPY = "_copy"
 _SLICE = "_slice"
@@ -44,10 +44,17 @@ def with_copy_number(stored: DataFrame) -> DataFrame:
     return stored.withColumn(COPY, F.monotonically_increasing_id())
 
 
-def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def _sliced(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored slices, and the same rows dealt out one slice per task, ready for a window.
+
+    Left to itself, a window would hash the slices and give some tasks several of them.
+    """
     ranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     marks = {_SLICE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(marks))
+    rows, last_slice = materialize_measuring(ranged.withColumns(marks), F.max(_SLICE))
+    return rows, rows.repartitionById((last_slice or 0) + 1, _SLICE)
 
 
 def _inside_slice(keys: Sequence[str]) -> WindowSpec:
@@ -84,7 +91,7 @@ def with_position(
 
     If ``size`` is given, a column of that name holds the number of rows in the group.
     """
-    rows = _sliced(df, keys, order)
+    rows, _ = _sliced(df, keys, order)
     pieces = rows.groupBy(*keys, _SLICE).agg(F.count("*").alias("_rows"), F.min(_ROW).alias(_ROW))
     rows_before = F.coalesce(F.sum("_rows").over(_earlier_slices(keys)), F.lit(0))
     added = [(rows_before + 1 - F.col(_ROW)).alias(name)]
@@ -105,7 +112,7 @@ def with_running(
 
     Each keyword names a new column, as in ``peak=("max", "price")``.
     """
-    rows = _sliced(df, keys, order)
+    rows, by_slice = _sliced(df, keys, order)
     so_far = _inside_slice(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals, earlier, inside, combined = [], {}, {}, {}
     for name, (kind, value) in columns.items():
@@ -116,7 +123,7 @@ def with_running(
         inside[name] = fold(value).over(so_far)
         combined[name] = combine(F.col(carry), F.col(name))
     carried = rows.groupBy(*keys, _SLICE).agg(*totals).withColumns(earlier)
-    joined = _hand_over(rows.withColumns(inside), carried, keys)
+    joined = _hand_over(by_slice.withColumns(inside), carried, keys)
     return joined.withColumns(combined).drop(_SLICE, _ROW, *earlier)
 
 
@@ -132,7 +139,7 @@ def with_neighbours(
 
     These are ``lag`` and ``lead``: null at the ends of a group.
     """
-    rows = _sliced(df, keys, order)
+    rows, by_slice = _sliced(df, keys, order)
     ends, across, inside, combined = [], {}, {}, {}
     for name, step, end in ((before, F.lag, F.max_by), (after, F.lead, F.min_by)):
         if name is None:
@@ -144,5 +151,5 @@ def with_neighbours(
         inside[name] = step(F.struct(value)).over(_inside_slice(keys))
         combined[name] = F.when(F.isnull(name), F.col(carry)).otherwise(F.col(name)[value])
     carried = rows.groupBy(*keys, _SLICE).agg(*ends).withColumns(across)
-    joined = _hand_over(rows.withColumns(inside), carried, keys)
+    joined = _hand_over(by_slice.withColumns(inside), carried, keys)
     return joined.withColumns(combined).drop(_SLICE, _ROW, *across)

@@ -23,18 +23,23 @@ def previous_value(
     )
 
 
-def changed_rows(
-    df: DataFrame, value: str, previous: str = "previous", null_safe: bool = False
-) -> DataFrame:
-    """Keep the rows of :func:`previous_value` that open a version.
+def opens_version(value: str, previous: str = "previous", null_safe: bool = False) -> Column:
+    """Whether a row of :func:`previous_value` opens a version. Never null.
 
     By default these are the rows after a null and the rows whose value is known to differ,
     so a step to null opens nothing. With ``null_safe``, null is a value like any other.
     """
     now, before = F.col(value), F.col(previous)
     if null_safe:
-        return df.where(F.col("is_first") | ~before.eqNullSafe(now))
-    return df.where(before.isNull() | (before != now))
+        return F.col("is_first") | ~before.eqNullSafe(now)
+    return F.coalesce(before != now, before.isNull())
+
+
+def changed_rows(
+    df: DataFrame, value: str, previous: str = "previous", null_safe: bool = False
+) -> DataFrame:
+    """Keep the rows for which :func:`opens_version` holds."""
+    return df.where(opens_version(value, previous, null_safe))
 
 
 def current_flag(valid_to: ColumnOrName) -> Column:

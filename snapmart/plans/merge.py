@@ -7,8 +7,9 @@ would leave it, and merging the same rows again changes nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.functions.dates import utc_day
 from snapmart.models import star
-from snapmart.models.history import dim_coin_history, history_changes
+from snapmart.models.history import days_behind, history_changes, resumable_history
 from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.schemas import MEASURES, SNAPSHOT_ORDER
 from snapmart.session import materialize, materialize_measuring, run_together
@@ -55,36 +56,42 @@ def merge_fact_reporting(warehouse: Warehouse, snapshots: DataFrame) -> DataFram
     return winners.select(*FACT_KEY, "merge_action")
 
 
-def _touched_coins(snapshots: DataFrame) -> DataFrame:
-    return broadcast_if_small(snapshots.select("coin_id").distinct())
+def _history_edits(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+    """The stored versions that no longer hold (``sign`` -1) and those that replace them (1).
 
-
-def _versions_of(warehouse: Warehouse, coins: DataFrame) -> DataFrame:
-    """A late row can split, join or remove old versions, so its coin's are all derived again."""
-    return dim_coin_history(lookup(warehouse.read(FCT_PRICES), coins, ["coin_id"], "left_semi"))
-
-
-def merge_history(warehouse: Warehouse, snapshots: DataFrame) -> None:
-    """Merge the snapshots into the fact, then replace the versions of the coins they touch."""
-    merge_fact(warehouse, snapshots)
-    versions = _versions_of(warehouse, _touched_coins(snapshots))
-    warehouse.upsert(DIM_COIN_HISTORY, versions, ["coin_id"])
+    A late row can split, join or remove old versions. So each coin's versions are derived again
+    from the earliest day on which the snapshots touch it; nothing older is read.
+    """
+    day, since = F.col("full_date"), F.col("since")
+    coins = broadcast_if_small(
+        snapshots.groupBy("coin_id").agg(utc_day(F.min("fetched_at")).alias("since"))
+    )
+    earliest = F.lit(coins.agg(F.min(since)).first()[0]).cast("date")
+    recent = warehouse.read(DIM_COIN_HISTORY).where(
+        F.isnull("closed_in") | (F.col("closed_in") >= F.trunc(earliest, "month"))
+    )
+    shaken = lookup(recent, coins, ["coin_id"], "inner").where(
+        F.coalesce("valid_to", since) >= since
+    )
+    fact = lookup(warehouse.read(FCT_PRICES).where(day >= earliest), coins, ["coin_id"], "inner")
+    derived = resumable_history(fact.where(day >= since), days_behind(shaken, "since"))
+    both = derived.withColumn("sign", F.lit(1)).unionByName(
+        shaken.drop("since").withColumn("sign", F.lit(-1))
+    )
+    return both.groupBy(*derived.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
 
 
-def merge_history_reporting(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
-    """Like :func:`merge_history`, and return the versions inserted, updated and deleted."""
+def merge_history(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+    """Merge the snapshots into the fact and the history, and return the versions that changed."""
     merge_fact(warehouse, snapshots)
-    coins = _touched_coins(snapshots)
-    before = lookup(warehouse.read(DIM_COIN_HISTORY), coins, ["coin_id"], "left_semi")
-    changes = materialize(history_changes(before, _versions_of(warehouse, coins)))
+    is_new = F.col("sign") > 0
 
-    def apply(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        kept = lookup(stored, changed.select(*VERSION_KEY), VERSION_KEY, "left_anti")
-        written = changed.where(F.col("merge_action") != "deleted").drop("merge_action")
-        return kept.unionByName(written)
+    def apply(stored: DataFrame, edits: DataFrame) -> DataFrame:
+        kept = lookup(stored, edits.where(~is_new).select(*VERSION_KEY), VERSION_KEY, "left_anti")
+        return kept.unionByName(edits.where(is_new).drop("sign"))
 
-    warehouse.merge(DIM_COIN_HISTORY, changes, apply)
-    return changes
+    edits = warehouse.merge(DIM_COIN_HISTORY, _history_edits(warehouse, snapshots), apply).rows
+    return history_changes(edits.where(~is_new), edits.where(is_new))
 
 
 def merge_all(warehouse: Warehouse, snapshots: DataFrame) -> None:

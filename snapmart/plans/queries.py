@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.models import star
+from snapmart.models.history import HISTORY_COLUMNS
 from snapmart.operators.joins import lookup
 from snapmart.plans import end_to_end, merge, refresh
 from snapmart.sources.chat import OfflineWriter
@@ -54,7 +55,7 @@ def dim_coin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table, and from it the type-2 history of each coin's rank."""
     warehouse = Warehouse.scratch(spark)
     refresh.rebuild_fact_and_history(warehouse, read_snapshots(spark, data_dir))
-    return warehouse.read(DIM_COIN_HISTORY)
+    return warehouse.read(DIM_COIN_HISTORY).select(*HISTORY_COLUMNS)
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def rank_history_merge(
     """Merge the later loads into the history of the earlier ones, and list the changed versions."""
     warehouse, (earlier, later) = Warehouse.scratch(spark), _loads_around(spark, data_dir, cut)
     refresh.rebuild_fact_and_history(warehouse, earlier)
-    return merge.merge_history_reporting(warehouse, later)
+    return merge.merge_history(warehouse, later)
 
 
 def dim_coin_latest(spark: SparkSession, data_dir: str, cut: datetime = LAST_REBUILD) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.models import star
-from snapmart.models.history import dim_coin_history
+from snapmart.models.history import resumable_history
 from snapmart.models.summary import SUMMARY_VIEW_SQL
 from snapmart.session import run_together
 from snapmart.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ def rebuild_fact(warehouse: Warehouse, snapshots: DataFrame) -> None:
 def rebuild_fact_and_history(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Replace the fact table, then the rank history from three columns of the stored fact."""
     rebuild_fact(warehouse, snapshots)
-    warehouse.replace_table(DIM_COIN_HISTORY, dim_coin_history(warehouse.read(FCT_PRICES)))
+    warehouse.replace_table(DIM_COIN_HISTORY, resumable_history(warehouse.read(FCT_PRICES)))
 
 
 def publish_summary(warehouse: Warehouse) -> None:

@@ -49,7 +49,16 @@ class Dashboard:
     day: date | None = None
     grain: days.Grain = "daily"
 
-    PANELS = ("dates", "scorecard", "trend", "report", "comparison", "movers", "prompt")
+    # Each panel, with the columns that put it in display order.
+    PANELS = {
+        "dates": ["position"],
+        "scorecard": ["snapshot_date"],
+        "trend": ["coin_name", "position"],
+        "report": ["rank_position"],
+        "comparison": ["position"],
+        "movers": ["position"],
+        "prompt": ["snapshot_date"],
+    }
 
     @cached_property
     def rows(self) -> DataFrame:

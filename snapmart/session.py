@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a long-running stream release the intermediate results of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and merges run the same few hundred stages again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few hundred partitions directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # Recording the Python call site of every column expression slows plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

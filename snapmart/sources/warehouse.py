@@ -48,6 +48,19 @@ class Table:
             return rows
         return rows.withColumn(_SHARD, F.pmod(F.xxhash64(self.shard_by), F.lit(_SHARDS)))
 
+    def partition_name(self) -> Column:
+        """A row's partition values as text, the way the catalog lists them."""
+        texts = (F.col(name).cast("string") for name in self.partition_columns)
+        return F.array([F.coalesce(text, F.lit(_NULL_PARTITION)) for text in texts])
+
+
+@dataclass(frozen=True)
+class Merged:
+    """What a merge took in, kept apart from the table, and a filter for the partitions it rewrote."""
+
+    rows: DataFrame
+    partitions: Column
+
 
 def new_load_id() -> str:
     """A name for one append that no earlier append has used."""
@@ -114,12 +127,7 @@ class Warehouse:
 
     def replace_table(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content, and return their number."""
-        self.ensure(table)
-        before = self._partitions(table)
-        count, written = self._overwrite_partitions(table, rows)
-        for partition in before - written:
-            self._drop_partition(table, partition)
-        return count
+        return self._overwrite_partitions(table, rows, replacing=self._partitions(table))
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> int:
         """Add ``rows`` beside all earlier loads, and return their number.
@@ -130,27 +138,28 @@ class Warehouse:
         if LOAD_ID not in table.partition_by:
             raise ValueError(f"{table.name} takes no appends: it is not partitioned by {LOAD_ID}")
         marked = rows.withColumn(LOAD_ID, F.lit(load_id or new_load_id()))
-        return self._overwrite_partitions(table, marked)[0]
+        return self._overwrite_partitions(table, marked)
 
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[Any]:
+    ) -> Merged:
         """Rewrite the partitions that ``rows`` fall in as ``combine(stored rows, rows)``.
 
-        Other partitions are neither read nor written, and ``combine`` must leave at least
-        one row in each of these. Returns their values in the first partition column.
+        Other partitions are neither read nor written. The table has one partition column.
         """
-        column = table.partition_columns[0]
+        (column,) = table.partition_columns
         rows, found = materialize_measuring(
-            table.with_partition_columns(rows), F.collect_set(F.struct(column))
+            table.with_partition_columns(rows),
+            F.collect_set(F.struct(column, table.partition_name())),
         )
-        touched = [partition[0] for partition in found]
+        touched = {tuple(name): value for value, name in found}
+        merged = Merged(rows.drop(_SHARD), is_among(column, touched.values()))
         if touched:
-            stored = self._scan(self.ensure(table)).where(is_among(column, touched))
-            self._overwrite_partitions(table, combine(stored.drop(_SHARD), rows.drop(_SHARD)))
-        return touched
+            stored = self._scan(self.ensure(table)).where(merged.partitions).drop(_SHARD)
+            self._overwrite_partitions(table, combine(stored, merged.rows), replacing=touched)
+        return merged
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> list[Any]:
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> Merged:
         """Merge so that ``rows`` take the place of all stored rows with the same keys."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -160,7 +169,7 @@ class Warehouse:
 
     def fold_in(
         self, table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
-    ) -> list[Any]:
+    ) -> Merged:
         """Merge by applying ``reduce`` to the stored and the new rows together."""
         return self.merge(table, rows, lambda stored, new: reduce(stored.unionByName(new)))
 
@@ -181,7 +190,8 @@ class Warehouse:
         """Create the namespace if it is missing, and return its folder."""
         create = f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`"
         if self.location:
-            self.spark.sql(create + " LOCATION {folder}", folder=self.location)
+            folder = make_folder(self.spark, self.location)
+            self.spark.sql(create + " LOCATION {folder}", folder=folder)
         else:
             self.spark.sql(create)
         return unquote(self.spark.catalog.getDatabase(f"`{self.namespace}`").locationUri)
@@ -191,24 +201,29 @@ class Warehouse:
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
-    def _overwrite_partitions(self, table: Table, rows: DataFrame) -> tuple[int, set[tuple]]:
-        """Write ``rows``, and return their number and the partitions that they replaced."""
-        name, layout = self.ensure(table), table.partition_columns
+    def _overwrite_partitions(
+        self, table: Table, rows: DataFrame, replacing: Iterable[tuple] = ()
+    ) -> int:
+        """Write and count ``rows``, then drop the partitions in ``replacing`` that got none."""
+        name = self.ensure(table)
         # Rebalancing gathers a small partition into one file and spreads a large one over many.
-        laid_out = table.with_partition_columns(rows).hint("rebalance", *layout)
-        values = [F.coalesce(F.col(part).cast("string"), F.lit(_NULL_PARTITION)) for part in layout]
+        laid_out = table.with_partition_columns(rows).hint("rebalance", *table.partition_columns)
         observation = Observation()
         observed = laid_out.select(self.spark.table(name).columns).observe(
-            observation, F.count("*").alias("rows"), F.collect_set(F.array(values)).alias("parts")
+            observation,
+            F.count("*").alias("rows"),
+            F.collect_set(table.partition_name()).alias("partitions"),
         )
         observed.write.insertInto(name, overwrite=True)
         written = observation.get
-        return written["rows"], {tuple(partition) for partition in written["parts"]}
+        for partition in set(replacing) - set(map(tuple, written["partitions"])):
+            self._drop_partition(table, partition)
+        return written["rows"]
 
     def _partitions(self, table: Table) -> set[tuple]:
         if not table.partition_columns:
             return set()
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table.name)}").collect()
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.ensure(table)}").collect()
         return {
             tuple(unquote(part.partition("=")[2]) for part in row[0].split("/")) for row in listing
         }
@@ -216,11 +231,11 @@ class Warehouse:
     def _drop_partition(self, table: Table, partition: tuple) -> None:
         """Empty a partition before dropping it, or a later session would pick its rows up again."""
         name, layout = self.qualified(table.name), table.partition_columns
-        spec = ", ".join(f"{part} = {{{part}}}" for part in layout)
-        values = {
-            part: None if value == _NULL_PARTITION else value
-            for part, value in zip(layout, partition)
-        }
-        nothing = f"SELECT * EXCEPT ({', '.join(layout)}) FROM {name} WHERE false"
+        values = {part: value for part, value in zip(layout, partition) if value != _NULL_PARTITION}
+        spec = ", ".join(
+            f"{part} = {{{part}}}" if part in values else f"{part} = NULL" for part in layout
+        )
+        nulls = ", ".join("NULL" for field in self.spark.table(name).columns if field not in layout)
+        nothing = f"SELECT {nulls} WHERE false"
         self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) {nothing}", **values)
         self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({spec})", **values)

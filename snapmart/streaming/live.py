@@ -38,8 +38,8 @@ def stream_latest_quotes(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
 def update_market_totals(batch: Batch) -> None:
     """Let a batch replace its coins' daily contributions, then add up its days again."""
     warehouse = batch.warehouse
-    days = warehouse.fold_in(MARKET_CONTRIBUTIONS, daily_snapshots(batch.rows), daily_snapshots)
-    contributions = warehouse.read(MARKET_CONTRIBUTIONS).where(is_among("full_date", days))
+    merged = warehouse.fold_in(MARKET_CONTRIBUTIONS, daily_snapshots(batch.rows), daily_snapshots)
+    contributions = warehouse.read(MARKET_CONTRIBUTIONS).where(merged.partitions)
     totals = contributions.groupBy(F.col("full_date").alias("snapshot_date")).agg(
         F.count("*").alias("coin_count"),
         total("market_cap").alias("total_market_cap"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmart import tables
+from snapmart.models.history import HISTORY_COLUMNS
 from snapmart.schemas import RAW_COLUMNS
 from snapmart.session import scratch_folder
 from snapmart.sources.inputs import read_input, read_snapshots
@@ -49,7 +50,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all models equal to a rebuild while batches arrive, and return the rank history."""
-    return _backfill(spark, data_dir, loading.incremental_refresh).read(tables.DIM_COIN_HISTORY)
+    warehouse = _backfill(spark, data_dir, loading.incremental_refresh)
+    return warehouse.read(tables.DIM_COIN_HISTORY).select(*HISTORY_COLUMNS)
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

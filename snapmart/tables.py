@@ -48,10 +48,13 @@ DIM_COIN_LABELS = Table("dim_coin_labels", COIN_SCHEMA, shard_by="coin_id")
 DIM_DATE = Table(
     "dim_date", "full_date date, month bigint, day bigint, year bigint", partition_by=("year",)
 )
+# Partitioned by the month of ``valid_to``, so the current versions are a partition of their own
+# and a merge leaves versions alone that ended before its earliest day.
 DIM_COIN_HISTORY = Table(
     "dim_coin_history",
-    "coin_id string, market_cap_rank bigint, valid_from date, valid_to date, is_current boolean",
-    shard_by="coin_id",
+    "coin_id string, market_cap_rank bigint, valid_from date, valid_to date, is_current boolean, "
+    "previous_rank bigint, unranked_on date, closed_in date",
+    partition_by=("closed_in",),
 )
 SUMMARY_VIEW = "daily_summary"
 

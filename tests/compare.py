@@ -1,7 +1,9 @@
 """Comparing tables regardless of row order, and running the SQL definitions."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 
 import duckdb
@@ -71,8 +73,21 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Column names, their order and types, and the rows all agree."""
-    table = actual.toArrow()
-    assert _layout(table) == _layout(expected), f"{_layout(table)} is not {_layout(expected)}"
-    assert_same_rows(table, expected)
+    assert _layout(actual) == _layout(expected), f"{_layout(actual)} is not {_layout(expected)}"
+    assert_same_rows(actual, expected)
+
+
+def column_of(df: DataFrame, name: str, order: str | None = None) -> list:
+    """One column's values, sorted by another column or by themselves."""
+    return [value for (value,) in rows_of(df.orderBy(order or name).select(name))]
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run ``df``, and return the physical plan that adaptive execution ended up with."""
+    df.toArrow()
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        df.explain()
+    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]

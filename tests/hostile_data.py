@@ -35,13 +35,17 @@ _ARROW_TYPES = {
 }
 
 
+def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    """Rows as an Arrow table with the columns of a flat Spark schema."""
+    fields = (column.split() for column in schema.split(","))
+    layout = pa.struct({field: _ARROW_TYPES[kind] for field, kind in fields})
+    return pa.Table.from_struct_array(pa.array(rows, layout))
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all input tables into ``folder``; those not given are empty."""
-    for name, columns in INPUT_SCHEMAS.items():
-        fields = (column.split() for column in columns.split(","))
-        layout = pa.struct({field: _ARROW_TYPES[kind] for field, kind in fields})
-        table = pa.Table.from_struct_array(pa.array(tables.get(name, []), layout))
-        pq.write_table(table, folder / f"{name}.parquet")
+    for name, schema in INPUT_SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
