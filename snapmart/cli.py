@@ -12,6 +12,7 @@ from snapmart.catalogue import named_queries
 from snapmart.commentary import writing
 from snapmart.ingest.feed import ingest_responses
 from snapmart.ingest.files import bad_lines, ndjson_load
+from snapmart.ingest.raw import compact_snapshots
 from snapmart.ingest.watchlists import page_requests
 from snapmart.plans.end_to_end import feed_to_summary
 from snapmart.plans.refresh import describe_models, read_summary, refresh_all
@@ -97,6 +98,12 @@ def check_files(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(bad_lines(read_files(spark, args.folder)), "bad_lines", args)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a copy of the raw table by day, without replayed rows."""
+    warehouse = _warehouse(spark, args)
+    print(f"{compact_snapshots(warehouse, warehouse.read(RAW))} distinct snapshots")
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild all models from the raw table."""
     warehouse = _warehouse(spark, args)
@@ -210,6 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--load-id", help="name of this load; repeating it doubles nothing")
 
     command(check_files, _output_options).add_argument("folder")
+    command(compact, _storage_options)
     command(refresh, _storage_options, _output_options)
     command(summary, _storage_options, _output_options)
 

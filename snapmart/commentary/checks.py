@@ -1,33 +1,23 @@
 """Holding written commentary to the market data that it was about.
 
-Both checks take rows with ``reply_id``, ``watchlist_id``, ``snapshot_date`` and ``commentary``.
+The checks take rows with ``reply_id``, ``watchlist_id``, ``snapshot_date`` and ``commentary``.
+Of the snapshots, they use only the days that those rows are about.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.analytics.prices import on_adjacent_day
-from snapmart.functions.dates import HOUR, day_start, micros, utc_day
+from snapmart.commentary.claims import claims, words
+from snapmart.functions.dates import DAY, HOUR, day_start, micros
 from snapmart.functions.numbers import finite, log_of
-from snapmart.models.star import identified
+from snapmart.ingest.raw import with_snapshot_date
+from snapmart.models.star import daily_snapshots, identified
 from snapmart.operators.joins import lookup
 from snapmart.reports.requests import member_quotes, top_movers
 from snapmart.schemas import SNAPSHOT_ORDER
-from snapmart.session import materialize
-
-# Words that give a price move its direction.
-RISING = (
-    "added|advanced|climbed|gained|higher|increased|jumped|rallied|rebounded|recovered|rose|"
-    "soared|surged|up"
-)
-FALLING = (
-    "declined|decreased|dipped|down|dropped|eased|fell|gave back|gave up|lost|lower|plunged|"
-    "retreated|sank|shed|slid|slipped|slumped|tumbled"
-)
-_HEDGES = "about|almost|another|around|by|just|nearly|roughly|some"
-_MOVE = rf"\b({RISING}|{FALLING})(?: (?:{_HEDGES}))* [+-]?(\d[\d,]*(?:\.(\d+))?) ?(?:%|percent)"
-_WORD = r"[\p{L}\p{N}]+"
-_LINKING_WORDS = "also|closed|ended|has|is|was|which"
+from snapmart.session import materialize_measuring
+from snapmart.sources.warehouse import is_among
 
 # A 24-hour change moves all day, and a writer saw it at some moment near the day's end. So
 # a fair figure may differ from the last snapshot's by some points plus a share of its size,
@@ -40,15 +30,22 @@ _LIST_DAY = ("watchlist_id", "full_date")
 _CLAIM = ("reply_id", "claim_no")
 
 
-def mover_check(commentary: DataFrame, watchlists: DataFrame, daily: DataFrame) -> DataFrame:
-    """Whether each text names, literally, the top gainer and the top loser of its list and day.
+def _with_their_snapshots(texts: DataFrame, snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts, parsed once, and the snapshots of their days and of the days just before."""
+    stored, days = materialize_measuring(texts, F.collect_set("snapshot_date"))
+    wanted = is_among("snapshot_date", [*days, *(day - DAY for day in days)])
+    return (
+        stored.withColumnRenamed("snapshot_date", "full_date"),
+        with_snapshot_date(identified(snapshots)).where(wanted),
+    )
 
-    ``daily`` holds each coin's last snapshot of each day, as the stored fact table does.
-    """
-    texts = materialize(commentary.withColumnRenamed("snapshot_date", "full_date"))
+
+def mover_check(commentary: DataFrame, watchlists: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Whether each text names, literally, the top gainer and the top loser of its list and day."""
+    texts, snapshots = _with_their_snapshots(commentary, snapshots)
     gainer, loser = top_movers(F.struct("coin_id", F.nullif("coin_name", F.lit("")).alias("name")))
     movers = (
-        member_quotes(texts, watchlists, daily)
+        member_quotes(texts, watchlists, daily_snapshots(snapshots))
         .groupBy(*_LIST_DAY)
         .agg(gainer.alias("gainer"), loser.alias("loser"))
     )
@@ -61,61 +58,25 @@ def mover_check(commentary: DataFrame, watchlists: DataFrame, daily: DataFrame)
     )
 
 
-def _plain(text: Column) -> Column:
-    """Text without the case, emphasis marks and spacing that a writer is free to change."""
-    return F.trim(F.regexp_replace(F.translate(F.lower(text), "*_`", ""), r"(?U)\s+", " "))
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(_plain(text), F.lit(_WORD), 0)
-
-
-def claims(commentary: DataFrame) -> DataFrame:
-    """One row per statement of a move in percent, with the words that lead up to it."""
-    pieces = F.split(F.regexp_replace(_plain(F.col("commentary")), _MOVE, "$0\n"), "\n")
-    stated = commentary.select("*", F.posexplode(pieces).alias("index", "piece")).where(
-        F.col("piece").rlike(_MOVE)
-    )
-    statement, verb, figure, decimals = (F.regexp_extract("piece", _MOVE, n) for n in range(4))
-    sign = F.when(verb.rlike(f"^({FALLING})$"), -1).otherwise(1)
-    lead_in = F.concat(F.lit(" "), F.array_join(_words(F.regexp_replace("piece", _MOVE, "")), " "))
-    return stated.select(
-        "reply_id",
-        "watchlist_id",
-        "snapshot_date",
-        (F.col("index") + 1).cast("long").alias("claim_no"),
-        statement.alias("statement"),
-        F.regexp_replace(lead_in, f"( ({_LINKING_WORDS})){{1,3}}$", "").alias("lead_in"),
-        (sign * F.translate(figure, ",", "").cast("double")).alias("stated_change"),
-        F.pow(10, -F.length(decimals)).alias("last_digit"),
-    )
-
-
 def _evidence(snapshots: DataFrame) -> DataFrame:
-    """Per coin and day: its labels, its last change, how far that may drift, and the day's range."""
+    """Per coin and day: its labels, its last change, how far that may drift, and its range."""
     reported, price = finite("price_change_24h"), log_of("price_usd")
-    daily = (
-        identified(snapshots)
-        .groupBy("coin_id", utc_day("fetched_at").alias("full_date"))
-        .agg(
-            F.max(F.struct(*SNAPSHOT_ORDER)).alias("last"),
-            F.min(reported).alias("low"),
-            F.max(reported).alias("high"),
-        )
-        .select("*", "last.*")
+    days = snapshots.groupBy("coin_id", F.col("snapshot_date").alias("full_date")).agg(
+        F.max(F.struct(*SNAPSHOT_ORDER)).alias("last"),
+        F.min(reported).alias("low"),
+        F.max(reported).alias("high"),
     )
     from_closes = 100 * F.expm1(price - on_adjacent_day(price, -1))
     # The feed also says 0 when it knows no change.
     change = F.coalesce(F.nullif(reported, F.lit(0.0)), from_closes, reported)
-    day_end = F.unix_micros(day_start(F.date_add("full_date", 1)))
-    staleness = F.greatest((day_end - F.unix_micros("fetched_at")) / micros(FRESH_FOR), F.lit(1))
+    age = F.unix_micros(day_start(F.date_add("full_date", 1))) - F.unix_micros("fetched_at")
+    staleness = F.greatest(age / micros(FRESH_FOR), F.lit(1))
     drift = (DRIFT_POINTS + DRIFT_SHARE * F.abs("change")) * F.sqrt(staleness)
-    labels = F.array_distinct(F.array(_words(F.col("coin_name")), _words(F.col("symbol"))))
-    return daily.withColumn("change", change).select(
-        "coin_id",
-        "full_date",
-        labels.alias("labels"),
-        F.struct("coin_id", "change", drift.alias("drift"), "low", "high").alias("evidence"),
+    evidence = F.struct("coin_id", "change", drift.alias("drift"), "low", "high")
+    return (
+        days.select("*", "last.*")
+        .withColumn("change", change)
+        .select("coin_id", "full_date", "coin_name", "symbol", evidence.alias("evidence"))
     )
 
 
@@ -127,15 +88,15 @@ def _subjects(stated: DataFrame, watchlists: DataFrame, snapshots: DataFrame) ->
     """
     labels = (
         member_quotes(stated, watchlists, _evidence(snapshots))
-        .withColumn("words", F.explode("labels"))
-        .withColumn("label", F.concat(F.lit(" "), F.array_join("words", " ")))
+        .withColumn("label", F.explode(F.array(words("coin_name"), words("symbol"))))
         .withColumn("last_word", F.substring_index("label", " ", -1))
+        .where(F.col("label") != "")
     )
     keyed = stated.withColumn("last_word", F.substring_index("lead_in", " ", -1))
     misfit = F.abs(F.col("stated_change") - F.col("evidence.change"))
     best_first = F.struct(-F.length("label"), misfit.isNull(), misfit, "coin_id")
     return (
-        lookup(keyed, labels.where(F.size("words") > 0), [*_LIST_DAY, "last_word"], "inner")
+        lookup(keyed, labels, [*_LIST_DAY, "last_word"], "inner")
         .where(F.endswith("lead_in", "label"))
         .groupBy(*_CLAIM)
         .agg(F.min_by("evidence", best_first).alias("subject"))
@@ -151,9 +112,8 @@ def check_claims(commentary: DataFrame, watchlists: DataFrame, snapshots: DataFr
     Otherwise it is 'wrong_direction' or 'wrong_figure'. It is 'unverifiable' if the coin is
     not on the list or its change is unknown.
     """
-    stated = materialize(claims(commentary).withColumnRenamed("snapshot_date", "full_date"))
-    claimed, actual = F.col("stated_change"), F.col("change")
-    rounding = F.col("last_digit") / 2
+    stated, snapshots = _with_their_snapshots(claims(commentary), snapshots)
+    claimed, actual, rounding = F.col("stated_change"), F.col("change"), F.col("rounding")
     tolerance = F.col("drift") + rounding
     verdict = (
         F.when(actual.isNull(), "unverifiable")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.commentary import checks, prompts, replies, writing
 from snapmart.models.history import dim_coin_history
-from snapmart.models.star import daily_snapshots, dim_coin_latest, fct_prices
+from snapmart.models.star import dim_coin_latest, fct_prices
 from snapmart.models.summary import daily_summary
 from snapmart.plans.queries import refreshed_warehouse
 from snapmart.plans.refresh import read_summary
@@ -71,15 +71,16 @@ def commentary_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.stored_replies(warehouse)
 
 
+def _texts_lists_and_snapshots(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    texts = replies.first_answers(read_input(spark, data_dir, "model_replies"))
+    return [texts, read_input(spark, data_dir, "watchlists"), read_snapshots(spark, data_dir)]
+
+
 def commentary_mover_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each recorded commentary names its list's top gainer and top loser."""
-    texts = replies.first_answers(read_input(spark, data_dir, "model_replies"))
-    daily = daily_snapshots(read_snapshots(spark, data_dir))
-    return checks.mover_check(texts, read_input(spark, data_dir, "watchlists"), daily)
+    return checks.mover_check(*_texts_lists_and_snapshots(spark, data_dir))
 
 
 def commentary_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements in recorded commentary that the day's market data contradicts."""
-    texts = replies.first_answers(read_input(spark, data_dir, "model_replies"))
-    snapshots = read_snapshots(spark, data_dir)
-    return checks.contradictions(texts, read_input(spark, data_dir, "watchlists"), snapshots)
+    return checks.contradictions(*_texts_lists_and_snapshots(spark, data_dir))

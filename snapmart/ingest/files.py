@@ -54,8 +54,8 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, load_id: str | None = Non
     load_id = load_id or new_load_id()
     judged = materialize(judge_lines(lines).drop("line_text"))
     bad = judged.where(F.isnotnull("reason"))
-    bad_files = bad.groupBy("file_name").agg(F.count("*").alias("bad_lines"))
-    good = lookup(judged, broadcast_if_small(bad_files), ["file_name"], "left_anti")
+    bad_files = broadcast_if_small(bad.groupBy("file_name").agg(F.count("*").alias("bad_lines")))
+    good = lookup(judged, bad_files, ["file_name"], "left_anti")
     loaded, rejected = run_together(
         warehouse.spark,
         lambda: append_snapshots(warehouse, good.withColumnRenamed("file_name", "source"), load_id),

@@ -35,10 +35,14 @@ def stamp_batch(rows: DataFrame, fetched_at: Column | datetime | None = None) ->
 
 
 def append_snapshots(warehouse: Warehouse, rows: DataFrame, load_id: str | None = None) -> int:
-    """Append rows with the nine raw columns, and optionally a ``source``; return their number."""
-    if "source" not in rows.columns:
-        rows = rows.withColumn("source", F.lit(None).cast("string"))
-    return warehouse.append(RAW, with_snapshot_date(rows.select(*RAW_COLUMNS, "source")), load_id)
+    """Append rows with the nine raw columns, and return their number.
+
+    They may also bring a ``source`` and a ``loaded_at``, which is otherwise now.
+    """
+    defaults = {"loaded_at": F.current_timestamp(), "source": F.lit(None).cast("string")}
+    lacking = {name: value for name, value in defaults.items() if name not in rows.columns}
+    complete = rows.withColumns(lacking).select(*RAW_COLUMNS, *defaults)
+    return warehouse.append(RAW, with_snapshot_date(complete), load_id)
 
 
 def without_replays(snapshots: DataFrame) -> DataFrame:

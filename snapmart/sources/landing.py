@@ -1,33 +1,45 @@
 """The landing folder, where collectors drop newline-delimited JSON files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.session import session_with
+
 # By default a file stream ignores files that are a week older than the newest one.
 NO_AGE_LIMIT = {"maxFileAge": "36500d"}
 
 
-def _file_name() -> Column:
-    """Spark reports names as parts of a URL, in which a plus sign stands for itself."""
+def _for_small_files(spark: SparkSession) -> SparkSession:
+    """By default, Spark spends a task on listing each file of a batch and on reading every 32."""
+    slots = spark.sparkContext.defaultParallelism
+    return session_with(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(slots),
+            "spark.sql.files.openCostInBytes": "256k",
+        },
+    )
+
+
+def _named(text: DataFrame, content: str) -> DataFrame:
+    # Spark reports a name as part of a URL, in which a plus sign stands for itself.
     escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
+    return text.select(F.url_decode(escaped).alias("file_name"), F.col("value").alias(content))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line: ``file_name`` and ``line_text``. Several tasks share a large file."""
-    text = spark.read.text(folder, lineSep="\n")
-    return text.select(_file_name(), F.col("value").alias("line_text"))
+    return _named(_for_small_files(spark).read.text(folder, lineSep="\n"), "line_text")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """:func:`read_lines` as a stream. All lines of a file arrive in the same batch."""
-    reader = spark.readStream.options(**NO_AGE_LIMIT)
+    reader = _for_small_files(spark).readStream.options(**NO_AGE_LIMIT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder, lineSep="\n").select(_file_name(), F.col("value").alias("line_text"))
+    return _named(reader.text(folder, lineSep="\n"), "line_text")
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: ``file_name`` and ``body``, as in the ``landing_files`` table."""
-    text = spark.read.text(folder, wholetext=True)
-    return text.select(_file_name(), F.col("value").alias("body"))
+    return _named(_for_small_files(spark).read.text(folder, wholetext=True), "body")

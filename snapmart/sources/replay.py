@@ -3,6 +3,7 @@
 This is how a landing folder is restored and how a new stream is backfilled.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -46,7 +47,7 @@ def archived_name(stored_name: ColumnOrName) -> Column:
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(folder, safe=":/@"))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@"))
 
 
 def restore_files(files: DataFrame, folder: str) -> None:

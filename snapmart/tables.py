@@ -1,17 +1,17 @@
 """Every table that the jobs store in a warehouse namespace."""
 
-from snapmart.schemas import COIN_SCHEMA, MEASURE_SCHEMA, RAW_SCHEMA
+from snapmart.schemas import COIN_SCHEMA, MEASURE_SCHEMA, RAW_SCHEMA, SNAPSHOT_SCHEMA
 from snapmart.sources.warehouse import Table
 
 # Ingest. ``source`` names the feed run or the landed file that a raw row came from.
 RAW = Table(
     "raw_snapshots",
-    f"{RAW_SCHEMA}, source string, snapshot_date date, load_id string",
+    f"{SNAPSHOT_SCHEMA}, source string, snapshot_date date, load_id string",
     partition_by=("snapshot_date", "load_id"),
 )
 RAW_COMPACTED = Table(
     "raw_compacted",
-    f"{RAW_SCHEMA}, loaded_at timestamp, copies bigint, snapshot_date date",
+    f"{SNAPSHOT_SCHEMA}, copies bigint, snapshot_date date",
     partition_by=("snapshot_date",),
 )
 REJECTED_RESPONSES = Table(

@@ -1,13 +1,12 @@
 """The shared Spark session and the input tables that the tests run on."""
 
 import os
-from collections.abc import Callable
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from snapmart.session import build_session
+from snapmart.session import build_session, session_with
 from snapmart.sources.warehouse import Warehouse
 from tests.hostile_data import write_hostile_tables, write_tables
 
@@ -30,30 +29,18 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def session_with(spark) -> Callable[[dict[str, str]], SparkSession]:
-    """Makes a session of its own with other SQL settings."""
-
-    def make(settings: dict[str, str]) -> SparkSession:
-        session = spark.newSession()
-        for name, value in settings.items():
-            session.conf.set(name, value)
-        return session
-
-    return make
-
-
-@pytest.fixture(scope="session")
-def scattered(session_with) -> SparkSession:
+def scattered(spark) -> SparkSession:
     """A session in which small inputs behave like large ones: many partitions and no broadcasts.
 
     Its time zone is far from UTC and has a half-hour offset and daylight saving time.
     """
     return session_with(
+        spark,
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.session.timeZone": "America/St_Johns",
-        }
+        },
     )
 
 

@@ -218,7 +218,8 @@ def test_recorded_statements_that_are_plainly_right_or_wrong_are_judged_so(spark
     right, wrong = set(), set()
     for row in quoted.to_pylist():
         actual = row["price_change_24h"]
-        if not (actual and row["coin_name"]):
+        # A change from the morning settles nothing about a text from the evening.
+        if not (actual and row["coin_name"] and row["fetched_at"].hour >= 20):
             continue
         move = r"\W* (added|gained|climbed|(slid|shed|gave up)) ([\d.]+)%"
         pattern = re.escape(row["coin_name"]) + move
