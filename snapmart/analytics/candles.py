@@ -1,4 +1,4 @@
-"""Summaries of intraday prices. All are aggregates, so a heavily polled coin costs no large task."""
+"""Summaries of intraday prices. As aggregates, they need no large task for a hot coin."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,4 +82,4 @@ def price_trend_thinned(snapshots: DataFrame) -> DataFrame:
     days = usable_quotes(snapshots).groupBy("coin_id", utc_day("fetched_at"))
     kept = days.agg(F.array_distinct(landmarks).alias("kept")).select("coin_id", F.inline("kept"))
     position = F.row_number().over(Window.partitionBy("coin_id").orderBy("fetched_at", "price_usd"))
-    return kept.select("coin_id", position.cast("long").alias("position"), "fetched_at", "price_usd")
+    return kept.select("coin_id", position.cast("long").alias("position"), *kept.columns[1:])

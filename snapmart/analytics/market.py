@@ -39,12 +39,16 @@ def market_breadth(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def market_dominance(fact: DataFrame) -> DataFrame:
-    """Per day: the leader, its share, that of the top ten, and how few coins make up nine tenths."""
+    """Per day: the leader, its share, the top ten's, and how few coins make up nine tenths."""
     cap, day_cap, position = F.col("market_cap"), F.col("day_cap"), F.col("position")
     caps = materialize(capitalised(fact).select("full_date", "coin_id", cap))
     totals = broadcast_if_small(caps.groupBy("full_date").agg(F.sum(cap).alias("day_cap")))
     leading = with_running(
-        caps, ["full_date"], [cap.desc(), "coin_id"], position=("sum", F.lit(1)), reached=("sum", cap)
+        caps,
+        ["full_date"],
+        [cap.desc(), "coin_id"],
+        position=("sum", F.lit(1)),
+        reached=("sum", cap),
     )
     share = cap / day_cap
     enough = F.col("reached") * 10 >= day_cap * 9

@@ -43,7 +43,8 @@ def with_returns(fact: DataFrame) -> DataFrame:
     paired = closes(fact).withColumn("previous_close", on_adjacent_day("close_price", -1))
     # A move too extreme for the quotient to represent still has a difference of logarithms.
     log_return = F.coalesce(finite(F.log1p("daily_return")), F.log(close) - F.log(previous))
-    return paired.withColumn("daily_return", close / previous - 1).withColumn("log_return", log_return)
+    returns = paired.withColumn("daily_return", close / previous - 1)
+    return returns.withColumn("log_return", log_return)
 
 
 def daily_returns(fact: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def max_drawdown(fact: DataFrame) -> DataFrame:
 def period_performance(
     fact: DataFrame, calendar: DataFrame, spans: Sequence[int] = (7, 30, 90)
 ) -> DataFrame:
-    """Percent change of each close on the newest day against the last close ``spans`` days before."""
+    """Percent change of the newest day's closes against the last ones ``spans`` days before."""
     aged = closes(fact).withColumn("age", F.datediff(newest_day(calendar), "full_date"))
 
     def close_aged(days: int) -> Column:

@@ -61,9 +61,11 @@ def rank_tenure(fact: DataFrame, tiers: Sequence[int] = TIERS) -> DataFrame:
 
 def top_tier_crossings(fact: DataFrame, tiers: Sequence[int] = TIERS) -> DataFrame:
     """The days on which a coin entered or left a top tier, judged against its last ranked day."""
-    steps = ranked_days(fact).withColumn("previous_rank", F.lag("market_cap_rank").over(coin_days()))
+    previous = F.lag("market_cap_rank").over(coin_days())
+    steps = ranked_days(fact).withColumn("previous_rank", previous)
     by_tier = steps.withColumn("tier", F.explode(F.lit(list(tiers)).cast("array<bigint>")))
-    inside, was_inside = (F.col(name) <= F.col("tier") for name in ("market_cap_rank", "previous_rank"))
+    inside = F.col("market_cap_rank") <= F.col("tier")
+    was_inside = F.col("previous_rank") <= F.col("tier")
     return by_tier.where(inside != was_inside).select(
         "coin_id",
         "full_date",
@@ -99,7 +101,11 @@ def rank_overtakes(fact: DataFrame, top: int = 100) -> DataFrame:
         *moves.columns, F.explode(passed["market_cap_rank"]).alias("overtaken_rank")
     )
 
-    other = {"coin_id": "overtaken_id", "market_cap_rank": "overtaken_rank", "before": "other_before"}
+    other = {
+        "coin_id": "overtaken_id",
+        "market_cap_rank": "overtaken_rank",
+        "before": "other_before",
+    }
     crossing = lookup(
         passing, moves.withColumnsRenamed(other), ["full_date", "overtaken_rank"], "inner"
     ).where(F.col("other_before") < before)
@@ -134,11 +140,13 @@ def rank_band_transitions(fact: DataFrame, calendar: DataFrame) -> DataFrame:
         return F.when(adjacent, F.lead("band", step).over(months)).otherwise(absent)
 
     def transition(start: Column, source: Column, target: Column) -> Column:
-        return F.struct(start.alias("month_start"), source.alias("from_band"), target.alias("to_band"))
+        bands = source.alias("from_band"), target.alias("to_band")
+        return F.struct(start.alias("month_start"), *bands)
 
     arrival = transition(month, F.col("earlier"), F.col("band"))
     departure = transition(F.add_months(month, 1), F.col("band"), absent)
-    transitions = month_ends.withColumns({"earlier": band_after(-1), "later": band_after(1)}).select(
+    framed = month_ends.withColumns({"earlier": band_after(-1), "later": band_after(1)})
+    transitions = framed.select(
         F.inline(F.array(arrival, F.when(F.col("later") == absent, departure)))
     )
     first_day, last_day = (calendar.agg(end("full_date")).scalar() for end in (F.min, F.max))

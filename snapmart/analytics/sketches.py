@@ -38,7 +38,7 @@ def coins_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def active_coins(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
-    """For each sketched day, the estimated number of coins in the ``spans`` of days ending on it."""
+    """For each sketched day, about how many coins the ``spans`` of days ending on it had."""
     age = F.col("age")
     reach = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
     unions = {n: F.hll_union_agg(F.when(age < n, F.col("coins")), True) for n in spans}

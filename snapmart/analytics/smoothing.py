@@ -43,7 +43,8 @@ def _indicators(series: pa.Array) -> pa.Array:
 
 def price_trend_smoothed(fact: DataFrame) -> DataFrame:
     """12- and 26-day exponential moving averages and 14-day relative strength at every close."""
-    indicators = F.arrow_udf(_indicators, "array<struct<ema_12 double, ema_26 double, rsi_14 double>>")
+    layout = "array<struct<ema_12 double, ema_26 double, rsi_14 double>>"
+    indicators = F.arrow_udf(_indicators, layout)
     in_order = F.sort_array(F.collect_list(F.struct("full_date", "close_price")))
     series = closes(fact).groupBy("coin_id").agg(in_order.alias("closes"))
     smoothed = series.withColumn("smoothed", indicators("closes.close_price"))

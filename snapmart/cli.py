@@ -15,10 +15,11 @@ from snapmart.ingest.files import bad_lines, ndjson_load
 from snapmart.ingest.raw import compact_snapshots
 from snapmart.ingest.watchlists import page_requests
 from snapmart.plans.end_to_end import feed_to_summary
+from snapmart.plans.reconcile import stale_models
 from snapmart.plans.refresh import describe_models, read_summary, refresh_all
 from snapmart.reports.dashboard import Dashboard
 from snapmart.reports.days import snapshot_on
-from snapmart.session import build_session
+from snapmart.session import build_session, materialize
 from snapmart.sources.chat import ChatModel, HttpChatModel, OfflineWriter
 from snapmart.sources.feed import HttpTransport, market_feed_scan
 from snapmart.sources.inputs import INPUT_SCHEMAS
@@ -111,6 +112,16 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(describe_models(warehouse), "models", args)
 
 
+def verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the stored models with the raw table, and fail if they differ from a rebuild."""
+    warehouse = _warehouse(spark, args)
+    differences = materialize(stale_models(warehouse, warehouse.read(RAW)))
+    if not differences.isEmpty():
+        _deliver(differences.orderBy("relation_name", "full_date"), "stale_models", args)
+        raise SystemExit("The models differ from the raw table. Run 'refresh'.")
+    print("The models are current.")
+
+
 def summary(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the newest day's prices and rank changes."""
     rows = read_summary(_warehouse(spark, args))
@@ -219,6 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(check_files, _output_options).add_argument("folder")
     command(compact, _storage_options)
     command(refresh, _storage_options, _output_options)
+    command(verify, _storage_options, _output_options)
     command(summary, _storage_options, _output_options)
 
     options = command(dashboard, _storage_options, _output_options)

@@ -18,7 +18,8 @@ FALLING = (
 LINKS = "also|closed|ended|has|is|was|which"
 HEDGES = "about|almost|another|around|by|just|nearly|roughly|some"
 
-_MOVE = rf"\b({RISING}|{FALLING})(?: (?:{HEDGES})){{0,3}} [+-]?(\d[\d,]*(?:\.(\d+))?) ?(?:%|percent)$"
+_PERCENTAGE = r"[+-]?(\d[\d,]*(?:\.(\d+))?) ?(?:%|percent)"
+_MOVE = rf"\b({RISING}|{FALLING})(?: (?:{HEDGES})){{0,3}} {_PERCENTAGE}$"
 
 
 def _plain(text: ColumnOrName) -> Column:
@@ -42,7 +43,8 @@ def claims(commentary: DataFrame) -> DataFrame:
     kept = [name for name in commentary.columns if name != "commentary"]
     pieces = F.split(_plain("commentary"), r"(?<=%|percent)")
     found = commentary.select(*kept, F.posexplode(pieces).alias("index", "piece"))
-    stated = found.withColumn("statement", F.explode(F.regexp_extract_all("piece", F.lit(_MOVE), 0)))
+    moves = F.regexp_extract_all("piece", F.lit(_MOVE), 0)
+    stated = found.withColumn("statement", F.explode(moves))
     verb, figure, decimals = (F.regexp_extract("statement", _MOVE, group) for group in (1, 2, 3))
     sign = F.when(verb.isin(FALLING.split("|")), -1).otherwise(1)
     lead_in = words(F.left("piece", F.length("piece") - F.length("statement")))

@@ -65,12 +65,17 @@ def watchlist_commentary(
 
 
 def commentary_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the first answer of each recorded reply to a new commentary table, and read it back."""
+    """Append each recorded reply's first answer to a new commentary table, and read it back."""
     warehouse = Warehouse.scratch(spark)
     replies.append_replies(warehouse, read_input(spark, data_dir, "model_replies"))
     return replies.stored_replies(warehouse)
 
 
+def commentary_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the recorded chat model calls cost each day, and how many gave a usable answer."""
+    return replies.model_usage(read_input(spark, data_dir, "model_replies"))
+
+
 def _texts_lists_and_snapshots(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     texts = replies.first_answers(read_input(spark, data_dir, "model_replies"))
     return [texts, read_input(spark, data_dir, "watchlists"), read_snapshots(spark, data_dir)]

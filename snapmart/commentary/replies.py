@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.commentary.writing import append_commentary, stored_commentary
-from snapmart.functions.strict_json import is_json, parse_leniently
+from snapmart.functions.dates import utc_day
+from snapmart.functions.strict_json import is_json, opens_with, parse_leniently
 from snapmart.sources.warehouse import Warehouse
 
 TOPIC = "replies"
@@ -36,6 +37,30 @@ def first_answers(replies: DataFrame) -> DataFrame:
     return answers.select(*REPLY_COLUMNS).distinct()
 
 
+def model_usage(replies: DataFrame) -> DataFrame:
+    """Per model and UTC day of the call: calls, usable and cut-off answers, and tokens billed."""
+    usage = parse_leniently("body", "usage struct<prompt_tokens bigint, completion_tokens bigint>")
+    calls = replies.select(
+        "reply_id",
+        "model",
+        utc_day("received_at").alias("call_date"),
+        F.when(is_json("body") & opens_with("body", "{"), usage["usage"]).alias("usage"),
+    )
+    answers = first_answers(replies).select("reply_id", "cut_short")
+    return (
+        calls.distinct()
+        .join(answers, "reply_id", "left")
+        .groupBy("model", "call_date")
+        .agg(
+            F.count("*").alias("call_count"),
+            F.count("cut_short").alias("answer_count"),
+            F.count_if("cut_short").alias("cut_short_count"),
+            F.coalesce(F.sum("usage.prompt_tokens"), F.lit(0)).alias("prompt_tokens"),
+            F.coalesce(F.sum("usage.completion_tokens"), F.lit(0)).alias("completion_tokens"),
+        )
+    )
+
+
 def append_replies(warehouse: Warehouse, replies: DataFrame) -> int:
     """Append the answers that the commentary table does not hold yet, and return their number."""
     new = first_answers(replies).join(stored_replies(warehouse), "reply_id", "left_anti")

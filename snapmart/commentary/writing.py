@@ -53,7 +53,7 @@ def generate_commentary(
     @F.arrow_udf(fields)
     def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         text = pa.string()
-        layout = pa.struct({"model": text, "commentary": text, "cut_short": pa.bool_(), "error": text})
+        layout = pa.struct(dict(model=text, commentary=text, cut_short=pa.bool_(), error=text))
         for batch in batches:
             yield pa.array([answer(prompt) for prompt in batch.to_pylist()], layout)
 
@@ -66,7 +66,7 @@ def generate_commentary(
 
 
 def append_commentary(warehouse: Warehouse, answers: DataFrame, topic: str) -> int:
-    """Append answers under a ``topic``, with null for the columns they lack; return their number."""
+    """Append answers under a ``topic``, with null for columns they lack; return their number."""
     layout = warehouse.read(COMMENTARY).limit(0)
     rows = layout.unionByName(answers.withColumn("topic", F.lit(topic)), allowMissingColumns=True)
     return warehouse.append(COMMENTARY, rows)

@@ -19,6 +19,9 @@ from snapmart.tables import RAW, REJECTED_RESPONSES
 
 log = logging.getLogger(__name__)
 
+# The verdicts other than 'ok', in the order in which they are tested.
+FAULTS = ("no_response", "http_error", "not_json", "not_array", "bad_record")
+
 
 def _one_row_per_record(pages: DataFrame, records: ColumnOrName, kept: Sequence[str]) -> DataFrame:
     exploded = pages.select(*kept, F.explode(records).alias("record"))
@@ -121,6 +124,31 @@ def audit_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def feed_health(responses: DataFrame) -> DataFrame:
+    """Per UTC day on which runs ended: their number, the rows loaded and lost, and the faults.
+
+    Rows are lost when a good page shares its run with a bad one. Faults count pages.
+    """
+    runs = (
+        judge_responses(responses)
+        .groupBy("run_id")
+        .agg(
+            utc_day(F.max("received_at")).alias("snapshot_date"),
+            F.bool_and(F.col("verdict") == "ok").alias("run_loads"),
+            F.sum(F.coalesce(F.array_size("records"), F.lit(0))).alias("rows"),
+            *(F.count_if(F.col("verdict") == fault).alias(fault) for fault in FAULTS),
+        )
+    )
+    loads, rows = F.col("run_loads"), F.col("rows")
+    return runs.groupBy("snapshot_date").agg(
+        F.count("*").alias("run_count"),
+        F.count_if(~loads).alias("rejected_runs"),
+        F.sum(F.when(loads, rows).otherwise(0)).alias("rows_loaded"),
+        F.sum(F.when(~loads, rows).otherwise(0)).alias("rows_lost"),
+        *(F.sum(fault).alias(fault) for fault in FAULTS),
+    )
+
+
 def missing_coins(responses: DataFrame, watchlists: DataFrame) -> DataFrame:
     """The members that some successful run of their list did not return, and how often.
 

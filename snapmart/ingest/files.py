@@ -41,7 +41,8 @@ def split_lines(files: DataFrame) -> DataFrame:
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Parse each non-blank ``line_text`` into the raw columns; ``reason`` is null if it is good."""
     record, text = F.col("record"), F.col("line_text")
-    parsed = lines.where(text.rlike(r"(?U)\S")).withColumn("record", parse_object(text, _LINE_SCHEMA))
+    filled = lines.where(text.rlike(r"(?U)\S"))
+    parsed = filled.withColumn("record", parse_object(text, _LINE_SCHEMA))
     typed = {name: record[name] for name in RAW_COLUMNS}
     typed["fetched_at"] = _instant(record["fetched_at"])
     fits = record.isNotNull() & (record["fetched_at"].isNull() | F.isnotnull("fetched_at"))

@@ -7,9 +7,7 @@ from snapmart.ingest import feed, files, raw, watchlists
 from snapmart.operators.joins import lookup
 from snapmart.schemas import RAW_COLUMNS
 from snapmart.session import materialize, scratch_folder
-from snapmart.sources import feed as feed_source
 from snapmart.sources.inputs import read_input, read_snapshots
-from snapmart.sources.recorded_feed import RecordedTransport
 from snapmart.sources.replay import restore_files
 from snapmart.sources.warehouse import LOAD_ID, Warehouse
 from snapmart.tables import RAW, RAW_COMPACTED, REJECTED_LINES
@@ -41,6 +39,11 @@ def feed_missing_coins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many feed runs loaded each day, and why the others did not."""
+    return feed.feed_health(read_input(spark, data_dir, "feed_responses"))
+
+
 def ndjson_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the landing folder, load its valid files into a new raw table, and read it back."""
     warehouse, folder = Warehouse.scratch(spark), scratch_folder(spark, "landing")
@@ -75,15 +78,6 @@ def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlists.watchlist(read_snapshots(spark, data_dir).select(*RAW_COLUMNS), listed)
 
 
-def market_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every page of every recorded run again, through a transport that replays them."""
-    responses = read_input(spark, data_dir, "feed_responses")
-    transport = RecordedTransport.record(responses, scratch_folder(spark, "feed"))
-    pages = responses.select("run_id", "watchlist_id", "page", "per_page").distinct()
-    requests = pages.withColumn("ids", F.lit(None).cast("string"))
-    return feed_source.market_feed_scan(requests, transport).drop("response_id")
-
-
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per coin of every good feed page, under the feed's own keys."""
     responses = read_input(spark, data_dir, "feed_responses")

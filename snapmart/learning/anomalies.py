@@ -40,7 +40,8 @@ def snapshot_signals(snapshots: DataFrame) -> DataFrame:
     quotes = identified(snapshots).select("coin_id", "fetched_at", *FIGURES)
     dated = quotes.withColumn("full_date", utc_day("fetched_at"))
     price, cap = log_of("price_usd"), log_of("market_cap")
-    days = dated.groupBy("coin_id", "full_date").agg(((F.min(price) + F.max(price)) / 2).alias("mid"))
+    mid_range = (F.min(price) + F.max(price)) / 2
+    days = dated.groupBy("coin_id", "full_date").agg(mid_range.alias("mid"))
     around = F.sort_array(F.collect_list("mid").over(coin_days().rangeBetween(-2, 2)))
     levels = (
         days.withColumn("around", around)
@@ -57,9 +58,10 @@ def snapshot_signals(snapshots: DataFrame) -> DataFrame:
 
 
 def normal_behaviour(signals: DataFrame) -> DataFrame:
-    """Per coin, the three quartiles of each signal. The sketches merge, so a hot coin is no burden."""
+    """Per coin, the quartiles of each signal. Their sketches merge, so a hot coin is no burden."""
     quartiles = {name: F.percentile_approx(name, [0.25, 0.5, 0.75], 1000) for name in LEAST_SPREAD}
-    return signals.groupBy("coin_id").agg(*(q.alias(f"usual_{name}") for name, q in quartiles.items()))
+    usual = (estimate.alias(f"usual_{name}") for name, estimate in quartiles.items())
+    return signals.groupBy("coin_id").agg(*usual)
 
 
 def score_signals(signals: DataFrame, normal: DataFrame, alarm: float = ALARM_SCORE) -> DataFrame:

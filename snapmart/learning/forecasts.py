@@ -33,7 +33,7 @@ LARGEST_LOG = 700.0
 
 @dataclass(frozen=True)
 class Forecast:
-    """Predictions for the held-out examples, with their mean loss and that of the naive forecast."""
+    """Predictions for the held-out examples, with their mean loss and the naive forecast's."""
 
     predictions: DataFrame
     loss: float | None
@@ -65,7 +65,8 @@ def _rank_features() -> list[Column]:
     rank, cap, step = F.col("log_rank"), F.col("log_cap"), F.col("last_step")
 
     def odds_of_holding(days: int) -> Column:
-        held, moved = (F.count_if(test).over(trailing(days)) + 0.5 for test in (step == 0, step != 0))
+        held = F.count_if(step == 0).over(trailing(days)) + 0.5
+        moved = F.count_if(step != 0).over(trailing(days)) + 0.5
         return F.log(held / moved)
 
     return [
@@ -130,7 +131,8 @@ def rank_move_forecast(fact: DataFrame, cut: date) -> Forecast:
 def volume_forecast(fact: DataFrame, cut: date) -> Forecast:
     """A coin's next volume, by regressing its log growth on trailing means and the weekday.
 
-    The loss is the squared logarithm of predicted over actual. The baseline repeats the day's volume.
+    The loss is the squared logarithm of predicted over actual volume. The baseline
+    repeats the day's own volume.
     """
     volume = F.log("volume_24h")
     traded = identified(fact).where(is_positive("volume_24h"))

@@ -38,7 +38,8 @@ def return_profiles(fact: DataFrame, min_returns: int = MIN_RETURNS) -> Profiles
         ((F.count("*") >= min_returns) & varies("log_return")).alias("usable"),
     )
     coins, count = materialize_measuring(coins.where("usable"), F.count("*"))
-    days = sorted(day for (day,) in coins.select(F.explode("returns.full_date")).distinct().collect())
+    return_days = coins.select(F.explode("returns.full_date")).distinct()
+    days = sorted(day for (day,) in return_days.collect())
     calendar = np.array(days, dtype="datetime64[D]")
 
     @F.arrow_udf("array<double>")
@@ -47,7 +48,8 @@ def return_profiles(fact: DataFrame, min_returns: int = MIN_RETURNS) -> Profiles
         day, value = (field.to_numpy(zero_copy_only=False) for field in series.flatten().flatten())
         coin = np.repeat(np.arange(len(series)), sizes)
         matrix = np.zeros((len(series), len(calendar)))
-        matrix[coin, np.searchsorted(calendar, day)] = value - (np.bincount(coin, value) / sizes)[coin]
+        means = np.bincount(coin, value) / sizes
+        matrix[coin, np.searchsorted(calendar, day)] = value - means[coin]
         return from_matrix(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
 
     return Profiles(coins.select("coin_id", profile("returns").alias("profile")), count, days)
@@ -72,6 +74,6 @@ def market_factors(profiles: Profiles, factors: int = 3) -> DataFrame:
     for factor, index in enumerate(leading, start=1):
         axis, share = axes[:, index], float(strengths[index] / profiles.count)
         upright = axis * np.sign(axis[np.abs(axis).argmax()])
-        rows += [(factor, day, loading, share) for day, loading in zip(profiles.days, upright.tolist())]
+        rows += [(factor, day, float(entry), share) for day, entry in zip(profiles.days, upright)]
     schema = "factor bigint, full_date date, loading double, variance_share double"
     return profiles.rows.sparkSession.createDataFrame(rows, schema)

@@ -34,7 +34,9 @@ def rank_move_forecast(
     return forecasts.rank_move_forecast(daily_fact(spark, data_dir), cut).predictions
 
 
-def volume_forecast(spark: SparkSession, data_dir: str, cut: date = FIRST_HELD_OUT_DAY) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, data_dir: str, cut: date = FIRST_HELD_OUT_DAY
+) -> DataFrame:
     """Each coin's predicted volume on the next day. Logs its error."""
     return forecasts.volume_forecast(daily_fact(spark, data_dir), cut).predictions
 

@@ -51,7 +51,8 @@ def resumable_history(fact: DataFrame, resumed: DataFrame | None = None) -> Data
     if resumed is not None:
         days = days.unionByName(resumed)
     steps = previous_value(days, ["coin_id"], "full_date", "market_cap_rank")
-    events = steps.withColumn("opens", opens_version("market_cap_rank")).where(opens | rank.isNull())
+    marked = steps.withColumn("opens", opens_version("market_cap_rank"))
+    events = marked.where(opens | rank.isNull())
     in_date_order = Window.partitionBy("coin_id").orderBy("full_date")
     swallowed = F.lead(F.when(~opens, F.col("full_date"))).over(in_date_order)
     openers = events.withColumn("unranked_on", swallowed).where(opens)

@@ -31,7 +31,7 @@ def dim_coin_history_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coin_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versions of each coin's name and symbol, so that old reports can show the label of their time."""
+    """Versions of each coin's name and symbol, so that old reports show the label of their time."""
     return history.coin_name_history(read_snapshots(spark, data_dir))
 
 

@@ -37,7 +37,7 @@ def identified(rows: DataFrame) -> DataFrame:
 
 
 def dim_coin(snapshots: DataFrame, latest_only: bool = False) -> DataFrame:
-    """Every id, name and symbol combination ever seen or, with ``latest_only``, each coin's last."""
+    """Every id, name and symbol seen together or, with ``latest_only``, each coin's last."""
     if latest_only:
         return dim_coin_latest(snapshots).select("coin_id", *LABELS)
     return snapshots.select("coin_id", *LABELS).distinct()

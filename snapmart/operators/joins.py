@@ -24,7 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute ``df``, measure it, and mark it for broadcast only if it is within ``limit`` bytes."""
+    """Compute ``df``, measure it, and mark it for broadcast if it is within ``limit`` bytes."""
     row_bytes = F.octet_length(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
     stored, size = materialize_measuring(df, F.sum(row_bytes))
     return F.broadcast(stored) if (size or 0) <= limit else stored

@@ -147,7 +147,8 @@ def nearest_neighbours(
     ``quality`` is the share of the true neighbours' summed similarity to aim for.
     ``df`` is read several times, so it should be stored.
     """
-    spark, vectors = df.sparkSession, df.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
+    spark = df.sparkSession
+    vectors = df.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     cells = _train_cells(vectors, count, width or 1)
     members = materialize(vectors.withColumn("cell", cells.nearest(spark, 1)[0]))

@@ -11,6 +11,7 @@ from snapmart.functions.dates import utc_day
 from snapmart.models import star
 from snapmart.models.history import days_behind, history_changes, resumable_history
 from snapmart.operators.joins import broadcast_if_small, lookup
+from snapmart.plans.reconcile import difference
 from snapmart.schemas import MEASURES, SNAPSHOT_ORDER
 from snapmart.session import materialize, materialize_measuring, run_together
 from snapmart.sources.warehouse import Warehouse, is_among
@@ -57,7 +58,7 @@ def merge_fact_reporting(warehouse: Warehouse, snapshots: DataFrame) -> DataFram
 
 
 def _history_edits(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
-    """The stored versions that no longer hold (``sign`` -1) and those that replace them (1).
+    """The :func:`difference` between the versions that now hold and the stored ones.
 
     A late row can split, join or remove old versions. So each coin's versions are derived again
     from the earliest day on which the snapshots touch it; nothing older is read.
@@ -75,20 +76,17 @@ def _history_edits(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     )
     fact = lookup(warehouse.read(FCT_PRICES).where(day >= earliest), coins, ["coin_id"], "inner")
     derived = resumable_history(fact.where(day >= since), days_behind(shaken, "since"))
-    both = derived.withColumn("sign", F.lit(1)).unionByName(
-        shaken.drop("since").withColumn("sign", F.lit(-1))
-    )
-    return both.groupBy(*derived.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+    return difference(derived, shaken)
 
 
 def merge_history(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """Merge the snapshots into the fact and the history, and return the versions that changed."""
     merge_fact(warehouse, snapshots)
-    is_new = F.col("sign") > 0
+    is_new = F.col("balance") > 0
 
     def apply(stored: DataFrame, edits: DataFrame) -> DataFrame:
         kept = lookup(stored, edits.where(~is_new).select(*VERSION_KEY), VERSION_KEY, "left_anti")
-        return kept.unionByName(edits.where(is_new).drop("sign"))
+        return kept.unionByName(edits.where(is_new).drop("balance"))
 
     edits = warehouse.merge(DIM_COIN_HISTORY, _history_edits(warehouse, snapshots), apply).rows
     return history_changes(edits.where(~is_new), edits.where(is_new))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapmart.models import star
 from snapmart.models.history import HISTORY_COLUMNS
 from snapmart.operators.joins import lookup
-from snapmart.plans import end_to_end, merge, refresh
+from snapmart.plans import end_to_end, merge, reconcile, refresh
 from snapmart.sources.chat import OfflineWriter
 from snapmart.sources.inputs import read_input, read_snapshots
 from snapmart.sources.warehouse import Warehouse
@@ -76,7 +76,9 @@ def feed_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.read_summary(warehouse)
 
 
-def fct_prices_upsert(spark: SparkSession, data_dir: str, cut: datetime = LAST_REBUILD) -> DataFrame:
+def fct_prices_upsert(
+    spark: SparkSession, data_dir: str, cut: datetime = LAST_REBUILD
+) -> DataFrame:
     """Merge the later loads into the fact of the earlier ones, and mark what became of each row."""
     warehouse, (earlier, later) = Warehouse.scratch(spark), _loads_around(spark, data_dir, cut)
     refresh.rebuild_fact(warehouse, earlier)
@@ -102,6 +104,13 @@ def dim_coin_latest(spark: SparkSession, data_dir: str, cut: datetime = LAST_REB
     return warehouse.read(DIM_COIN)
 
 
+def stale_models(spark: SparkSession, data_dir: str, cut: datetime = LAST_REBUILD) -> DataFrame:
+    """Where the models of the earlier loads have fallen behind all that was loaded since."""
+    warehouse, (earlier, _) = Warehouse.scratch(spark), _loads_around(spark, data_dir, cut)
+    refresh.refresh_all(warehouse, earlier)
+    return reconcile.stale_models(warehouse, read_snapshots(spark, data_dir))
+
+
 def replace_table(spark: SparkSession, data_dir: str, cut: datetime = LAST_REBUILD) -> DataFrame:
     """Replace the coin dimension of the earlier loads by one rebuilt from all loads."""
     warehouse, (earlier, _) = Warehouse.scratch(spark), _loads_around(spark, data_dir, cut)

@@ -45,7 +45,7 @@ def read_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_all(warehouse: Warehouse, snapshots: DataFrame | None = None) -> None:
-    """Rebuild both dimensions, the fact, the history and the view, by default from the raw table."""
+    """Rebuild the dimensions, the fact, the history and the view, by default from the raw table."""
     if snapshots is None:
         snapshots = warehouse.read(RAW)
     run_together(

@@ -1,15 +1,6 @@
 -- The rank versions that the loads from March 2024 on insert, update and delete.
--- uses: dim_coin_history, earlier_fact
-WITH steps AS (
-    SELECT *, lag(market_cap_rank) OVER (PARTITION BY coin_id ORDER BY full_date) AS previous
-    FROM earlier_fact
-), earlier AS (
-    SELECT coin_id, market_cap_rank, full_date AS valid_from,
-        lead(full_date) OVER days AS valid_to, lead(full_date) OVER days IS NULL AS is_current
-    FROM steps
-    WHERE coalesce(previous <> market_cap_rank, previous IS NULL)
-    WINDOW days AS (PARTITION BY coin_id ORDER BY full_date)
-)
+-- uses: dim_coin_history, earlier_history
+WITH earlier AS (FROM earlier_history)
 SELECT changed.*, if(earlier.valid_from IS NULL, 'inserted', 'updated') AS merge_action
 FROM (FROM dim_coin_history EXCEPT FROM earlier) changed
 LEFT JOIN earlier

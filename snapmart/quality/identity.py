@@ -32,7 +32,7 @@ def symbol_collisions(snapshots: DataFrame) -> DataFrame:
 
 def coin_identity_groups(snapshots: DataFrame) -> DataFrame:
     """Group the ids that ever carried the same name and symbol, through chains of any length."""
-    labels = snapshots.select("coin_id", *(F.nullif(name, F.lit("")).alias(name) for name in LABELS))
+    labels = snapshots.withColumns({name: F.nullif(name, F.lit("")) for name in LABELS})
     groups = connected_groups(labels, "coin_id", LABELS)
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(groups, sizes, ["group_id"])

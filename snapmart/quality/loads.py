@@ -46,7 +46,7 @@ def load_audit(snapshots: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
 
 
 def coverage_gaps(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The runs of days on which a coin went unreported. A gap is open if it lasts to the newest day."""
+    """The runs of days on which a coin went unreported. An open one lasts to the newest day."""
     reported = identified(snapshots).select("coin_id", utc_day("fetched_at").alias("full_date"))
     steps = reported.distinct().withColumn("back_on", F.lead("full_date").over(coin_days()))
     gap_end = F.coalesce(F.date_sub("back_on", 1), newest_day(calendar))

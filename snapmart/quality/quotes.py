@@ -16,7 +16,7 @@ from snapmart.operators.ordered import with_neighbours, with_position
 
 
 def stale_prices(fact: DataFrame, min_closes: int = 3) -> DataFrame:
-    """The stretches in which a coin's successive closes were exactly equal. Gaps don't break one."""
+    """The stretches in which a coin's successive closes were equal. Gaps don't break one."""
     close = F.col("close_price")
     steps = closes(fact).withColumns(
         {

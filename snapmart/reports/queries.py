@@ -13,7 +13,7 @@ from snapmart.sources.inputs import read_input, read_snapshots
 
 
 def dashboard_report(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
-    """Every raw snapshot of one day, with its places by rank, cap and change and the day's total."""
+    """One day's raw snapshots, with their places by rank, cap and change and the day's total."""
     return Dashboard(read_snapshots(spark, data_dir), day, grain="raw").report
 
 

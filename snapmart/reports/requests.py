@@ -51,7 +51,7 @@ def quote_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def member_quotes(list_days: DataFrame, watchlists: DataFrame, quotes: DataFrame) -> DataFrame:
-    """For each distinct ``watchlist_id`` and ``full_date``, its members' rows of daily ``quotes``."""
+    """For each distinct ``watchlist_id`` and ``full_date``, its members' daily ``quotes``."""
     questions = list_days.select("watchlist_id", "full_date").distinct()
     wanted = lookup(members(watchlists), questions, ["watchlist_id"], "inner")
     return lookup(wanted, quotes, ["coin_id", "full_date"], "inner")

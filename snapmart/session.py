@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a long-running stream release the intermediate results of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed row counts come back through this queue, which drops events when it is full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Streams and merges run the same few hundred stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Listing a few hundred partitions directly is quicker than starting a job for it.

@@ -56,7 +56,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge took in, kept apart from the table, and a filter for the partitions it rewrote."""
+    """The rows that a merge took in, and a filter for the partitions that it rewrote."""
 
     rows: DataFrame
     partitions: Column

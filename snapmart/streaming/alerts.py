@@ -88,5 +88,5 @@ def raise_watchlist_alerts(
 def stream_watchlist_alerts(
     snapshots: DataFrame, sink: Sink, watchlists: DataFrame, threshold: float = NOTABLE_PERCENT
 ) -> StreamingQuery:
-    """Keep one alert per list, member and day on which the member moved by ``threshold`` percent."""
+    """Keep one alert per list, member and day with a move of at least ``threshold`` percent."""
     return sink.start(snapshots, lambda batch: raise_watchlist_alerts(batch, watchlists, threshold))

@@ -28,6 +28,6 @@ def refresh_with(batch: Batch) -> None:
 
 
 def incremental_refresh(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep the raw table, the models and the summary view equal to a rebuild over all rows so far."""
+    """Fill the raw table, and keep all models equal to a rebuild over the rows so far."""
     publish_summary(sink.warehouse)
     return sink.start(snapshots, refresh_with)

@@ -82,4 +82,6 @@ def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     watchlists = read_input(spark, data_dir, "watchlists")
     start = partial(alerts.stream_watchlist_alerts, watchlists=watchlists)
     raised = _backfill(spark, data_dir, start).read(tables.WATCHLIST_ALERTS)
-    return raised.select("watchlist_id", "coin_id", "snapshot_date", "first_seen_at", "largest_change")
+    return raised.select(
+        "watchlist_id", "coin_id", "snapshot_date", "first_seen_at", "largest_change"
+    )

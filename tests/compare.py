@@ -50,7 +50,8 @@ def rows_of(table: Rows) -> list[tuple]:
 def _sort_key(row: tuple) -> tuple:
     """Exact values come first, so that rounding differences in doubles cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.7e}" if isinstance(value, float) else "" for value in row], repr(row)
+    rounded = [f"{value + 0.0:.7e}" if isinstance(value, float) else "" for value in row]
+    return exact, rounded, repr(row)
 
 
 def _same(left, right) -> bool:

@@ -19,6 +19,6 @@ def stopping_after_write_to(table: Table) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         return rows
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Warehouse, "_overwrite_partitions", write_then_stop)
         yield

@@ -22,7 +22,8 @@ MICROSECOND = timedelta(microseconds=1)
 # The fullwidth letter sorts before the emoji by code point, but after it in UTF-16.
 ODD_IDS = [None, "", " hot", "Hot", "hot ", "ｚ", "🪙", "\u00e9", "e\u0301"]
 PLAIN_IDS = ["hot", "pegged", "frozen", "twin", "early", "late", "back", *"abcdefgh"]
-ODD_LABELS = [None, "", " ", "Same", "same", "Same ", "É", "é", 'a "b", c | d', "two\nlines", "x" * 1200]
+ODD_LABELS = [None, "", " ", "Same", "same", "Same ", "É", "é"]
+ODD_LABELS += ['a "b", c | d', "two\nlines", "x" * 1200]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.0]
 
 _ARROW_TYPES = {
@@ -139,7 +140,8 @@ def _landing_files() -> list[tuple]:
     ]
     faults = [
         *(good[:-1], good + "}", good + good, f"{good},{good}", f"[{good}]", "null", "7", '"x"'),
-        *(line(price_usd="1.5"), line(volume_24h=""), line(market_cap_rank=1.5), line(market_cap={})),
+        *(line(price_usd="1.5"), line(volume_24h="")),
+        *(line(market_cap_rank=1.5), line(market_cap={})),
         *(line(fetched_at=text) for text in ("now", "", "2024-01-01", "2024-02-30T00:00:00Z", 17)),
         line(fetched_at="2024-01-01T10:00:00"),
     ]
@@ -153,18 +155,22 @@ def _landing_files() -> list[tuple]:
 
 
 def _watchlists() -> list[tuple]:
-    lists = ["hot,a,b", " hot , a,,a,HOT,gone,", None, "", ",", "🪙,ｚ,\u00e9,\thot", "b,a,hot", "early"]
+    lists = ["hot,a,b", " hot , a,,a,HOT,gone,", None, "", ","]
+    lists += ["🪙,ｚ,é,\thot", "b,a,hot", "early"]
     return list(enumerate([*lists, ",".join(PLAIN_IDS)]))
 
 
 def _report_requests(rng: random.Random) -> list[tuple]:
     rows = []
     for request in range(300):
-        moment = START + timedelta(days=rng.randint(-2, DAYS + 2), hours=rng.choice([0, 12, 13, 14]))
+        day, hour = rng.randint(-2, DAYS + 2), rng.choice([0, 12, 13, 14])
+        moment = START + timedelta(days=day, hours=hour)
         coin = rng.choice(["hot", "unknown", *PLAIN_IDS, *ODD_IDS])
-        row = (request, moment, rng.choice([None, *range(10)]), coin, rng.choice([None, moment.date()]))
+        watchlist, selected = rng.choice([None, *range(10)]), rng.choice([None, moment.date()])
+        row = (request, moment, watchlist, coin, selected)
         rows += [row] * rng.choice([1, 1, 1, 2])
-    return [*rows, (1000, START, 0, "hot", date(1900, 1, 1)), (1001, START, 0, "hot", date(9999, 12, 31))]
+    far_days = enumerate([date(1900, 1, 1), date(9999, 12, 31)], start=1000)
+    return rows + [(request, START, 0, "hot", day) for request, day in far_days]
 
 
 def reply_body(*contents, finish_reason="stop") -> str:
@@ -191,7 +197,8 @@ def _model_replies(rng: random.Random) -> list[tuple]:
     for reply, body in enumerate(bodies):
         moment = START + timedelta(days=rng.randrange(DAYS))
         status = {0: None, 1: 429, 2: 201}.get(reply, 200)
-        rows += [(reply, reply % 10, moment.date(), "model", moment, status, body)] * (1 + reply % 2)
+        row = (reply, reply % 10, moment.date(), "model", moment, status, body)
+        rows += [row] * (1 + reply % 2)
     return rows
 
 

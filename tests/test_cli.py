@@ -36,7 +36,10 @@ def test_commands_build_on_each_other(run, tmp_path):
     assert "rows_loaded=0" in run("ingest-feed", "--responses", responses)
     assert "rows_loaded=1" in run("load-files", tmp_path / "landing")
     assert "20 distinct snapshots" in run("compact")
+    with pytest.raises(SystemExit, match="differ"):
+        run("verify")
     assert "dim_coin_history" in run("refresh")
+    assert "current" in run("verify")
     assert "landed" in run("summary")
     assert "$2,400" in run("dashboard")
     assert "$1,900" in run("dashboard", "--day", "2024-03-01", "--panel", "scorecard")

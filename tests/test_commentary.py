@@ -68,7 +68,8 @@ def test_each_day_is_commented_on_its_first_hundred_coins(spark, data_dir):
         assert (count, model) == (len(listed[day]), "offline-writer") and commentary
         assert ids == ",".join(coin["coin_id"] or "" for coin in listed[day])
         assert_lists(prompt, listed[day])
-    assert_same_rows(queries.commentary_prompts(spark, data_dir), written.drop("model", "commentary"))
+    unanswered = queries.commentary_prompts(spark, data_dir)
+    assert_same_rows(unanswered, written.drop("model", "commentary"))
     preview = queries.generate_commentary(spark, data_dir).select("snapshot_date", "commentary")
     assert_same_rows(preview, written.select(preview.columns))
 
@@ -83,7 +84,8 @@ def test_the_summary_is_commented_on_with_its_climbers_and_fallers(spark, data_d
             verb = "climbed" if now < before else "fell"
             moved[verb].append(coin["coin_id"])
             assert line.endswith(f"{verb} from {before} on {coin['rank_changed_on']}")
-    assert (written.climbers, written.fallers) == (",".join(moved["climbed"]), ",".join(moved["fell"]))
+    assert written.climbers == ",".join(moved["climbed"])
+    assert written.fallers == ",".join(moved["fell"])
     assert written.coin_count == len(listed) and written.commentary
     assert rows_of(queries.rank_move_prompts(spark, data_dir)) == [written[:5]]
 
@@ -183,11 +185,21 @@ def test_statements_are_held_to_the_day_they_are_about(spark):
     ]
     expected = {
         "A calm day. **SUN** added 11.4% on thin volume.": [("sun", "consistent")],
-        "Big Sun gave up 8.0%.\n\nSun slid 12%.": [("big-sun", "consistent"), ("sun", "wrong_direction")],
-        "Sun was up by about 40 percent while BIG fell 7.5%": [("sun", "wrong_figure"), ("big-sun", "consistent")],
+        "Big Sun gave up 8.0%.\n\nSun slid 12%.": [
+            ("big-sun", "consistent"),
+            ("sun", "wrong_direction"),
+        ],
+        "Sun was up by about 40 percent while BIG fell 7.5%": [
+            ("sun", "wrong_figure"),
+            ("big-sun", "consistent"),
+        ],
         'St. Mark, the | "星币" soared 1,500.0%!': [("odd", "consistent")],
         "Flat rose 10.0%, and Dawn lost 4.0%.": [("flat", "consistent"), ("dawn", "consistent")],
-        "Blank rose 3%. Unlisted fell 5%. Datsun fell 9%.": [("blank", "unverifiable")] + [(None, "unverifiable")] * 2,
+        "Blank rose 3%. Unlisted fell 5%. Datsun fell 9%.": [
+            ("blank", "unverifiable"),
+            (None, "unverifiable"),
+            (None, "unverifiable"),
+        ],
         "Sun held 60% of the list and was cut off as it ros": [],
     }
     texts = [(number, 1, MAR_01, text) for number, text in enumerate(expected)]

@@ -34,7 +34,8 @@ def test_active_coins_are_within_five_percent(spark, data_dir):
     assert_same_rows([row[:2] for row in estimates], rows.groupby("snapshot_date").size().items())
     for day, _, *counts in estimates:
         for span, estimate in zip((1, 7, 30), counts):
-            true = rows[rows.snapshot_date.between(day - timedelta(span - 1), day)].coin_id.nunique()
+            within = rows[rows.snapshot_date.between(day - timedelta(span - 1), day)]
+            true = within.coin_id.nunique()
             assert abs(estimate - true) <= 0.05 * true
 
 
@@ -42,7 +43,8 @@ def test_any_range_of_days_is_estimated_from_the_stored_sketches(spark, warehous
     many = [quote(f"coin-{number}", "03-03 12:00") for number in range(40_000)]
     stored = sketches.store_coin_sketches(warehouse, frame(spark, MARKET + many))
     assert sketches.coins_between(stored, FEB_29, MAR_01).first().coins == 4
-    assert sketches.coins_between(stored, FEB_28, MAR_03).first().coins == pytest.approx(40_006, 0.03)
+    everything = sketches.coins_between(stored, FEB_28, MAR_03)
+    assert everything.first().coins == pytest.approx(40_006, 0.03)
 
 
 def test_quantiles_are_values_of_the_day_at_nearly_the_right_rank(spark, data_dir):
@@ -98,7 +100,8 @@ def test_coins_that_all_move_alike_have_one_factor(spark):
 
 
 def test_segments_are_settled_ordered_and_repeatable(spark, scattered, data_dir):
-    days = defined("daily_returns", data_dir).join(defined("fct_prices", data_dir), ["coin_id", "full_date"])
+    returns, fact = defined("daily_returns", data_dir), defined("fct_prices", data_dir)
+    days = returns.join(fact, ["coin_id", "full_date"])
     days = days.to_pandas().dropna(subset="daily_return")
     days = days.query("0 < market_cap < inf and 0 < volume_24h < inf")
     traits = pd.DataFrame(
@@ -163,7 +166,8 @@ def test_rank_forecasts_beat_the_overall_shares(spark, data_dir):
 def test_volume_forecasts_beat_repeating_the_volume(spark, data_dir):
     _, held_out = examples(data_dir, "volume_24h", "0 < now < inf")
     forecast = forecasts.volume_forecast(daily_fact(spark, data_dir), MAR_01)
-    assert_same_rows(forecast.predictions.drop("predicted_volume"), held_out.itertuples(index=False))
+    known = forecast.predictions.drop("predicted_volume")
+    assert_same_rows(known, held_out.itertuples(index=False))
     found = forecast.predictions.toArrow().to_pandas()
     assert found.predicted_volume.between(0, math.inf, inclusive="neither").all()
     guesses = (found.predicted_volume, found.volume_24h)
@@ -176,7 +180,8 @@ def test_volume_forecasts_beat_repeating_the_volume(spark, data_dir):
 def test_no_forecast_looks_ahead(spark, regular, forecast):
     fact, later = daily_fact(spark, regular), F.col("full_date") > MAR_03
     measures = fact.columns[2:]
-    altered = fact.withColumns({name: F.when(later, 7).otherwise(1) * F.col(name) for name in measures})
+    factor = F.when(later, 7).otherwise(1)
+    altered = fact.withColumns({name: factor * F.col(name) for name in measures})
     real, other = (
         forecast(days, MAR_01).predictions.where(~later).orderBy("coin_id", "full_date").toPandas()
         for days in (fact, altered)

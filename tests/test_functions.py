@@ -41,7 +41,8 @@ def test_utc_day_reads_text_with_an_offset(scattered):
 def test_dollar_text_rounds_halves_to_even(spark):
     amounts = [0.0, 0.5, 1.5, 2.5, 2292.5, 999.5, -1234.5, 1e15 + 2, math.inf, -math.inf, math.nan]
     df = frame(spark, [(amount,) for amount in amounts], "amount double")
-    assert_same_rows(df.select("amount", format_usd("amount")), [(x, f"${x:,.0f}") for x in amounts])
+    expected = [(amount, f"${amount:,.0f}") for amount in amounts]
+    assert_same_rows(df.select("amount", format_usd("amount")), expected)
 
 
 def test_only_real_numbers_are_finite_or_positive(spark):
@@ -64,7 +65,8 @@ def test_totals_skip_what_is_missing(spark):
 
 
 def test_a_constant_correlates_with_nothing(spark):
-    df = frame(spark, [(1.0, -2.0, 0.1), (2.0, -4.0, 0.1), (4.0, -8.0, 0.1)], "x double, y double, c double")
+    rows = [(1.0, -2.0, 0.1), (2.0, -4.0, 0.1), (4.0, -8.0, 0.1)]
+    df = frame(spark, rows, "x double, y double, c double")
     assert_same_rows(df.agg(correlation("x", "y"), correlation("x", "c")), [(-1.0, None)])
 
 
@@ -74,7 +76,7 @@ JSON_VALUES = st.recursive(
     | st.dictionaries(st.sampled_from(["n", "items", "misfit", "_seal"]), inner, max_size=3),
     max_leaves=6,
 )
-# Made-up damage: text that is cut off, or followed by something that might close the parser's wrapper.
+# Made-up damage: endings that might close the parser's wrapper early.
 ENDINGS = ["", " ", "]", "}", ",", " x", ",1", "]}", ',{"n":1}', '],"items":[{}']
 
 

@@ -10,6 +10,7 @@ from urllib.parse import parse_qs, urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from snapmart.ingest.feed import ingest_responses, normalize_records, parse_payloads
 from snapmart.ingest.files import bad_lines, judge_lines, ndjson_load
@@ -19,6 +20,7 @@ from snapmart.models.star import fct_prices
 from snapmart.sources.feed import HttpTransport, Page, market_feed_scan
 from snapmart.sources.inputs import INPUT_SCHEMAS
 from snapmart.sources.landing import read_files
+from snapmart.sources.recorded_feed import RecordedTransport
 from snapmart.tables import RAW, RAW_COMPACTED, REJECTED_FILES, REJECTED_RESPONSES
 from tests.compare import assert_same_rows, column_of, rows_of
 from tests.market import MARKET, at, frame
@@ -95,7 +97,8 @@ def test_ingest_keeps_earlier_loads_and_skips_runs_it_has(spark, warehouse):
 
 
 def test_lists_are_fetched_page_by_page_and_only_once(spark, warehouse):
-    lists = frame(spark, [(1, "a, b,,a,c"), (2, "x,y,down"), (3, None)], INPUT_SCHEMAS["watchlists"])
+    configured = [(1, "a, b,,a,c"), (2, "x,y,down"), (3, None)]
+    lists = frame(spark, configured, INPUT_SCHEMAS["watchlists"])
     calls = spark.sparkContext.accumulator(0)
 
     def transport(request):
@@ -105,12 +108,20 @@ def test_lists_are_fetched_page_by_page_and_only_once(spark, warehouse):
             return Page(now, None, None)
         return Page(now, 200, json.dumps([{"id": coin} for coin in ids]))
 
-    fetched = market_feed_scan(page_requests(lists, "noon", per_page=2), transport, parallel_calls=2)
+    requests = page_requests(lists, "noon", per_page=2)
+    fetched = market_feed_scan(requests, transport, parallel_calls=2)
     report = ingest_responses(warehouse, fetched)
     assert (report.rows_loaded, report.rejected, calls.value) == (3, 2, 4)
     assert column_of(warehouse.read(RAW), "coin_id") == ["a", "b", "c"]
 
 
+def test_recorded_pages_can_stand_in_for_the_feed(spark, tmp_path):
+    recorded = responses(spark, (1, 200, PAYLOAD), (1, 429, "🚦"), (2, None, None))
+    transport = RecordedTransport.record(recorded, tmp_path.as_uri())
+    fetched = market_feed_scan(recorded.withColumn("ids", F.lit("alpha")), transport)
+    assert_same_rows(fetched.drop("response_id"), recorded.drop("response_id"))
+
+
 def test_http_transport_reports_answers_refusals_and_dropped_connections(monkeypatch):
     def open_url(call, timeout):
         query = parse_qs(urlparse(call.full_url).query)

@@ -43,7 +43,8 @@ def test_positions_equal_row_numbers(readings, keys):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_aggregates_equal_plain_windows(readings, keys):
     rare = F.when(F.col("id") % 97 == 0, F.col("id"))
-    columns = {"sum": ("sum", rare), "max": ("max", "value"), "min": ("min", F.struct("value", "id"))}
+    pair = F.struct("value", "id")
+    columns = {"sum": ("sum", rare), "max": ("max", "value"), "min": ("min", pair)}
     so_far = Window.partitionBy(*keys).orderBy("id")
     plain = (getattr(F, kind)(value).over(so_far) for kind, value in columns.values())
     as_text = F.to_json(F.struct("*"))
@@ -79,7 +80,8 @@ def test_the_same_whole_row_wins_a_tie_under_any_partitioning(spark, partitions)
     rows += [("a", noon, 0.5, 7), (None, noon, 1.0, 1), (None, noon, math.nan, 0)]
     df = frame(spark, rows, "key string, ts timestamp, price double, rank bigint")
     latest = ranking.latest_per_day(df.repartition(partitions), ["key"], "ts")
-    assert_same_rows(latest.select("key", "price", "rank"), [("a", 0.75, None), (None, math.nan, 0)])
+    winners = [("a", 0.75, None), (None, math.nan, 0)]
+    assert_same_rows(latest.select("key", "price", "rank"), winners)
 
 
 def test_only_lookup_matches_null_keys(spark):

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from snapmart import sqltext
 from snapmart.ingest.raw import append_snapshots
 from snapmart.models import star
@@ -75,8 +73,10 @@ def test_an_upsert_rewrites_only_days_on_which_a_new_row_wins(spark, warehouse):
 
 def test_late_rows_join_and_split_old_versions(spark, warehouse):
     refresh.rebuild_fact_and_history(warehouse, frame(spark, MARKET))
-    february = {path for path in warehouse.read(DIM_COIN_HISTORY).inputFiles() if "=2024-02" in path}
-    late = frame(spark, [quote("alpha", "03-01 18:00", rank=1), quote("kappa", "03-01 12:00", rank=8)])
+    before = warehouse.read(DIM_COIN_HISTORY).inputFiles()
+    february = {path for path in before if "=2024-02" in path}
+    rows = [quote("alpha", "03-01 18:00", rank=1), quote("kappa", "03-01 12:00", rank=8)]
+    late = frame(spark, rows)
     assert_same_rows(
         merge.merge_history(warehouse, late),
         [
@@ -93,7 +93,7 @@ def test_late_rows_join_and_split_old_versions(spark, warehouse):
 
 
 def test_merging_batches_in_any_order_equals_a_rebuild(spark, warehouse):
-    """With 400 coins and few days and ranks, nearly every short pattern of gaps and nulls occurs."""
+    """With 400 coins and few days and ranks, nearly every pattern of gaps and nulls occurs."""
     rng = random.Random(7)
     days = ["01-30", "01-31", "02-01", "02-02", "02-29", "03-01", "03-02"]
 

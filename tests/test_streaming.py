@@ -115,7 +115,8 @@ def test_each_landed_file_loads_once_across_restarts(sink, inbox):
     with stopping_after_write_to(tables.RAW):
         run()
     run()
-    assert column_of(sink.warehouse.read(tables.RAW), "source") == ["first"] * 2 + ["first again"] * 2
+    sources = column_of(sink.warehouse.read(tables.RAW), "source")
+    assert sources == ["first"] * 2 + ["first again"] * 2
     assert column_of(sink.warehouse.read(tables.REJECTED_FILES), "file_name") == ["broken"]
 
 
