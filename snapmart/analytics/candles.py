@@ -49,7 +49,8 @@ def hourly_candles(snapshots: DataFrame) -> DataFrame:
 def price_candles(snapshots: DataFrame) -> DataFrame:
     """Open, high, low and close per coin by day, week (from Monday) and month.
 
-    Weeks and months are rolled up from the days, so the points are aggregated once.
+    Weeks and months are rolled up from the days, so the points are aggregated once, and
+    the days are shuffled once for all three grains.
     """
     daily = _summarise(price_points(snapshots), utc_day("fetched_at").alias("day"))
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
@@ -58,7 +59,8 @@ def price_candles(snapshots: DataFrame) -> DataFrame:
         for grain, start in starts.items()
     ]
     rolled_up = (
-        daily.select("*", F.inline(F.array(periods)))
+        daily.repartition("coin_id")
+        .select("*", F.inline(F.array(periods)))
         .groupBy("coin_id", "grain", "period_start")
         .agg(
             F.min("first").alias("first"),
@@ -81,5 +83,6 @@ def price_trend_thinned(snapshots: DataFrame) -> DataFrame:
     )
     days = usable_quotes(snapshots).groupBy("coin_id", utc_day("fetched_at"))
     kept = days.agg(F.array_distinct(landmarks).alias("kept")).select("coin_id", F.inline("kept"))
-    position = F.row_number().over(Window.partitionBy("coin_id").orderBy("fetched_at", "price_usd"))
-    return kept.select("coin_id", position.cast("long").alias("position"), *kept.columns[1:])
+    in_order = Window.partitionBy("coin_id").orderBy("fetched_at", "price_usd")
+    position = F.row_number().over(in_order).cast("long")
+    return kept.select("coin_id", position.alias("position"), "fetched_at", "price_usd")

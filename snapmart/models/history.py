@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.operators.ordered import with_neighbours
 from snapmart.operators.versions import (
     changed_rows,
@@ -12,6 +13,7 @@ from snapmart.operators.versions import (
     validity_intervals,
 )
 from snapmart.schemas import LABELS
+from snapmart.session import materialize
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
 HISTORY_COLUMNS = ("coin_id", "market_cap_rank", *VALIDITY)
@@ -97,9 +99,17 @@ def history_changes(stored: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def coin_name_history(snapshots: DataFrame) -> DataFrame:
-    """Versions of each coin's name and symbol, to the instant. Rows lacking either don't count."""
-    labelled = snapshots.dropna(subset=["coin_id", *LABELS])
-    instants = labelled.groupBy(F.col("fetched_at").alias("valid_from"), "coin_id").agg(
+    """Versions of each coin's name and symbol, to the instant. Rows lacking either don't count.
+
+    Most coins never change their label, so only the snapshots of the others are sorted.
+    """
+    labelled = snapshots.select("coin_id", *LABELS, "fetched_at").dropna()
+    debuts = materialize(
+        labelled.groupBy("coin_id", *LABELS).agg(F.min("fetched_at").alias("fetched_at"))
+    )
+    renamed = broadcast_if_small(debuts.groupBy("coin_id").count().where("count > 1"))
+    possible_openers = lookup(labelled, renamed, ["coin_id"], "left_semi").unionByName(debuts)
+    instants = possible_openers.groupBy(F.col("fetched_at").alias("valid_from"), "coin_id").agg(
         F.max(F.struct(*LABELS)).alias("label")
     )
     steps = with_neighbours(instants, ["coin_id"], ["valid_from"], "label", before="previous")

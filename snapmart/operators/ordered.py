@@ -106,14 +106,15 @@ def with_running(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
+    inclusive: bool = True,
     **columns: tuple[Literal["sum", "max", "min"], ColumnOrName],
 ) -> DataFrame:
-    """Add running aggregates over each group, up to and including the row. Nulls are skipped.
+    """Add aggregates over the group's earlier rows and, if ``inclusive``, the row itself.
 
-    Each keyword names a new column, as in ``peak=("max", "price")``.
+    Each keyword names a new column, as in ``peak=("max", "price")``. Nulls are skipped.
     """
     rows, by_slice = _sliced(df, keys, order)
-    so_far = _inside_slice(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _inside_slice(keys).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     totals, earlier, inside, combined = [], {}, {}, {}
     for name, (kind, value) in columns.items():
         fold, combine = _FOLDS[kind]

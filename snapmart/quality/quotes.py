@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.analytics.candles import price_points
+from snapmart.analytics.candles import price_points, usable_quotes
 from snapmart.analytics.index import BAD_QUOTE_FACTOR
 from snapmart.analytics.market import capitalised
 from snapmart.analytics.prices import closes, coin_days
-from snapmart.functions.dates import DAY, HOUR, shifted
+from snapmart.functions.dates import DAY, HOUR, shifted, utc_day
 from snapmart.functions.numbers import is_finite
 from snapmart.models.star import daily_snapshots
 from snapmart.operators.asof import nearest_in_time
-from snapmart.operators.joins import lookup
+from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.operators.ordered import with_neighbours, with_position
 
 
@@ -39,14 +39,34 @@ def stale_prices(fact: DataFrame, min_closes: int = 3) -> DataFrame:
     )
 
 
+def _days_around_jumps(quotes: DataFrame, factor: float) -> DataFrame:
+    """The days on which a coin's prices range widely enough for a spike, and those next to them.
+
+    A spike's neighbours lie on its own day or on the coin's adjacent reported days.
+    """
+    days = quotes.groupBy("coin_id", "full_date").agg(
+        F.min("price_usd").alias("low"), F.max("price_usd").alias("high")
+    )
+    around = coin_days().rowsBetween(-1, 1)
+    wide = F.max("high").over(around) > factor * F.min("low").over(around)
+    marked = days.withColumn("suspect", wide).withColumn("needed", F.max("suspect").over(around))
+    return marked.where("needed").select("coin_id", "full_date", "suspect")
+
+
 def price_spikes(snapshots: DataFrame, factor: float = BAD_QUOTE_FACTOR) -> DataFrame:
-    """The single prices that lie more than ``factor`` above, or below, both of their neighbours."""
+    """The single prices that lie more than ``factor`` above, or below, both of their neighbours.
+
+    Daily ranges rule out nearly all points, so only the rest are sorted.
+    """
     price, sides = F.col("price_usd"), ("previous_price", "next_price")
+    quotes = usable_quotes(snapshots).withColumn("full_date", utc_day("fetched_at"))
+    days = broadcast_if_small(_days_around_jumps(quotes, factor))
+    near_jumps = lookup(quotes, days, ["coin_id", "full_date"], "inner").drop("full_date")
     points = with_neighbours(
-        price_points(snapshots), ["coin_id"], ["fetched_at", "price_usd"], "price_usd", *sides
+        near_jumps.distinct(), ["coin_id"], ["fetched_at", "price_usd"], "price_usd", *sides
     )
     up, down = price > factor * F.greatest(*sides), F.least(*sides) > factor * price
-    inner = points.dropna(subset=list(sides))
+    inner = points.where("suspect").drop("suspect").dropna(subset=list(sides))
     return inner.where(up | down).withColumn("direction", F.when(up, "up").otherwise("down"))
 
 

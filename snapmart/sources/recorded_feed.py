@@ -13,6 +13,7 @@ from snapmart.sources.feed import Page
 from snapmart.sources.replay import read_restored, restore_files
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_FILE_NAME = "run_%d_page_%d.json"
 
 
 @dataclass(frozen=True)
@@ -26,11 +27,12 @@ class RecordedTransport:
         """Save the last response to each page of each run in a shared ``folder``."""
         pages = latest_per_key(responses, ["run_id", "page"], ["received_at", "response_id"])
         page = F.struct(F.unix_micros("received_at").alias("micros"), "http_status", "body")
-        name = F.concat_ws("_", "run_id", "page")
+        name = F.format_string(_FILE_NAME, "run_id", "page")
         restore_files(pages.select(name.alias("file_name"), F.to_json(page).alias("body")), folder)
         return cls(folder)
 
     def __call__(self, request: Mapping) -> Page:
-        page = json.loads(read_restored(self.folder, f"{request['run_id']}_{request['page']}"))
+        name = _FILE_NAME % (request["run_id"], request["page"])
+        page = json.loads(read_restored(self.folder, name))
         received_at = _EPOCH + timedelta(microseconds=page["micros"])
         return Page(received_at, page.get("http_status"), page.get("body"))

@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.functions.columns import ColumnOrName
+from snapmart.functions.columns import ColumnOrName, column
 from snapmart.schemas import SNAPSHOT_SCHEMA
 from snapmart.sources.landing import NO_AGE_LIMIT
 
@@ -36,14 +36,15 @@ def stream_snapshots(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(SNAPSHOT_SCHEMA).options(**NO_AGE_LIMIT).parquet(inbox)
 
 
-def _stored_name(file_name: str) -> str:
-    """A name that cannot leave its folder, hide from Spark, or pass for a compressed file."""
-    return f"file-{quote(file_name, safe='')}.txt"
+def restored_name(file_name: ColumnOrName) -> Column:
+    """The name under which :func:`restore_files` writes a file.
 
-
-def archived_name(stored_name: ColumnOrName) -> Column:
-    """The name that a file written by :func:`restore_files` has in the archive."""
-    return F.url_decode(F.regexp_extract(stored_name, r"^file-(.*)\.txt$", 1))
+    An ordinary name of a JSON file stays. Any other gives way to its hash, since it might
+    be too long, leave the folder, hide from Spark, or pass for a compressed file.
+    """
+    name = column(file_name)
+    ordinary = name.rlike(r"\A[A-Za-z0-9][\w.-]{0,200}\.(nd)?jsonl?\z")
+    return F.when(ordinary, name).otherwise(F.sha2(name, 256))
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -61,15 +62,15 @@ def restore_files(files: DataFrame, folder: str) -> None:
                 unfinished = f"{root}/.{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(unfinished, compression=None) as out:
                     out.write(body.as_buffer())
-                filesystem.move(unfinished, f"{root}/{_stored_name(name)}")
+                filesystem.move(unfinished, f"{root}/{name}")
             yield batch.select(["file_name"])
 
-    written = files.select("file_name", "body").mapInArrow(write, "file_name string")
-    written.write.format("noop").mode("append").save()
+    named = files.select(restored_name("file_name").alias("file_name"), "body")
+    named.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
 
 
 def read_restored(folder: str, file_name: str) -> str:
-    """The text of one file that :func:`restore_files` wrote, for use inside a task."""
+    """The text of one restored file with an ordinary name, for use inside a task."""
     filesystem, root = _open_folder(folder)
-    with filesystem.open_input_stream(f"{root}/{_stored_name(file_name)}") as source:
+    with filesystem.open_input_stream(f"{root}/{file_name}") as source:
         return source.read().decode("utf-8")

@@ -8,36 +8,44 @@ from snapmart.functions.dates import utc_day
 from snapmart.functions.numbers import is_finite
 from snapmart.ingest.watchlists import members
 from snapmart.operators.joins import lookup
-from snapmart.operators.ordered import with_neighbours, with_running
+from snapmart.operators.ordered import with_running
 from snapmart.operators.ranking import latest_per_key
+from snapmart.session import materialize
 from snapmart.sources.warehouse import LOAD_ID
 from snapmart.streaming.batches import Batch, Sink
 from snapmart.tables import LAST_RANKS, RANK_ALERTS, WATCHLIST_ALERTS
 
 NOTABLE_PERCENT = 20.0
-_BEFORE_ANY_ARRIVAL = -(2**63)
 
 
 def fresh_ranks(snapshots: DataFrame, last_ranks: DataFrame) -> DataFrame:
     """The ranked snapshots that were a coin's newest when they arrived, with ``previous_rank``.
 
-    ``last_ranks`` holds each coin's newest rank from earlier batches, and its rows come back
-    too, without ``loaded_at``. Only the first arrival of a fetch can be fresh, and it is so
-    unless a later fetch arrived before it. That is a running minimum, which can be taken in
-    parallel, where stepping through the rows would need all of a coin in one task.
+    ``last_ranks`` holds each coin's newest rank from earlier batches. The newest fetch that
+    arrived before a row tells both whether the row is fresh and which rank it follows. As a
+    running maximum it is found in parallel, where a stateful function would need all of a
+    coin's rows in one task.
     """
     ranked = snapshots.dropna(subset=["coin_id", "market_cap_rank"])
+    # The remembered rows have no ``loaded_at``, so they count as having arrived first.
     remembered = last_ranks.join(ranked.select("coin_id").distinct(), "coin_id", "left_semi")
-    fetches = (
+    first_arrivals = (
         ranked.unionByName(remembered, allowMissingColumns=True)
         .groupBy("fetched_at", "coin_id")
         .agg(F.min(F.struct("loaded_at", "market_cap_rank")).alias("first"))
         .select("coin_id", "fetched_at", "first.*")
     )
-    arrival = F.coalesce(F.unix_micros("loaded_at"), F.lit(_BEFORE_ANY_ARRIVAL))
-    raced = with_running(fetches, ["coin_id"], [F.desc("fetched_at")], soonest=("min", arrival))
-    fresh = raced.where(arrival == F.col("soonest")).drop("soonest")
-    return with_neighbours(fresh, ["coin_id"], ["fetched_at"], "market_cap_rank", "previous_rank")
+    timeline = with_running(
+        first_arrivals,
+        ["coin_id"],
+        ["loaded_at", "fetched_at"],
+        inclusive=False,
+        newest=("max", F.struct("fetched_at", "market_cap_rank")),
+    )
+    is_fresh = F.isnull("newest") | (F.col("fetched_at") > F.col("newest.fetched_at"))
+    previous_rank = F.col("newest.market_cap_rank").alias("previous_rank")
+    fresh = timeline.where(F.isnotnull("loaded_at") & is_fresh)
+    return fresh.select(*first_arrivals.columns, previous_rank)
 
 
 def raise_rank_alerts(batch: Batch) -> None:
@@ -47,7 +55,7 @@ def raise_rank_alerts(batch: Batch) -> None:
     themselves, or only stale rows.
     """
     warehouse = batch.warehouse
-    fresh = fresh_ranks(batch.rows, warehouse.read(LAST_RANKS))
+    fresh = materialize(fresh_ranks(batch.rows, warehouse.read(LAST_RANKS)))
     alerts = fresh.where(F.col("previous_rank") != F.col("market_cap_rank"))
     marked = alerts.withColumn(LOAD_ID, F.lit(batch.load_id))
     warehouse.upsert(RANK_ALERTS, marked, ["coin_id", "fetched_at"])

@@ -8,14 +8,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmart import tables
 from snapmart.models.history import HISTORY_COLUMNS
+from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.schemas import RAW_COLUMNS
 from snapmart.session import scratch_folder
 from snapmart.sources.inputs import read_input, read_snapshots
-from snapmart.sources.replay import archived_name, in_arrival_order, restore_files, stream_snapshots
+from snapmart.sources.replay import in_arrival_order, restore_files, restored_name, stream_snapshots
 from snapmart.sources.warehouse import LOAD_ID, Warehouse
 from snapmart.streaming import alerts, live, loading
 from snapmart.streaming.batches import Sink
@@ -44,8 +46,11 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in in_arrival_order(archive, "landed_at", DELIVERIES):
         restore_files(part, landing)
         loading.stream_ingest(landing, sink).awaitTermination()
-    file_name = archived_name("source").alias("file_name")
-    return sink.warehouse.read(tables.RAW).select(*RAW_COLUMNS, "snapshot_date", file_name)
+    names = archive.select("file_name", restored_name("file_name").alias("source"))
+    renamed = broadcast_if_small(names.where("source != file_name"))
+    return lookup(sink.warehouse.read(tables.RAW), renamed, ["source"]).select(
+        *RAW_COLUMNS, "snapshot_date", F.coalesce("file_name", "source").alias("file_name")
+    )
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

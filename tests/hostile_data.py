@@ -146,7 +146,7 @@ def _landing_files() -> list[tuple]:
         line(fetched_at="2024-01-01T10:00:00"),
     ]
     bodies += [f"{good}\n\n{fault}\r\n{good}\n{fault}" for fault in faults]
-    names = ["", "_under", ".dot", "a b+c%20.json", "../up/ü.gz", "x:y*[1]", "X:y*[1]"]
+    names = ["", "_under", ".dot", "a b+c%20.json", "../up/ü.gz", "x:y*[1]", "X:y*[1]", "长" * 300]
     names += [f"plain-{number}.ndjson" for number in range(len(bodies))]
     return [
         (name, START + timedelta(days=number % 5), body)

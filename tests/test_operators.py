@@ -40,16 +40,18 @@ def test_positions_equal_row_numbers(readings, keys):
     )
 
 
+@pytest.mark.parametrize("inclusive", [True, False])
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_running_aggregates_equal_plain_windows(readings, keys):
+def test_running_aggregates_equal_plain_windows(readings, keys, inclusive):
     rare = F.when(F.col("id") % 97 == 0, F.col("id"))
     pair = F.struct("value", "id")
     columns = {"sum": ("sum", rare), "max": ("max", "value"), "min": ("min", pair)}
-    so_far = Window.partitionBy(*keys).orderBy("id")
+    last = Window.currentRow if inclusive else -1
+    so_far = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, last)
     plain = (getattr(F, kind)(value).over(so_far) for kind, value in columns.values())
     as_text = F.to_json(F.struct("*"))
     expected = readings.select("*", *plain).toDF(*readings.columns, *columns)
-    actual = with_running(readings, keys, ["id"], **columns)
+    actual = with_running(readings, keys, ["id"], inclusive, **columns)
     assert_same_rows(actual.select(as_text), expected.select(as_text))
 
 
