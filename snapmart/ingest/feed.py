@@ -89,9 +89,12 @@ def _not_loaded_yet(warehouse: Warehouse, runs: DataFrame, days: list) -> DataFr
 def quarantine_responses(
     warehouse: Warehouse, responses: DataFrame, audit: DataFrame, load_id: str | None = None
 ) -> int:
-    """Store every response of the rejected runs with its body and verdict; return their number."""
-    rejected = audit.where(~F.col("run_loads")).select("response_id", "verdict")
-    return warehouse.append(REJECTED_RESPONSES, responses.join(rejected, "response_id"), load_id)
+    """Store the responses of rejected runs with body and verdict, and count those that are new."""
+    verdicts = audit.where(~F.col("run_loads")).select("response_id", "verdict")
+    new = responses.join(verdicts, "response_id").join(
+        warehouse.read(REJECTED_RESPONSES), ["response_id", "received_at"], "left_anti"
+    )
+    return warehouse.append(REJECTED_RESPONSES, new, load_id)
 
 
 def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> LoadReport:

@@ -30,6 +30,11 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(stored) if (size or 0) <= limit else stored
 
 
+def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows whose ``keys`` occur in ``unwanted``. If few do, ``rows`` is not shuffled."""
+    return lookup(rows, broadcast_if_small(unwanted.select(*keys)), keys, "left_anti")
+
+
 def attach_attributes(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Inner-join a dimension. Null keys drop out, and a repeated dimension key repeats the fact."""
     return lookup(fact, dim.where(F.col(key).isNotNull()), [key], "inner")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapmart.functions.dates import utc_day
 from snapmart.models import star
 from snapmart.models.history import days_behind, history_changes, resumable_history
-from snapmart.operators.joins import broadcast_if_small, lookup
+from snapmart.operators.joins import broadcast_if_small, lookup, without
 from snapmart.plans.reconcile import difference
 from snapmart.schemas import MEASURES, SNAPSHOT_ORDER
 from snapmart.session import materialize, materialize_measuring, run_together
@@ -85,7 +85,7 @@ def merge_history(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     is_new = F.col("balance") > 0
 
     def apply(stored: DataFrame, edits: DataFrame) -> DataFrame:
-        kept = lookup(stored, edits.where(~is_new).select(*VERSION_KEY), VERSION_KEY, "left_anti")
+        kept = without(stored, edits.where(~is_new), VERSION_KEY)
         return kept.unionByName(edits.where(is_new).drop("balance"))
 
     edits = warehouse.merge(DIM_COIN_HISTORY, _history_edits(warehouse, snapshots), apply).rows

@@ -16,13 +16,14 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.operators.joins import lookup
+from snapmart.operators.joins import without
 from snapmart.session import make_folder, materialize_measuring, scratch_folder
 
 LOAD_ID = "load_id"
 _SHARD = "shard"
 _SHARDS = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
 
 
 @dataclass(frozen=True)
@@ -41,18 +42,15 @@ class Table:
 
     @property
     def partition_columns(self) -> tuple[str, ...]:
+        """The columns that the stored table is partitioned by."""
         return (_SHARD,) if self.shard_by else self.partition_by
 
     def with_partition_columns(self, rows: DataFrame) -> DataFrame:
+        """Add the shard number, if the table has one."""
         if not self.shard_by:
             return rows
         return rows.withColumn(_SHARD, F.pmod(F.xxhash64(self.shard_by), F.lit(_SHARDS)))
 
-    def partition_name(self) -> Column:
-        """A row's partition values as text, the way the catalog lists them."""
-        texts = (F.col(name).cast("string") for name in self.partition_columns)
-        return F.array([F.coalesce(text, F.lit(_NULL_PARTITION)) for text in texts])
-
 
 @dataclass(frozen=True)
 class Merged:
@@ -74,6 +72,14 @@ def is_among(name: str, values: Iterable[Any]) -> Column:
     return listed | F.isnull(name) if None in values else listed
 
 
+def _as_listed(partitions: Iterable[tuple]) -> set[tuple[str, ...]]:
+    """Partition values as text, the way the catalog lists them."""
+    return {
+        tuple(_NULL_PARTITION if value is None else str(value) for value in partition)
+        for partition in partitions
+    }
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A namespace, created on first use in ``location`` or else in Spark's warehouse folder.
@@ -112,7 +118,7 @@ class Warehouse:
             layout = ", ".join(table.partition_columns)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-                "OPTIONS (partitionOverwriteMode 'dynamic') "
+                f"OPTIONS ({_DYNAMIC_OVERWRITE}) "
                 + (f"PARTITIONED BY ({layout}) " if layout else "")
                 + "LOCATION {folder}",
                 folder=folder,
@@ -148,30 +154,24 @@ class Warehouse:
         Other partitions are neither read nor written. The table has one partition column.
         """
         (column,) = table.partition_columns
-        rows, found = materialize_measuring(
-            table.with_partition_columns(rows),
-            F.collect_set(F.struct(column, table.partition_name())),
+        rows, touched = materialize_measuring(
+            table.with_partition_columns(rows), F.collect_set(F.struct(column))
         )
-        touched = {tuple(name): value for value, name in found}
-        merged = Merged(rows.drop(_SHARD), is_among(column, touched.values()))
+        merged = Merged(rows.drop(_SHARD), is_among(column, (value for (value,) in touched)))
         if touched:
             stored = self._scan(self.ensure(table)).where(merged.partitions).drop(_SHARD)
             self._overwrite_partitions(table, combine(stored, merged.rows), replacing=touched)
         return merged
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> Merged:
-        """Merge so that ``rows`` take the place of all stored rows with the same keys."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return lookup(stored, new.select(*keys), keys, "left_anti").unionByName(new)
-
-        return self.merge(table, rows, combine)
+        """Merge so that ``rows`` replace the rows of their partitions that have the same keys."""
+        return self.merge(table, rows, lambda old, new: without(old, new, keys).unionByName(new))
 
     def fold_in(
         self, table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
     ) -> Merged:
         """Merge by applying ``reduce`` to the stored and the new rows together."""
-        return self.merge(table, rows, lambda stored, new: reduce(stored.unionByName(new)))
+        return self.merge(table, rows, lambda old, new: reduce(old.unionByName(new)))
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view, which follows its tables from then on."""
@@ -206,17 +206,19 @@ class Warehouse:
     ) -> int:
         """Write and count ``rows``, then drop the partitions in ``replacing`` that got none."""
         name = self.ensure(table)
+        if _DYNAMIC_OVERWRITE not in self.spark.sql(f"SHOW CREATE TABLE {name}").collect()[0][0]:
+            raise ValueError(f"{name} lacks OPTIONS ({_DYNAMIC_OVERWRITE}); a write would erase it")
         # Rebalancing gathers a small partition into one file and spreads a large one over many.
         laid_out = table.with_partition_columns(rows).hint("rebalance", *table.partition_columns)
         observation = Observation()
         observed = laid_out.select(self.spark.table(name).columns).observe(
             observation,
             F.count("*").alias("rows"),
-            F.collect_set(table.partition_name()).alias("partitions"),
+            F.collect_set(F.struct(*table.partition_columns)).alias("partitions"),
         )
         observed.write.insertInto(name, overwrite=True)
         written = observation.get
-        for partition in set(replacing) - set(map(tuple, written["partitions"])):
+        for partition in _as_listed(replacing) - _as_listed(written["partitions"]):
             self._drop_partition(table, partition)
         return written["rows"]
 

@@ -86,6 +86,8 @@ def test_one_bad_page_quarantines_its_whole_run(spark, warehouse):
         warehouse.read(REJECTED_RESPONSES).select("run_id", "verdict", "body", "load_id"),
         [(2, "ok", PAYLOAD, report.load_id), (2, "http_error", "busy", report.load_id)],
     )
+    again = ingest_responses(warehouse, responses(spark, *pages))
+    assert (again.rows_loaded, again.rejected) == (0, 0)
 
 
 def test_ingest_keeps_earlier_loads_and_skips_runs_it_has(spark, warehouse):

@@ -62,6 +62,15 @@ def test_appends_add_up_unless_they_share_a_load_id(spark, tmp_path):
     assert_same_rows(reopened(warehouse).read(LOG).drop("load_id"), ROWS * 2)
 
 
+def test_a_table_made_by_someone_else_is_not_overwritten(spark, warehouse):
+    warehouse.ensure(PLAIN)
+    rows = frame(spark, ROWS, SCHEMA).withColumn("load_id", F.lit("theirs"))
+    rows.write.saveAsTable(warehouse.qualified(LOG.name), partitionBy=LOG.partition_by)
+    with pytest.raises(ValueError, match="erase"):
+        warehouse.append(LOG, rows)
+    assert_same_rows(warehouse.read(LOG), rows)
+
+
 def test_a_table_without_load_ids_refuses_appends(spark, warehouse):
     with pytest.raises(ValueError):
         warehouse.append(BY_DAY, frame(spark, ROWS, SCHEMA))
