@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.functions.dates import with_snapshot_date
 from snapmart.functions.numbers import is_finite
-from snapmart.ingest.raw import with_snapshot_date
 from snapmart.sources.warehouse import Warehouse
 from snapmart.tables import DAILY_COIN_SKETCHES
 
@@ -19,7 +19,10 @@ QUANTILE_ACCURACY = 1000
 
 
 def store_coin_sketches(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
-    """Store each day's row count and a HyperLogLog sketch of its coin ids, and read them back."""
+    """Store each day's row count and a HyperLogLog sketch of its coin ids; return all stored days.
+
+    Pass whole days: each replaces its earlier sketch.
+    """
     # Sketches ignore empty text, so every id gets a first character.
     ids = F.concat(F.lit("#"), "coin_id")
     days = (
@@ -27,7 +30,8 @@ def store_coin_sketches(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame
         .groupBy("snapshot_date")
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(ids, SKETCH_BITS).alias("coins"))
     )
-    warehouse.replace_table(DAILY_COIN_SKETCHES, days.withColumn("year", F.year("snapshot_date")))
+    dated = days.withColumn("year", F.year("snapshot_date"))
+    warehouse.upsert(DAILY_COIN_SKETCHES, dated, ["snapshot_date"])
     return warehouse.read(DAILY_COIN_SKETCHES)
 
 

@@ -102,7 +102,9 @@ def check_files(spark: SparkSession, args: argparse.Namespace) -> None:
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a copy of the raw table by day, without replayed rows."""
     warehouse = _warehouse(spark, args)
-    print(f"{compact_snapshots(warehouse, warehouse.read(RAW))} distinct snapshots")
+    raw = warehouse.read(RAW)
+    days = raw.where(raw.snapshot_date >= args.since) if args.since else raw
+    print(f"{compact_snapshots(warehouse, days)} distinct snapshots")
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -228,7 +230,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--load-id", help="name of this load; repeating it doubles nothing")
 
     command(check_files, _output_options).add_argument("folder")
-    command(compact, _storage_options)
+
+    options = command(compact, _storage_options)
+    options.add_argument("--since", type=date.fromisoformat, help="first day; by default all days")
+
     command(refresh, _storage_options, _output_options)
     command(verify, _storage_options, _output_options)
     command(summary, _storage_options, _output_options)

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from snapmart.analytics.prices import on_adjacent_day
 from snapmart.commentary.claims import claims, words
-from snapmart.functions.dates import DAY, HOUR, day_start, micros
+from snapmart.functions.columns import is_among
+from snapmart.functions.dates import DAY, HOUR, day_start, micros, with_snapshot_date
 from snapmart.functions.numbers import finite, log_of
-from snapmart.ingest.raw import with_snapshot_date
 from snapmart.models.star import daily_snapshots, identified
 from snapmart.operators.joins import lookup
 from snapmart.reports.requests import member_quotes, top_movers
 from snapmart.schemas import SNAPSHOT_ORDER
 from snapmart.session import materialize_measuring
-from snapmart.sources.warehouse import is_among
 
 # A 24-hour change moves all day, and a writer saw it at some moment near the day's end. So
 # a fair figure may differ from the last snapshot's by some points plus a share of its size,

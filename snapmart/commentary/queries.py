@@ -34,7 +34,7 @@ def generate_commentary(
     spark: SparkSession, data_dir: str, model: ChatModel | None = OFFLINE
 ) -> DataFrame:
     """A preview of each day's commentary, which is not added to the commentary table."""
-    answers = writing.generate_commentary(commentary_prompts(spark, data_dir), model)
+    answers = writing.generate_commentary(materialize(commentary_prompts(spark, data_dir)), model)
     return answers.select("snapshot_date", "model", "commentary", "cut_short", "error")
 
 

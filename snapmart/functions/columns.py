@@ -1,4 +1,7 @@
-"""Helpers for passing columns around."""
+"""Helpers for columns of any type."""
+
+from collections.abc import Iterable
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +12,10 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """Accept a column or its name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def is_among(name: str, values: Iterable[Any]) -> Column:
+    """A filter for the given values, which may include null. It can prune partitions."""
+    values = set(values)
+    listed = F.col(name).isin(sorted(values - {None}))
+    return listed | F.isnull(name) if None in values else listed

@@ -42,6 +42,11 @@ def day_start(day: ColumnOrName) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("long") * micros(DAY))
 
 
+def with_snapshot_date(df: DataFrame, ts: str = "fetched_at") -> DataFrame:
+    """Add the UTC day of ``ts`` as ``snapshot_date``, unless the rows come partitioned by it."""
+    return df if "snapshot_date" in df.columns else df.withColumn("snapshot_date", utc_day(ts))
+
+
 def date_parts(df: DataFrame, date: str = "full_date") -> DataFrame:
     """Add the ``year``, ``month`` and ``day`` of a date column."""
     parts = {"year": F.year, "month": F.month, "day": F.dayofmonth}

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.functions.columns import ColumnOrName
+from snapmart.functions.columns import ColumnOrName, is_among
 from snapmart.functions.dates import utc_day
 from snapmart.functions.strict_json import is_json, opens_with, parse_objects
 from snapmart.ingest.raw import LoadReport, append_snapshots, stamp_batch
@@ -14,7 +14,7 @@ from snapmart.ingest.watchlists import members
 from snapmart.operators.joins import lookup
 from snapmart.schemas import FEED_KEYS, FEED_RECORD_SCHEMA
 from snapmart.session import materialize, materialize_measuring, run_together
-from snapmart.sources.warehouse import Warehouse, is_among, new_load_id
+from snapmart.sources.warehouse import Warehouse, new_load_id
 from snapmart.tables import RAW, REJECTED_RESPONSES
 
 log = logging.getLogger(__name__)

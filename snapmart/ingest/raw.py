@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.functions.dates import utc_day
+from snapmart.functions.dates import with_snapshot_date
 from snapmart.schemas import RAW_COLUMNS
 from snapmart.sources.warehouse import Warehouse
 from snapmart.tables import RAW, RAW_COMPACTED
@@ -21,13 +21,6 @@ class LoadReport:
     rejected: int
 
 
-def with_snapshot_date(snapshots: DataFrame) -> DataFrame:
-    """Add the UTC day of ``fetched_at``, unless the rows already come partitioned by it."""
-    if "snapshot_date" in snapshots.columns:
-        return snapshots
-    return snapshots.withColumn("snapshot_date", utc_day("fetched_at"))
-
-
 def stamp_batch(rows: DataFrame, fetched_at: Column | datetime | None = None) -> DataFrame:
     """Give all rows of a batch one ``fetched_at``: the given one, or the clock, read once."""
     stamp = datetime.now(timezone.utc) if fetched_at is None else fetched_at
@@ -53,5 +46,9 @@ def without_replays(snapshots: DataFrame) -> DataFrame:
 
 
 def compact_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> int:
-    """Replace the compacted table, partitioned by day, and return its size. The input stays."""
-    return warehouse.replace_table(RAW_COMPACTED, with_snapshot_date(without_replays(snapshots)))
+    """Write the snapshots' days to the compacted table, and return the number of rows.
+
+    Pass whole days: each replaces its earlier copy. Other days, and the input, stay as they are.
+    """
+    distinct = with_snapshot_date(without_replays(snapshots))
+    return warehouse.replace_partitions(RAW_COMPACTED, distinct)

@@ -159,3 +159,14 @@ def volume_forecast(fact: DataFrame, cut: date) -> Forecast:
         loss=F.pow(F.log("predicted_volume") - F.log("actual_volume"), 2),
         baseline_loss=F.pow("label", 2),
     )
+
+
+def forecast_scores(fact: DataFrame, cut: date) -> DataFrame:
+    """One row with the two losses for each forecast that has something to predict."""
+    stored, scores = materialize(fact), []
+    for forecast in (rank_move_forecast, volume_forecast):
+        result = forecast(stored, cut)
+        if result.loss is not None:
+            scores.append((forecast.__name__, result.loss, result.baseline_loss))
+    schema = "forecast string, held_out_loss double, baseline_loss double"
+    return fact.sparkSession.createDataFrame(scores, schema)

@@ -41,6 +41,13 @@ def volume_forecast(
     return forecasts.volume_forecast(daily_fact(spark, data_dir), cut).predictions
 
 
+def forecast_scores(
+    spark: SparkSession, data_dir: str, cut: date = FIRST_HELD_OUT_DAY
+) -> DataFrame:
+    """Each forecast's loss on the held-out days, beside the loss of its naive baseline."""
+    return forecasts.forecast_scores(daily_fact(spark, data_dir), cut)
+
+
 def snapshot_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How badly each snapshot's figures fit its coin's normal behaviour."""
     return anomalies.snapshot_anomaly_scores(read_snapshots(spark, data_dir))

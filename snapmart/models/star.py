@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.functions.dates import date_parts
-from snapmart.ingest.raw import with_snapshot_date
+from snapmart.functions.dates import date_parts, with_snapshot_date
 from snapmart.operators.ranking import latest_date, latest_per_day, latest_per_key
 from snapmart.schemas import LABELS, MEASURES, RAW_COLUMNS, SNAPSHOT_ORDER, SNAPSHOT_TIEBREAK
 

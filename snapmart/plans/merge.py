@@ -7,6 +7,7 @@ would leave it, and merging the same rows again changes nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.functions.columns import is_among
 from snapmart.functions.dates import utc_day
 from snapmart.models import star
 from snapmart.models.history import days_behind, history_changes, resumable_history
@@ -14,7 +15,7 @@ from snapmart.operators.joins import broadcast_if_small, lookup, without
 from snapmart.plans.reconcile import difference
 from snapmart.schemas import MEASURES, SNAPSHOT_ORDER
 from snapmart.session import materialize, materialize_measuring, run_together
-from snapmart.sources.warehouse import Warehouse, is_among
+from snapmart.sources.warehouse import Warehouse
 from snapmart.tables import DIM_COIN, DIM_COIN_HISTORY, DIM_DATE, FCT_PRICES
 
 FACT_KEY = ("coin_id", "full_date")

@@ -8,8 +8,8 @@ id, and nothing is cut off. A day or a series of any size is numbered in paralle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.functions.dates import with_snapshot_date
 from snapmart.functions.numbers import largest_first
-from snapmart.ingest.raw import with_snapshot_date
 from snapmart.operators.ordered import COPY, with_copy_number, with_position
 from snapmart.operators.ranking import page_of
 from snapmart.schemas import MEASURES, RAW_COLUMNS, SNAPSHOT_TIEBREAK

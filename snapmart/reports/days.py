@@ -6,9 +6,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.dates import day_start, utc_day
+from snapmart.functions.dates import day_start, utc_day, with_snapshot_date
 from snapmart.functions.numbers import format_usd, total
-from snapmart.ingest.raw import with_snapshot_date
 from snapmart.models.star import daily_snapshots, dim_date
 from snapmart.schemas import RAW_COLUMNS
 

@@ -88,7 +88,7 @@ def request_scorecards(
     )
     return (
         lookup(asked, scorecards, ["watchlist_id", "full_date"])
-        .fillna({"coin_count": 0, "total_market_cap": 0.0})
+        .withColumns({name: F.zeroifnull(name) for name in ("coin_count", "total_market_cap")})
         .withColumnRenamed("full_date", "report_date")
         .drop("watchlist_id")
     )

@@ -10,12 +10,12 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.functions.columns import is_among
 from snapmart.operators.joins import without
 from snapmart.session import make_folder, materialize_measuring, scratch_folder
 
@@ -65,13 +65,6 @@ def new_load_id() -> str:
     return f"load-{uuid.uuid4().hex}"
 
 
-def is_among(name: str, values: Iterable[Any]) -> Column:
-    """A partition filter for the given values, which may include null."""
-    values = set(values)
-    listed = F.col(name).isin(sorted(values - {None}))
-    return listed | F.isnull(name) if None in values else listed
-
-
 def _as_listed(partitions: Iterable[tuple]) -> set[tuple[str, ...]]:
     """Partition values as text, the way the catalog lists them."""
     return {
@@ -135,6 +128,10 @@ class Warehouse:
         """Make ``rows`` the table's whole content, and return their number."""
         return self._overwrite_partitions(table, rows, replacing=self._partitions(table))
 
+    def replace_partitions(self, table: Table, rows: DataFrame) -> int:
+        """Make ``rows`` the content of the partitions that they fall in, and count them."""
+        return self._overwrite_partitions(table, rows)
+
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> int:
         """Add ``rows`` beside all earlier loads, and return their number.
 

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.analytics.candles import hourly_candles, price_points, usable_quotes
-from snapmart.functions.dates import utc_day, utc_hour
+from snapmart.functions.columns import is_among
+from snapmart.functions.dates import utc_day, utc_hour, with_snapshot_date
 from snapmart.functions.numbers import total
-from snapmart.ingest.raw import with_snapshot_date
 from snapmart.models.star import daily_snapshots, identified
 from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.schemas import SNAPSHOT_ORDER
-from snapmart.sources.warehouse import is_among
 from snapmart.streaming.batches import Batch, Sink
 from snapmart.tables import (
     HOURLY_CANDLES,

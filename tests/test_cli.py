@@ -35,7 +35,7 @@ def test_commands_build_on_each_other(run, tmp_path):
     assert "Beta Two" in run("run", "--responses", responses, "--backfill", history)
     assert "rows_loaded=0" in run("ingest-feed", "--responses", responses)
     assert "rows_loaded=1" in run("load-files", tmp_path / "landing")
-    assert "20 distinct snapshots" in run("compact")
+    assert "8 distinct snapshots" in run("compact", "--since", "2024-03-02")
     with pytest.raises(SystemExit, match="differ"):
         run("verify")
     assert "dim_coin_history" in run("refresh")

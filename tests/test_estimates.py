@@ -40,8 +40,9 @@ def test_active_coins_are_within_five_percent(spark, data_dir):
 
 
 def test_any_range_of_days_is_estimated_from_the_stored_sketches(spark, warehouse):
-    many = [quote(f"coin-{number}", "03-03 12:00") for number in range(40_000)]
-    stored = sketches.store_coin_sketches(warehouse, frame(spark, MARKET + many))
+    many = [quote(f"coin-{number}", "03-02 12:00") for number in range(40_000)]
+    sketches.store_coin_sketches(warehouse, frame(spark, MARKET))
+    stored = sketches.store_coin_sketches(warehouse, frame(spark, many))
     assert sketches.coins_between(stored, FEB_29, MAR_01).first().coins == 4
     everything = sketches.coins_between(stored, FEB_28, MAR_03)
     assert everything.first().coins == pytest.approx(40_006, 0.03)
@@ -176,6 +177,11 @@ def test_volume_forecasts_beat_repeating_the_volume(spark, data_dir):
     assert len(found) < 1000 or forecast.loss < 0.8 * forecast.baseline_loss
 
 
+def test_both_forecasts_report_a_loss_below_their_baseline(spark, regular):
+    better = queries.forecast_scores(spark, regular).where("held_out_loss < baseline_loss")
+    assert column_of(better, "forecast") == ["rank_move_forecast", "volume_forecast"]
+
+
 @pytest.mark.parametrize("forecast", [forecasts.rank_move_forecast, forecasts.volume_forecast])
 def test_no_forecast_looks_ahead(spark, regular, forecast):
     fact, later = daily_fact(spark, regular), F.col("full_date") > MAR_03

@@ -192,5 +192,6 @@ def test_a_plain_list_of_ids_filters_exactly(spark):
 def test_compaction_can_be_repeated_and_changes_no_model(spark, warehouse):
     replayed = frame(spark, MARKET + MARKET[:5])
     assert [compact_snapshots(warehouse, replayed) for _ in range(2)] == [len(MARKET)] * 2
+    assert compact_snapshots(warehouse, replayed.where(replayed.fetched_at > at("03-02"))) == 6
     assert sum(column_of(warehouse.read(RAW_COMPACTED), "copies")) == len(MARKET) + 5
     assert_same_rows(fct_prices(warehouse.read(RAW_COMPACTED)), fct_prices(replayed))

@@ -1,14 +1,18 @@
 """The models and reports on a market whose results were worked out by hand."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from snapmart.ingest.raw import with_snapshot_date
+from snapmart.functions.dates import with_snapshot_date
 from snapmart.models.history import dim_coin_history
 from snapmart.models.star import dim_coin, dim_date, fct_prices
 from snapmart.models.summary import daily_summary, daily_summary_as_written
 from snapmart.reports import boards, days
 from snapmart.reports.dashboard import Dashboard
+from snapmart.reports.requests import request_scorecards
+from snapmart.sources.inputs import INPUT_SCHEMAS
 from tests.compare import assert_same_rows, column_of, rows_of
 from tests.market import (
     FEB_28,
@@ -19,6 +23,7 @@ from tests.market import (
     MAR_03,
     MARKET,
     SUMMARY,
+    at,
     frame,
     quote,
 )
@@ -102,6 +107,20 @@ def test_a_later_page_of_the_largest_coins(spark):
     assert_same_rows(page.select("position", "coin_id"), [(4, "kappa"), (5, "omega")])
 
 
+def test_a_scorecard_is_zero_without_coins_but_not_when_its_total_is_undefined(spark):
+    rows = [quote("a", "03-01 12:00", cap=math.inf), quote("b", "03-01 12:00", cap=-math.inf)]
+    snapshots = frame(spark, rows)
+    asked = [(1, at("03-01 13:00"), 1, None, None), (2, at("03-01 13:00"), 1, None, MAR_02)]
+    scorecards = request_scorecards(
+        frame(spark, asked, INPUT_SCHEMAS["report_requests"]),
+        frame(spark, [(1, "a,b")], INPUT_SCHEMAS["watchlists"]),
+        fct_prices(snapshots),
+        dim_date(snapshots),
+    )
+    expected = [(1, MAR_01, 2, math.nan, "a", "a"), (2, MAR_02, 0, 0.0, None, None)]
+    assert_same_rows(scorecards, expected)
+
+
 def test_an_unknown_grain_is_refused(spark):
     with pytest.raises(ValueError):
         days.at_grain(frame(spark, MARKET), "weekly")
