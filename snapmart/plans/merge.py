@@ -19,7 +19,7 @@ from snapmart.sources.warehouse import Warehouse
 from snapmart.tables import DIM_COIN, DIM_COIN_HISTORY, DIM_DATE, FCT_PRICES
 
 FACT_KEY = ("coin_id", "full_date")
-VERSION_KEY = ("coin_id", "valid_from")
+VERSION_KEY = ("coin_id", "valid_from", "valid_to")
 
 
 def merge_coins(warehouse: Warehouse, snapshots: DataFrame) -> None:
@@ -76,8 +76,9 @@ def _history_edits(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
         F.coalesce("valid_to", since) >= since
     )
     fact = lookup(warehouse.read(FCT_PRICES).where(day >= earliest), coins, ["coin_id"], "inner")
-    derived = resumable_history(fact.where(day >= since), days_behind(shaken, "since"))
-    return difference(derived, shaken)
+    # A merge that stopped halfway can leave a version in both its old and its new partition.
+    resumed = days_behind(shaken, "since").distinct()
+    return difference(resumable_history(fact.where(day >= since), resumed), shaken)
 
 
 def merge_history(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Rebuilds, merges and the end-to-end run, with late rows, repeats and stops."""
 
 import random
+from unittest.mock import patch
 
 from snapmart import sqltext
 from snapmart.ingest.raw import append_snapshots
@@ -10,6 +11,7 @@ from snapmart.plans import merge, queries, refresh
 from snapmart.plans.end_to_end import feed_to_summary
 from snapmart.sources.chat import OfflineWriter
 from snapmart.sources.inputs import INPUT_SCHEMAS
+from snapmart.sources.warehouse import Warehouse
 from snapmart.tables import COMMENTARY, DIM_COIN, DIM_COIN_HISTORY, DIM_DATE, FCT_PRICES, RAW
 from tests.compare import assert_same_rows, assert_same_table, defined, run_sql
 from tests.faults import stopping_after_write_to
@@ -92,6 +94,16 @@ def test_late_rows_join_and_split_old_versions(spark, warehouse):
     assert merge.merge_history(warehouse, late).isEmpty()
 
 
+def test_a_merge_that_stopped_before_dropping_a_month_is_finished_by_the_next(spark, warehouse):
+    stored = [quote("a", "01-10", rank=None), quote("a", "03-10")]
+    late = [quote("a", "02-10")]
+    refresh.refresh_all(warehouse, frame(spark, stored))
+    with patch.object(Warehouse, "_drop_partition"):
+        merge.merge_all(warehouse, frame(spark, late))
+    merge.merge_all(warehouse, frame(spark, late))
+    assert_equal_to_a_rebuild(warehouse, stored + late)
+
+
 def test_merging_batches_in_any_order_equals_a_rebuild(spark, warehouse):
     """With 400 coins and few days and ranks, nearly every pattern of gaps and nulls occurs."""
     rng = random.Random(7)
