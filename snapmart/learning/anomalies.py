@@ -18,7 +18,7 @@ from snapmart.analytics.prices import coin_days, on_adjacent_day
 from snapmart.functions.dates import utc_day
 from snapmart.functions.numbers import is_positive, log_of
 from snapmart.models.star import identified
-from snapmart.operators.joins import lookup
+from snapmart.operators.joins import lookup, salted_lookup
 from snapmart.session import materialize
 
 FIGURES = ("price_usd", "market_cap", "volume_24h", "price_change_24h")
@@ -79,7 +79,7 @@ def score_signals(signals: DataFrame, normal: DataFrame, alarm: float = ALARM_SC
     possible = F.least(*map(is_positive, ["price_usd", "market_cap", "volume_24h", _growth()]))
     distances = {"impossible_value": F.when(~possible, IMPOSSIBLE_SCORE).otherwise(0.0)}
     distances |= {name: distance(name) for name in LEAST_SPREAD}
-    measured = lookup(signals, normal, ["coin_id"]).withColumns(distances)
+    measured = salted_lookup(signals, normal, ["coin_id"]).withColumns(distances)
     score = F.greatest(*distances)
     return measured.select(
         "coin_id",

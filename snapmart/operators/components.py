@@ -2,7 +2,7 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number
 of passes grows with the logarithm of a chain's length, and the links never grow in number.
-Each step is an aggregate and a join, so no node's neighbours are gathered in one task.
+Each step is an aggregate and a salted join, so no node's neighbours meet in one task.
 """
 
 from collections.abc import Sequence
@@ -10,22 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.operators.joins import lookup
+from snapmart.operators.joins import lookup, salted_lookup
 from snapmart.session import materialize
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return lookup(links, least, ["low"]).select("high", F.coalesce("least", "low").alias("low"))
+    relinked = salted_lookup(links, least, ["low"])
+    return materialize(relinked.select("high", F.coalesce("least", "low").alias("low")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    relinked = lookup(links, least, ["high"], "inner")
-    return relinked.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    relinked = salted_lookup(links, least, ["high"])
+    return materialize(relinked.select(moved.alias("high"), F.col("least").alias("low")).distinct())
 
 
 def _only_stars(links: DataFrame) -> bool:
@@ -39,13 +40,17 @@ def connected_groups(df: DataFrame, node: str, via: Sequence[str]) -> DataFrame:
     """Give each non-null ``node`` the least node connected to it, as ``group_id``.
 
     Two nodes are linked if they have rows with the same values in ``via``, none of them null.
+    The least node with such values is their hub. Only hubs that have a node in common take
+    part in the passes; every other node then follows the least of its hubs.
     """
     rows = materialize(df.where(F.isnotnull(node)).select(node, *via).distinct())
-    shared = rows.dropna(subset=list(via))
-    hubs = shared.groupBy(*via).agg(F.min(node).alias("low"))
-    spokes = lookup(shared, hubs, via, "inner").select(F.col(node).alias("high"), "low")
-    links = materialize(spokes.where(F.col("high") != F.col("low")).distinct())
+    hubs = rows.dropna(subset=list(via)).groupBy(*via).agg(F.min(node).alias("hub"))
+    hub = F.coalesce("hub", node).alias("high")
+    spokes = materialize(salted_lookup(rows, hubs, via).select(node, hub))
+    anchors = materialize(spokes.groupBy(node).agg(F.min("high").alias("low")))
+    bridges = salted_lookup(spokes, anchors, [node]).where(F.col("high") != F.col("low"))
+    links = materialize(bridges.select("high", "low").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    nodes = lookup(rows.select(node).distinct(), links.withColumnRenamed("high", node), [node])
-    return nodes.select(node, F.coalesce("low", node).alias("group_id"))
+        links = _small_star(_large_star(links))
+    rooted = salted_lookup(anchors.withColumnRenamed("low", "high"), links, ["high"])
+    return rooted.select(node, F.coalesce("low", "high").alias("group_id"))

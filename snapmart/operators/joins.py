@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.session import materialize_measuring
 
 BROADCAST_BYTES = 16 * 1024 * 1024
+# Hot keys are looked for in this share of the rows, and must occur this often there.
+HOT_KEY_SAMPLE = 0.01
+HOT_KEY_SIGHTINGS = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,6 +26,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` that spreads each hot key of ``rows`` over several tasks itself.
+
+    Adaptive execution judges skew by compressed bytes, so it overlooks millions of narrow,
+    similar rows. Here a sample finds the keys that hold more than one task's share. Their rows
+    are dealt into lanes, and only their rows of ``table`` are copied to each lane. The sample
+    affects the balance, never the result. ``rows`` is read twice, so it should be stored.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample, seen = rows.sample(HOT_KEY_SAMPLE, seed=0), F.col("_seen")
+    counts, (sampled, most) = materialize_measuring(
+        sample.groupBy(*keys).agg(F.count("*").alias("_seen")), F.array(F.sum(seen), F.max(seen))
+    )
+    fair_share = max((sampled or 0) / tasks, HOT_KEY_SIGHTINGS)
+    if (most or 0) <= fair_share:
+        return lookup(rows, table, keys)
+    # Fewer keys than tasks can exceed a task's share, which bounds this broadcast.
+    lanes = F.ceil(4 * seen / fair_share).alias("_lanes")
+    hot = F.broadcast(counts.where(seen > fair_share).select(*keys, lanes))
+
+    def laned(df: DataFrame, lane: Column) -> DataFrame:
+        return lookup(df, hot, keys).fillna({"_lanes": 1}).withColumn("_lane", lane).drop("_lanes")
+
+    dealt = laned(rows, F.pmod(F.xxhash64(*rows.columns), "_lanes") + 1)
+    copied = laned(table, F.explode(F.sequence(F.lit(1), "_lanes")))
+    return lookup(dealt, copied, [*keys, "_lane"]).drop("_lane")
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Compute ``df``, measure it, and mark it for broadcast if it is within ``limit`` bytes."""
     row_bytes = F.octet_length(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from snapmart.functions.numbers import without_nan
 from snapmart.models.star import identified, latest_snapshots
 from snapmart.operators.components import connected_groups
-from snapmart.operators.joins import lookup
+from snapmart.operators.joins import salted_lookup
 from snapmart.schemas import LABELS
+from snapmart.session import materialize
 
 
 def symbol_collisions(snapshots: DataFrame) -> DataFrame:
@@ -33,6 +34,6 @@ def symbol_collisions(snapshots: DataFrame) -> DataFrame:
 def coin_identity_groups(snapshots: DataFrame) -> DataFrame:
     """Group the ids that ever carried the same name and symbol, through chains of any length."""
     labels = snapshots.withColumns({name: F.nullif(name, F.lit("")) for name in LABELS})
-    groups = connected_groups(labels, "coin_id", LABELS)
+    groups = materialize(connected_groups(labels, "coin_id", LABELS))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(groups, sizes, ["group_id"])
+    return salted_lookup(groups, sizes, ["group_id"])

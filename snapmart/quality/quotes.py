@@ -11,8 +11,9 @@ from snapmart.functions.dates import DAY, HOUR, shifted, utc_day
 from snapmart.functions.numbers import is_finite
 from snapmart.models.star import daily_snapshots
 from snapmart.operators.asof import nearest_in_time
-from snapmart.operators.joins import broadcast_if_small, lookup
+from snapmart.operators.joins import broadcast_if_small, lookup, salted_lookup
 from snapmart.operators.ordered import with_neighbours, with_position
+from snapmart.session import materialize
 
 
 def stale_prices(fact: DataFrame, min_closes: int = 3) -> DataFrame:
@@ -80,9 +81,9 @@ def feed_rank_audit(fact: DataFrame) -> DataFrame:
     # Only values that several coins share are joined back; a coin on its own needs no lookup.
     ties = numbered.groupBy(*same_cap).agg(F.min("position").alias("tied_at"), coins)
     crowds = numbered.groupBy(*same_rank).agg(coins).where("coins > 1")
-    placed = lookup(numbered, ties.where("coins > 1").drop("coins"), same_cap)
+    placed = materialize(salted_lookup(numbered, ties.where("coins > 1").drop("coins"), same_cap))
     computed = F.coalesce("tied_at", "position")
-    return lookup(placed, crowds, same_rank).select(
+    return salted_lookup(placed, crowds, same_rank).select(
         "coin_id",
         "full_date",
         rank,

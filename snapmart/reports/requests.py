@@ -11,14 +11,15 @@ from snapmart.functions.numbers import total, without_nan
 from snapmart.ingest.watchlists import members
 from snapmart.models.star import identified, newest_day
 from snapmart.operators.asof import greatest_as_of
-from snapmart.operators.joins import lookup
+from snapmart.operators.joins import lookup, salted_lookup
 from snapmart.schemas import SNAPSHOT_ORDER
+from snapmart.session import materialize
 
 
 def _dated(requests: DataFrame, calendar: DataFrame, subject: str, day: str) -> DataFrame:
     chosen = F.coalesce("selected_date", newest_day(calendar))
     distinct = requests.select("request_id", subject, "selected_date").distinct()
-    return distinct.select("request_id", subject, chosen.alias(day))
+    return materialize(distinct.select("request_id", subject, chosen.alias(day)))
 
 
 def rank_as_of(requests: DataFrame, history: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def rank_as_of(requests: DataFrame, history: DataFrame, calendar: DataFrame) ->
         "in_force", F.last("version", ignorenulls=True).over(so_far)
     )
     answers = timeline.where(F.isnull("version")).select("coin_id", "as_of_date", "in_force.*")
-    return lookup(asked, answers, ["coin_id", "as_of_date"])
+    return salted_lookup(asked, answers, ["coin_id", "as_of_date"])
 
 
 def quote_as_of(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def request_scorecards(
         )
     )
     return (
-        lookup(asked, scorecards, ["watchlist_id", "full_date"])
+        salted_lookup(asked, scorecards, ["watchlist_id", "full_date"])
         .withColumns({name: F.zeroifnull(name) for name in ("coin_count", "total_market_cap")})
         .withColumnRenamed("full_date", "report_date")
         .drop("watchlist_id")
