@@ -66,5 +66,5 @@ def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
 def format_usd(amount: ColumnOrName) -> Column:
     """Whole dollars with commas between thousands; halves go to the even number."""
     # Adding 0 takes the sign off a negative zero.
-    digits = F.lower(F.format_number(column(amount) + 0.0, 0))
-    return F.concat(F.lit("$"), F.replace(digits, F.lit("∞"), F.lit("inf")))
+    digits = F.replace(F.format_number(column(amount) + 0.0, 0), F.lit("∞"), F.lit("inf"))
+    return F.concat(F.lit("$"), F.when(F.isnan(amount), "nan").otherwise(digits))
