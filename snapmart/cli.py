@@ -12,7 +12,7 @@ from snapmart.catalogue import named_queries
 from snapmart.commentary import writing
 from snapmart.ingest.feed import ingest_responses
 from snapmart.ingest.files import bad_lines, ndjson_load
-from snapmart.ingest.raw import compact_snapshots
+from snapmart.ingest.raw import LoadReport, compact_snapshots
 from snapmart.ingest.watchlists import page_requests
 from snapmart.plans.end_to_end import feed_to_summary
 from snapmart.plans.reconcile import stale_models
@@ -84,14 +84,21 @@ def _deliver(rows: DataFrame, name: str, args: argparse.Namespace) -> None:
         rows.show(args.rows, truncate=args.width)
 
 
+def _announce(report: LoadReport) -> None:
+    """Print a load's outcome, and fail if it refused all there was, so that a scheduler notices."""
+    print(report)
+    if report.rejected and not report.rows_loaded:
+        raise SystemExit("Nothing could be loaded. The rejected_* tables say why.")
+
+
 def ingest_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the feed's good runs to the raw table."""
-    print(ingest_responses(_warehouse(spark, args), _responses(spark, args)))
+    _announce(ingest_responses(_warehouse(spark, args), _responses(spark, args)))
 
 
 def load_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a folder's valid JSON files to the raw table."""
-    print(ndjson_load(_warehouse(spark, args), args.folder, args.load_id))
+    _announce(ndjson_load(_warehouse(spark, args), args.folder, args.load_id))
 
 
 def check_files(spark: SparkSession, args: argparse.Namespace) -> None:

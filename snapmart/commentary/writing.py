@@ -62,7 +62,10 @@ def generate_commentary(
     questions = prompts.select("prompt").distinct().repartition(tasks, "prompt")
     asked = questions.withColumn("answer", ask.asNondeterministic()("prompt"))
     answers = asked.select("prompt", "answer.*", F.current_timestamp().alias("generated_at"))
-    return lookup(prompts, materialize(answers), ["prompt"])
+    answers, failures = materialize_measuring(answers, F.count("error"))
+    if failures:
+        log.warning("%d calls to %s failed", failures, model.name)
+    return lookup(prompts, answers, ["prompt"])
 
 
 def append_commentary(warehouse: Warehouse, answers: DataFrame, topic: str) -> int:

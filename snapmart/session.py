@@ -32,7 +32,12 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them."""
+    """Start a session with the recommended settings, or return the running one as it is.
+
+    No result depends on these settings, and several can only be made at the start.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("snapmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

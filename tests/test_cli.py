@@ -47,6 +47,16 @@ def test_commands_build_on_each_other(run, tmp_path):
     assert "Kappa rose 4.0%" in run("commentary", "watchlists", "--coins", "kappa", "--offline")
 
 
+def test_a_load_that_refuses_everything_fails_and_can_be_explained(run, tmp_path, capsys):
+    (tmp_path / "landing").mkdir()
+    # A made-up file with text where a number belongs.
+    (tmp_path / "landing" / "batch.ndjson").write_text('{"price_usd": "high"}')
+    with pytest.raises(SystemExit, match="Nothing could be loaded"):
+        run("load-files", tmp_path / "landing")
+    main(["check-files", str(tmp_path / "landing")])
+    assert "bad_value" in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_and_ends(run, tmp_path):
     write_tables(tmp_path, coin_snapshots=MARKET)
     (tmp_path / "inbox").mkdir()

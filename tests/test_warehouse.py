@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.session import shared_root
+from snapmart.session import build_session, session_with, shared_root
 from snapmart.sources.warehouse import Table, Warehouse
 from tests.compare import assert_same_rows
 from tests.market import MAR_01, MAR_02, MAR_03, frame
@@ -32,6 +33,18 @@ def test_scratch_namespaces_lie_in_the_shared_folder(warehouse):
     assert shared_root(warehouse.spark).removeprefix("file:") in warehouse.location
 
 
+def test_a_running_session_is_used_as_it_is(spark):
+    running = build_session(settings={"spark.cleaner.referenceTracking.cleanCheckpoints": "false"})
+    assert running.sparkContext is spark.sparkContext
+
+
+def test_a_session_with_other_settings_leaves_the_callers_alone(spark):
+    other = session_with(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"})
+    assert other.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    for session in (spark, SparkSession.getActiveSession(), SparkSession.builder.getOrCreate()):
+        assert session.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
 def test_namespace_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         Warehouse(spark, "a`; DROP DATABASE b")
