@@ -36,6 +36,17 @@ def _only_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
 
 
+def as_stars(links: DataFrame) -> DataFrame:
+    """Rewire links from a ``high`` node to a lesser ``low`` one, without changing who is connected.
+
+    Afterwards each node has one link, to the least node of its component, unless it is that node.
+    """
+    links = materialize(links.select("high", "low").distinct())
+    while not _only_stars(links):
+        links = _small_star(_large_star(links))
+    return links
+
+
 def connected_groups(df: DataFrame, node: str, via: Sequence[str]) -> DataFrame:
     """Give each non-null ``node`` the least node connected to it, as ``group_id``.
 
@@ -49,8 +60,5 @@ def connected_groups(df: DataFrame, node: str, via: Sequence[str]) -> DataFrame:
     spokes = materialize(salted_lookup(rows, hubs, via).select(node, hub))
     anchors = materialize(spokes.groupBy(node).agg(F.min("high").alias("low")))
     bridges = salted_lookup(spokes, anchors, [node]).where(F.col("high") != F.col("low"))
-    links = materialize(bridges.select("high", "low").distinct())
-    while not _only_stars(links):
-        links = _small_star(_large_star(links))
-    rooted = salted_lookup(anchors.withColumnRenamed("low", "high"), links, ["high"])
+    rooted = salted_lookup(anchors.withColumnRenamed("low", "high"), as_stars(bridges), ["high"])
     return rooted.select(node, F.coalesce("low", "high").alias("group_id"))
