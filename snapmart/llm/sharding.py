@@ -3,12 +3,19 @@
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (WSDM
 2013). Linked documents start in shards dealt by a hash. In each pass they ask to move to the
 shard that holds most of their neighbours, and quotas admit the best requests: those that cancel
-against a request in the other direction, and as many more as the target has room for. Documents
-without links take no part and fill the places left at the end, so shards are never more than one
-row apart. Everything is a join, an aggregate or a sliced ranking, so no group meets in one task.
+out along a ring of shards, and as many more as there is room for. Documents without links take no
+part and fill the places left at the end, so shards are never more than one row apart.
+
+Every step is a join, an aggregate or a sliced ranking, so no group meets in one task. Only the
+number of requests between each two shards leaves the cluster.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm import documents
@@ -42,11 +49,8 @@ def assign_shards(
     packed = rows.drop("shard", "slot").select(documents.doc_id(), F.struct("*").alias("row"))
     draw = F.struct(F.xxhash64(F.lit(seed), F.to_json("row")), F.monotonically_increasing_id())
     packed = store(packed.withColumn("draw", draw))
-    total = packed.count()
-    capacity = F.lit(total // shards) + (F.col("id") < total % shards).cast("long")
-    capacities = rows.sparkSession.range(shards, numPartitions=1).select(
-        F.col("id").cast("int").alias("shard"), capacity.alias("capacity")
-    )
+    even, left_over = divmod(packed.count(), shards)
+    capacities = [even + (shard < left_over) for shard in range(shards)]
     edges = _edges(links, packed.select("doc_id"))
     placed = _propagate(_dealt(edges, shards, seed), edges, capacities, passes)
 
@@ -83,7 +87,7 @@ def _dealt(edges: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def _propagate(
-    placed: DataFrame, edges: DataFrame, capacities: DataFrame, passes: int
+    placed: DataFrame, edges: DataFrame, capacities: Sequence[int], passes: int
 ) -> DataFrame:
     """Move documents until two passes in a row bring nothing; return the best placing seen."""
     wishes, cut, restless = _wishes(placed, edges)
@@ -94,8 +98,10 @@ def _propagate(
         # Neighbours that move at once may just trade places. So in every other pass, a document
         # only follows neighbours among which there is one with a smaller id.
         may_move = F.lit(True) if number % 2 else F.col("senior") < F.col("doc_id")
-        placed = _moved(placed, wishes.where((F.col("gain") > 0) & may_move), capacities)
-        wishes, cut, restless = _wishes(placed, edges)
+        moved = _moved(placed, wishes.where((F.col("gain") > 0) & may_move), capacities)
+        if moved is not None:
+            placed = moved
+            wishes, cut, restless = _wishes(placed, edges)
         best, best_cut, idle = (placed, cut, 0) if cut < best_cut else (best, best_cut, idle + 1)
     return best
 
@@ -123,45 +129,64 @@ def _wishes(placed: DataFrame, edges: DataFrame) -> tuple[DataFrame, int, bool]:
     return wishes, (ends or 0) // 2, (most or 0) > 0
 
 
-def _room(placed: DataFrame, capacities: DataFrame) -> DataFrame:
+def _room(placed: DataFrame, capacities: Sequence[int]) -> list[int]:
     """The free places of each shard."""
-    loads = F.broadcast(placed.groupBy("shard").count())
-    room = F.col("capacity") - F.coalesce("count", F.lit(0))
-    return capacities.join(loads, "shard", "left").select("shard", room.alias("room"))
-
+    loads = dict(placed.groupBy("shard").count().collect())
+    return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
 
-def _earlier_sum(value: Column, *groups: str) -> Column:
-    """The sum over the shards with smaller numbers."""
-    return F.sum(value).over(Window.partitionBy(*groups).orderBy("shard")) - value
 
+def move_quotas(asked: Mapping[tuple[int, int], int], room: Sequence[int]) -> Counter:
+    """How many of the moves ``asked`` for, from shard to shard, can be made without overfilling.
 
-def _quotas(requests: DataFrame, room: DataFrame) -> DataFrame:
-    """How many documents may go from each shard to each other one without overfilling it."""
-    route = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
-    swaps = F.when(F.count("*").over(route) == 2, F.min("count").over(route)).otherwise(0)
-    asked = requests.groupBy("shard", "target").count().withColumn("swaps", swaps)
-    unmet = F.col("count") - F.col("swaps")
-    extra = F.greatest(F.least(unmet, F.col("room") - _earlier_sum(unmet, "target")), F.lit(0))
-    with_room = asked.join(F.broadcast(room.withColumnRenamed("shard", "target")), "target")
-    return with_room.select("shard", "target", (F.col("swaps") + extra).alias("quota"))
-
-
-def _moved(placed: DataFrame, requests: DataFrame, capacities: DataFrame) -> DataFrame:
-    """The placing after the requests with the largest gains have used up the quotas."""
+    A walk follows unmet requests. Where it closes a ring, the moves along the ring cancel out.
+    Where it cannot go on, the last step gets the room that there is, and frees as much behind it.
+    """
+    unmet, quotas, room = defaultdict(dict), Counter(), list(room)
+    for (source, target), count in sorted(asked.items()):
+        unmet[source][target] = count
+    for start in range(len(room)):
+        walk = [start]
+        while unmet[start]:
+            here = walk[-1]
+            target = max(unmet[here], key=unmet[here].get, default=None)
+            if target is None:
+                walk.pop()
+                granted = min(unmet[walk[-1]].pop(here), room[here])
+                quotas[walk[-1], here] += granted
+                room[here] -= granted
+                room[walk[-1]] += granted
+            elif target in walk:
+                ring = list(pairwise([*walk[walk.index(target) :], target]))
+                granted = min(unmet[one][other] for one, other in ring)
+                for one, other in ring:
+                    quotas[one, other] += granted
+                    unmet[one][other] -= granted
+                    if not unmet[one][other]:
+                        del unmet[one][other]
+                del walk[walk.index(target) + 1 :]
+            else:
+                walk.append(target)
+    return +quotas
+
+
+def _moved(placed: DataFrame, requests: DataFrame, capacities: Sequence[int]) -> DataFrame | None:
+    """The placing after the requests with the largest gains have used up the quotas, if any."""
     route = ["shard", "target"]
-    # There is at most one quota for each pair of shards, which bounds this broadcast.
-    quotas = F.broadcast(_quotas(requests, _room(placed, capacities)))
+    asked = {(row[0], row[1]): row[2] for row in requests.groupBy(*route).count().collect()}
+    if not (granted := move_quotas(asked, _room(placed, capacities))):
+        return None
+    listed = [{"shard": one, "target": other, "quota": n} for (one, other), n in granted.items()]
+    layout = "array<struct<shard int, target int, quota long>>"
+    quotas = placed.sparkSession.tvf.inline(F.from_json(F.lit(json.dumps(listed)), layout))
     queued = with_position(requests, route, [F.desc("gain"), "senior", "doc_id"])
-    admitted = queued.join(quotas, route).where(F.col("position") <= F.col("quota"))
+    admitted = queued.join(F.broadcast(quotas), route).where(F.col("position") <= F.col("quota"))
     updated = placed.join(admitted.select("doc_id", "target"), "doc_id", "left")
     return store(updated.select("doc_id", F.coalesce("target", "shard").alias("shard")))
 
 
-def _fill(rows: DataFrame, room: DataFrame) -> DataFrame:
+def _fill(rows: DataFrame, room: Sequence[int]) -> DataFrame:
     """Give the rows the free places, shard by shard. Their number is that of the places."""
-    ends, end = [], 0
-    for _, places in sorted(room.collect()):
-        ends.append(end := end + places)
+    ends = list(accumulate(room))
 
     def shard_among(first: int, last: int) -> Column:
         if first == last:
