@@ -38,7 +38,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to twice, under its own id, so that each source, null too, gets its share."""
+    """Take each row up to twice, under its own id, to give each source, null too, its share."""
     return apply_mix(docs, training_mix(docs))
 
 

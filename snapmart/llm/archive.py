@@ -78,7 +78,8 @@ class ContentArchive:
             _sha256(payload).alias("digest"),
             F.length(payload).alias("length"),
         )
-        headers = _page_headers(store(captures), captured_at or datetime.now(UTC), min_revisit_bytes)
+        captured_at = captured_at or datetime.now(UTC)
+        headers = _page_headers(store(captures), captured_at, min_revisit_bytes)
         self._add(headers, pages.select(payload))
 
     def add_records(self, records: DataFrame) -> None:

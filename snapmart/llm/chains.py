@@ -6,7 +6,7 @@ is trained, those come from models that did not see the example. Otherwise it wo
 them more than they deserve on new texts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -120,7 +120,7 @@ def _fit_link(
     return Link(weights[:count] * ratio, weights[count:])
 
 
-def _solve(product, target: np.ndarray) -> np.ndarray:
+def _solve(product: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
     """Solve a positive definite system roughly, by conjugate gradients."""
     solution, residual, direction = np.zeros_like(target), target, target
     for _ in range(len(target)):

@@ -153,7 +153,7 @@ def _undecided(followers: DataFrame) -> DataFrame:
 
 
 def _meetings(seats: DataFrame) -> DataFrame:
-    """Each ``block``, each ``other`` block that it must meet, and the buckets ``shared`` with it."""
+    """Each ``block``, each ``other`` block that it must meet, and their ``shared`` buckets."""
     only = F.when(F.min("component") == F.max("component"), F.min("component"))
     parts = store(seats.groupBy("bucket", "block").agg(only.alias("only")))
     sizes = parts.dropna().groupBy("bucket", "only").count()

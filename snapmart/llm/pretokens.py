@@ -80,7 +80,7 @@ def _compiled(pattern: str) -> tuple[re.Pattern, re.Pattern]:
 
 
 class PreTokenizer:
-    """Cuts a text into normalised pre-tokens. A special token's string is a pre-token of its own."""
+    """Cuts a text into normalised pre-tokens. A special token's string is one of its own."""
 
     def __init__(self, definition: dict) -> None:
         splitter = definition["pre_tokenizer"] or {}

@@ -55,7 +55,7 @@ class BucketedTable:
         return self.spark.table(self.name)
 
     def append_missing(self, rows: DataFrame) -> None:
-        """Append the rows, unique by key, whose key the table lacks. Safe to repeat after a failure.
+        """Append the rows, unique by key, whose key the table lacks. Safe to repeat.
 
         They are found by a sort-merge anti-join, bucket by bucket, and add a file to each bucket.
         """

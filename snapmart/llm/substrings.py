@@ -192,12 +192,13 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         depth[origins + spans.field("end").to_numpy()] -= 1
         stays = np.cumsum(depth[:-1]) == 0
         kept = np.diff(offsets_of(stays)[offsets])
+        kept_words = as_lists(words.filter(stays).dictionary_decode(), kept)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_words": counts,
                 "n_removed": counts - kept,
                 "spans": as_lists(spans, span_counts),
-                "text": pc.binary_join(as_lists(words.filter(stays).dictionary_decode(), kept), " "),
+                "text": pc.binary_join(kept_words, " "),
             }
         )

@@ -42,8 +42,8 @@ def _term_slices(
             found = pc.index_in(part["terms"].flatten(), known).fill_null(-1).to_numpy()
             cells = np.repeat(np.arange(len(part)), lengths) << 32 | found
             cells, counts = np.unique(cells[found >= 0], return_counts=True)
-            row, shape = cells >> 32, (len(part), len(known))
-            yield part, SparseRows(row, cells.astype(np.int32), np.sqrt(counts / lengths[row]), shape)
+            row, column, shape = cells >> 32, cells.astype(np.int32), (len(part), len(known))
+            yield part, SparseRows(row, column, np.sqrt(counts / lengths[row]), shape)
 
 
 @dataclass(frozen=True)
@@ -99,8 +99,8 @@ def train_chain(
     def vectorise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, terms in _term_slices(batches, vocabulary):
             counts = np.bincount(terms.row, minlength=len(part))
-            described = part.drop_columns("terms").append_column("at", as_lists(terms.column, counts))
-            yield described.append_column("value", as_lists(terms.value, counts))
+            at, value = as_lists(terms.column, counts), as_lists(terms.value, counts)
+            yield part.drop_columns("terms").append_column("at", at).append_column("value", value)
 
     schema = "doc_id long, fold int, labels array<boolean>, at array<int>, value array<double>"
     table = examples.mapInArrow(vectorise, schema).toArrow().sort_by("doc_id")

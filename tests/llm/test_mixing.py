@@ -87,7 +87,8 @@ def test_the_mix_holds_each_whole_row_as_often_as_planned(spark):
     plan = queries.training_mix(docs)
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns
-    planned = [(row.doc_id, row.size, row.source) for row in plan.collect() for _ in range(row.copies)]
+    drawn = (row for row in plan.collect() for _ in range(row.copies))
+    planned = [(row.doc_id, row.size, row.source) for row in drawn]
     found = [(row.doc_id, len(words_of(row.text)), row.source) for row in mixed.collect()]
     assert bag(found) == bag(planned)
 

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
+from itertools import permutations
 
 import pyarrow as pa
 import pytest
@@ -35,7 +36,7 @@ def test_quotas_use_rings_and_the_room_that_leavers_free():
 
 @settings(database=None, deadline=None)
 @given(
-    st.dictionaries(st.permutations(range(5)).map(lambda order: tuple(order[:2])), st.integers(1, 9)),
+    st.dictionaries(st.sampled_from(list(permutations(range(5), 2))), st.integers(1, 9)),
     st.lists(st.integers(0, 5), min_size=5, max_size=5),
 )
 def test_quotas_overfill_no_shard_and_waste_no_room(asked, room):

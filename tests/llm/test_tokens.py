@@ -17,6 +17,7 @@ from tests.llm.corpus import bag, docs_of, odd_rows, prose, stored_rows, table_o
 
 COUNTING = tokenizer_path(queries.COUNTING_TOKENIZER)
 ENCODING = tokenizer_path(queries.ENCODING_TOKENIZER)
+TRICKY = st.sampled_from(" \n\t'stl1.Σİ\u0301\u1100\u1161\u11a8")
 AWKWARD = [
     "It's we'LL  they're\n\n  indented\t\ttabs   ",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext",
@@ -52,7 +53,7 @@ def test_every_character_is_split_as_by_the_library(same_split):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.text(st.sampled_from(" \n\t'stl1.Σİ\u0301\u1100\u1161\u11a8") | st.characters(codec="utf-8")))
+@given(st.text(TRICKY | st.characters(codec="utf-8")))
 def test_any_text_is_split_as_by_the_library(same_split, text):
     same_split(text)
 
@@ -80,7 +81,8 @@ def test_any_ids_decode_as_by_the_library(spark):
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
     found = BytePairCodec(spark, ENCODING).decode(table_of(spark, schema, rows))
     expected = [library.decode(ids, skip_special_tokens=False) for ids in lists]
-    assert bag(found, "doc_id", "text") == bag([*enumerate(expected), (-1, ""), (-2, ""), (-3, "ab")])
+    odd = [(-1, ""), (-2, ""), (-3, "ab")]
+    assert bag(found, "doc_id", "text") == bag([*enumerate(expected), *odd])
 
 
 def test_a_tokenizer_of_another_kind_is_refused(spark):

@@ -64,7 +64,8 @@ def test_a_link_does_not_trust_what_the_one_before_has_only_memorised():
     own_term = SparseRows(np.arange(count), np.arange(count), np.ones(count), (count, count))
     label = chance.random(count) < 0.5
     usable = np.stack((np.ones((5, count), bool), np.zeros((5, count), bool)))
-    links, unseen = fit_chain(own_term, np.column_stack((label, label)), np.arange(count) % 4, usable)
+    twice, folds = np.column_stack((label, label)), np.arange(count) % 4
+    links, unseen = fit_chain(own_term, twice, folds, usable)
     assert ((links[0].predict(own_term, np.ones((count, 1))) > 0.5) == label).all()
     assert ((unseen > 0.5) == label[:, None]).mean(axis=0).max() < 0.6
 
@@ -83,7 +84,6 @@ def test_the_chain_holds_on_labels_that_it_has_not_seen(spark, data_root):
     chain = train_chain(docs, labels.where("doc_id % 4 > 0"), ["spam", "toxic"])
     held_out = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth")
     outcomes = bag(chain.score(docs).join(held_out, "doc_id"), "truth", "toxic")
-    print(outcomes, chain.thresholds, chain.f1_scores)
     assert outcomes[True, True] >= 9 * max(outcomes[True, False], outcomes[False, True])
 
 
