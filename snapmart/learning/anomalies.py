@@ -40,8 +40,9 @@ def snapshot_signals(snapshots: DataFrame) -> DataFrame:
     quotes = identified(snapshots).select("coin_id", "fetched_at", *FIGURES)
     dated = quotes.withColumn("full_date", utc_day("fetched_at"))
     price, cap = log_of("price_usd"), log_of("market_cap")
-    mid_range = (F.min(price) + F.max(price)) / 2
-    days = dated.groupBy("coin_id", "full_date").agg(mid_range.alias("mid"))
+    # A median, because the more often a coin is polled, the more of its days hold a bad quote.
+    median = F.percentile_approx(price, 0.5, 1000)
+    days = dated.groupBy("coin_id", "full_date").agg(median.alias("mid"))
     around = F.sort_array(F.collect_list("mid").over(coin_days().rangeBetween(-2, 2)))
     levels = (
         days.withColumn("around", around)

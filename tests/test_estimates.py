@@ -224,6 +224,23 @@ def test_planted_faults_and_only_they_are_anomalies(spark):
     assert flagged == ["supply", "turnover", "price", "change", "impossible_value"]
 
 
+def test_a_bad_quote_a_day_does_not_hide_among_thousands_of_polls(spark):
+    polls, tick = 3000, F.col("id")
+    true_price = 100 * F.exp(0.05 * F.sin(tick / polls) + 0.002 * F.randn(1))
+    planted = tick % polls == 1234
+    misplaced = F.when(tick < 16 * polls, 10).otherwise(0.1)
+    snapshots = spark.range(20 * polls).select(
+        F.lit("hot").alias("coin_id"),
+        F.timestamp_millis(tick * (86_400_000 // polls)).alias("fetched_at"),
+        (true_price * F.when(planted, misplaced).otherwise(1)).alias("price_usd"),
+        (true_price * 1e6).alias("market_cap"),
+        (true_price * 1e5 * F.exp(0.1 * F.randn(2))).alias("volume_24h"),
+        (5 * (F.sin(tick / polls) - F.sin(tick / polls - 1))).alias("price_change_24h"),
+    )
+    flagged = anomalies.snapshot_anomaly_scores(snapshots).where("is_anomaly")
+    assert [not 50 < price < 500 for price in column_of(flagged, "price_usd")] == [True] * 20
+
+
 def test_known_price_spikes_score_high_and_few_other_snapshots_do(spark, regular):
     scores = queries.snapshot_anomaly_scores(spark, regular)
     flagged = {row[:3] for row in rows_of(scores.where("is_anomaly"))}
