@@ -4,11 +4,11 @@ The checks take rows with ``reply_id``, ``watchlist_id``, ``snapshot_date`` and
 Of the snapshots, they use only the days that those rows are about.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.analytics.prices import on_adjacent_day
-from snapmart.commentary.claims import claims, words
+from snapmart.commentary.claims import claims, without_links, words
 from snapmart.functions.columns import is_among
 from snapmart.functions.dates import DAY, HOUR, day_start, micros, with_snapshot_date
 from snapmart.functions.numbers import finite, log_of
@@ -19,8 +19,9 @@ from snapmart.schemas import SNAPSHOT_ORDER
 from snapmart.session import materialize_measuring
 
 # A 24-hour change moves all day, and a writer saw it at some moment near the day's end. So
-# a fair figure may differ from the last snapshot's by some points plus a share of its size,
-# and by more, like a random walk, if that snapshot was already old when the day ended.
+# a fair figure may differ from the last snapshot's by some points plus a share of its size.
+# If that snapshot was already old when the day ended, the change may have wandered further, like
+# a random walk, and the data can neither confirm nor refute a figure within that reach.
 DRIFT_POINTS = 2.0
 DRIFT_SHARE = 0.3
 FRESH_FOR = 2 * HOUR
@@ -60,18 +61,26 @@ def mover_check(commentary: DataFrame, watchlists: DataFrame, snapshots: DataFra
 def _evidence(snapshots: DataFrame) -> DataFrame:
     """Per coin and day: its labels, its last change, how far that may drift, and its range."""
     reported, price = finite("price_change_24h"), log_of("price_usd")
+    # The feed also says 0 when it knows no change.
+    known = F.nullif(reported, F.lit(0.0))
     days = snapshots.groupBy("coin_id", F.col("snapshot_date").alias("full_date")).agg(
         F.max(F.struct(*SNAPSHOT_ORDER)).alias("last"),
-        F.min(reported).alias("low"),
-        F.max(reported).alias("high"),
+        F.min(known).alias("low"),
+        F.max(known).alias("high"),
     )
     from_closes = 100 * F.expm1(price - on_adjacent_day(price, -1))
-    # The feed also says 0 when it knows no change.
-    change = F.coalesce(F.nullif(reported, F.lit(0.0)), from_closes, reported)
+    change = F.coalesce(known, from_closes, reported)
     age = F.unix_micros(day_start(F.date_add("full_date", 1))) - F.unix_micros("fetched_at")
     staleness = F.greatest(age / micros(FRESH_FOR), F.lit(1))
-    drift = (DRIFT_POINTS + DRIFT_SHARE * F.abs("change")) * F.sqrt(staleness)
-    evidence = F.struct("coin_id", "change", drift.alias("drift"), "low", "high")
+    drift = DRIFT_POINTS + DRIFT_SHARE * F.abs("change")
+    evidence = F.struct(
+        "coin_id",
+        "change",
+        drift.alias("drift"),
+        (drift * F.sqrt(staleness)).alias("reach"),
+        F.least("low", "change").alias("low"),
+        F.greatest("high", "change").alias("high"),
+    )
     return (
         days.select("*", "last.*")
         .withColumn("change", change)
@@ -91,7 +100,10 @@ def _subjects(stated: DataFrame, watchlists: DataFrame, snapshots: DataFrame) ->
         .withColumn("last_word", F.substring_index("label", " ", -1))
         .where(F.col("label") != "")
     )
-    keyed = stated.withColumn("last_word", F.substring_index("lead_in", " ", -1))
+    # A label may itself end in a word that otherwise only links it to the statement.
+    readings = F.explode(F.array_distinct(F.array("lead_in", without_links("lead_in"))))
+    keyed = stated.withColumn("lead_in", readings)
+    keyed = keyed.withColumn("last_word", F.substring_index("lead_in", " ", -1))
     misfit = F.abs(F.col("stated_change") - F.col("evidence.change"))
     best_first = F.struct(-F.length("label"), misfit.isNull(), misfit, "coin_id")
     return (
@@ -103,38 +115,52 @@ def _subjects(stated: DataFrame, watchlists: DataFrame, snapshots: DataFrame) ->
     )
 
 
-def check_claims(commentary: DataFrame, watchlists: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Compare each stated move with the 24-hour change of the coin that it is about.
+def _verdict() -> Column:
+    claimed, actual, direction = F.col("stated_change"), F.col("change"), F.col("direction")
+    rounding, low, high = F.col("rounding"), F.col("low"), F.col("high")
+    gap = F.abs(claimed - actual) - rounding
+    near = claimed.isNull() | (gap <= F.col("drift"))
+    shown_earlier = F.greatest(direction * low, direction * high) > 0
+    return (
+        F.when(direction == 0, "wrong_direction")
+        .when(direction.isNull() | actual.isNull(), "unverifiable")
+        .when(gap <= 0, "consistent")
+        .when((direction * actual < 0) & shown_earlier & near, "unverifiable")
+        .when(direction * actual < 0, "wrong_direction")
+        .when(claimed.isNull() & (actual == 0), "unverifiable")
+        .when(near | claimed.between(low - rounding, high + rounding), "consistent")
+        .when(gap <= F.col("reach"), "unverifiable")
+        .otherwise("wrong_figure")
+    )
+
 
-    The ``verdict`` is 'consistent' if rounding and drift explain the difference from the day's
-    last change, or if the direction is right and the feed showed such a figure earlier that day.
-    Otherwise it is 'wrong_direction' or 'wrong_figure'. It is 'unverifiable' if the coin is
-    not on the list or its change is unknown.
+def check_claims(commentary: DataFrame, watchlists: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Give a ``verdict`` on every percentage, and on every other stated move of a listed coin.
+
+    The direction comes first. Against the day's last 24-hour change it is 'wrong_direction',
+    unless rounding explains it, or 'unverifiable' if the day also showed that direction and the
+    figure is near. With the right direction, a statement is 'consistent' if drift explains its
+    figure or the feed showed it that day, 'unverifiable' if the last snapshot is too old to
+    tell, and else 'wrong_figure'. A percentage is 'unverifiable' too if it has no direction, if
+    its coin is not on the list, or if that coin's change is unknown.
     """
     stated, snapshots = _with_their_snapshots(claims(commentary), snapshots)
-    claimed, actual, rounding = F.col("stated_change"), F.col("change"), F.col("rounding")
-    tolerance = F.col("drift") + rounding
-    verdict = (
-        F.when(actual.isNull(), "unverifiable")
-        .when(F.abs(claimed - actual) <= tolerance, "consistent")
-        .when(claimed * actual < 0, "wrong_direction")
-        .when(claimed.between(F.col("low") - rounding, F.col("high") + rounding), "consistent")
-        .otherwise("wrong_figure")
-    )
-    return lookup(stated, _subjects(stated, watchlists, snapshots), _CLAIM).select(
+    checked = lookup(stated, _subjects(stated, watchlists, snapshots), _CLAIM)
+    return checked.where(F.isnotnull("rounding") | F.isnotnull("coin_id")).select(
         *_CLAIM,
         "watchlist_id",
         F.col("full_date").alias("snapshot_date"),
         "coin_id",
         "statement",
-        claimed,
-        actual.alias("actual_change"),
-        tolerance.alias("tolerance"),
-        verdict.alias("verdict"),
+        "stated_change",
+        F.col("change").alias("actual_change"),
+        (F.col("drift") + F.col("rounding")).alias("tolerance"),
+        _verdict().alias("verdict"),
     )
 
 
-def contradictions(commentary: DataFrame, watchlists: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The statements of :func:`check_claims` whose direction or figure the data contradicts."""
-    checked = check_claims(commentary, watchlists, snapshots)
-    return checked.where(F.col("verdict").isin("wrong_direction", "wrong_figure"))
+def doubtful_claims(
+    commentary: DataFrame, watchlists: DataFrame, snapshots: DataFrame
+) -> DataFrame:
+    """What an editor must look at: the statements that :func:`check_claims` does not confirm."""
+    return check_claims(commentary, watchlists, snapshots).where(F.col("verdict") != "consistent")

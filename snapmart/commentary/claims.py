@@ -5,26 +5,32 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.columns import ColumnOrName
 
-# Words that give a move its direction.
+# Words that give a move its direction, as regular expressions.
 RISING = (
-    "added|advanced|climbed|gained|higher|increased|jumped|rallied|rebounded|recovered|rose|"
-    "soared|surged|up"
+    "add(?:ed|s)|advance[ds]?|climb(?:ed|ing|s)?|gain(?:ed|ing|s)?|higher|increase[ds]?|"
+    "jump(?:ed|ing|s)?|rall(?:ied|ies|y)|rebound(?:ed|s)?|recover(?:ed|s|y)|ris(?:e[ns]?|ing)|rose|"
+    "soar(?:ed|ing|s)|surge[ds]?|up"
 )
 FALLING = (
-    "declined|decreased|dipped|down|dropped|eased|fell|gave back|gave up|lost|lower|plunged|"
-    "retreated|sank|shed|slid|slipped|slumped|tumbled"
+    "decline[ds]?|decrease[ds]?|dip(?:ped|s)?|down|drop(?:ped|ping|s)?|ease[ds]|fall(?:en|ing|s)?|"
+    "fell|(?:gave|gives) (?:back|up)|los(?:es|ing|s|t)|lower|plunge[ds]?|retreat(?:ed|s)?|sank|"
+    "sheds?|sinks|slid(?:es?|ing)?|slip(?:ped|s)|slump(?:ed|s)?|tumble[ds]?"
 )
 # Words that may stand between a coin and its move, and between the move and its figure.
-LINKS = "also|closed|ended|has|is|was|which"
-HEDGES = "about|almost|another|around|by|just|nearly|roughly|some"
+LINKS = "a|also|an|closed|ended|had|has|is|moved|posted|posts|saw|traded|was|went|which|with"
+HEDGES = r"a further|about|almost|another|around|by|just|more than|of|over|some|\w+ly"
 
-_PERCENTAGE = r"[+-]?(\d[\d,]*(?:\.(\d+))?) ?(?:%|percent)"
-_MOVE = rf"\b({RISING}|{FALLING})(?: (?:{HEDGES})){{0,3}} {_PERCENTAGE}$"
+_DIRECTION = rf"\b({RISING}|{FALLING})\b"
+_NUMBER = r"([+-]?)(\d[\d,]*(?:\.\d+)?|\.\d+) ?(?:%|percent)"
+# A direction may also follow its figure, as in 'a 20% loss', unless it starts the next statement.
+_ENDING = rf"(?: (?:{RISING}|{FALLING})\b(?! (?:from|(?:(?:{HEDGES}) )*[+-]?\d)))?"
+_WITH_FIGURE = rf"{_DIRECTION}(?: (?:{HEDGES}))* {_NUMBER}|{_NUMBER}{_ENDING}"
+_WITHOUT_FIGURE = rf"{_DIRECTION}(?: \w+ly\b)?"
 
 
 def _plain(text: ColumnOrName) -> Column:
-    """Text without the case, emphasis marks and spacing that a writer is free to change."""
-    return F.regexp_replace(F.translate(F.lower(text), "*_`", ""), r"(?U)\s+", " ")
+    """Text without the case, emphasis marks, minus sign and spacing that a writer may choose."""
+    return F.regexp_replace(F.translate(F.lower(text), "\N{MINUS SIGN}*_`", "-"), r"(?U)\s+", " ")
 
 
 def words(text: ColumnOrName) -> Column:
@@ -33,26 +39,45 @@ def words(text: ColumnOrName) -> Column:
     return F.rtrim(spaced)
 
 
+def _cut_at(text: Column, pattern: str) -> Column:
+    """Each ``statement`` that matches, with the text ``before`` it; last, the rest without one."""
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.arrays_zip(F.split(text, pattern).alias("before"), found.alias("statement"))
+
+
 def claims(commentary: DataFrame) -> DataFrame:
-    """One row per statement of a move in percent, such as 'Alpha was down by about 3.5%'.
+    """One row for every percentage, and for every word of direction that comes without one.
 
-    ``commentary`` gives way to ``claim_no``, which counts the text's percentages, the
-    ``statement``, its signed ``stated_change``, the ``rounding`` that its digits allow,
-    and the :func:`words` that lead up to it, which end with its subject.
+    ``commentary`` gives way to ``claim_no``, the ``statement``, and the :func:`words` that lead
+    up to it, which end with its subject. ``direction`` is 1 or -1, 0 if the word and the sign
+    contradict each other, and null if there is neither. A statement with a figure also has its
+    signed ``stated_change``, and the ``rounding`` that its digits allow.
     """
     kept = [name for name in commentary.columns if name != "commentary"]
-    pieces = F.split(_plain("commentary"), r"(?<=%|percent)")
-    found = commentary.select(*kept, F.posexplode(pieces).alias("index", "piece"))
-    moves = F.regexp_extract_all("piece", F.lit(_MOVE), 0)
-    stated = found.withColumn("statement", F.explode(moves))
-    verb, figure, decimals = (F.regexp_extract("statement", _MOVE, group) for group in (1, 2, 3))
-    sign = F.when(verb.isin(FALLING.split("|")), -1).otherwise(1)
-    lead_in = words(F.left("piece", F.length("piece") - F.length("statement")))
+    pieces = F.transform(
+        _cut_at(_plain("commentary"), _WITH_FIGURE),
+        lambda piece: F.array_append(_cut_at(piece["before"], _WITHOUT_FIGURE), piece),
+    )
+    statements = F.filter(F.flatten(pieces), lambda piece: F.isnotnull(piece["statement"]))
+    stated = commentary.select(*kept, F.posexplode(statements).alias("index", "piece"))
+    statement = F.col("piece.statement")
+    word = F.regexp_extract(statement, _DIRECTION, 1)
+    sign, figure = (F.regexp_extract(statement, _NUMBER, group) for group in (1, 2))
+    worded = F.when(word.rlike(f"^(?:{FALLING})$"), -1).when(word != "", 1)
+    signed = F.when(sign == "-", -1).when(sign == "+", 1)
+    size = F.translate(figure, ",", "").try_cast("double")
+    decimals = F.length(F.regexp_extract(figure, r"\.(\d+)", 1))
     return stated.select(
         *kept,
         (F.col("index") + 1).cast("long").alias("claim_no"),
-        "statement",
-        (sign * F.translate(figure, ",", "").cast("double")).alias("stated_change"),
-        (F.pow(10, -F.length(decimals)) / 2).alias("rounding"),
-        F.regexp_replace(lead_in, f"( ({LINKS})){{1,3}}$", "").alias("lead_in"),
+        statement,
+        F.when(worded != signed, 0).otherwise(F.coalesce(worded, signed)).alias("direction"),
+        (F.coalesce(signed, worded) * size).alias("stated_change"),
+        F.when(size.isNotNull(), F.pow(10, -decimals) / 2).alias("rounding"),
+        words("piece.before").alias("lead_in"),
     )
+
+
+def without_links(lead_in: ColumnOrName) -> Column:
+    """A lead-in without the words that only tie its subject to the statement."""
+    return F.regexp_replace(lead_in, f"(?: (?:{LINKS}))+$", "")

@@ -87,5 +87,5 @@ def commentary_mover_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commentary_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statements in recorded commentary that the day's market data contradicts."""
-    return checks.contradictions(*_texts_lists_and_snapshots(spark, data_dir))
+    """The statements in recorded commentary that the day's data contradicts or cannot confirm."""
+    return checks.doubtful_claims(*_texts_lists_and_snapshots(spark, data_dir))

@@ -22,11 +22,13 @@ REPLY_COLUMNS = (
 
 def first_answers(replies: DataFrame) -> DataFrame:
     """The text of the first choice of each successful, complete reply that has one."""
-    choices = parse_leniently("body", "choices array<variant>")["choices"]
-    first_choice = F.explode(F.when(is_json("body"), F.slice(choices, 1, 1)))
+    # Choices are kept as text, so nothing in a later one can spoil the first.
+    choices = parse_leniently("body", "choices array<string>")["choices"]
+    has_content = F.isnotnull(F.get_json_object("body", "$.choices[0].message.content"))
+    first_choice = F.explode(F.when(is_json("body") & has_content, F.slice(choices, 1, 1)))
     chosen = replies.where(F.col("http_status") == 200).withColumn("choice", first_choice)
-    content = F.try_variant_get("choice", "$.message.content", "variant")
-    finish_reason = F.try_variant_get("choice", "$.finish_reason", "string")
+    content = parse_leniently("choice", "message struct<content variant>")["message"]["content"]
+    finish_reason = F.get_json_object("choice", "$.finish_reason")
     answers = chosen.where(F.schema_of_variant(content) == "STRING").withColumns(
         {
             "commentary": content.cast("string"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapmart.commentary.prompts import commentary_prompts, rank_move_prompts, watchlist_prompts
 from snapmart.operators.joins import lookup
-from snapmart.session import materialize, materialize_measuring
+from snapmart.session import materialize_measuring
 from snapmart.sources.chat import ChatModel
 from snapmart.sources.warehouse import Warehouse
 from snapmart.tables import COMMENTARY
@@ -97,10 +97,11 @@ def comment_on(
     keys = [key for key in ("snapshot_date", "watchlist_id") if key in prompts.columns]
     keys += ["prompt_digest", "model"]
     marks = {"prompt_digest": F.sha2("prompt", 256), "model": F.lit(model.name)}
-    wanted = materialize(prompts.withColumns(marks))
-
-    known = stored_commentary(warehouse, topic).select(*keys)
-    missing, count = materialize_measuring(lookup(wanted, known, keys, "left_anti"), F.count("*"))
+    known = stored_commentary(warehouse, topic).select(*keys, F.lit(True).alias("known")).distinct()
+    marked, count = materialize_measuring(
+        lookup(prompts.withColumns(marks), known, keys), F.count(F.when(F.isnull("known"), 1))
+    )
+    wanted, missing = marked.drop("known"), marked.where(F.isnull("known")).drop("known")
     waves = math.ceil(count / calls_per_wave)
     for wave in range(waves):
         due = missing.where(F.pmod(F.xxhash64("prompt_digest"), F.lit(waves)) == wave)

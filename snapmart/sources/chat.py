@@ -89,5 +89,4 @@ class OfflineWriter:
             change = float(coin["change_24h_percent"])
         except (KeyError, ValueError):
             return None
-        label = coin["name"] if len(coin["name"]) <= 80 else coin["symbol"]
-        return (change, label) if math.isfinite(change) else None
+        return (change, coin["name"]) if math.isfinite(change) else None

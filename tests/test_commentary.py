@@ -17,7 +17,7 @@ from snapmart.tables import COMMENTARY
 from tests.compare import assert_same_rows, column_of, defined, rows_of
 from tests.faults import stopping_after_write_to
 from tests.hostile_data import reply_body
-from tests.market import MAR_01, MAR_03, MARKET, frame, quote
+from tests.market import MAR_01, MAR_03, MARKET, at, frame, quote
 
 PROMPT_SCHEMA = "watchlist_id bigint, snapshot_date date, prompt string"
 TEXT_SCHEMA = "reply_id bigint, watchlist_id bigint, snapshot_date date, commentary string"
@@ -180,6 +180,9 @@ def test_statements_are_held_to_the_day_they_are_about(spark):
         quote("flat", "02-29 23:00", price=1.0),
         quote("flat", late, price=1.1, change=0.0),
         quote("dawn", "03-01 02:00", change=1.0),
+        quote("dip", late, change=-1.1, name="Dip Up"),
+        quote("swing", "03-01 21:00", change=0.4),
+        quote("swing", late, change=-0.6),
         quote("blank", late, change=None),
         quote("unlisted", late, change=5.0),
     ]
@@ -194,30 +197,42 @@ def test_statements_are_held_to_the_day_they_are_about(spark):
             ("big-sun", "consistent"),
         ],
         'St. Mark, the | "星币" soared 1,500.0%!': [("odd", "consistent")],
-        "Flat rose 10.0%, and Dawn lost 4.0%.": [("flat", "consistent"), ("dawn", "consistent")],
+        "Flat rose 10.0%, and Dawn lost 4.0%.": [
+            ("flat", "consistent"),
+            ("dawn", "wrong_direction"),
+        ],
+        "Dawn gained 6%.": [("dawn", "unverifiable")],
+        "Dip Up gained 1.1%.": [("dip", "wrong_direction")],
+        "Swing added 0.4%. Swing added 9%.": [
+            ("swing", "unverifiable"),
+            ("swing", "wrong_direction"),
+        ],
+        "Sun falls 20%. Sun fell sharply. Sun posted a 12% loss. Sun is up -12%.": [
+            ("sun", "wrong_direction")
+        ] * 4,
+        "Sun: +12%. Sun saw a gain of 12%. Sun closed 12% higher. Sun rallied as volume fell.": [
+            ("sun", "consistent")
+        ] * 4,
         "Blank rose 3%. Unlisted fell 5%. Datsun fell 9%.": [
             ("blank", "unverifiable"),
             (None, "unverifiable"),
             (None, "unverifiable"),
         ],
-        "Sun held 60% of the list and was cut off as it ros": [],
+        "Sun held 60% of the list and was cut off as it ros": [(None, "unverifiable")],
     }
     texts = [(number, 1, MAR_01, text) for number, text in enumerate(expected)]
+    listed = "sun,big-sun,odd,flat,dawn,blank,dip,swing"
     inputs = (
         frame(spark, texts, TEXT_SCHEMA),
-        frame(spark, [(1, "sun,big-sun,odd,flat,dawn,blank")], INPUT_SCHEMAS["watchlists"]),
+        frame(spark, [(1, listed)], INPUT_SCHEMAS["watchlists"]),
         frame(spark, market),
     )
-    assert_same_rows(
-        checks.check_claims(*inputs).select("reply_id", "claim_no", "coin_id", "verdict"),
-        [
-            (reply, number, *claim)
-            for reply, stated in enumerate(expected.values())
-            for number, claim in enumerate(stated, start=1)
-        ],
-    )
-    wrong = column_of(checks.contradictions(*inputs), "statement")
-    assert wrong == ["slid 12%", "up by about 40 percent"]
+    checked = checks.check_claims(*inputs).orderBy("reply_id", "claim_no")
+    assert rows_of(checked.select("reply_id", "coin_id", "verdict")) == [
+        (reply, *claim) for reply, stated in enumerate(expected.values()) for claim in stated
+    ]
+    doubtful = column_of(checks.doubtful_claims(*inputs).where("reply_id < 6"), "statement")
+    assert doubtful == ["gained 6%", "lost 4.0%", "slid 12%", "up by about 40 percent"]
 
 
 def test_recorded_statements_that_are_plainly_right_or_wrong_are_judged_so(spark, regular):
@@ -237,19 +252,43 @@ def test_recorded_statements_that_are_plainly_right_or_wrong_are_judged_so(spark
         pattern = re.escape(row["coin_name"]) + move
         for _, falling, figure in re.findall(pattern, row["commentary"], re.IGNORECASE):
             stated = -float(figure) if falling else float(figure)
-            if abs(stated - actual) < 1:
+            if abs(stated - actual) < 1 and stated * actual > 0:
                 right.add((row["reply_id"], row["coin_id"], stated))
             elif stated * actual < 0 and min(abs(stated), abs(actual)) > 2:
                 wrong.add((row["reply_id"], row["coin_id"], stated))
 
     found = queries.commentary_fact_check(spark, regular)
-    flagged = set(rows_of(found.select("reply_id", "coin_id", "stated_change")))
-    assert len(wrong) > 20 and wrong <= flagged
+    statement = ("reply_id", "coin_id", "stated_change")
+    flagged = set(rows_of(found.select(*statement)))
+    reversed_moves = set(rows_of(found.where("verdict = 'wrong_direction'").select(*statement)))
+    assert len(wrong) > 20 and wrong <= reversed_moves
     assert len(right) > 200 and not right & flagged
 
 
 def test_nearly_every_recorded_statement_finds_its_coin(spark, regular):
     texts = replies.first_answers(read_input(spark, regular, "model_replies"))
     tables = (read_input(spark, regular, name) for name in ("watchlists", "coin_snapshots"))
-    verdicts = column_of(checks.check_claims(texts, *tables), "verdict")
-    assert verdicts.count("unverifiable") < 0.1 * len(verdicts)
+    checked = checks.check_claims(texts, *tables).toPandas()
+    assert len(checked) >= sum(text.count("%") for text in column_of(texts, "commentary"))
+    assert checked.actual_change.isna().mean() < 0.1
+    passed = checked[checked.verdict == "consistent"]
+    stated, actual = passed.stated_change, passed.actual_change
+    assert not ((stated * actual < 0) & (abs(stated - actual) > 0.05)).any()
+
+
+def test_a_later_choice_cannot_spoil_the_first(spark):
+    bodies = [
+        '{"choices":[{"message":{"content":"x"}},{"a":1,"a":2}]}',
+        '{"choices":[{"a":1,"a":2,"message":{"content":"y"},"finish_reason":"length"},7]}',
+        json.dumps({"choices": [json.dumps({"message": {"content": "only text"}})]}),
+        '{"choices":[{"message":{"content":5}},{"message":{"content":"second"}}]}',
+    ]
+    rows = [(number, 1, MAR_01, "m", at("03-01"), 200, body) for number, body in enumerate(bodies)]
+    answers = replies.first_answers(frame(spark, rows, INPUT_SCHEMAS["model_replies"]))
+    assert_same_rows(answers.select("commentary", "cut_short"), [("x", False), ("y", True)])
+
+
+def test_the_offline_writer_names_a_mover_however_long_its_name():
+    name = "Long " * 30 + "Coin"
+    prompt = f"Write.\n\nname | symbol | change_24h_percent\n{name} | lng | 3"
+    assert f"{name} rose 3.0%" in OfflineWriter().complete("", prompt, 400).text
