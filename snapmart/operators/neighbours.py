@@ -1,10 +1,10 @@
 """Approximate nearest neighbours of unit vectors, by an inverted-file search.
 
-The vectors are clustered into about the square root of their number of cells, and each is
-compared only with the members of the cells nearest to it. How many cells that must be
-depends on the data, so it is measured: a small audit sample visits every cell, which gives
-its exact neighbours, and all vectors then visit as many cells as the sample needed to reach
-the requested quality. Every similarity that is returned is exact.
+All vectors are clustered into about the square root of their number of cells. Each then visits
+its two nearest cells, and in every further pass as many again as it has seen. It stops on its own
+evidence: when what the last pass gained, carried forward over the cells that are left, no longer
+matters to the requested quality. A comparison serves both of its vectors, and every similarity
+that is returned is exact.
 """
 
 import logging
@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.ranking import top_rows
 from snapmart.operators.vectors import from_matrix, to_matrix
-from snapmart.session import materialize
+from snapmart.session import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
-AUDIT_VECTORS = 200
-TRAINING_VECTORS_PER_CELL = 50
-MIN_MEAN_CELL_SIZE = 32
-# Bounds the broadcast cell centres to 32 MB.
-MAX_CENTRE_NUMBERS = 4_000_000
+FIRST_STOPS = 2
+# Later passes gain less and less: on average, about this share of what the last one did.
+LATER_GAIN = 1 / 3
 # A cell that more vectors than this want to visit is copied, so that several tasks serve it.
 VISITORS_PER_TASK = 50_000
 # Bounds each matrix of similarities inside a task to 32 MB.
@@ -41,7 +39,8 @@ def _in_steps(rows: int, columns: int) -> list[slice]:
 
 
 def _best_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    """For each row, the columns of its ``count`` greatest scores, greatest first."""
+    """For each row, the columns of up to ``count`` greatest scores, greatest first."""
+    count = min(count, scores.shape[1])
     best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
     order = np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1, kind="stable")
     return np.take_along_axis(best, order, axis=1)
@@ -57,8 +56,11 @@ class _Cells:
     def __len__(self) -> int:
         return int(self.splits.sum())
 
-    def nearest(self, spark: SparkSession, count: int) -> Column:
-        """The ``count`` cells nearest to a row's vector. Its hash orders those of one cluster."""
+    def nearest(self, spark: SparkSession, count: int, skip: int = 0) -> Column:
+        """The ``count`` cells nearest to a row's vector, without the first ``skip`` of them.
+
+        The row's hash orders the cells of one cluster.
+        """
         shared = spark.sparkContext.broadcast((self.centres, self.splits))
 
         @F.arrow_udf("array<bigint>")
@@ -69,30 +71,27 @@ class _Cells:
             for part in _in_steps(len(rows), len(cluster)):
                 closeness = rows[part] @ centres.T - (centres**2).sum(axis=1) / 2
                 turn = (spins[part] + np.arange(len(cluster))) % splits[cluster]
-                found.append(_best_columns(closeness[:, cluster] - 1e-12 * turn, count))
+                found.append(_best_columns(closeness[:, cluster] - 1e-12 * turn, count)[:, skip:])
             return from_matrix(np.concatenate(found))
 
         return rank_cells("vector", F.hash("id").cast("long"))
 
 
-def _train_cells(vectors: DataFrame, count: int, width: int) -> _Cells:
-    clusters = min(math.isqrt(count), count // MIN_MEAN_CELL_SIZE, MAX_CENTRE_NUMBERS // width)
-    if clusters < 2:
-        return _Cells(np.zeros((1, width)), np.ones(1, dtype=int))
-    training = vectors.sample(min(1.0, TRAINING_VECTORS_PER_CELL * clusters / count), seed=0)
+def _train_cells(vectors: DataFrame, count: int) -> _Cells:
+    clusters = math.isqrt(count) + 1
     kmeans = KMeans(k=clusters, initMode="random", maxIter=4, seed=0)
-    model = kmeans.fit(training.select(array_to_vector("vector").alias("features")))
+    model = kmeans.fit(vectors.select(array_to_vector("vector").alias("features")))
     centres = np.array(model.clusterCenters())
-    splits = np.ones(len(centres), dtype=int)
-    home = _Cells(centres, splits).nearest(vectors.sparkSession, 1)[0]
+    home = _Cells(centres, np.ones(len(centres), dtype=int)).nearest(vectors.sparkSession, 1)[0]
+    splits = np.zeros(len(centres), dtype=int)
     for cluster, size in vectors.groupBy(home).count().collect():
         splits[cluster] = math.ceil(size / (2 * count / clusters))
     return _Cells(centres, splits)
 
 
 def _visit(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """For each visitor and each cell on its ``route``, the ``k`` most similar other members."""
-    visits = visitors.select("id", "vector", F.posexplode("route").alias("stop", "cell"))
+    """Where visitors meet the members of a cell on their ``route``: each one's ``k`` best."""
+    visits = visitors.select("id", "vector", F.explode("route").alias("cell"))
     # One row per cell, so this broadcast is smaller than that of the centres.
     lanes = F.broadcast(
         visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS_PER_TASK).alias("lanes"))
@@ -106,41 +105,33 @@ def _visit(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
         F.explode(every_lane).alias("peer_lane"),
     )
 
+    def best_pairs(scores: np.ndarray, ids: pa.ChunkedArray, peers: pa.ChunkedArray) -> pa.Table:
+        # One more than k, since a vector can meet itself.
+        best = _best_columns(scores, k + 1)
+        rows = np.repeat(np.arange(len(best)), best.shape[1])
+        columns = [ids.take(rows), peers.take(best.ravel()), scores[rows, best.ravel()]]
+        return pa.table(columns, ["id", "peer_id", "similarity"])
+
     def compare(guest: pa.Table, host: pa.Table) -> pa.Table:
-        # One more than k, since a guest can meet itself.
-        count = min(k + 1, host.num_rows)
-        best = np.zeros((guest.num_rows, count), dtype=int)
-        similarity = np.zeros(best.shape)
-        if best.size:
-            host = host.sort_by("peer_id")
-            rows, peers = to_matrix(guest["vector"]), to_matrix(host["peer_vector"])
-            for part in _in_steps(len(rows), len(peers)):
-                scores = rows[part] @ peers.T
-                best[part] = _best_columns(scores, count)
-                similarity[part] = np.take_along_axis(scores, best[part], axis=1)
-        pairs = guest.select(["id", "stop"]).take(np.repeat(np.arange(guest.num_rows), count))
-        pairs = pairs.append_column("peer_id", host["peer_id"].take(best.ravel()))
-        return pairs.append_column("similarity", pa.array(similarity.ravel()))
+        guest, host = guest.sort_by("id"), host.sort_by("peer_id")
+        ids, peers = guest["id"], host["peer_id"]
+        found = [pa.table([ids[:0], peers[:0], np.zeros(0)], ["id", "peer_id", "similarity"])]
+        if guest and host:
+            rows, columns = to_matrix(guest["vector"]), to_matrix(host["peer_vector"])
+            for part in _in_steps(len(rows), len(columns)):
+                scores = rows[part] @ columns.T
+                found.append(best_pairs(scores, ids[part], peers))
+                found.append(best_pairs(scores.T, peers, ids[part]))
+        return pa.concat_tables(found)
 
     id_type = visitors.schema["id"].dataType.simpleString()
     meetings = guests.groupBy("cell", "lane").cogroup(hosts.groupBy("peer_cell", "peer_lane"))
-    schema = f"id {id_type}, stop int, peer_id {id_type}, similarity double"
+    schema = f"id {id_type}, peer_id {id_type}, similarity double"
     return meetings.applyInArrow(compare, schema).where(F.col("id") != F.col("peer_id"))
 
 
-def _stops_needed(audit: DataFrame, cells: int, k: int, quality: float) -> int:
-    """The shortest route on which the audit sample finds ``quality`` of its exact similarity."""
-    lengths = sorted({*np.geomspace(1, cells, 16).astype(int).tolist(), cells})
-    tried = audit.withColumn("length", F.explode(F.lit(lengths))).where("stop < length")
-    found = top_rows(tried, ["length", "id"], [F.desc("similarity")], k)
-    totals = dict(found.groupBy("length").agg(F.sum("similarity")).collect())
-    exact = totals.get(cells, 0.0)
-    enough = exact - (1 - quality) * abs(exact)
-    return min((length for length, total in totals.items() if total >= enough), default=cells)
-
-
 def nearest_neighbours(
-    df: DataFrame, key: str, vector: str, k: int, quality: float = 0.97
+    df: DataFrame, key: str, vector: str, k: int, quality: float = 0.9
 ) -> DataFrame:
     """Up to ``k`` rows per ``key``: ``position``, ``peer_id`` and the inner product ``similarity``.
 
@@ -149,16 +140,33 @@ def nearest_neighbours(
     """
     spark = df.sparkSession
     vectors = df.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
-    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    cells = _train_cells(vectors, count, width or 1)
-    members = materialize(vectors.withColumn("cell", cells.nearest(spark, 1)[0]))
-
-    def search(visitors: DataFrame, stops: int) -> DataFrame:
-        routed = materialize(visitors.withColumn("route", cells.nearest(spark, stops)))
-        return _visit(routed, members, k)
-
-    sample = vectors.orderBy(F.xxhash64("id")).limit(AUDIT_VECTORS)
-    stops = _stops_needed(search(sample, len(cells)), len(cells), k, quality)
-    log.info("Searching %d of %d cells for each of %d vectors", stops, len(cells), count)
-    peers = top_rows(search(vectors, stops), ["id"], [F.desc("similarity"), "peer_id"], k)
-    return peers.select(F.col("id").alias(key), "position", "peer_id", "similarity")
+    best = vectors.limit(0).selectExpr("id", "0L AS position", "id AS peer_id", "0D AS similarity")
+    searching = vectors.count()
+    if searching:
+        cells = _train_cells(vectors, searching)
+        members = materialize(vectors.withColumn("cell", cells.nearest(spark, 1)[0]))
+    seekers, seen = vectors.withColumn("before", F.lit(None).cast("double")), 0
+    while searching:
+        stops = min(2 * seen or FIRST_STOPS, len(cells))
+        log.info("%d vectors visit %d more of %d cells", searching, stops - seen, len(cells))
+        routed = materialize(seekers.withColumn("route", cells.nearest(spark, stops, seen)))
+        found = best.drop("position").unionByName(_visit(routed, members, k))
+        pairs = found.groupBy("id", "peer_id").agg(F.max("similarity").alias("similarity"))
+        best = materialize(top_rows(pairs, ["id"], [F.desc("similarity"), "peer_id"], k))
+        seen = stops
+        if seen == len(cells):
+            break
+        hopeful = _hopeful(routed, best, k, LATER_GAIN * math.log2(len(cells) / seen), quality)
+        seekers, searching = materialize_measuring(hopeful, F.count("*"))
+    return best.select(F.col("id").alias(key), "position", "peer_id", "similarity")
+
+
+def _hopeful(
+    seekers: DataFrame, best: DataFrame, k: int, to_come: float, quality: float
+) -> DataFrame:
+    """The seekers that lack peers, or for which ``to_come`` times the last gain would matter."""
+    total = F.col("total")
+    totals = best.groupBy("id").agg(F.when(F.count("*") == k, F.sum("similarity")).alias("total"))
+    content = to_come * (total - F.col("before")) <= (1 - quality) * F.abs(total)
+    going_on = seekers.join(totals, "id", "left").where(~F.coalesce(content, F.lit(False)))
+    return going_on.select("id", "vector", total.alias("before"))

@@ -89,7 +89,8 @@ def with_position(
 ) -> DataFrame:
     """Number each group's rows from 1, like ``row_number``. No keys means one group.
 
-    If ``size`` is given, a column of that name holds the number of rows in the group.
+    If ``size`` is given, a column of that name holds the number of rows in the group. Every
+    group gets an offset, so this suits few groups, such as days; else see :func:`numbered_series`.
     """
     rows, _ = _sliced(df, keys, order)
     pieces = rows.groupBy(*keys, _SLICE).agg(F.count("*").alias("_rows"), F.min(_ROW).alias(_ROW))
@@ -102,6 +103,29 @@ def with_position(
     return numbered.withColumn(name, F.col(name) + F.col(_ROW)).drop(_SLICE, _ROW)
 
 
+def numbered_series(
+    stored: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "position"
+) -> DataFrame:
+    """:func:`with_position` for any number of groups, shuffling each row once.
+
+    A plain window numbers the groups that fit half a task's share. Only the others are sliced.
+    They are fewer than twice the tasks, which bounds the broadcasts.
+    """
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes, (total, largest) = materialize_measuring(
+        stored.groupBy(*keys).agg(F.count("*").alias("_rows")),
+        F.array(F.sum("_rows"), F.max("_rows")),
+    )
+    limit = (total or 0) / (2 * tasks)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+    if (largest or 0) <= limit:
+        return stored.withColumn(name, number)
+    large = F.broadcast(sizes.where(F.col("_rows") > limit).select(*keys))
+    whole = lookup(stored, large, keys, "left_anti").withColumn(name, number)
+    sliced = with_position(lookup(stored, large, keys, "left_semi"), keys, order, name)
+    return whole.unionByName(sliced)
+
+
 def with_running(
     df: DataFrame,
     keys: Sequence[str],

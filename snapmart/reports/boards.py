@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.dates import with_snapshot_date
 from snapmart.functions.numbers import largest_first
-from snapmart.operators.ordered import COPY, with_copy_number, with_position
+from snapmart.operators.ordered import COPY, numbered_series, with_copy_number, with_position
 from snapmart.operators.ranking import page_of
 from snapmart.schemas import MEASURES, RAW_COLUMNS, SNAPSHOT_TIEBREAK
 from snapmart.sources.feed import PAGE_SIZE
@@ -69,5 +69,5 @@ def history_scan(snapshots: DataFrame) -> DataFrame:
 def price_trend(snapshots: DataFrame) -> DataFrame:
     """Every stored price in time order, one series per name. A rename starts a new series."""
     points = with_copy_number(snapshots.select("coin_name", "fetched_at", "price_usd"))
-    numbered = with_position(points, ["coin_name"], ["fetched_at", "price_usd", COPY])
+    numbered = numbered_series(points, ["coin_name"], ["fetched_at", "price_usd", COPY])
     return numbered.select("coin_name", "position", "fetched_at", "price_usd")

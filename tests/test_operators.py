@@ -5,6 +5,7 @@ import random
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from snapmart.operators import neighbours, ranking
 from snapmart.operators.asof import greatest_as_of, nearest_in_time
 from snapmart.operators.components import connected_groups
 from snapmart.operators.joins import attach_attributes, attach_current_version, lookup
-from snapmart.operators.ordered import with_neighbours, with_position, with_running
-from snapmart.operators.vectors import gram_matrix
+from snapmart.operators.ordered import numbered_series, with_neighbours, with_position, with_running
+from snapmart.operators.vectors import from_matrix, gram_matrix
+from snapmart.session import materialize
 from tests.compare import assert_same_rows, column_of, rows_of
 from tests.market import at, frame
 
@@ -40,6 +42,12 @@ def test_positions_equal_row_numbers(readings, keys):
     )
 
 
+def test_series_of_any_size_are_numbered_like_a_window(readings):
+    order = [F.desc_nulls_last("value"), "id"]
+    expected = readings.select("*", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    assert_same_rows(numbered_series(readings, ["key"], order), expected)
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_aggregates_equal_plain_windows(readings, keys, inclusive):
@@ -175,6 +183,25 @@ def test_neighbours_of_noise_with_a_third_of_copies_are_nearly_the_best(spark, m
     assert distinct > 0.9 * np.sort(true[500:])[:, -5:].sum()
 
 
+def test_unclustered_vectors_find_good_peers_in_a_small_share_of_all_pairs(spark, monkeypatch):
+    count, visit, compared = 16_000, neighbours._visit, []
+
+    def counting_visit(visitors, members, k):
+        visits = visitors.select(F.explode("route").alias("cell"))
+        sizes = visits.join(members.groupBy("cell").count(), "cell")
+        compared.append(sizes.agg(F.sum("count")).first()[0])
+        return visit(visitors, members, k)
+
+    monkeypatch.setattr(neighbours, "_visit", counting_visit)
+    matrix = np.random.default_rng(5).normal(size=(count, 100))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(pa.table({"id": np.arange(count), "v": from_matrix(matrix)}))
+    found = neighbours.nearest_neighbours(materialize(vectors), "id", "v", 5).where("id < 1000")
+    best = np.partition(matrix[:1000] @ matrix.T, -6)[:, -6:].sum() - 1000
+    assert sum(column_of(found, "similarity")) > 0.9 * best
+    assert sum(compared) < 0.06 * count**2
+
+
 @pytest.mark.parametrize("count", [1, 2, 5])
 def test_few_vectors_all_meet_each_other(spark, count):
     found = neighbours.nearest_neighbours(_vectors(spark, np.eye(count)), "id", "v", 5)
