@@ -7,7 +7,6 @@ from snapmart.analytics.market import capitalised
 from snapmart.analytics.prices import closes, coin_days, daily_returns
 from snapmart.functions.numbers import correlation, varies
 from snapmart.models.star import fct_prices, identified
-from snapmart.operators.joins import broadcast_if_small
 from snapmart.operators.ranking import top_rows
 from snapmart.reports.boards import top_by_market_cap
 from snapmart.reports.days import snapshot_on
@@ -84,7 +83,8 @@ def coin_beta(fact: DataFrame, calendar: DataFrame, min_days: int = MIN_COMMON_D
     priced = materialize(fact.select("coin_id", "full_date", "price_usd", "market_cap"))
     index = cap_weighted_index(priced, calendar).select("full_date", "index_return")
     coin, market = F.col("daily_return"), F.col("index_return")
-    paired = daily_returns(priced).join(broadcast_if_small(index), "full_date")
+    # One row a day, so the calendar bounds this broadcast.
+    paired = daily_returns(priced).join(F.broadcast(index), "full_date")
     beta = F.when(varies(market), F.try_divide(F.covar_pop(coin, market), F.var_pop(market)))
     return (
         paired.where(coin.isNotNull() & market.isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snapmart.functions.dates import date_parts
 from snapmart.functions.numbers import finite, is_finite, is_positive
 from snapmart.models.star import identified
-from snapmart.operators.joins import broadcast_if_small, lookup
+from snapmart.operators.joins import lookup
 from snapmart.operators.ordered import with_position, with_running
 from snapmart.session import materialize
 
@@ -42,7 +42,8 @@ def market_dominance(fact: DataFrame) -> DataFrame:
     """Per day: the leader, its share, the top ten's, and how few coins make up nine tenths."""
     cap, day_cap, position = F.col("market_cap"), F.col("day_cap"), F.col("position")
     caps = materialize(capitalised(fact).select("full_date", "coin_id", cap))
-    totals = broadcast_if_small(caps.groupBy("full_date").agg(F.sum(cap).alias("day_cap")))
+    # One row a day, so the calendar bounds this broadcast.
+    totals = F.broadcast(caps.groupBy("full_date").agg(F.sum(cap).alias("day_cap")))
     leading = with_running(
         caps,
         ["full_date"],

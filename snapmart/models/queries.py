@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapmart.functions import dates
 from snapmart.models import history, star, summary
 from snapmart.operators import joins, ranking, versions
+from snapmart.reports.days import snapshots_of_day
 from snapmart.schemas import RAW_COLUMNS
 from snapmart.session import materialize
 from snapmart.sources.inputs import read_snapshots
@@ -66,7 +67,7 @@ def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_date_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows of the newest day."""
-    return ranking.latest_date_rows(daily_fact(spark, data_dir))
+    return star.fct_prices(snapshots_of_day(read_snapshots(spark, data_dir)))
 
 
 def previous_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,8 @@ def attach_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row with the rank that its coin holds now, and since when."""
-    current = rank_history(spark, data_dir).withColumnsRenamed(
+    fact = materialize(daily_fact(spark, data_dir))
+    current = history.dim_coin_history(fact).withColumnsRenamed(
         {"market_cap_rank": "current_rank", "valid_from": "rank_changed_on"}
     )
-    return joins.attach_current_version(daily_fact(spark, data_dir), current, "coin_id")
+    return joins.attach_current_version(fact, current, "coin_id")

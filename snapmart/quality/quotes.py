@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.analytics.candles import price_points, usable_quotes
+from snapmart.analytics.candles import usable_quotes
 from snapmart.analytics.index import BAD_QUOTE_FACTOR
 from snapmart.analytics.market import capitalised
 from snapmart.analytics.prices import closes, coin_days
@@ -106,7 +106,7 @@ def reported_change_audit(snapshots: DataFrame, tolerance_points: float = 2.0) -
         F.col("price_change_24h").alias("reported_change"),
         shifted("fetched_at", -DAY).alias("day_before"),
     )
-    quotes, dearest = price_points(snapshots), [-F.col("price_usd")]
+    quotes, dearest = usable_quotes(snapshots), [-F.col("price_usd")]
     based = nearest_in_time(probes, quotes, ["coin_id"], "day_before", "fetched_at", HOUR, dearest)
     implied = (F.col("close_price") / F.col("price_usd") - 1) * 100
     return based.select(

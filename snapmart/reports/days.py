@@ -35,8 +35,8 @@ def at_grain(snapshots: DataFrame, grain: Grain = "daily") -> DataFrame:
     raise ValueError(f"Unknown grain: {grain!r}")
 
 
-def snapshot_on(snapshots: DataFrame, day: date | None = None, grain: Grain = "daily") -> DataFrame:
-    """The rows of one day, by default the newest. The filter reaches the scan."""
+def snapshots_of_day(snapshots: DataFrame, day: date | None = None) -> DataFrame:
+    """The snapshots of one day, by default the newest. The filter reaches the scan."""
     if "snapshot_date" in snapshots.columns:
         chosen = F.lit(day) if day else snapshots.agg(F.max("snapshot_date")).scalar()
         on_day = F.col("snapshot_date") == chosen
@@ -46,7 +46,12 @@ def snapshot_on(snapshots: DataFrame, day: date | None = None, grain: Grain = "d
     else:
         start = snapshots.agg(day_start(utc_day(F.max("fetched_at")))).scalar()
         on_day = F.col("fetched_at") >= start
-    return at_grain(snapshots.where(on_day), grain)
+    return snapshots.where(on_day)
+
+
+def snapshot_on(snapshots: DataFrame, day: date | None = None, grain: Grain = "daily") -> DataFrame:
+    """The rows that reports count on one day, by default the newest."""
+    return at_grain(snapshots_of_day(snapshots, day), grain)
 
 
 def total_market_cap(rows: DataFrame) -> DataFrame:

@@ -45,19 +45,24 @@ def top_by_market_cap(
     return boards.top_by_market_cap(snapshot_on(spark, data_dir), per_page, page)
 
 
-def rank_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the coins in order of rank."""
-    return boards.rank_board(days.at_grain(read_snapshots(spark, data_dir)))
+def _board_rows(spark: SparkSession, data_dir: str, day: date | None) -> DataFrame:
+    snapshots = read_snapshots(spark, data_dir)
+    return days.snapshot_on(snapshots, day) if day else days.at_grain(snapshots)
 
 
-def market_cap_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the coins' market caps, largest first."""
-    return boards.market_cap_comparison(days.at_grain(read_snapshots(spark, data_dir)))
+def rank_board(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """For every day, or for one, the coins in order of rank."""
+    return boards.rank_board(_board_rows(spark, data_dir, day))
 
 
-def gainers_losers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the coins from biggest gain to biggest loss."""
-    return boards.gainers_losers(days.at_grain(read_snapshots(spark, data_dir)))
+def market_cap_comparison(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """For every day, or for one, the coins' market caps, largest first."""
+    return boards.market_cap_comparison(_board_rows(spark, data_dir, day))
+
+
+def gainers_losers(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """For every day, or for one, the coins from biggest gain to biggest loss."""
+    return boards.gainers_losers(_board_rows(spark, data_dir, day))
 
 
 def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
