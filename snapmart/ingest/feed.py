@@ -11,7 +11,7 @@ from snapmart.functions.dates import utc_day
 from snapmart.functions.strict_json import is_json, opens_with, parse_objects
 from snapmart.ingest.raw import LoadReport, append_snapshots, stamp_batch
 from snapmart.ingest.watchlists import members
-from snapmart.operators.joins import lookup
+from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.schemas import FEED_KEYS, FEED_RECORD_SCHEMA
 from snapmart.session import materialize, materialize_measuring, run_together
 from snapmart.sources.warehouse import Warehouse, new_load_id
@@ -35,6 +35,15 @@ def parse_payloads(pages: DataFrame, body: str = "body") -> DataFrame:
     return _one_row_per_record(pages, records, [name for name in pages.columns if name != body])
 
 
+def _records_if_good() -> Column:
+    return F.when(F.col("http_status") < 400, parse_objects("body", FEED_RECORD_SCHEMA))
+
+
+def good_records(responses: DataFrame, *keep: str) -> DataFrame:
+    """Like :func:`parse_payloads`, but passing over bad responses, and keeping only ``keep``."""
+    return _one_row_per_record(responses, _records_if_good(), keep)
+
+
 def normalize_records(records: DataFrame, *keep: str) -> DataFrame:
     """Rename the feed's keys to the raw columns, after the columns in ``keep``. No row is lost."""
     return records.select(*keep, *(F.col(key).alias(name) for name, key in FEED_KEYS.items()))
@@ -54,8 +63,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
         .when(~opens_with("body", "["), "not_array")
         .otherwise("bad_record")
     )
-    records = F.when(status < 400, parse_objects("body", FEED_RECORD_SCHEMA))
-    return responses.withColumn("records", records).withColumn("verdict", verdict)
+    return responses.withColumn("records", _records_if_good()).withColumn("verdict", verdict)
 
 
 def run_outcomes(judged: DataFrame) -> DataFrame:
@@ -90,7 +98,7 @@ def quarantine_responses(
     warehouse: Warehouse, responses: DataFrame, audit: DataFrame, load_id: str | None = None
 ) -> int:
     """Store the responses of rejected runs with body and verdict, and count those that are new."""
-    verdicts = audit.where(~F.col("run_loads")).select("response_id", "verdict")
+    verdicts = broadcast_if_small(audit.where(~F.col("run_loads")).select("response_id", "verdict"))
     new = responses.join(verdicts, "response_id").join(
         warehouse.read(REJECTED_RESPONSES), ["response_id", "received_at"], "left_anti"
     )

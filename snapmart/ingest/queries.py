@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from snapmart.ingest import feed, files, raw, watchlists
 from snapmart.operators.joins import lookup
 from snapmart.schemas import RAW_COLUMNS
-from snapmart.session import materialize, scratch_folder
+from snapmart.session import scratch_folder
 from snapmart.sources.inputs import read_input, read_snapshots
+from snapmart.sources.recorded_feed import replay_feed
 from snapmart.sources.replay import restore_files
 from snapmart.sources.warehouse import LOAD_ID, Warehouse
 from snapmart.tables import RAW, RAW_COMPACTED, REJECTED_LINES
@@ -17,6 +18,13 @@ def _raw_table(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(RAW).select(*RAW_COLUMNS, "snapshot_date")
 
 
+def market_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every page of every list, with the recorded responses standing in for the feed."""
+    requests = watchlists.page_requests(read_input(spark, data_dir, "watchlists"), "replay")
+    fetched = replay_feed(requests, read_input(spark, data_dir, "feed_responses"))
+    return fetched.drop("response_id", "run_id")
+
+
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the recorded feed responses into a new raw table, and read it back."""
     warehouse = Warehouse.scratch(spark)
@@ -80,10 +88,7 @@ def watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per coin of every good feed page, under the feed's own keys."""
-    responses = read_input(spark, data_dir, "feed_responses")
-    verdicts = materialize(feed.judge_responses(responses).select("response_id", "verdict"))
-    good = responses.join(verdicts.where(F.col("verdict") == "ok"), "response_id", "left_semi")
-    return feed.parse_payloads(good.select("response_id", "run_id", "body"))
+    return feed.good_records(read_input(spark, data_dir, "feed_responses"), "response_id", "run_id")
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +98,9 @@ def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coins of every good feed page, each stamped with the end of its run."""
-    runs = feed.run_outcomes(feed.judge_responses(read_input(spark, data_dir, "feed_responses")))
-    rows = lookup(normalize_records(spark, data_dir), runs.drop("run_loads"), ["run_id"])
+    pages = read_input(spark, data_dir, "feed_responses").groupBy("run_id")
+    runs = pages.agg(F.max("received_at").alias("run_stamp"))
+    rows = lookup(normalize_records(spark, data_dir), runs, ["run_id"])
     return raw.stamp_batch(rows, F.col("run_stamp")).drop("run_stamp")
 
 

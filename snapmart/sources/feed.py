@@ -22,13 +22,13 @@ REQUEST_COLUMNS = ("run_id", "watchlist_id", "page", "per_page", "ids")
 class Page(NamedTuple):
     """What one call brought back. Status and body are None if the connection dropped."""
 
-    received_at: datetime
+    received_at: datetime | None
     http_status: int | None
     body: str | None
 
 
 class Transport(Protocol):
-    """Fetches the page for one request, a mapping with the keys in :data:`REQUEST_COLUMNS`."""
+    """Fetches the page for one request: a row with at least the :data:`REQUEST_COLUMNS`."""
 
     def __call__(self, request: Mapping) -> Page: ...
 
@@ -95,6 +95,6 @@ def market_feed_scan(
         "watchlist_id",
         "page",
         "per_page",
-        fetch.asNondeterministic()(F.struct(*REQUEST_COLUMNS)).alias("fetched"),
+        fetch.asNondeterministic()(F.struct(*requests.columns)).alias("fetched"),
     )
     return materialize(fetched.select("*", "fetched.*").drop("fetched"))

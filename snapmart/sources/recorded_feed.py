@@ -1,38 +1,26 @@
-"""A feed transport that answers from recorded responses, for runs without a network."""
+"""Answering feed requests from recorded responses, for runs without a network."""
 
-import json
 from collections.abc import Mapping
-from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.operators.ranking import latest_per_key
-from snapmart.sources.feed import Page
-from snapmart.sources.replay import read_restored, restore_files
+from snapmart.sources.feed import Page, market_feed_scan
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-_FILE_NAME = "run_%d_page_%d.json"
+_PAGE_KEY = ["watchlist_id", "per_page", "page"]
 
 
-@dataclass(frozen=True)
-class RecordedTransport:
-    """Answers a request with the page recorded for its ``run_id`` and ``page``."""
+def _recorded_page(request: Mapping) -> Page:
+    return Page(**request["recorded"]) if request["recorded"] else Page(None, None, None)
 
-    folder: str
 
-    @classmethod
-    def record(cls, responses: DataFrame, folder: str) -> "RecordedTransport":
-        """Save the last response to each page of each run in a shared ``folder``."""
-        pages = latest_per_key(responses, ["run_id", "page"], ["received_at", "response_id"])
-        page = F.struct(F.unix_micros("received_at").alias("micros"), "http_status", "body")
-        name = F.format_string(_FILE_NAME, "run_id", "page")
-        restore_files(pages.select(name.alias("file_name"), F.to_json(page).alias("body")), folder)
-        return cls(folder)
+def replay_feed(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Scan the feed, answering each request with the last response to that page of its list.
 
-    def __call__(self, request: Mapping) -> Page:
-        name = _FILE_NAME % (request["run_id"], request["page"])
-        page = json.loads(read_restored(self.folder, name))
-        received_at = _EPOCH + timedelta(microseconds=page["micros"])
-        return Page(received_at, page.get("http_status"), page.get("body"))
+    A join brings the recordings to the requests. One without a recording gets no answer, like a
+    call whose connection dropped.
+    """
+    last = latest_per_key(responses, _PAGE_KEY, ["received_at", "response_id"])
+    recorded = last.select(*_PAGE_KEY, F.struct(*Page._fields).alias("recorded"))
+    return market_feed_scan(requests.join(recorded, _PAGE_KEY, "left"), _recorded_page)

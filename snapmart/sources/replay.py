@@ -67,10 +67,3 @@ def restore_files(files: DataFrame, folder: str) -> None:
 
     named = files.select(restored_name("file_name").alias("file_name"), "body")
     named.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
-
-
-def read_restored(folder: str, file_name: str) -> str:
-    """The text of one restored file with an ordinary name, for use inside a task."""
-    filesystem, root = _open_folder(folder)
-    with filesystem.open_input_stream(f"{root}/{file_name}") as source:
-        return source.read().decode("utf-8")
