@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapmart.catalogue import named_queries
 from snapmart.commentary import writing
@@ -25,10 +26,10 @@ from snapmart.sources.feed import HttpTransport, market_feed_scan
 from snapmart.sources.inputs import INPUT_SCHEMAS
 from snapmart.sources.landing import read_files
 from snapmart.sources.replay import stream_snapshots
-from snapmart.sources.warehouse import Warehouse
+from snapmart.sources.warehouse import DEFAULT_SHARDS, Warehouse
 from snapmart.streaming import alerts, live, loading
 from snapmart.streaming.batches import Sink
-from snapmart.tables import RAW
+from snapmart.tables import APPENDED, RAW
 
 CHAT_KEY_VARIABLE = "SNAPMART_CHAT_KEY"
 SNAPSHOT_STREAMS = {
@@ -43,7 +44,7 @@ log = logging.getLogger(__name__)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.namespace, args.warehouse)
+    return Warehouse(spark, args.namespace, args.warehouse, args.shards)
 
 
 def _read(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -107,11 +108,16 @@ def check_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a copy of the raw table by day, without replayed rows."""
+    """Fold the loads of the raw table and the other logs into one partition a day."""
     warehouse = _warehouse(spark, args)
-    raw = warehouse.read(RAW)
-    days = raw.where(raw.snapshot_date >= args.since) if args.since else raw
-    print(f"{compact_snapshots(warehouse, days)} distinct snapshots")
+    recent = F.col("snapshot_date") >= args.since if args.since else F.lit(True)
+    for table in APPENDED:
+        by_day = "snapshot_date" in table.partition_by
+        if folded := warehouse.settle(table, where=recent if by_day else None):
+            print(f"{table.name}: folded {folded} partitions")
+    if args.copy:
+        distinct = compact_snapshots(warehouse, warehouse.read(RAW).where(recent))
+        print(f"{distinct} distinct snapshots")
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,7 +167,8 @@ def commentary(spark: SparkSession, args: argparse.Namespace) -> None:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest the feed, rebuild the models, store a commentary and show the summary."""
     backfill = _read(spark, "coin_snapshots", args.backfill) if args.backfill else None
-    print(feed_to_summary(_warehouse(spark, args), _responses(spark, args), _model(args), backfill))
+    warehouse, responses = _warehouse(spark, args), _responses(spark, args)
+    _announce(feed_to_summary(warehouse, responses, _model(args), backfill))
     summary(spark, args)
 
 
@@ -186,6 +193,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _storage_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--namespace", default="market", help="catalog namespace of the tables")
     parser.add_argument("--warehouse", help="folder of the namespace, if the catalog lacks it")
+    parser.add_argument(
+        "--shards", type=int, default=DEFAULT_SHARDS, help="parts of each day of a new keyed table"
+    )
 
 
 def _output_options(parser: argparse.ArgumentParser) -> None:
@@ -240,6 +250,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(compact, _storage_options)
     options.add_argument("--since", type=date.fromisoformat, help="first day; by default all days")
+    options.add_argument("--copy", action="store_true", help="also write raw without its replays")
 
     command(refresh, _storage_options, _output_options)
     command(verify, _storage_options, _output_options)

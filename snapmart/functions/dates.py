@@ -10,6 +10,16 @@ from snapmart.functions.columns import ColumnOrName
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# ISO 8601 instants: the usual spelling, which Spark can cast, and all of them. The groups are the
+# year; month and day, day of the year, or week and weekday; hour, minute, second; a fraction of
+# the last of these; and the zone.
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)\z"
+_USUAL_INSTANT = rf"\A\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}"
+_ANY_INSTANT = (
+    r"\A(\d{4})-?(?:(\d\d)-?(\d\d)|(\d{3})|W(\d\d)-?([1-7]))"
+    rf"T(\d\d)(?::?(\d\d)(?::?(\d\d))?)?(?:[.,](\d+))?{_ZONE}"
+)
+
 
 def micros(span: timedelta) -> int:
     """A span of time in microseconds, the unit of Spark's timestamps."""
@@ -51,3 +61,34 @@ def date_parts(df: DataFrame, date: str = "full_date") -> DataFrame:
     """Add the ``year``, ``month`` and ``day`` of a date column."""
     parts = {"year": F.year, "month": F.month, "day": F.dayofmonth}
     return df.withColumns({name: part(date).cast("long") for name, part in parts.items()})
+
+
+def parse_instant(text: Column) -> Column:
+    """The instant that ISO 8601 text names, in any of the standard's forms, or else null.
+
+    It needs a zone, since without one the text would mean something else in every session.
+    """
+    fields = F.regexp_replace(text, _ANY_INSTANT, " ".join(f"${group}" for group in range(1, 12)))
+    return F.when(text.rlike(_USUAL_INSTANT), text.try_cast("timestamp")).when(
+        text.rlike(_ANY_INSTANT), F.transform(F.array(F.split(fields, " ")), _from_fields)[0]
+    )
+
+
+def _from_fields(fields: Column) -> Column:
+    year, month, day, ordinal, week, weekday, hour, minute, second = (
+        fields[index].try_cast("int") for index in range(9)
+    )
+    january_4 = F.make_date(year, F.lit(1), F.lit(4))
+    by_ordinal = F.date_add(january_4, ordinal - 4)
+    thursday = F.date_add(january_4, 7 * week - 4 - F.weekday(january_4))
+    date = (
+        F.when(month.isNotNull(), F.format_string("%04d-%02d-%02d", year, month, day))
+        .when(F.year(by_ordinal) == year, by_ordinal.cast("string"))
+        .when(F.year(thursday) == year, F.date_add(thursday, weekday - 4).cast("string"))
+    )
+    clock = F.format_string("T%02d:%02d:%02d", hour, F.zeroifnull(minute), F.zeroifnull(second))
+    whole = F.concat(date, clock, fields[10]).try_cast("timestamp")
+    seconds = F.when(second.isNotNull(), 1).when(minute.isNotNull(), 60).otherwise(3600)
+    picoseconds = F.rpad(fields[9], 12, "0").cast("long") * seconds
+    fraction = F.call_function("div", picoseconds, F.lit(10**6))
+    return F.timestamp_micros(F.unix_micros(whole) + fraction)

@@ -2,28 +2,22 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.functions.dates import parse_instant
 from snapmart.functions.strict_json import is_json, opens_with, parse_object
 from snapmart.ingest.raw import LoadReport, append_snapshots
 from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.schemas import COIN_SCHEMA, MEASURE_SCHEMA, RAW_COLUMNS
 from snapmart.session import materialize, run_together
-from snapmart.sources.landing import read_lines
-from snapmart.sources.warehouse import Warehouse, new_load_id
+from snapmart.sources.landing import hidden_files, read_lines
+from snapmart.sources.warehouse import LOAD_ID, Warehouse, new_load_id
 from snapmart.tables import REJECTED_FILES, REJECTED_LINES
 
 log = logging.getLogger(__name__)
 
 _LINE_SCHEMA = f"{COIN_SCHEMA}, {MEASURE_SCHEMA}, fetched_at string"
-# An ISO 8601 instant. Without a zone, the text would mean something else in every session.
-_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
-
-
-def _instant(text: Column) -> Column:
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
-    return F.when(text.rlike(_INSTANT), F.translate(with_seconds, ",", ".").try_cast("timestamp"))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -44,23 +38,45 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     filled = lines.where(text.rlike(r"(?U)\S"))
     parsed = filled.withColumn("record", parse_object(text, _LINE_SCHEMA))
     typed = {name: record[name] for name in RAW_COLUMNS}
-    typed["fetched_at"] = _instant(record["fetched_at"])
+    typed["fetched_at"] = parse_instant(record["fetched_at"])
     fits = record.isNotNull() & (record["fetched_at"].isNull() | F.isnotnull("fetched_at"))
     fault = F.when(opens_with(text, "{") & is_json(text), "bad_value").otherwise("not_object")
     return parsed.withColumns(typed).withColumn("reason", F.when(~fits, fault)).drop("record")
 
 
-def load_lines(warehouse: Warehouse, lines: DataFrame, load_id: str | None = None) -> LoadReport:
-    """Append the lines of every file without a bad line, and store the other files' names."""
+def _with_hidden_files(
+    warehouse: Warehouse, rejected: DataFrame, folder: str, load_id: str
+) -> DataFrame:
+    """Add the folder's hidden files that no other load has named."""
+    names = hidden_files(warehouse.spark, folder)
+    if not names:
+        return rejected
+    hidden = warehouse.spark.tvf.explode(F.lit(names)).toDF("file_name")
+    named = warehouse.read(REJECTED_FILES).where(F.col(LOAD_ID) != load_id)
+    new = hidden.join(named, "file_name", "left_anti").withColumn("reason", F.lit("hidden_name"))
+    return rejected.unionByName(new, allowMissingColumns=True)
+
+
+def load_lines(
+    warehouse: Warehouse, lines: DataFrame, load_id: str | None = None, folder: str | None = None
+) -> LoadReport:
+    """Append the lines of every file without a bad line, and store the other files' names.
+
+    A name that starts with '_' or '.' marks an unfinished file, and Spark gives no lines for it.
+    Such files in ``folder``, where the lines came from, are named too. They load once renamed.
+    """
     load_id = load_id or new_load_id()
     judged = materialize(judge_lines(lines).drop("line_text"))
     bad = judged.where(F.isnotnull("reason"))
     bad_files = broadcast_if_small(bad.groupBy("file_name").agg(F.count("*").alias("bad_lines")))
     good = lookup(judged, bad_files, ["file_name"], "left_anti")
+    refused = bad_files.withColumn("reason", F.lit("bad_lines"))
+    if folder:
+        refused = _with_hidden_files(warehouse, refused, folder, load_id)
     loaded, rejected = run_together(
         warehouse.spark,
         lambda: append_snapshots(warehouse, good.withColumnRenamed("file_name", "source"), load_id),
-        lambda: warehouse.append(REJECTED_FILES, bad_files, load_id),
+        lambda: warehouse.append(REJECTED_FILES, refused, load_id),
     )
     log.info("%s: loaded %d rows, named %d files in rejected_files", load_id, loaded, rejected)
     return LoadReport(load_id, loaded, rejected)
@@ -68,7 +84,7 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, load_id: str | None = Non
 
 def ndjson_load(warehouse: Warehouse, folder: str, load_id: str | None = None) -> LoadReport:
     """Load all files of a landing folder. Pass a ``load_id`` to make a retry harmless."""
-    return load_lines(warehouse, read_lines(warehouse.spark, folder), load_id)
+    return load_lines(warehouse, read_lines(warehouse.spark, folder), load_id, folder)
 
 
 def bad_lines(files: DataFrame) -> DataFrame:

@@ -54,10 +54,14 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(dealt, copied, [*keys, "_lane"]).drop("_lane")
 
 
+def row_bytes(columns: Sequence[str]) -> Column:
+    """About as many bytes as these columns of a row take in a broadcast."""
+    return F.octet_length(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Compute ``df``, measure it, and mark it for broadcast if it is within ``limit`` bytes."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
-    stored, size = materialize_measuring(df, F.sum(row_bytes))
+    stored, size = materialize_measuring(df, F.sum(row_bytes(df.columns)))
     return F.broadcast(stored) if (size or 0) <= limit else stored
 
 

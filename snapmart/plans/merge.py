@@ -1,7 +1,7 @@
 """Merging newly loaded snapshots into the stored models, without a rebuild.
 
 However late, repeated or out of order the rows are, each table ends up as a full rebuild
-would leave it, and merging the same rows again changes nothing.
+would leave it. Only the shards in which a row changes are rewritten, so a replay writes nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -24,17 +24,17 @@ VERSION_KEY = ("coin_id", "valid_from", "valid_to")
 
 def merge_coins(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Insert new coins into the coin dimension and update known ones."""
-    warehouse.fold_in(DIM_COIN, star.dim_coin_latest(snapshots), star.newest_labels)
+    warehouse.fold_in(DIM_COIN, star.dim_coin_latest(snapshots), ["coin_id"], star.newest_labels)
 
 
 def merge_dates(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Add the days that the date dimension lacks."""
-    warehouse.fold_in(DIM_DATE, star.dim_date(snapshots), lambda days: days.distinct())
+    warehouse.upsert(DIM_DATE, star.dim_date(snapshots), ["full_date"])
 
 
 def merge_fact(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Let the snapshots compete with the stored fact rows of their days; other days stay."""
-    warehouse.fold_in(FCT_PRICES, star.daily_snapshots(snapshots), star.daily_snapshots)
+    warehouse.fold_in(FCT_PRICES, star.daily_snapshots(snapshots), FACT_KEY, star.daily_snapshots)
 
 
 def merge_fact_reporting(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def merge_history(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
         kept = without(stored, edits.where(~is_new), VERSION_KEY)
         return kept.unionByName(edits.where(is_new).drop("balance"))
 
-    edits = warehouse.merge(DIM_COIN_HISTORY, _history_edits(warehouse, snapshots), apply).rows
+    edits = warehouse.merge(DIM_COIN_HISTORY, _history_edits(warehouse, snapshots), apply)
     return history_changes(edits.where(~is_new), edits.where(is_new))
 
 

@@ -11,7 +11,7 @@ from snapmart.operators.joins import lookup
 from snapmart.plans import end_to_end, merge, reconcile, refresh
 from snapmart.sources.chat import OfflineWriter
 from snapmart.sources.inputs import read_input, read_snapshots
-from snapmart.sources.warehouse import Warehouse
+from snapmart.sources.warehouse import Warehouse, shards_for
 from snapmart.tables import DIM_COIN, DIM_COIN_HISTORY, DIM_COIN_LABELS, DIM_DATE, FCT_PRICES
 
 # Unless told otherwise, a merge starts from the loads before this instant and adds the rest.
@@ -23,6 +23,10 @@ def _loads_around(spark: SparkSession, data_dir: str, cut: datetime) -> tuple[Da
     return snapshots.where(earlier), snapshots.where(~earlier)
 
 
+def _for_merges(spark: SparkSession, data_dir: str) -> Warehouse:
+    return Warehouse.scratch(spark, shards_for(read_snapshots(spark, data_dir)))
+
+
 def refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new namespace with all models built from the collected snapshots."""
     warehouse = Warehouse.scratch(spark)
@@ -80,7 +84,7 @@ def fct_prices_upsert(
     spark: SparkSession, data_dir: str, cut: datetime = LAST_REBUILD
 ) -> DataFrame:
     """Merge the later loads into the fact of the earlier ones, and mark what became of each row."""
-    warehouse, (earlier, later) = Warehouse.scratch(spark), _loads_around(spark, data_dir, cut)
+    warehouse, (earlier, later) = _for_merges(spark, data_dir), _loads_around(spark, data_dir, cut)
     refresh.rebuild_fact(warehouse, earlier)
     actions = merge.merge_fact_reporting(warehouse, later)
     merged = warehouse.read(FCT_PRICES).select(*star.FACT_COLUMNS)
@@ -91,14 +95,14 @@ def rank_history_merge(
     spark: SparkSession, data_dir: str, cut: datetime = LAST_REBUILD
 ) -> DataFrame:
     """Merge the later loads into the history of the earlier ones, and list the changed versions."""
-    warehouse, (earlier, later) = Warehouse.scratch(spark), _loads_around(spark, data_dir, cut)
+    warehouse, (earlier, later) = _for_merges(spark, data_dir), _loads_around(spark, data_dir, cut)
     refresh.rebuild_fact_and_history(warehouse, earlier)
     return merge.merge_history(warehouse, later)
 
 
 def dim_coin_latest(spark: SparkSession, data_dir: str, cut: datetime = LAST_REBUILD) -> DataFrame:
     """Keep one row per coin by upserting the later loads into the dimension of the earlier ones."""
-    warehouse, (earlier, later) = Warehouse.scratch(spark), _loads_around(spark, data_dir, cut)
+    warehouse, (earlier, later) = _for_merges(spark, data_dir), _loads_around(spark, data_dir, cut)
     warehouse.replace_table(DIM_COIN, star.dim_coin_latest(earlier))
     merge.merge_coins(warehouse, later)
     return warehouse.read(DIM_COIN)
@@ -121,7 +125,7 @@ def replace_table(spark: SparkSession, data_dir: str, cut: datetime = LAST_REBUI
 
 def publish_view(spark: SparkSession, data_dir: str, cut: datetime = LAST_REBUILD) -> DataFrame:
     """Publish the summary over the earlier loads, and read it after the later ones are merged."""
-    warehouse, (earlier, later) = Warehouse.scratch(spark), _loads_around(spark, data_dir, cut)
+    warehouse, (earlier, later) = _for_merges(spark, data_dir), _loads_around(spark, data_dir, cut)
     refresh.refresh_all(warehouse, earlier)
     merge.merge_all(warehouse, later)
     return refresh.read_summary(warehouse)

@@ -27,6 +27,17 @@ def rebuild_fact_and_history(warehouse: Warehouse, snapshots: DataFrame) -> None
     warehouse.replace_table(DIM_COIN_HISTORY, resumable_history(warehouse.read(FCT_PRICES)))
 
 
+def _rebuild_fact_and_dependants(warehouse: Warehouse, snapshots: DataFrame) -> None:
+    rebuild_fact(warehouse, snapshots)
+    fact = warehouse.read(FCT_PRICES)
+    days = fact.select(F.col("full_date").alias("snapshot_date"))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace_table(DIM_COIN_HISTORY, resumable_history(fact)),
+        lambda: warehouse.replace_table(DIM_DATE, star.dim_date(days)),
+    )
+
+
 def publish_summary(warehouse: Warehouse) -> None:
     """Create or replace the summary view over the fact, the coin dimension and the history."""
     query = SUMMARY_VIEW_SQL.format(
@@ -50,9 +61,8 @@ def refresh_all(warehouse: Warehouse, snapshots: DataFrame | None = None) -> Non
         snapshots = warehouse.read(RAW)
     run_together(
         warehouse.spark,
-        lambda: rebuild_fact_and_history(warehouse, snapshots),
+        lambda: _rebuild_fact_and_dependants(warehouse, snapshots),
         lambda: warehouse.replace_table(DIM_COIN, star.dim_coin_latest(snapshots)),
-        lambda: warehouse.replace_table(DIM_DATE, star.dim_date(snapshots)),
     )
     publish_summary(warehouse)
 

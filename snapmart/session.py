@@ -1,5 +1,6 @@
 """Spark sessions, the cluster's shared folder, and stored intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -74,6 +75,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(folder).toString()
 
 
+def list_matching(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The names in a folder that match a glob pattern, with their bytes; 0 for a folder."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
+    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob) or ()
+    return {entry.getPath().getName(): entry.getLen() if entry.isFile() else 0 for entry in found}
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new, empty folder under the shared root."""
     return make_folder(spark, f"{shared_root(spark)}/snapmart-{purpose}-{uuid.uuid4().hex}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.session import session_with
+from snapmart.session import list_matching, session_with
 
 # By default a file stream ignores files that are a week older than the newest one.
 NO_AGE_LIMIT = {"maxFileAge": "36500d"}
@@ -27,6 +27,12 @@ def _named(text: DataFrame, content: str) -> DataFrame:
     return text.select(F.url_decode(escaped).alias("file_name"), F.col("value").alias(content))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files with content that Spark will not read, as their names start with '_' or '.'."""
+    found = list_matching(spark, folder, "[_.]*")
+    return sorted(name for name, size in found.items() if size and not name.endswith(".crc"))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line: ``file_name`` and ``line_text``. Several tasks share a large file."""
     return _named(_for_small_files(spark).read.text(folder, lineSep="\n"), "line_text")

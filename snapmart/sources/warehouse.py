@@ -6,22 +6,29 @@ was, and a write may read the table that it changes. The swap goes partition by
 so a table takes one writer at a time, apart from appends under different load ids.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions.columns import is_among
-from snapmart.operators.joins import without
-from snapmart.session import make_folder, materialize_measuring, scratch_folder
+from snapmart.operators.joins import BROADCAST_BYTES, lookup, row_bytes, without
+from snapmart.session import list_matching, make_folder, materialize_measuring, scratch_folder
 
 LOAD_ID = "load_id"
+DEFAULT_SHARDS = 32
 _SHARD = "shard"
-_SHARDS = 8
+# An empty folder of this name, followed by the number, records how many shards a table has.
+_SHARD_COUNT = "_shards_"
+_KEYS_IN_ONE_SHARD = 2_000
+# Settled loads share the partition of this name, and keep their own ids in a hidden column.
+_SETTLED = "_settled"
+_SETTLED_FROM = "settled_from"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
 
@@ -30,8 +37,8 @@ _DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
 class Table:
     """The definition of a stored table.
 
-    ``partition_by`` names columns with few values, such as a date. A table with no such
-    column names its key in ``shard_by`` and is partitioned by a hash of it. Many tasks
+    ``partition_by`` names columns with few values, such as a date. A table that takes merges also
+    names a key in ``shard_by``, whose hash divides each of those partitions further. Many tasks
     can write and read one partition, so neither choice limits parallelism.
     """
 
@@ -43,21 +50,21 @@ class Table:
     @property
     def partition_columns(self) -> tuple[str, ...]:
         """The columns that the stored table is partitioned by."""
-        return (_SHARD,) if self.shard_by else self.partition_by
+        return (*self.partition_by, _SHARD) if self.shard_by else self.partition_by
 
-    def with_partition_columns(self, rows: DataFrame) -> DataFrame:
-        """Add the shard number, if the table has one."""
-        if not self.shard_by:
-            return rows
-        return rows.withColumn(_SHARD, F.pmod(F.xxhash64(self.shard_by), F.lit(_SHARDS)))
+    @property
+    def takes_appends(self) -> bool:
+        """Whether each load gets partitions of its own."""
+        return LOAD_ID in self.partition_by
 
+    @property
+    def stored_schema(self) -> str:
+        """The schema with the columns that readers do not see."""
+        shard = f", {_SHARD} bigint" if self.shard_by else ""
+        return self.schema + shard + (f", {_SETTLED_FROM} string" if self.takes_appends else "")
 
-@dataclass(frozen=True)
-class Merged:
-    """The rows that a merge took in, and a filter for the partitions that it rewrote."""
 
-    rows: DataFrame
-    partitions: Column
+_SETTLED_LOADS = Table("settled_loads", "id string, table_name string", ("table_name",))
 
 
 def new_load_id() -> str:
@@ -65,6 +72,12 @@ def new_load_id() -> str:
     return f"load-{uuid.uuid4().hex}"
 
 
+def shards_for(rows: DataFrame, key: str = "coin_id") -> int:
+    """A number of shards for these keys. Both it and a shard's size grow as their square root."""
+    keys = rows.agg(F.approx_count_distinct(key)).first()[0]
+    return max(1, math.ceil(math.sqrt(keys / _KEYS_IN_ONE_SHARD)))
+
+
 def _as_listed(partitions: Iterable[tuple]) -> set[tuple[str, ...]]:
     """Partition values as text, the way the catalog lists them."""
     return {
@@ -73,26 +86,56 @@ def _as_listed(partitions: Iterable[tuple]) -> set[tuple[str, ...]]:
     }
 
 
+class _Staged:
+    """Rows for a table, computed once, with the partitions that they fall in and their keys."""
+
+    def __init__(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+        layout = table.partition_columns
+        name = F.xxhash64(*(F.col(part).cast("string") for part in layout))
+        self.key_columns = list(dict.fromkeys((*keys, *layout)))
+        measures = F.collect_set(F.struct(name, *layout)), F.sum(row_bytes(self.key_columns))
+        self.rows, (touched, key_bytes) = materialize_measuring(rows, F.struct(*measures))
+        self.partitions = [row[1:] for row in touched]
+        self._keys_are_few = (key_bytes or 0) <= BROADCAST_BYTES
+        # A metastore can prune by the first column. The names then pick the exact partitions.
+        names = F.from_json(F.lit(str([row[0] for row in touched])), "array<bigint>")
+        first_values = (partition[0] for partition in self.partitions)
+        self.in_partitions = is_among(layout[0], first_values) & F.array_contains(names, name)
+
+    def against(self, stored: DataFrame, how: str) -> DataFrame:
+        """Semi- or anti-join the stored rows of these partitions with the staged keys."""
+        keys = self.rows.select(*self.key_columns)
+        keys = F.broadcast(keys) if self._keys_are_few else keys
+        return lookup(stored.where(self.in_partitions), keys, self.key_columns, how)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A namespace, created on first use in ``location`` or else in Spark's warehouse folder.
 
     Tables are created on first use too, and pick up the files already in their folder. A
     session without a persistent catalog therefore continues where the last one stopped.
+    ``shards`` applies to the tables that are created; a table keeps the number it started with.
     """
 
     spark: SparkSession
     namespace: str
     location: str | None = None
+    shards: int = DEFAULT_SHARDS
+    _shards_of: dict[str, int] = field(default_factory=dict, compare=False, repr=False)
+    _safe_to_write: set[str] = field(default_factory=set, compare=False, repr=False)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+", self.namespace, re.ASCII):
             raise ValueError(f"Not a valid namespace name: {self.namespace!r}")
+        if self.shards < 1:
+            raise ValueError("A table needs at least one shard.")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty namespace in the cluster's shared folder."""
-        return cls(spark, f"snapmart_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+    def scratch(cls, spark: SparkSession, shards: int = 1) -> "Warehouse":
+        """A new, empty namespace in the cluster's shared folder. Only merges gain from shards."""
+        folder = scratch_folder(spark, "warehouse")
+        return cls(spark, f"snapmart_{uuid.uuid4().hex}", folder, shards)
 
     def using(self, spark: SparkSession) -> "Warehouse":
         """The same namespace as seen from another session, such as a micro-batch's."""
@@ -106,23 +149,25 @@ class Warehouse:
         """Create the namespace and the table where missing, and return the table's full name."""
         name = self.qualified(table.name)
         if not self.spark.catalog.tableExists(name):
-            folder = make_folder(self.spark, f"{self._ensure_namespace()}/{table.name}")
-            columns = table.schema + (f", {_SHARD} bigint" if table.shard_by else "")
             layout = ", ".join(table.partition_columns)
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema}) USING parquet "
                 f"OPTIONS ({_DYNAMIC_OVERWRITE}) "
                 + (f"PARTITIONED BY ({layout}) " if layout else "")
                 + "LOCATION {folder}",
-                folder=folder,
+                folder=make_folder(self.spark, self._folder(table)),
             )
+            self._safe_to_write.add(name)
             if layout:
                 self.spark.catalog.recoverPartitions(name)
         return name
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. A table that was never written is empty."""
-        return self._scan(self.ensure(table)).drop(_SHARD)
+        rows = self._scan(self.ensure(table))
+        if _SETTLED_FROM in rows.columns:
+            rows = rows.withColumn(LOAD_ID, F.coalesce(_SETTLED_FROM, LOAD_ID))
+        return rows.drop(_SHARD, _SETTLED_FROM)
 
     def replace_table(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content, and return their number."""
@@ -135,40 +180,82 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> int:
         """Add ``rows`` beside all earlier loads, and return their number.
 
-        Each load gets partitions of its own, so appending the same rows again under the
-        same ``load_id`` replaces the first attempt instead of doubling it.
+        Each load gets partitions of its own, so appending the same rows again under the same
+        ``load_id`` replaces the first attempt instead of doubling it. If that load has been
+        settled since, nothing is written.
         """
-        if LOAD_ID not in table.partition_by:
+        if not table.takes_appends:
             raise ValueError(f"{table.name} takes no appends: it is not partitioned by {LOAD_ID}")
+        if load_id == _SETTLED:
+            raise ValueError(f"The load id {_SETTLED} is reserved.")
+        if load_id and self._is_settled(table, load_id):
+            return rows.count()
         marked = rows.withColumn(LOAD_ID, F.lit(load_id or new_load_id()))
         return self._overwrite_partitions(table, marked)
 
+    def settle(self, table: Table, min_loads: int = 1, where: Column | None = None) -> int:
+        """Fold the partitions of appended loads into one per day; return how many were folded.
+
+        A day, or whatever else the table is partitioned by, is folded once it has ``min_loads``
+        new loads. The rows stay as they are, with their load ids, and a ledger keeps those loads
+        from being appended again. Readers can see rows twice until the job ends. If it is
+        stopped, running it again finishes the work.
+        """
+        groups = [part for part in table.partition_by if part != LOAD_ID]
+        rows = self._scan(self.ensure(table)).where(F.lit(True) if where is None else where)
+        is_new = F.col(LOAD_ID) != _SETTLED
+        loads = rows.where(is_new).select(*table.partition_by).distinct()
+        crowded = loads.groupBy(*groups).agg(F.collect_list(LOAD_ID).alias(LOAD_ID))
+        due = _Staged(
+            table,
+            crowded.where(F.size(LOAD_ID) >= min_loads).withColumn(LOAD_ID, F.explode(LOAD_ID)),
+        )
+        if not due.partitions:
+            return 0
+        entries = due.rows.select(F.col(LOAD_ID).alias("id"), F.lit(table.name).alias("table_name"))
+        self.upsert(_SETTLED_LOADS, entries.distinct(), ["id"])
+
+        earlier = rows.where(~is_new).withColumn(LOAD_ID, F.col(_SETTLED_FROM))
+        for index, part in enumerate(table.partition_by):
+            if part in groups:
+                earlier = earlier.where(is_among(part, (at[index] for at in due.partitions)))
+        # A job that was stopped has left some loads both settled and in their own partitions.
+        folded = without(earlier, due.rows, table.partition_by).unionByName(
+            rows.where(due.in_partitions)
+        )
+        marks = {_SETTLED_FROM: F.col(LOAD_ID), LOAD_ID: F.lit(_SETTLED)}
+        self._overwrite_partitions(table, folded.withColumns(marks), replacing=due.partitions)
+        return len(due.partitions)
+
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> Merged:
+    ) -> DataFrame:
         """Rewrite the partitions that ``rows`` fall in as ``combine(stored rows, rows)``.
 
-        Other partitions are neither read nor written. The table has one partition column.
+        Other partitions are neither read nor written. Returns ``rows``, computed before the write.
         """
-        (column,) = table.partition_columns
-        rows, touched = materialize_measuring(
-            table.with_partition_columns(rows), F.collect_set(F.struct(column))
-        )
-        merged = Merged(rows.drop(_SHARD), is_among(column, (value for (value,) in touched)))
-        if touched:
-            stored = self._scan(self.ensure(table)).where(merged.partitions).drop(_SHARD)
-            self._overwrite_partitions(table, combine(stored, merged.rows), replacing=touched)
-        return merged
+        staged = _Staged(table, self._with_hidden_columns(table, rows))
+        if staged.partitions:
+            stored = self._scan(self.ensure(table)).where(staged.in_partitions)
+            self._overwrite_partitions(table, combine(stored, staged.rows), staged.partitions)
+        return staged.rows.select(*rows.columns)
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> Merged:
-        """Merge so that ``rows`` replace the rows of their partitions that have the same keys."""
-        return self.merge(table, rows, lambda old, new: without(old, new, keys).unionByName(new))
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Let ``rows`` replace the rows of their partitions that have the same keys.
+
+        Only the partitions in which a row really changes are rewritten.
+        """
+        self._merge_by_key(table, rows, keys, lambda rivals, new: new)
 
     def fold_in(
-        self, table: Table, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
-    ) -> Merged:
-        """Merge by applying ``reduce`` to the stored and the new rows together."""
-        return self.merge(table, rows, lambda old, new: reduce(old.unionByName(new)))
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Upsert what ``reduce`` makes of ``rows`` and the stored rows with their keys together."""
+        self._merge_by_key(table, rows, keys, lambda rivals, new: reduce(rivals.unionByName(new)))
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view, which follows its tables from then on."""
@@ -183,6 +270,24 @@ class Warehouse:
         """The current rows of a published view."""
         return self._scan(self.qualified(name))
 
+    def _merge_by_key(
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: Sequence[str],
+        resolve: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        offered = _Staged(table, self._with_hidden_columns(table, rows), keys)
+        if not offered.partitions:
+            return
+        stored = self._scan(self.ensure(table))
+        rivals = offered.against(stored, "left_semi").select(*rows.columns)
+        outcome = resolve(rivals, offered.rows.select(*rows.columns)).select(*rows.columns)
+        changed = _Staged(table, self._with_hidden_columns(table, outcome.exceptAll(rivals)), keys)
+        if changed.partitions:
+            untouched = changed.against(stored, "left_anti")
+            self._overwrite_partitions(table, untouched.unionByName(changed.rows))
+
     def _ensure_namespace(self) -> str:
         """Create the namespace if it is missing, and return its folder."""
         create = f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`"
@@ -193,20 +298,49 @@ class Warehouse:
             self.spark.sql(create)
         return unquote(self.spark.catalog.getDatabase(f"`{self.namespace}`").locationUri)
 
+    def _folder(self, table: Table) -> str:
+        return f"{self._ensure_namespace()}/{table.name}"
+
     def _scan(self, name: str) -> DataFrame:
         # Another session, such as a stream's, may have written since this one listed the files.
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
+    def _shard_count(self, table: Table) -> int:
+        if table.name not in self._shards_of:
+            folder = self._folder(table)
+            recorded = list_matching(self.spark, folder, f"{_SHARD_COUNT}*")
+            count = int(min(recorded).removeprefix(_SHARD_COUNT)) if recorded else self.shards
+            make_folder(self.spark, f"{folder}/{_SHARD_COUNT}{count}")
+            self._shards_of[table.name] = count
+        return self._shards_of[table.name]
+
+    def _with_hidden_columns(self, table: Table, rows: DataFrame) -> DataFrame:
+        if table.shard_by:
+            shard = F.pmod(F.xxhash64(table.shard_by), F.lit(self._shard_count(table)))
+            rows = rows.withColumn(_SHARD, shard)
+        if table.takes_appends and _SETTLED_FROM not in rows.columns:
+            rows = rows.withColumn(_SETTLED_FROM, F.lit(None).cast("string"))
+        return rows
+
+    def _is_settled(self, table: Table, load_id: str) -> bool:
+        if not list_matching(self.spark, self._folder(_SETTLED_LOADS), f"*={table.name}"):
+            return False
+        entry = (F.col("table_name") == table.name) & (F.col("id") == load_id)
+        return not self.read(_SETTLED_LOADS).where(entry).isEmpty()
+
     def _overwrite_partitions(
         self, table: Table, rows: DataFrame, replacing: Iterable[tuple] = ()
     ) -> int:
         """Write and count ``rows``, then drop the partitions in ``replacing`` that got none."""
         name = self.ensure(table)
-        if _DYNAMIC_OVERWRITE not in self.spark.sql(f"SHOW CREATE TABLE {name}").collect()[0][0]:
-            raise ValueError(f"{name} lacks OPTIONS ({_DYNAMIC_OVERWRITE}); a write would erase it")
+        if name not in self._safe_to_write:
+            if _DYNAMIC_OVERWRITE not in self.spark.sql(f"SHOW CREATE TABLE {name}").first()[0]:
+                raise ValueError(f"{name} lacks OPTIONS ({_DYNAMIC_OVERWRITE}); writes erase it")
+            self._safe_to_write.add(name)
+        complete = self._with_hidden_columns(table, rows)
         # Rebalancing gathers a small partition into one file and spreads a large one over many.
-        laid_out = table.with_partition_columns(rows).hint("rebalance", *table.partition_columns)
+        laid_out = complete.hint("rebalance", *table.partition_columns)
         observation = Observation()
         observed = laid_out.select(self.spark.table(name).columns).observe(
             observation,
@@ -234,7 +368,7 @@ class Warehouse:
         spec = ", ".join(
             f"{part} = {{{part}}}" if part in values else f"{part} = NULL" for part in layout
         )
-        nulls = ", ".join("NULL" for field in self.spark.table(name).columns if field not in layout)
+        nulls = ", ".join("NULL" for part in self.spark.table(name).columns if part not in layout)
         nothing = f"SELECT {nulls} WHERE false"
         self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) {nothing}", **values)
         self.spark.sql(f"ALTER TABLE {name} DROP PARTITION ({spec})", **values)

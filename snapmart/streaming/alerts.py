@@ -57,7 +57,7 @@ def raise_rank_alerts(batch: Batch) -> None:
     warehouse = batch.warehouse
     fresh = materialize(fresh_ranks(batch.rows, warehouse.read(LAST_RANKS)))
     alerts = fresh.where(F.col("previous_rank") != F.col("market_cap_rank"))
-    marked = alerts.withColumn(LOAD_ID, F.lit(batch.load_id))
+    marked = alerts.withColumns({"raised_on": utc_day("loaded_at"), LOAD_ID: F.lit(batch.load_id)})
     warehouse.upsert(RANK_ALERTS, marked, ["coin_id", "fetched_at"])
     ranks = fresh.select("coin_id", "fetched_at", "market_cap_rank")
     warehouse.upsert(LAST_RANKS, latest_per_key(ranks, ["coin_id"], ["fetched_at"]), ["coin_id"])
@@ -65,7 +65,7 @@ def raise_rank_alerts(batch: Batch) -> None:
 
 def stream_rank_changes(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
     """Alert once whenever a fresh snapshot changes a coin's rank. Batches come in load order."""
-    return sink.start(snapshots, raise_rank_alerts)
+    return sink.start(snapshots, raise_rank_alerts, appends_to=[RANK_ALERTS])
 
 
 def _strongest(moves: DataFrame) -> DataFrame:
@@ -90,7 +90,8 @@ def raise_watchlist_alerts(
         change.alias("largest_change"),
     )
     alerts = lookup(_strongest(notable), members(watchlists), ["coin_id"], "inner")
-    batch.warehouse.fold_in(WATCHLIST_ALERTS, alerts, _strongest)
+    keys = ["watchlist_id", "coin_id", "snapshot_date"]
+    batch.warehouse.fold_in(WATCHLIST_ALERTS, alerts, keys, _strongest)
 
 
 def stream_watchlist_alerts(

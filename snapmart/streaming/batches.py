@@ -1,12 +1,12 @@
 """Running a function on each micro-batch of a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from snapmart.sources.warehouse import Warehouse
+from snapmart.sources.warehouse import Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -23,14 +23,20 @@ class Sink:
     """Where a stream writes, where it keeps its progress, and how often it looks for input.
 
     Without an ``interval``, such as '1 minute', it handles what has arrived and then ends.
+    After every ``settle_every`` batches, the days with that many loads are folded together.
     """
 
     warehouse: Warehouse
     checkpoint: str
     interval: str | None = None
+    settle_every: int = 100
 
     def start(
-        self, stream: DataFrame, handle: Callable[[Batch], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[Batch], object],
+        mode: str = "append",
+        appends_to: Sequence[Table] = (),
     ) -> StreamingQuery:
         """Start, or resume, calling ``handle`` with each batch of ``stream``."""
 
@@ -38,7 +44,11 @@ class Sink:
             spark = rows.sparkSession
             # The query id is kept in the checkpoint, so a new checkpoint never reuses a load id.
             query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(self.warehouse.using(spark), rows, f"stream-{query}-{number}"))
+            warehouse = self.warehouse.using(spark)
+            handle(Batch(warehouse, rows, f"stream-{query}-{number}"))
+            if (number + 1) % self.settle_every == 0:
+                for table in appends_to:
+                    warehouse.settle(table, min_loads=self.settle_every)
 
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

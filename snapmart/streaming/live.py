@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.analytics.candles import hourly_candles, price_points, usable_quotes
 from snapmart.functions.columns import is_among
-from snapmart.functions.dates import utc_day, utc_hour, with_snapshot_date
+from snapmart.functions.dates import HOUR, time_bucket, utc_day, with_snapshot_date
 from snapmart.functions.numbers import total
 from snapmart.models.star import daily_snapshots, identified
 from snapmart.operators.joins import broadcast_if_small, lookup
@@ -36,9 +36,10 @@ def stream_latest_quotes(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
 
 def update_market_totals(batch: Batch) -> None:
     """Let a batch replace its coins' daily contributions, then add up its days again."""
-    warehouse = batch.warehouse
-    merged = warehouse.fold_in(MARKET_CONTRIBUTIONS, daily_snapshots(batch.rows), daily_snapshots)
-    contributions = warehouse.read(MARKET_CONTRIBUTIONS).where(merged.partitions)
+    warehouse, last_of_day = batch.warehouse, daily_snapshots(batch.rows)
+    warehouse.fold_in(MARKET_CONTRIBUTIONS, last_of_day, ["coin_id", "full_date"], daily_snapshots)
+    days = (day for (day,) in batch.rows.select(utc_day("fetched_at")).distinct().collect())
+    contributions = warehouse.read(MARKET_CONTRIBUTIONS).where(is_among("full_date", days))
     totals = contributions.groupBy(F.col("full_date").alias("snapshot_date")).agg(
         F.count("*").alias("coin_count"),
         total("market_cap").alias("total_market_cap"),
@@ -58,16 +59,19 @@ def update_hourly_candles(batch: Batch) -> None:
 
     The points are kept because only they can tell a replay from a new quote.
     """
-    warehouse, hour = batch.warehouse, utc_hour("fetched_at").alias("hour_start")
-    warehouse.append(PRICE_POINTS, with_snapshot_date(price_points(batch.rows)), batch.load_id)
-    hours = broadcast_if_small(usable_quotes(batch.rows).select("coin_id", hour).distinct())
-    days = hours.agg(F.collect_set(utc_day("hour_start"))).first()[0]
-    points = warehouse.read(PRICE_POINTS).where(is_among("snapshot_date", days)).select("*", hour)
-    candles = hourly_candles(lookup(points, hours, _CANDLE_KEY, "left_semi"))
+    warehouse, hour = batch.warehouse, time_bucket("fetched_at", HOUR).alias("hour")
+    new_points = with_snapshot_date(price_points(batch.rows).select("*", hour))
+    warehouse.append(PRICE_POINTS, new_points, batch.load_id)
+    quotes = with_snapshot_date(usable_quotes(batch.rows))
+    touched = broadcast_if_small(quotes.select("coin_id", hour, "snapshot_date").distinct())
+    days, hours = touched.agg(F.collect_set("snapshot_date"), F.collect_set("hour")).first()
+    in_hours = is_among("snapshot_date", days) & is_among("hour", hours)
+    points = warehouse.read(PRICE_POINTS).where(in_hours)
+    candles = hourly_candles(lookup(points, touched, ["coin_id", "hour"], "left_semi"))
     dated = candles.withColumn("snapshot_date", utc_day("hour_start"))
     warehouse.upsert(HOURLY_CANDLES, dated, _CANDLE_KEY)
 
 
 def stream_hourly_candles(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep open, high, low and close per coin and hour, the running hour included."""
-    return sink.start(snapshots, update_hourly_candles)
+    return sink.start(snapshots, update_hourly_candles, appends_to=[PRICE_POINTS])

@@ -10,12 +10,17 @@ from snapmart.plans.refresh import publish_summary
 from snapmart.session import run_together
 from snapmart.sources.landing import stream_lines
 from snapmart.streaming.batches import Batch, Sink
+from snapmart.tables import RAW, REJECTED_FILES
 
 
 def stream_ingest(landing: str, sink: Sink, files_per_batch: int | None = None) -> StreamingQuery:
     """Append each file that lands to the raw table once. A bad file is named and stops nothing."""
     lines = stream_lines(sink.warehouse.spark, landing, files_per_batch)
-    return sink.start(lines, lambda batch: load_lines(batch.warehouse, batch.rows, batch.load_id))
+
+    def load(batch: Batch) -> None:
+        load_lines(batch.warehouse, batch.rows, batch.load_id, landing)
+
+    return sink.start(lines, load, appends_to=[RAW, REJECTED_FILES])
 
 
 def refresh_with(batch: Batch) -> None:
@@ -30,4 +35,4 @@ def refresh_with(batch: Batch) -> None:
 def incremental_refresh(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
     """Fill the raw table, and keep all models equal to a rebuild over the rows so far."""
     publish_summary(sink.warehouse)
-    return sink.start(snapshots, refresh_with)
+    return sink.start(snapshots, refresh_with, appends_to=[RAW])

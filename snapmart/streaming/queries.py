@@ -18,22 +18,23 @@ from snapmart.schemas import RAW_COLUMNS
 from snapmart.session import scratch_folder
 from snapmart.sources.inputs import read_input, read_snapshots
 from snapmart.sources.replay import in_arrival_order, restore_files, restored_name, stream_snapshots
-from snapmart.sources.warehouse import LOAD_ID, Warehouse
+from snapmart.sources.warehouse import LOAD_ID, Warehouse, shards_for
 from snapmart.streaming import alerts, live, loading
 from snapmart.streaming.batches import Sink
 
 DELIVERIES = 3
 
 
-def _new_sink(spark: SparkSession) -> Sink:
-    return Sink(Warehouse.scratch(spark), scratch_folder(spark, "progress"))
+def _new_sink(spark: SparkSession, shards: int = 1) -> Sink:
+    return Sink(Warehouse.scratch(spark, shards), scratch_folder(spark, "progress"))
 
 
 def _backfill(
     spark: SparkSession, data_dir: str, start: Callable[[DataFrame, Sink], StreamingQuery]
 ) -> Warehouse:
-    sink, inbox = _new_sink(spark), scratch_folder(spark, "inbox")
-    for part in in_arrival_order(read_snapshots(spark, data_dir), "loaded_at", DELIVERIES):
+    snapshots = read_snapshots(spark, data_dir)
+    sink, inbox = _new_sink(spark, shards_for(snapshots)), scratch_folder(spark, "inbox")
+    for part in in_arrival_order(snapshots, "loaded_at", DELIVERIES):
         part.write.mode("append").parquet(inbox)
         start(stream_snapshots(spark, inbox), sink).awaitTermination()
     return sink.warehouse
@@ -79,7 +80,7 @@ def stream_hourly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a fresh snapshot changes a coin's rank."""
     warehouse = _backfill(spark, data_dir, alerts.stream_rank_changes)
-    return warehouse.read(tables.RANK_ALERTS).drop(LOAD_ID)
+    return warehouse.read(tables.RANK_ALERTS).drop("raised_on", LOAD_ID)
 
 
 def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

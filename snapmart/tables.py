@@ -1,5 +1,7 @@
 """Every table that the jobs store in a warehouse namespace."""
 
+from dataclasses import replace
+
 from snapmart.schemas import COIN_SCHEMA, MEASURE_SCHEMA, RAW_SCHEMA, SNAPSHOT_SCHEMA
 from snapmart.sources.warehouse import Table
 
@@ -22,7 +24,7 @@ REJECTED_RESPONSES = Table(
 )
 REJECTED_FILES = Table(
     "rejected_files",
-    "file_name string, bad_lines bigint, load_id string",
+    "file_name string, reason string, bad_lines bigint, load_id string",
     partition_by=("load_id",),
 )
 REJECTED_LINES = Table(
@@ -38,6 +40,7 @@ FCT_PRICES = Table(
     f"coin_id string, {MEASURE_SCHEMA}, "
     "fetched_at timestamp, coin_name string, symbol string, full_date date",
     partition_by=("full_date",),
+    shard_by="coin_id",
 )
 DIM_COIN = Table(
     "dim_coin",
@@ -48,13 +51,14 @@ DIM_COIN_LABELS = Table("dim_coin_labels", COIN_SCHEMA, shard_by="coin_id")
 DIM_DATE = Table(
     "dim_date", "full_date date, month bigint, day bigint, year bigint", partition_by=("year",)
 )
-# Partitioned by the month of ``valid_to``, so the current versions are a partition of their own
+# Partitioned by the month of ``valid_to``, so the current versions have partitions of their own
 # and a merge leaves versions alone that ended before its earliest day.
 DIM_COIN_HISTORY = Table(
     "dim_coin_history",
     "coin_id string, market_cap_rank bigint, valid_from date, valid_to date, is_current boolean, "
     "previous_rank bigint, unranked_on date, closed_in date",
     partition_by=("closed_in",),
+    shard_by="coin_id",
 )
 SUMMARY_VIEW = "daily_summary"
 
@@ -77,15 +81,17 @@ DAILY_COIN_SKETCHES = Table(
 
 # Live tables that the streams keep current.
 LATEST_QUOTES = Table("latest_quotes", RAW_SCHEMA, shard_by="coin_id")
-MARKET_CONTRIBUTIONS = Table("market_contributions", FCT_PRICES.schema, FCT_PRICES.partition_by)
+MARKET_CONTRIBUTIONS = replace(FCT_PRICES, name="market_contributions")
 MARKET_TOTALS = Table(
     "market_totals",
     "snapshot_date date, coin_count bigint, total_market_cap double, total_volume double, year int",
     partition_by=("year",),
 )
+# ``hour`` counts from 1970. Unlike a timestamp it always has statistics, so scans skip other hours.
 PRICE_POINTS = Table(
     "price_points",
-    "coin_id string, fetched_at timestamp, price_usd double, snapshot_date date, load_id string",
+    "coin_id string, fetched_at timestamp, price_usd double, hour bigint, snapshot_date date, "
+    "load_id string",
     partition_by=("snapshot_date", "load_id"),
 )
 HOURLY_CANDLES = Table(
@@ -93,6 +99,7 @@ HOURLY_CANDLES = Table(
     "coin_id string, hour_start timestamp, open_price double, high_price double, "
     "low_price double, close_price double, point_count bigint, snapshot_date date",
     partition_by=("snapshot_date",),
+    shard_by="coin_id",
 )
 LAST_RANKS = Table(
     "last_ranks", "coin_id string, fetched_at timestamp, market_cap_rank bigint", shard_by="coin_id"
@@ -100,12 +107,24 @@ LAST_RANKS = Table(
 RANK_ALERTS = Table(
     "rank_alerts",
     "coin_id string, fetched_at timestamp, loaded_at timestamp, previous_rank bigint, "
-    "market_cap_rank bigint, load_id string",
-    partition_by=("load_id",),
+    "market_cap_rank bigint, raised_on date, load_id string",
+    partition_by=("raised_on", "load_id"),
 )
 WATCHLIST_ALERTS = Table(
     "watchlist_alerts",
     "watchlist_id bigint, coin_id string, first_seen_at timestamp, largest_change double, "
     "snapshot_date date",
     partition_by=("snapshot_date",),
+    shard_by="coin_id",
+)
+
+# The tables that gain partitions with every load, until those are settled.
+APPENDED = (
+    RAW,
+    REJECTED_RESPONSES,
+    REJECTED_FILES,
+    REJECTED_LINES,
+    COMMENTARY,
+    PRICE_POINTS,
+    RANK_ALERTS,
 )

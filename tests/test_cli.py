@@ -35,7 +35,8 @@ def test_commands_build_on_each_other(run, tmp_path):
     assert "Beta Two" in run("run", "--responses", responses, "--backfill", history)
     assert "rows_loaded=0" in run("ingest-feed", "--responses", responses)
     assert "rows_loaded=1" in run("load-files", tmp_path / "landing")
-    assert "8 distinct snapshots" in run("compact", "--since", "2024-03-02")
+    compacted = run("compact", "--since", "2024-03-02", "--copy")
+    assert "raw_snapshots: folded 3 partitions" in compacted and "8 distinct snapshots" in compacted
     with pytest.raises(SystemExit, match="differ"):
         run("verify")
     assert "dim_coin_history" in run("refresh")
@@ -57,6 +58,13 @@ def test_a_load_that_refuses_everything_fails_and_can_be_explained(run, tmp_path
     assert "bad_value" in capsys.readouterr().out
 
 
+def test_a_run_whose_fetch_is_refused_fails(run, tmp_path):
+    # A made-up refusal by the feed.
+    write_tables(tmp_path, feed_responses=[(1, 1, 1, 1, 100, at("03-03 18:00"), 429, "busy")])
+    with pytest.raises(SystemExit, match="Nothing could be loaded"):
+        run("run", "--responses", tmp_path / "feed_responses.parquet")
+
+
 def test_a_stream_catches_up_and_ends(run, tmp_path):
     write_tables(tmp_path, coin_snapshots=MARKET)
     (tmp_path / "inbox").mkdir()

@@ -20,7 +20,7 @@ from snapmart.models.star import fct_prices
 from snapmart.sources.feed import HttpTransport, Page, market_feed_scan
 from snapmart.sources.inputs import INPUT_SCHEMAS
 from snapmart.sources.landing import read_files
-from snapmart.sources.recorded_feed import RecordedTransport
+from snapmart.sources.recorded_feed import replay_feed
 from snapmart.tables import RAW, RAW_COMPACTED, REJECTED_FILES, REJECTED_RESPONSES
 from tests.compare import assert_same_rows, column_of, rows_of
 from tests.market import MARKET, at, frame
@@ -117,11 +117,15 @@ def test_lists_are_fetched_page_by_page_and_only_once(spark, warehouse):
     assert column_of(warehouse.read(RAW), "coin_id") == ["a", "b", "c"]
 
 
-def test_recorded_pages_can_stand_in_for_the_feed(spark, tmp_path):
-    recorded = responses(spark, (1, 200, PAYLOAD), (1, 429, "🚦"), (2, None, None))
-    transport = RecordedTransport.record(recorded, tmp_path.as_uri())
-    fetched = market_feed_scan(recorded.withColumn("ids", F.lit("alpha")), transport)
-    assert_same_rows(fetched.drop("response_id"), recorded.drop("response_id"))
+def test_recorded_pages_can_stand_in_for_the_feed(spark):
+    recorded = responses(spark, (1, 200, "[]"), (1, 200, PAYLOAD), (1, 429, "🚦"))
+    older = recorded.withColumns({"received_at": F.lit(at("02-01")), "body": F.lit("stale")})
+    lists = frame(spark, [(1, ",".join(map(str, range(201))))], INPUT_SCHEMAS["watchlists"])
+    fetched = replay_feed(page_requests(lists, "noon"), recorded.union(older))
+    assert_same_rows(
+        fetched.select("page", "http_status", "body"),
+        [(1, 200, PAYLOAD), (2, 429, "🚦"), (3, None, None)],
+    )
 
 
 def test_http_transport_reports_answers_refusals_and_dropped_connections(monkeypatch):
@@ -150,7 +154,7 @@ def test_files_load_wholly_or_are_named(spark, warehouse, tmp_path):
     for _ in range(2):
         report = ndjson_load(warehouse, str(tmp_path), "first")
         assert (report.rows_loaded, report.rejected) == (3, 1)
-    assert_same_rows(warehouse.read(REJECTED_FILES), [("bad.ndjson", 1, "first")])
+    assert_same_rows(warehouse.read(REJECTED_FILES), [("bad.ndjson", "bad_lines", 1, "first")])
     assert_same_rows(
         warehouse.read(RAW).select("source", "fetched_at"),
         [(name, at("02-29 23:00")) for name in ["good +1%.ndjson"] * 2 + ["marked.ndjson"]],
@@ -161,6 +165,18 @@ def test_files_load_wholly_or_are_named(spark, warehouse, tmp_path):
     assert warehouse.read(RAW).count() == 6
 
 
+def test_files_that_spark_hides_are_named_once(warehouse, tmp_path):
+    for name in ("a.json", "_b.json", ".c.json"):
+        (tmp_path / name).write_text('{"coin_id": "a"}')
+    (tmp_path / "_SUCCESS").touch()
+    reports = [ndjson_load(warehouse, str(tmp_path), load) for load in ("first", "first", "next")]
+    assert [(report.rows_loaded, report.rejected) for report in reports] == [(1, 2), (1, 2), (1, 0)]
+    assert_same_rows(
+        warehouse.read(REJECTED_FILES),
+        [(name, "hidden_name", None, "first") for name in ("_b.json", ".c.json")],
+    )
+
+
 def test_every_spelling_of_an_instant_loads_and_nothing_else(scattered):
     noon = at("03-01 12:00")
     expected = {
@@ -171,6 +187,17 @@ def test_every_spelling_of_an_instant_loads_and_nothing_else(scattered):
         "2024-03-01T07:00:00-05": noon,
         "2024-03-01T12:00:00,5Z": at("03-01 12:00:00.5"),
         "2024-03-01T12:00:00.1234569Z": at("03-01 12:00:00.123456"),
+        "20240301T120000Z": noon,
+        "20240301T1730+0530": noon,
+        "2024-03-01T12Z": noon,
+        "2024-03-01T11.75-00:15": noon,
+        "2024-03-01T12:00.5Z": at("03-01 12:00:30"),
+        "2024-061T12:00:00Z": noon,
+        "2024-W09-5T12Z": noon,
+        "2025W011T00Z": at("12-30"),
+        "2024-W53-1T12Z": None,
+        "2023-366T12Z": None,
+        "20240230T12Z": None,
         "2024-03-01T12:00:00": None,
         "2024-03-01T25:00:00Z": None,
         "2024-03-01T12:00:00Z\n": None,

@@ -73,6 +73,25 @@ def test_an_upsert_rewrites_only_days_on_which_a_new_row_wins(spark, warehouse):
     assert_same_rows(merged, star.fct_prices(frame(spark, MARKET + new)))
 
 
+def test_a_merge_rewrites_only_the_shards_in_which_a_row_changes(spark):
+    warehouse = Warehouse.scratch(spark, shards=32)
+    models = (FCT_PRICES, DIM_COIN, DIM_COIN_HISTORY, DIM_DATE)
+    stored = [quote(f"coin-{number}", "03-01 08:00", rank=number) for number in range(1000)]
+    refresh.refresh_all(warehouse, frame(spark, stored))
+
+    def files() -> list[set[str]]:
+        return [set(warehouse.read(table).inputFiles()) for table in models]
+
+    before = files()
+    batch = [quote(f"coin-{number}", "03-01 09:00", rank=number + 1) for number in range(10)]
+    merge.merge_all(warehouse, frame(spark, batch))
+    after = files()
+    assert all(len(old) == 32 and 0 < len(old - new) <= 10 for old, new in zip(before, after[:3]))
+    merge.merge_all(warehouse, frame(spark, stored + batch))
+    assert files() == after and before[-1] == after[-1]
+    assert_equal_to_a_rebuild(warehouse, stored + batch)
+
+
 def test_late_rows_join_and_split_old_versions(spark, warehouse):
     refresh.rebuild_fact_and_history(warehouse, frame(spark, MARKET))
     before = warehouse.read(DIM_COIN_HISTORY).inputFiles()

@@ -3,17 +3,19 @@
 import json
 import random
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from snapmart import tables
-from snapmart.plans.refresh import read_summary
+from snapmart.plans.refresh import read_summary, refresh_all
 from snapmart.sources.inputs import read_input
 from snapmart.sources.replay import in_arrival_order, stream_snapshots
+from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming import alerts, live, loading
-from snapmart.streaming.batches import Sink
+from snapmart.streaming.batches import Batch, Sink
 from tests.compare import assert_same_rows, column_of, defined
 from tests.faults import stopping_after_write_to
 from tests.market import MARKET, at, frame
@@ -120,6 +122,43 @@ def test_each_landed_file_loads_once_across_restarts(sink, inbox):
     assert column_of(sink.warehouse.read(tables.REJECTED_FILES), "file_name") == ["broken"]
 
 
+def test_a_stream_settles_its_loads_even_if_it_stops_in_between(warehouse, inbox, tmp_path):
+    sink = Sink(warehouse, str(tmp_path / "progress"), settle_every=3)
+    for coin in "abc":
+        (inbox / coin).write_text(line(coin))
+    settle = Warehouse.settle
+
+    def settle_then_stop(*args, **kwargs):
+        settle(*args, **kwargs)
+        raise RuntimeError("stopped on purpose")
+
+    stopping = patch.object(Warehouse, "settle", settle_then_stop)
+    with stopping, pytest.raises(Exception, match="on purpose"):
+        loading.stream_ingest(str(inbox), sink, files_per_batch=1).awaitTermination()
+    loading.stream_ingest(str(inbox), sink, files_per_batch=1).awaitTermination()
+    assert len(warehouse.read(tables.RAW).inputFiles()) == 1
+    assert column_of(warehouse.read(tables.RAW), "coin_id") == list("abc")
+    refresh_all(warehouse)
+    assert column_of(read_summary(warehouse), "coin_id") == list("abc")
+
+
+@pytest.mark.parametrize(
+    ("update", "writes"),
+    [
+        (live.update_market_totals, [tables.MARKET_CONTRIBUTIONS, tables.MARKET_TOTALS]),
+        (live.update_hourly_candles, [tables.HOURLY_CANDLES]),
+        (alerts.raise_rank_alerts, [tables.RANK_ALERTS, tables.LAST_RANKS]),
+    ],
+    ids=["market totals", "hourly candles", "rank alerts"],
+)
+def test_a_replayed_batch_rewrites_no_live_table(spark, warehouse, update, writes):
+    files = []
+    for load in ("first", "replay"):
+        update(Batch(warehouse, frame(spark, MARKET), load))
+        files.append([set(warehouse.read(table).inputFiles()) for table in writes])
+    assert all(files[0]) and files[0] == files[1]
+
+
 def test_a_running_stream_picks_up_new_files(warehouse, inbox, tmp_path):
     sink = Sink(warehouse, str(tmp_path / "progress"), interval="100 milliseconds")
     running = loading.stream_ingest(str(inbox), sink)

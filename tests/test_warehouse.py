@@ -1,6 +1,7 @@
 """Storing, replacing and merging tables."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,8 +9,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.session import build_session, session_with, shared_root
-from snapmart.sources.warehouse import Table, Warehouse
+from snapmart.sources.warehouse import Table, Warehouse, shards_for
 from tests.compare import assert_same_rows
+from tests.faults import stopping_after_write_to
 from tests.market import MAR_01, MAR_02, MAR_03, frame
 
 SCHEMA = "key string, value bigint, day date"
@@ -104,3 +106,43 @@ def test_a_merge_can_empty_a_partition_and_leaves_others_alone(spark, warehouse)
     warehouse.merge(BY_DAY, frame(spark, ROWS[1:], SCHEMA), lambda old, new: old.exceptAll(new))
     assert_same_rows(reopened(warehouse).read(BY_DAY), ROWS[:1])
     assert before and files_of(warehouse, BY_DAY, MAR_01) == before
+
+
+def test_a_table_keeps_the_number_of_shards_that_it_started_with(spark):
+    rows = spark.range(200).selectExpr("string(id) AS key", "id AS value", "date(NULL) AS day")
+    warehouse = Warehouse.scratch(spark, shards=5)
+    warehouse.replace_table(BY_KEY, rows)
+    later, doubled = reopened(warehouse), rows.withColumn("value", 2 * F.col("value"))
+    later.upsert(BY_KEY, doubled, ["key"])
+    assert later.shards != len(later.read(BY_KEY).inputFiles()) == 5
+    assert_same_rows(later.read(BY_KEY), doubled)
+
+
+def test_shards_grow_with_the_keys(spark):
+    few, many, most = (shards_for(spark.range(keys), "id") for keys in (0, 10**5, 10**7))
+    assert few == 1 and 5 < many < 10 and 50 < most < 100
+
+
+def test_settled_loads_take_a_partition_a_day_and_cannot_be_doubled(spark, warehouse):
+    rows, loads = frame(spark, ROWS, SCHEMA), ["9:00", "9:01", "9:02"]
+    for load in loads[:2]:
+        warehouse.append(LOG, rows, load)
+    assert warehouse.settle(LOG, min_loads=3) == 0
+    assert warehouse.settle(LOG) == 6
+    later = reopened(warehouse)
+    assert spark.sql(f"SHOW PARTITIONS {later.ensure(LOG)}").count() == 3
+    untouched = files_of(later, LOG, MAR_02)
+    assert later.append(LOG, rows, loads[0]) == 3
+    later.append(LOG, frame(spark, ROWS[:1], SCHEMA), loads[2])
+    assert later.settle(LOG) == 1
+    assert len(later.read(LOG).inputFiles()) == 3 and files_of(later, LOG, MAR_02) == untouched
+    expected = [(*row, load) for row in ROWS for load in loads[:2]] + [(*ROWS[0], loads[2])]
+    assert_same_rows(later.read(LOG), expected)
+
+
+def test_settling_that_stopped_halfway_is_finished_by_the_next(spark, warehouse):
+    warehouse.append(LOG, frame(spark, ROWS, SCHEMA), "only")
+    with patch.object(Warehouse, "_drop_partition"), stopping_after_write_to(LOG):
+        warehouse.settle(LOG)
+    warehouse.settle(LOG)
+    assert_same_rows(warehouse.read(LOG), [(*row, "only") for row in ROWS])
