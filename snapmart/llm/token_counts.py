@@ -83,13 +83,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, common: int = COMMON_PRET
     :mod:`snapmart.llm.documents`. The texts are split twice, which saves storing the frequencies.
     """
     definition = read_definition(tokenizer_file)
-    frequencies = pretoken_frequencies(docs, PreTokenizer(definition))
-    spread = frequencies.select(F.inline("uses")).groupBy("pretoken").count()
-    vocabulary = store(with_piece_counts(spread, definition))
+    pretokenizer = PreTokenizer(definition)
+    found = pretoken_frequencies(docs, pretokenizer).select(F.inline("uses"))
+    vocabulary = store(with_piece_counts(found.groupBy("pretoken").count(), definition))
     short = vocabulary.where(F.octet_length("pretoken") <= _COMMON_PRETOKEN_BYTES)
     widespread = short.where(F.col("count") > _cutoff(short, common)).drop("count")
 
     document = ["row", "doc_id", "n_bytes"]
+    # Sorting makes a retried task give the same numbers, whatever order its rows arrive in.
+    frequencies = pretoken_frequencies(docs.sortWithinPartitions(*documents.key()), pretokenizer)
     numbered = frequencies.withColumn("row", F.monotonically_increasing_id())
     uses = numbered.select(*document, F.inline_outer("uses"))
     unresolved = F.when(F.isnull("pieces"), F.col("pretoken")).alias("pretoken")
