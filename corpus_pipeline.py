@@ -13,11 +13,13 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapmart.llm.bpe import BytePairCodec
 from snapmart.llm.exact_dedup import DigestIndex
 from snapmart.llm.mixing import apply_mix
 from snapmart.llm.near_dedup import drop_near_duplicates
+from snapmart.llm.pretokens import tokenizer_path
 from snapmart.llm.quality import drop_low_quality
-from snapmart.llm.queries import read_table, training_mix, training_tokens
+from snapmart.llm.queries import ENCODING_TOKENIZER, read_table, token_digests, training_mix
 from snapmart.llm.storage import store
 from snapmart.session import build_session
 
@@ -44,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, repeats included, and decode it again for a digest to verify it by."""
-    return training_tokens(docs)
+    return token_digests(BytePairCodec(spark, tokenizer_path(ENCODING_TOKENIZER)).round_trip(docs))
 
 
 STAGES = [

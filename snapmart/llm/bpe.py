@@ -18,6 +18,7 @@ from snapmart.llm.arrays import SLICE_BYTES, as_lists, offsets_of, slices, text_
 from snapmart.llm.merges import MergeTable
 from snapmart.llm.pretokens import PreTokenizer, byte_alphabet, read_definition
 
+_DECODED = "doc_id long, ids array<int>, text string"
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
 
@@ -50,17 +51,8 @@ class BytePairCodec:
         Nothing is added, cut or padded. A special token's string in a text becomes its id, and a
         null or empty text has no ids. Of equal ranks, the leftmost boundary merges first.
         """
-        pretokenizer, byte_ids, merges = self._pretokenizer, self._byte_ids, self._merges
-
-        def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = MergeTable(merges.value)
-            for batch in text_slices(batches):
-                split = [pretokenizer.split(text) for text in batch["text"].to_pylist()]
-                ids = _encode(split, table, byte_ids, pretokenizer.special_ids)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
         texts = docs.select(documents.doc_id(), documents.text())
-        return texts.mapInArrow(encode_batches, "doc_id long, ids array<int>")
+        return texts.mapInArrow(self._encoded, "doc_id long, ids array<int>")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included.
@@ -68,15 +60,25 @@ class BytePairCodec:
         Null and unknown ids are skipped, a null list is the empty text, and bytes that are not
         valid UTF-8 become U+FFFD.
         """
-        pieces = self._pieces
-
-        def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch, pc.list_value_length(batch["ids"]), SLICE_BYTES // 4):
-                    yield part.append_column("text", _decode(part["ids"], pieces.value))
-
         ids = encoded.select(documents.doc_id(), encoded["ids"].cast("array<int>"))
-        return ids.mapInArrow(decode_batches, "doc_id long, ids array<int>, text string")
+        return ids.mapInArrow(self._decoded, _DECODED)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """:meth:`encode` and :meth:`decode` in one Python worker per task instead of two."""
+        texts = docs.select(documents.doc_id(), documents.text())
+        return texts.mapInArrow(lambda batches: self._decoded(self._encoded(batches)), _DECODED)
+
+    def _encoded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = MergeTable(self._merges.value)
+        for batch in text_slices(batches):
+            split = [self._pretokenizer.split(text) for text in batch["text"].to_pylist()]
+            ids = _encode(split, table, self._byte_ids, self._pretokenizer.special_ids)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+
+    def _decoded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, pc.list_value_length(batch["ids"]), SLICE_BYTES // 4):
+                yield part.append_column("text", _decode(part["ids"], self._pieces.value))
 
 
 def _encode(

@@ -34,10 +34,9 @@ def training_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, repeating_weights(docs, (5, 2, 1)), budget=1.5, max_epochs=2)
 
 
-def training_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's token ``ids``, with digests of them and of the text that they decode to."""
-    codec = BytePairCodec(docs.sparkSession, tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir))
-    return codec.decode(codec.encode(docs)).select(
+def token_digests(decoded: DataFrame) -> DataFrame:
+    """Each row's token ``ids``, with digests of them and of the text that they decoded to."""
+    return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -71,7 +70,9 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
-    return training_tokens(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    codec = BytePairCodec(spark, tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir))
+    encoded = codec.encode(read_table(spark, data_dir, "documents"))
+    return token_digests(codec.decode(encoded)).drop("ids")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
