@@ -11,7 +11,6 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterable
-from functools import cache
 from itertools import groupby
 from pathlib import Path
 
@@ -67,7 +66,6 @@ def _ranges(points: Iterable[int]) -> str:
     return "".join(rf"\U{span[0]:08x}-\U{span[-1]:08x}" for span in spans)
 
 
-@cache
 def _compiled(pattern: str) -> tuple[re.Pattern, re.Pattern]:
     """``pattern`` for the long-established characters and emoji, and a search for any other."""
     plane = range(0x10000)
