@@ -62,20 +62,21 @@ def _history_edits(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     """The :func:`difference` between the versions that now hold and the stored ones.
 
     A late row can split, join or remove old versions. So each coin's versions are derived again
-    from the earliest day on which the snapshots touch it; nothing older is read.
+    from the earliest day on which the snapshots touch it; no older day or other shard is read.
     """
     day, since = F.col("full_date"), F.col("since")
     coins = broadcast_if_small(
         snapshots.groupBy("coin_id").agg(utc_day(F.min("fetched_at")).alias("since"))
     )
     earliest = F.lit(coins.agg(F.min(since)).first()[0]).cast("date")
-    recent = warehouse.read(DIM_COIN_HISTORY).where(
+    recent = warehouse.read_shards(DIM_COIN_HISTORY, coins).where(
         F.isnull("closed_in") | (F.col("closed_in") >= F.trunc(earliest, "month"))
     )
     shaken = lookup(recent, coins, ["coin_id"], "inner").where(
         F.coalesce("valid_to", since) >= since
     )
-    fact = lookup(warehouse.read(FCT_PRICES).where(day >= earliest), coins, ["coin_id"], "inner")
+    days = warehouse.read_shards(FCT_PRICES, coins).where(day >= earliest)
+    fact = lookup(days, coins, ["coin_id"], "inner")
     # A merge that stopped halfway can leave a version in both its old and its new partition.
     resumed = days_behind(shaken, "since").distinct()
     return difference(resumable_history(fact.where(day >= since), resumed), shaken)

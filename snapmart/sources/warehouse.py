@@ -91,16 +91,18 @@ class _Staged:
 
     def __init__(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> None:
         layout = table.partition_columns
-        name = F.xxhash64(*(F.col(part).cast("string") for part in layout))
+        name = f"xxhash64({', '.join(f'string({part})' for part in layout)})"
         self.key_columns = list(dict.fromkeys((*keys, *layout)))
-        measures = F.collect_set(F.struct(name, *layout)), F.sum(row_bytes(self.key_columns))
-        self.rows, (touched, key_bytes) = materialize_measuring(rows, F.struct(*measures))
+        measures = F.struct(
+            F.collect_set(F.struct(F.expr(name), *layout)), F.sum(row_bytes(self.key_columns))
+        )
+        self.rows, (touched, key_bytes) = materialize_measuring(rows, measures)
         self.partitions = [row[1:] for row in touched]
         self._keys_are_few = (key_bytes or 0) <= BROADCAST_BYTES
         # A metastore can prune by the first column. The names then pick the exact partitions.
-        names = F.from_json(F.lit(str([row[0] for row in touched])), "array<bigint>")
+        named = F.expr(f"{name} IN ({', '.join(str(row[0]) for row in touched) or 'NULL'})")
         first_values = (partition[0] for partition in self.partitions)
-        self.in_partitions = is_among(layout[0], first_values) & F.array_contains(names, name)
+        self.in_partitions = is_among(layout[0], first_values) & named
 
     def against(self, stored: DataFrame, how: str) -> DataFrame:
         """Semi- or anti-join the stored rows of these partitions with the staged keys."""
@@ -169,6 +171,11 @@ class Warehouse:
             rows = rows.withColumn(LOAD_ID, F.coalesce(_SETTLED_FROM, LOAD_ID))
         return rows.drop(_SHARD, _SETTLED_FROM)
 
+    def read_shards(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The current rows of only those shards in which the keys of ``rows`` belong."""
+        shards = self._with_hidden_columns(table, rows).agg(F.collect_set(_SHARD)).first()[0]
+        return self._scan(self.ensure(table)).where(is_among(_SHARD, shards)).drop(_SHARD)
+
     def replace_table(self, table: Table, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content, and return their number."""
         return self._overwrite_partitions(table, rows, replacing=self._partitions(table))

@@ -55,7 +55,7 @@ def raise_rank_alerts(batch: Batch) -> None:
     themselves, or only stale rows.
     """
     warehouse = batch.warehouse
-    fresh = materialize(fresh_ranks(batch.rows, warehouse.read(LAST_RANKS)))
+    fresh = materialize(fresh_ranks(batch.rows, warehouse.read_shards(LAST_RANKS, batch.rows)))
     alerts = fresh.where(F.col("previous_rank") != F.col("market_cap_rank"))
     marked = alerts.withColumns({"raised_on": utc_day("loaded_at"), LOAD_ID: F.lit(batch.load_id)})
     warehouse.upsert(RANK_ALERTS, marked, ["coin_id", "fetched_at"])

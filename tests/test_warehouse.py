@@ -116,6 +116,8 @@ def test_a_table_keeps_the_number_of_shards_that_it_started_with(spark):
     later.upsert(BY_KEY, doubled, ["key"])
     assert later.shards != len(later.read(BY_KEY).inputFiles()) == 5
     assert_same_rows(later.read(BY_KEY), doubled)
+    one_shard = later.read_shards(BY_KEY, rows.where("key = '7'"))
+    assert one_shard.count() < 80 and one_shard.where("key = '7'").count() == 1
 
 
 def test_shards_grow_with_the_keys(spark):
