@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.columns import is_among
@@ -64,7 +64,10 @@ class Table:
         return self.schema + shard + (f", {_SETTLED_FROM} string" if self.takes_appends else "")
 
 
-_SETTLED_LOADS = Table("settled_loads", "id string, table_name string", ("table_name",))
+# Each load whose folding has begun, with the day, or other ``part`` of its table, that it began on.
+_SETTLED_LOADS = Table(
+    "settled_loads", "id string, part string, table_name string", partition_by=("table_name",)
+)
 
 
 def new_load_id() -> str:
@@ -208,24 +211,18 @@ class Warehouse:
         from being appended again. Readers can see rows twice until the job ends. If it is
         stopped, running it again finishes the work.
         """
-        groups = [part for part in table.partition_by if part != LOAD_ID]
         rows = self._scan(self.ensure(table)).where(F.lit(True) if where is None else where)
         is_new = F.col(LOAD_ID) != _SETTLED
-        loads = rows.where(is_new).select(*table.partition_by).distinct()
-        crowded = loads.groupBy(*groups).agg(F.collect_list(LOAD_ID).alias(LOAD_ID))
-        due = _Staged(
-            table,
-            crowded.where(F.size(LOAD_ID) >= min_loads).withColumn(LOAD_ID, F.explode(LOAD_ID)),
-        )
+        due = _Staged(table, self._due_loads(table, rows.where(is_new), min_loads))
         if not due.partitions:
             return 0
-        entries = due.rows.select(F.col(LOAD_ID).alias("id"), F.lit(table.name).alias("table_name"))
-        self.upsert(_SETTLED_LOADS, entries.distinct(), ["id"])
+        self.upsert(_SETTLED_LOADS, due.rows.drop(*table.partition_by), ["id", "part"])
 
-        earlier = rows.where(~is_new).withColumn(LOAD_ID, F.col(_SETTLED_FROM))
-        for index, part in enumerate(table.partition_by):
-            if part in groups:
-                earlier = earlier.where(is_among(part, (at[index] for at in due.partitions)))
+        earlier = rows.where(~is_new)
+        for part, values in zip(table.partition_by, zip(*due.partitions)):
+            if part != LOAD_ID:
+                earlier = earlier.where(is_among(part, values))
+        earlier = earlier.withColumn(LOAD_ID, F.col(_SETTLED_FROM))
         # A job that was stopped has left some loads both settled and in their own partitions.
         folded = without(earlier, due.rows, table.partition_by).unionByName(
             rows.where(due.in_partitions)
@@ -330,6 +327,21 @@ class Warehouse:
             rows = rows.withColumn(_SETTLED_FROM, F.lit(None).cast("string"))
         return rows
 
+    def _due_loads(self, table: Table, unsettled: DataFrame, min_loads: int) -> DataFrame:
+        """The partitions to fold, with their ledger entries: of crowded and of unfinished days."""
+        groups = [part for part in table.partition_by if part != LOAD_ID]
+        entry = {
+            "id": F.col(LOAD_ID),
+            "part": F.concat_ws("/", *groups),
+            "table_name": F.lit(table.name),
+        }
+        loads = unsettled.select(*table.partition_by).distinct().withColumns(entry)
+        ledger = self.read(_SETTLED_LOADS).withColumn("begun", F.lit(True))
+        day = Window.partitionBy("table_name", "part")
+        due = (F.count("*").over(day) >= min_loads) | (F.count("begun").over(day) > 0)
+        marked = loads.join(ledger, list(entry), "left").withColumn("due", due)
+        return marked.where("due").select(*loads.columns)
+
     def _is_settled(self, table: Table, load_id: str) -> bool:
         if not list_matching(self.spark, self._folder(_SETTLED_LOADS), f"*={table.name}"):
             return False

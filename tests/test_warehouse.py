@@ -146,5 +146,14 @@ def test_settling_that_stopped_halfway_is_finished_by_the_next(spark, warehouse)
     warehouse.append(LOG, frame(spark, ROWS, SCHEMA), "only")
     with patch.object(Warehouse, "_drop_partition"), stopping_after_write_to(LOG):
         warehouse.settle(LOG)
-    warehouse.settle(LOG)
+    warehouse.settle(LOG, min_loads=100)
     assert_same_rows(warehouse.read(LOG), [(*row, "only") for row in ROWS])
+
+
+def test_a_log_without_days_settles_into_one_partition(spark, warehouse):
+    flat = Table("flat", LOG.schema, partition_by=("load_id",))
+    for _ in range(2):
+        warehouse.append(flat, frame(spark, ROWS, SCHEMA))
+        assert warehouse.settle(flat) == 1
+    assert len(warehouse.read(flat).inputFiles()) == 1
+    assert_same_rows(warehouse.read(flat).drop("load_id"), ROWS * 2)
