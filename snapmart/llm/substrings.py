@@ -1,14 +1,14 @@
 """Removing passages that an earlier document already has.
 
 Every window of a fixed number of words gets two independent Rabin-Karp hashes. One picks the
-Spark partition that counts the window, and the other identifies it there. All occurrences outside
-the first document are repeats, and a document's repeats merge into maximal spans.
+bucket by which Spark groups and counts the window, and the other identifies it there. All
+occurrences outside the first document are repeats, and a document's merge into maximal spans.
 
-Windows are as many as words, so they travel in arrays, one row per partition and slice of text.
+Windows are as many as words, so they travel in arrays, one row per bucket and slice of text.
 Each slice is counted before the shuffle. A passage in a third of all documents therefore sends
-only its first occurrence per slice to its partition, and its other occurrences spread evenly.
+only its first occurrence per slice to its bucket, and its other occurrences spread evenly.
 
-There are more partitions as the corpus grows, which keeps the chance that a window is mistaken
+There are more buckets as the corpus grows, which keeps the chance that a window is mistaken
 for another at about 1e-13, whatever the size.
 """
 
@@ -33,8 +33,8 @@ from snapmart.llm.arrays import (
 from snapmart.llm.storage import shuffle_partitions, store
 from snapmart.operators.joins import broadcast_if_small, lookup
 
-# A partition counts the windows of this much text: about two million, and never over six.
-_BYTES_PER_PARTITION = 12 * 1024 * 1024
+# A bucket counts the windows of this much text: under a million as a rule, and never three.
+_BYTES_PER_BUCKET = 5 * 1024 * 1024
 _WINDOWS_PER_FOLD = 1_000_000
 _DOCUMENT = ("doc_id", "variant")
 _PLACES = "doc_id array<long>, variant array<long>, start array<int>"
@@ -56,8 +56,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = docs.select(documents.doc_id(), documents.text())
     size = F.sum(F.octet_length("text")).alias("bytes")
     ids = store(texts.groupBy("doc_id").agg(F.count("*").alias("rows"), size))
-    partitions = max(
-        math.ceil((ids.agg(F.sum("bytes")).first()[0] or 0) / _BYTES_PER_PARTITION),
+    buckets = max(
+        math.ceil((ids.agg(F.sum("bytes")).first()[0] or 0) / _BYTES_PER_BUCKET),
         shuffle_partitions(docs.sparkSession),
     )
     # Only rows that share an id need their text's hash to be told apart. Zeros travel for free.
@@ -65,7 +65,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     variant = F.when(F.isnotnull("rows"), F.xxhash64("text")).otherwise(0).alias("variant")
     texts = lookup(texts, shared, ["doc_id"]).select("doc_id", variant, "text")
 
-    starts = _repeated_windows(texts, window, partitions).groupBy(*_DOCUMENT)
+    starts = _repeated_windows(texts, window, buckets).groupBy(*_DOCUMENT)
     ordered = starts.agg(F.sort_array(F.collect_set("start")).alias("starts"))
     spans = ordered.select(*_DOCUMENT, _merged(F.col("starts"), window).alias("spans"))
     return lookup(texts, broadcast_if_small(spans), _DOCUMENT).mapInArrow(
@@ -75,25 +75,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     )
 
 
-def _repeated_windows(texts: DataFrame, window: int, partitions: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, window: int, buckets: int) -> DataFrame:
     """The document and ``start`` of each window that a document with a smaller id has too."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            firsts, repeats = _count(_windows(batch, window, partitions))
+            firsts, repeats = _count(_windows(batch, window, buckets))
             yield _packed(firsts)
-            yield _packed(_spread(repeats, partitions))
+            yield _packed(_spread(repeats, buckets))
 
     # Sorting makes a retried task cut the same slices, whatever order its rows arrive in.
     dealt = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(
-        deal, f"partition int, hash array<long>, {_PLACES}"
+        deal, f"bucket int, hash array<long>, {_PLACES}"
     )
-    repeats = dealt.repartitionById(partitions, "partition").mapInArrow(_count_partition, _PLACES)
+    repeats = dealt.groupBy("bucket").applyInArrow(_count_bucket, _PLACES)
     return repeats.select(F.inline(F.arrays_zip(*repeats.columns)))
 
 
-def _windows(batch: pa.RecordBatch, window: int, partitions: int) -> pa.Table:
-    """The partition, hash, document and start of each window that lies within one text."""
+def _windows(batch: pa.RecordBatch, window: int, buckets: int) -> pa.Table:
+    """The bucket, hash, document and start of each window that lies within one text."""
     words, counts = split_words(batch["text"])
     fitting = np.maximum(counts - window + 1, 0)
     owner = np.repeat(np.arange(len(batch)), fitting)
@@ -101,7 +101,7 @@ def _windows(batch: pa.RecordBatch, window: int, partitions: int) -> pa.Table:
     route, name = rolling_hashes(word_hashes(words), window)[:, offsets_of(counts)[owner] + start]
     return pa.table(
         {
-            "partition": ((route >> 32) % partitions).astype(np.int32),
+            "bucket": ((route >> 32) % buckets).astype(np.int32),
             "hash": name.astype(np.int64),
             "doc_id": batch["doc_id"].take(owner),
             "variant": batch["variant"].take(owner),
@@ -114,33 +114,33 @@ def _count(windows: pa.Table) -> tuple[pa.Table, pa.Table]:
     """Part the windows into those in the first document with their hashes, and the repeats."""
     if not windows:
         return windows, windows
-    hashes, partitions = windows["hash"].to_numpy(), windows["partition"].to_numpy()
+    hashes, buckets = windows["hash"].to_numpy(), windows["bucket"].to_numpy()
     order = np.argsort(hashes)
-    opens = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(partitions[order]) != 0))
+    opens = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(buckets[order]) != 0))
     ids = windows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[order]
     repeated = np.empty(len(windows), bool)
     repeated[order] = ids > np.minimum.reduceat(ids, np.flatnonzero(opens))[np.cumsum(opens) - 1]
     return windows.filter(~repeated), windows.filter(repeated)
 
 
-def _spread(repeats: pa.Table, partitions: int) -> pa.Table:
+def _spread(repeats: pa.Table, buckets: int) -> pa.Table:
     """Known repeats need no counting, so they drop their hash and travel by document."""
-    partition = repeats["doc_id"].fill_null(0).to_numpy() % partitions
-    return repeats.drop_columns("hash").set_column(0, "partition", [partition.astype(np.int32)])
+    bucket = repeats["doc_id"].fill_null(0).to_numpy() % buckets
+    return repeats.drop_columns("hash").set_column(0, "bucket", [bucket.astype(np.int32)])
 
 
 def _packed(windows: pa.Table) -> pa.RecordBatch:
-    """One row of arrays for each partition. Where the hashes were dropped, theirs is null."""
-    ordered = windows.sort_by("partition")
-    partitions, counts = np.unique(ordered["partition"].to_numpy(), return_counts=True)
-    columns = {"partition": partitions, "hash": pa.nulls(len(counts), pa.list_(pa.int64()))}
+    """One row of arrays for each bucket. Where the hashes were dropped, theirs is null."""
+    ordered = windows.sort_by("bucket")
+    buckets, counts = np.unique(ordered["bucket"].to_numpy(), return_counts=True)
+    columns = {"bucket": buckets, "hash": pa.nulls(len(counts), pa.list_(pa.int64()))}
     for name in ordered.column_names[1:]:
         columns[name] = as_lists(ordered[name].combine_chunks(), counts)
     return pa.record_batch(columns)
 
 
-def _count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find a partition's repeats. They are handed on as they show, so memory holds only firsts."""
+def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Find a bucket's repeats. They are handed on as they show, so memory holds only firsts."""
     places = [*_DOCUMENT, "start"]
     held, unfolded = [], 0
 
@@ -154,9 +154,9 @@ def _count_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield batch.filter(batch["hash"].is_null()).select(places)
         rows = batch.filter(batch["hash"].is_valid())
         columns = {name: rows[name].flatten() for name in ("hash", *places)}
-        partition = rows["partition"].take(pc.list_parent_indices(rows["hash"]))
-        held.append(pa.table({"partition": partition, **columns}))
-        unfolded += len(partition)
+        bucket = rows["bucket"].take(pc.list_parent_indices(rows["hash"]))
+        held.append(pa.table({"bucket": bucket, **columns}))
+        unfolded += len(bucket)
         if unfolded >= _WINDOWS_PER_FOLD:
             unfolded = 0
             yield fold()
