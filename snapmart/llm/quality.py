@@ -21,14 +21,15 @@ BASE_RULES = (
     Rule((Condition("repeat_word_share", ">", 0.2),)),
 )
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# What rules can test besides the number of words: each name with its numerator and denominator.
+# What rules can test besides the number of words. Longer texts repeat more of their words, so the
+# variety of words is a ratio of logarithms (Herdan's C), which hardly depends on the length.
 RATIOS = {
-    "mean_word_length": ("word_chars", "n_words"),
-    "symbols_per_word": ("n_symbols", "n_words"),
-    "repeat_word_share": ("n_repeat_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
-    "dup_line_share": ("n_dup_lines", "n_lines"),
-    "words_per_line": ("n_words", "n_lines"),
+    "mean_word_length": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "repeat_word_share": "try_divide(n_repeat_words, n_words)",
+    "word_variety": "try_divide(log1p(n_distinct_words), log1p(n_words))",
+    "dup_line_share": "try_divide(n_dup_lines, n_lines)",
+    "words_per_line": "try_divide(n_words, n_lines)",
 }
 
 
@@ -93,9 +94,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(documents.text(), "\n"), lambda line: line.rlike(documents.WORD))
     parts = F.struct(documents.words(documents.text()).alias("words"), lines.alias("lines"))
     counted = store(docs.select(*documents.key(), F.inline(F.transform(F.array(parts), _counts))))
-    return counted.withColumns(
-        {name: F.coalesce(F.try_divide(*ratio), F.lit(0.0)) for name, ratio in RATIOS.items()}
-    )
+    return counted.withColumns({name: F.zeroifnull(F.expr(sql)) for name, sql in RATIOS.items()})
 
 
 def learn_quality_rules(statistics: DataFrame, labels: DataFrame) -> list[Rule]:

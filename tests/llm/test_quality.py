@@ -96,6 +96,12 @@ def test_rules_hold_on_labels_that_they_have_not_seen(spark, regular):
     assert outcomes[1, True] >= 99 * outcomes[1, False]
 
 
+def test_no_learned_rule_takes_a_long_clean_text_for_a_repetitive_one(spark, data_root):
+    verdicts = queries.quality_verdicts(spark, str(data_root / "sf0.1"))
+    long_and_clean = verdicts.where("n_words > 3000 AND n_symbols < 10 AND NOT base_failed")
+    assert bag(long_and_clean, "kept").keys() == {(True,)}
+
+
 def test_the_query_matches_brute_force(spark, regular):
     rows = stored_rows(regular, "documents", "doc_id", "text")
     assert bag(queries.quality_verdicts(spark, regular), *REPORT) == bag(expected_statistics(rows))
