@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.catalogue import named_queries
-from snapmart.commentary import writing
+from snapmart.commentary import publishing, writing
 from snapmart.ingest.feed import ingest_responses
 from snapmart.ingest.files import bad_lines, ndjson_load
-from snapmart.ingest.raw import LoadReport, compact_snapshots
+from snapmart.ingest.raw import LoadReport, compact_snapshots, standing_snapshots
 from snapmart.ingest.watchlists import page_requests
+from snapmart.plans.archive import backfill_summaries, read_editions
 from snapmart.plans.end_to_end import feed_to_summary
 from snapmart.plans.reconcile import stale_models
 from snapmart.plans.refresh import describe_models, read_summary, refresh_all
+from snapmart.plans.repair import bad_quotes, withdraw_quotes
+from snapmart.plans.upkeep import load_and_compact
 from snapmart.reports.dashboard import Dashboard
 from snapmart.reports.days import snapshot_on
 from snapmart.session import build_session, materialize
 from snapmart.sources.chat import ChatModel, HttpChatModel, OfflineWriter
 from snapmart.sources.feed import HttpTransport, market_feed_scan
 from snapmart.sources.inputs import INPUT_SCHEMAS
-from snapmart.sources.landing import read_files
+from snapmart.sources.landing import read_files, read_lines
 from snapmart.sources.replay import stream_snapshots
 from snapmart.sources.warehouse import DEFAULT_SHARDS, Warehouse
 from snapmart.streaming import alerts, live, loading
@@ -88,7 +91,7 @@ def _deliver(rows: DataFrame, name: str, args: argparse.Namespace) -> None:
 def _announce(report: LoadReport) -> None:
     """Print a load's outcome, and fail if it refused all there was, so that a scheduler notices."""
     print(report)
-    if report.rejected and not report.rows_loaded:
+    if report.refused_all:
         raise SystemExit("Nothing could be loaded. The rejected_* tables say why.")
 
 
@@ -120,6 +123,19 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{distinct} distinct snapshots")
 
 
+def upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the runs and files that are new, and compact the days that they add to."""
+    warehouse = _warehouse(spark, args)
+    responses = _responses(spark, args) if args.responses or args.feed_url else None
+    lines = read_lines(spark, args.folder) if args.folder else None
+    report = load_and_compact(warehouse, responses, lines, args.folder)
+    print(report)
+    if args.refresh:
+        refresh_all(warehouse)
+    if report.feed and report.feed.refused_all:
+        raise SystemExit("Every feed run was bad. The rejected_responses table says why.")
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild all models from the raw table."""
     warehouse = _warehouse(spark, args)
@@ -130,22 +146,36 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare the stored models with the raw table, and fail if they differ from a rebuild."""
     warehouse = _warehouse(spark, args)
-    differences = materialize(stale_models(warehouse, warehouse.read(RAW)))
+    differences = materialize(stale_models(warehouse, standing_snapshots(warehouse)))
     if not differences.isEmpty():
         _deliver(differences.orderBy("relation_name", "full_date"), "stale_models", args)
         raise SystemExit("The models differ from the raw table. Run 'refresh'.")
     print("The models are current.")
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Withdraw unusable prices and spikes from the models, and list the facts that changed."""
+    warehouse = _warehouse(spark, args)
+    snapshots = warehouse.read(RAW)
+    _deliver(withdraw_quotes(warehouse, snapshots, bad_quotes(snapshots)), "repaired_facts", args)
+
+
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the summary as it stood at the end of every day of loading."""
+    warehouse = _warehouse(spark, args)
+    print(f"{backfill_summaries(warehouse, warehouse.read(RAW))} rows archived")
+
+
 def summary(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the newest day's prices and rank changes."""
-    rows = read_summary(_warehouse(spark, args))
+    warehouse = _warehouse(spark, args)
+    rows = read_editions(warehouse, args.as_of) if args.as_of else read_summary(warehouse)
     _deliver(rows.orderBy(rows.market_cap_rank.asc_nulls_last(), "coin_id"), "summary", args)
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the dashboard's panels for one day."""
-    page = Dashboard(_warehouse(spark, args).read(RAW), args.day, args.grain)
+    page = Dashboard(standing_snapshots(_warehouse(spark, args)), args.day, args.grain)
     for panel in args.panel or Dashboard.PANELS:
         _deliver(getattr(page, panel).orderBy(*Dashboard.PANELS[panel]), panel, args)
 
@@ -159,11 +189,19 @@ def commentary(spark: SparkSession, args: argparse.Namespace) -> None:
         lists, newest = _watchlists(spark, args), read_summary(warehouse)
         texts = writing.write_watchlist_commentary(warehouse, newest, lists, model)
     else:
-        day = snapshot_on(warehouse.read(RAW), args.day)
+        day = snapshot_on(standing_snapshots(warehouse), args.day)
         texts = writing.write_daily_commentary(warehouse, day, model)
     _deliver(texts.drop("prompt"), "commentary", args)
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check recorded answers against the raw table, and publish one for each list and day."""
+    warehouse, replies = _warehouse(spark, args), _read(spark, "model_replies", args.replies)
+    lists, snapshots = _watchlists(spark, args), standing_snapshots(warehouse)
+    publishing.publish_commentary(warehouse, replies, lists, snapshots)
+    _deliver(publishing.read_published(warehouse), "published_commentary", args)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest the feed, rebuild the models, store a commentary and show the summary."""
     backfill = _read(spark, "coin_snapshots", args.backfill) if args.backfill else None
@@ -210,8 +248,8 @@ def _coin_options(parser: argparse.ArgumentParser) -> None:
     coins.add_argument("--watchlists", help="Parquet table of coin lists")
 
 
-def _feed_options(parser: argparse.ArgumentParser) -> None:
-    source = parser.add_mutually_exclusive_group(required=True)
+def _feed_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    source = parser.add_mutually_exclusive_group(required=required)
     source.add_argument("--feed-url", help="address of the feed's markets endpoint")
     source.add_argument("--responses", help="Parquet table of recorded feed responses")
     parser.add_argument("--run-key", help="name of this fetch; repeat it to retry failed runs")
@@ -252,9 +290,18 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--since", type=date.fromisoformat, help="first day; by default all days")
     options.add_argument("--copy", action="store_true", help="also write raw without its replays")
 
+    options = command(upkeep, _storage_options)
+    _feed_options(options, required=False)
+    options.add_argument("--folder", help="landing folder; files that were loaded may stay in it")
+    options.add_argument("--refresh", action="store_true", help="then rebuild the models")
+
     command(refresh, _storage_options, _output_options)
     command(verify, _storage_options, _output_options)
-    command(summary, _storage_options, _output_options)
+    command(repair, _storage_options, _output_options)
+    command(archive, _storage_options)
+
+    options = command(summary, _storage_options, _output_options)
+    options.add_argument("--as-of", type=date.fromisoformat, help="show this day's archived edition")
 
     options = command(dashboard, _storage_options, _output_options)
     options.add_argument("--day", **day)
@@ -265,8 +312,12 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("topic", choices=("daily", "rank-moves", "watchlists"))
     options.add_argument("--day", **day)
 
+    options = command(publish, _storage_options, _coin_options, _output_options)
+    options.add_argument("replies", help="Parquet table of recorded chat model replies")
+
     options = command(run, _storage_options, _feed_options, _model_options, _output_options)
     options.add_argument("--backfill", help="Parquet table of earlier snapshots to start from")
+    options.set_defaults(as_of=None)
 
     options = command(stream, _storage_options, _coin_options)
     options.add_argument("job", choices=("ingest", *SNAPSHOT_STREAMS, "watchlist-alerts"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapmart.commentary import checks, prompts, replies, writing
+from snapmart.commentary import checks, prompts, publishing, replies, writing
 from snapmart.models.history import dim_coin_history
 from snapmart.models.star import dim_coin_latest, fct_prices
 from snapmart.models.summary import daily_summary
@@ -89,3 +89,11 @@ def commentary_mover_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def commentary_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements in recorded commentary that the day's data contradicts or cannot confirm."""
     return checks.doubtful_claims(*_texts_lists_and_snapshots(spark, data_dir))
+
+
+def commentary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and check the recorded answers, and publish the newest good one per list and day."""
+    warehouse, lists = Warehouse.scratch(spark), read_input(spark, data_dir, "watchlists")
+    recorded = read_input(spark, data_dir, "model_replies")
+    publishing.publish_commentary(warehouse, recorded, lists, read_snapshots(spark, data_dir))
+    return publishing.read_published(warehouse)

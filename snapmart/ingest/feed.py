@@ -2,20 +2,21 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.functions.columns import ColumnOrName, is_among
+from snapmart.functions.columns import ColumnOrName
 from snapmart.functions.dates import utc_day
 from snapmart.functions.strict_json import is_json, opens_with, parse_objects
-from snapmart.ingest.raw import LoadReport, append_snapshots, stamp_batch
+from snapmart.ingest.raw import LoadReport, append_snapshots, not_loaded_yet, stamp_batch
 from snapmart.ingest.watchlists import members
 from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.schemas import FEED_KEYS, FEED_RECORD_SCHEMA
 from snapmart.session import materialize, materialize_measuring, run_together
 from snapmart.sources.warehouse import Warehouse, new_load_id
-from snapmart.tables import RAW, REJECTED_RESPONSES
+from snapmart.tables import REJECTED_RESPONSES
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,19 @@ log = logging.getLogger(__name__)
 FAULTS = ("no_response", "http_error", "not_json", "not_array", "bad_record")
 
 
+@dataclass(frozen=True)
+class FeedReport(LoadReport):
+    """A load from the feed. The runs are counted whether or not they were offered before."""
+
+    good_runs: int
+    bad_runs: int
+
+    @property
+    def refused_all(self) -> bool:
+        """Whether runs were offered and every one was bad."""
+        return self.bad_runs > 0 and self.good_runs == 0
+
+
 def _one_row_per_record(pages: DataFrame, records: ColumnOrName, kept: Sequence[str]) -> DataFrame:
     exploded = pages.select(*kept, F.explode(records).alias("record"))
     return exploded.select(*kept, *(F.col("record")[key].alias(key) for key in FEED_KEYS.values()))
@@ -87,11 +101,9 @@ def run_rows(judged: DataFrame, runs: DataFrame) -> DataFrame:
     return stamped.withColumn("source", _run_source()).drop(*run)
 
 
-def _not_loaded_yet(warehouse: Warehouse, runs: DataFrame, days: list) -> DataFrame:
-    """A run's rows share one day and one load, so they are stored all together or not at all."""
-    stored = warehouse.read(RAW).where(is_among("snapshot_date", days) & F.isnotnull("source"))
-    named = runs.withColumn("source", _run_source())
-    return named.join(stored.select("source").distinct(), "source", "left_anti").drop("source")
+def _new_runs(warehouse: Warehouse, runs: DataFrame, days: list) -> DataFrame:
+    piece = {"source": _run_source(), "snapshot_date": utc_day("run_stamp")}
+    return not_loaded_yet(warehouse, runs.withColumns(piece), days).drop(*piece)
 
 
 def quarantine_responses(
@@ -105,17 +117,18 @@ def quarantine_responses(
     return warehouse.append(REJECTED_RESPONSES, new, load_id)
 
 
-def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> LoadReport:
+def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> FeedReport:
     """Append the good runs to the raw table and quarantine the responses of the others.
 
     Runs that the table already holds are skipped, so the job can be started again after any stop.
     """
     load_id = new_load_id()
-    judged, days = materialize_measuring(
-        judge_responses(responses).drop("body"), F.collect_set(utc_day("received_at"))
+    judged, loads = materialize(judge_responses(responses).drop("body")), F.col("run_loads")
+    runs, (days, good_runs, bad_runs) = materialize_measuring(
+        run_outcomes(judged),
+        F.struct(F.collect_set(utc_day("run_stamp")), F.count_if(loads), F.count_if(~loads)),
     )
-    runs = run_outcomes(judged)
-    rows = run_rows(judged, _not_loaded_yet(warehouse, runs, days))
+    rows = run_rows(judged, _new_runs(warehouse, runs, days))
     audit = lookup(judged, runs, ["run_id"])
     loaded, rejected = run_together(
         warehouse.spark,
@@ -123,7 +136,7 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> LoadReport:
         lambda: quarantine_responses(warehouse, responses, audit, load_id),
     )
     log.info("%s: loaded %d rows, quarantined %d responses", load_id, loaded, rejected)
-    return LoadReport(load_id, loaded, rejected)
+    return FeedReport(load_id, loaded, rejected, good_runs, bad_runs)
 
 
 def audit_responses(responses: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.functions.dates import parse_instant
+from snapmart.functions.dates import parse_instant, with_snapshot_date
 from snapmart.functions.strict_json import is_json, opens_with, parse_object
-from snapmart.ingest.raw import LoadReport, append_snapshots
+from snapmart.ingest.raw import PIECE_KEY, LoadReport, append_snapshots, not_loaded_yet
 from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.schemas import COIN_SCHEMA, MEASURE_SCHEMA, RAW_COLUMNS
-from snapmart.session import materialize, run_together
+from snapmart.session import materialize, materialize_measuring, run_together
 from snapmart.sources.landing import hidden_files, read_lines
 from snapmart.sources.warehouse import LOAD_ID, Warehouse, new_load_id
 from snapmart.tables import REJECTED_FILES, REJECTED_LINES
@@ -57,25 +57,44 @@ def _with_hidden_files(
     return rejected.unionByName(new, allowMissingColumns=True)
 
 
+def _of_new_files(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    dated = with_snapshot_date(rows)
+    pieces, days = materialize_measuring(
+        dated.select(*PIECE_KEY).distinct(), F.collect_set(F.struct("snapshot_date"))
+    )
+    new = not_loaded_yet(warehouse, pieces, (day for (day,) in days))
+    return lookup(dated, broadcast_if_small(new), PIECE_KEY, "left_semi")
+
+
 def load_lines(
-    warehouse: Warehouse, lines: DataFrame, load_id: str | None = None, folder: str | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    load_id: str | None = None,
+    folder: str | None = None,
+    skip_known: bool = False,
 ) -> LoadReport:
     """Append the lines of every file without a bad line, and store the other files' names.
 
     A name that starts with '_' or '.' marks an unfinished file, and Spark gives no lines for it.
     Such files in ``folder``, where the lines came from, are named too. They load once renamed.
+    With ``skip_known``, a file that the raw table already holds under its name adds nothing.
     """
+    if skip_known and load_id:
+        raise ValueError("A repeated load id would replace the very rows that are skipped.")
     load_id = load_id or new_load_id()
     judged = materialize(judge_lines(lines).drop("line_text"))
     bad = judged.where(F.isnotnull("reason"))
     bad_files = broadcast_if_small(bad.groupBy("file_name").agg(F.count("*").alias("bad_lines")))
     good = lookup(judged, bad_files, ["file_name"], "left_anti")
+    rows = good.withColumnRenamed("file_name", "source")
+    if skip_known:
+        rows = _of_new_files(warehouse, rows)
     refused = bad_files.withColumn("reason", F.lit("bad_lines"))
     if folder:
         refused = _with_hidden_files(warehouse, refused, folder, load_id)
     loaded, rejected = run_together(
         warehouse.spark,
-        lambda: append_snapshots(warehouse, good.withColumnRenamed("file_name", "source"), load_id),
+        lambda: append_snapshots(warehouse, rows, load_id),
         lambda: warehouse.append(REJECTED_FILES, refused, load_id),
     )
     log.info("%s: loaded %d rows, named %d files in rejected_files", load_id, loaded, rejected)

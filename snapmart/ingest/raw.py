@@ -1,15 +1,22 @@
 """The append-only raw table."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.functions.columns import is_among
 from snapmart.functions.dates import with_snapshot_date
+from snapmart.operators.joins import lookup, without
 from snapmart.schemas import RAW_COLUMNS
 from snapmart.sources.warehouse import Warehouse
-from snapmart.tables import RAW, RAW_COMPACTED
+from snapmart.tables import LOADED_SOURCES, RAW, RAW_COMPACTED, WITHDRAWN_QUOTES
+
+QUOTE_KEY = ("coin_id", "fetched_at", "price_usd")
+# The rows that a run or file has on one day share a partition, so they are stored all or none.
+PIECE_KEY = ("source", "snapshot_date")
 
 
 @dataclass(frozen=True)
@@ -20,6 +27,11 @@ class LoadReport:
     rows_loaded: int
     rejected: int
 
+    @property
+    def refused_all(self) -> bool:
+        """Whether something was refused and nothing loaded."""
+        return self.rejected > 0 and self.rows_loaded == 0
+
 
 def stamp_batch(rows: DataFrame, fetched_at: Column | datetime | None = None) -> DataFrame:
     """Give all rows of a batch one ``fetched_at``: the given one, or the clock, read once."""
@@ -38,6 +50,33 @@ def append_snapshots(warehouse: Warehouse, rows: DataFrame, load_id: str | None
     return warehouse.append(RAW, with_snapshot_date(complete), load_id)
 
 
+def not_loaded_yet(
+    warehouse: Warehouse, pieces: DataFrame, days: Iterable[date | None]
+) -> DataFrame:
+    """Those ``pieces``, each a ``source`` and one of ``days``, that the raw table lacks.
+
+    A recorded source is known by its name alone. Any other is looked for on those days, since a
+    job may have stopped after storing some or all of it.
+    """
+    unknown = pieces.join(warehouse.read(LOADED_SOURCES), "source", "left_anti")
+    stored = warehouse.read(RAW).where(is_among("snapshot_date", days) & F.isnotnull("source"))
+    return lookup(unknown, stored.select(*PIECE_KEY).distinct(), PIECE_KEY, "left_anti")
+
+
+def record_sources(warehouse: Warehouse) -> None:
+    """Note the runs and files of the loads since the last compaction as loaded in full."""
+    sources = warehouse.read_unsettled(RAW).select("source").dropna().distinct()
+    warehouse.upsert(LOADED_SOURCES, sources, ["source"])
+
+
+def standing_snapshots(warehouse: Warehouse, snapshots: DataFrame | None = None) -> DataFrame:
+    """The snapshots, by default those of the raw table, without the quotes that were withdrawn."""
+    rows = warehouse.read(RAW) if snapshots is None else snapshots
+    if not warehouse.was_written(WITHDRAWN_QUOTES):
+        return rows
+    return without(rows, warehouse.read(WITHDRAWN_QUOTES), QUOTE_KEY)
+
+
 def without_replays(snapshots: DataFrame) -> DataFrame:
     """One row per distinct snapshot, with its first ``loaded_at`` and its number of ``copies``."""
     return snapshots.groupBy(*RAW_COLUMNS).agg(

@@ -16,6 +16,7 @@ _QUOTE_COLUMNS = (
     "market_cap_rank",
     "price_change_24h",
 )
+SUMMARY_COLUMNS = (*_QUOTE_COLUMNS, "rank_changed_on", "previous_rank")
 
 # :func:`daily_summary` over the stored tables, as text, since a catalog view cannot be made
 # from a DataFrame. It reads one partition of the fact and one of the history.
@@ -52,7 +53,7 @@ def daily_summary(fact: DataFrame, dim: DataFrame, history: DataFrame) -> DataFr
         F.lead("market_cap_rank").over(newest_first).alias("previous_rank"),
     )
     summary = attach_current_version(_newest_quotes(fact, dim), moves, "coin_id")
-    return summary.select(*_QUOTE_COLUMNS, "rank_changed_on", "previous_rank")
+    return summary.select(*SUMMARY_COLUMNS)
 
 
 def daily_summary_as_written(fact: DataFrame, dim: DataFrame, history: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ However late, repeated or out of order the rows are, each table ends up as a ful
 would leave it. Only the shards in which a row changes are rewritten, so a replay writes nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from snapmart.operators.joins import broadcast_if_small, lookup, without
 from snapmart.plans.reconcile import difference
 from snapmart.schemas import MEASURES, SNAPSHOT_ORDER
 from snapmart.session import materialize, materialize_measuring, run_together
-from snapmart.sources.warehouse import Warehouse
+from snapmart.sources.warehouse import Table, Warehouse
 from snapmart.tables import DIM_COIN, DIM_COIN_HISTORY, DIM_DATE, FCT_PRICES
 
 FACT_KEY = ("coin_id", "full_date")
@@ -82,17 +84,30 @@ def _history_edits(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     return difference(resumable_history(fact.where(day >= since), resumed), shaken)
 
 
-def merge_history(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
-    """Merge the snapshots into the fact and the history, and return the versions that changed."""
-    merge_fact(warehouse, snapshots)
+def apply_edits(
+    warehouse: Warehouse, table: Table, edits: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Carry out a :func:`difference` on a table, and return the rows removed and those added."""
     is_new = F.col("balance") > 0
 
-    def apply(stored: DataFrame, edits: DataFrame) -> DataFrame:
-        kept = without(stored, edits.where(~is_new), VERSION_KEY)
-        return kept.unionByName(edits.where(is_new).drop("balance"))
+    def apply(stored: DataFrame, staged: DataFrame) -> DataFrame:
+        kept = without(stored, staged.where(~is_new), keys)
+        return kept.unionByName(staged.where(is_new).drop("balance"))
+
+    applied = warehouse.merge(table, edits, apply)
+    return applied.where(~is_new), applied.where(is_new)
+
 
-    edits = warehouse.merge(DIM_COIN_HISTORY, _history_edits(warehouse, snapshots), apply)
-    return history_changes(edits.where(~is_new), edits.where(is_new))
+def revise_history(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+    """Let the history follow a fact that gained or lost these snapshots; return what changed."""
+    edits = _history_edits(warehouse, snapshots)
+    return history_changes(*apply_edits(warehouse, DIM_COIN_HISTORY, edits, VERSION_KEY))
+
+
+def merge_history(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+    """Merge the snapshots into the fact and the history, and return the versions that changed."""
+    merge_fact(warehouse, snapshots)
+    return revise_history(warehouse, snapshots)
 
 
 def merge_all(warehouse: Warehouse, snapshots: DataFrame) -> None:

@@ -1,16 +1,20 @@
 """Model jobs, run on a folder of input tables. Each writes a new namespace and reads it back."""
 
 from datetime import datetime, timezone
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.ingest.files import split_lines
+from snapmart.ingest.raw import append_snapshots
 from snapmart.models import star
 from snapmart.models.history import HISTORY_COLUMNS
 from snapmart.operators.joins import lookup
-from snapmart.plans import end_to_end, merge, reconcile, refresh
+from snapmart.plans import archive, end_to_end, merge, reconcile, refresh, repair, upkeep
 from snapmart.sources.chat import OfflineWriter
 from snapmart.sources.inputs import read_input, read_snapshots
+from snapmart.sources.replay import in_arrival_order, restored_name, runs_in_arrival_order
 from snapmart.sources.warehouse import Warehouse, shards_for
 from snapmart.tables import DIM_COIN, DIM_COIN_HISTORY, DIM_COIN_LABELS, DIM_DATE, FCT_PRICES
 
@@ -129,3 +133,34 @@ def publish_view(spark: SparkSession, data_dir: str, cut: datetime = LAST_REBUIL
     refresh.refresh_all(warehouse, earlier)
     merge.merge_all(warehouse, later)
     return refresh.read_summary(warehouse)
+
+
+def raw_upkeep(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Load runs and files bit by bit into a raw table that is kept compact, and model it.
+
+    The table starts with the collected snapshots. In the end, everything is offered once more.
+    """
+    warehouse, responses = Warehouse.scratch(spark), read_input(spark, data_dir, "feed_responses")
+    files = read_input(spark, data_dir, "landing_files")
+    files = files.withColumn("file_name", restored_name("file_name"))
+    append_snapshots(warehouse, read_snapshots(spark, data_dir), end_to_end.BACKFILL_LOAD_ID)
+    landed = map(split_lines, in_arrival_order(files, "landed_at", deliveries))
+    for runs, lines in zip_longest(runs_in_arrival_order(responses, deliveries), landed):
+        upkeep.load_and_compact(warehouse, runs, lines)
+    upkeep.load_and_compact(warehouse, responses, split_lines(files))
+    refresh.refresh_all(warehouse)
+    return upkeep.fact_with_raw_rows(warehouse)
+
+
+def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the summary as it stood at the end of every day of loading, and read it back."""
+    warehouse = Warehouse.scratch(spark)
+    archive.backfill_summaries(warehouse, read_snapshots(spark, data_dir))
+    return archive.read_editions(warehouse)
+
+
+def bad_quote_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the bad quotes from the models of all loads, and list the facts that changed."""
+    warehouse, snapshots = _for_merges(spark, data_dir), read_snapshots(spark, data_dir)
+    refresh.refresh_all(warehouse, snapshots)
+    return repair.withdraw_quotes(warehouse, snapshots, repair.bad_quotes(snapshots))

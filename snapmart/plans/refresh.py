@@ -8,12 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapmart.ingest.raw import standing_snapshots
 from snapmart.models import star
 from snapmart.models.history import resumable_history
 from snapmart.models.summary import SUMMARY_VIEW_SQL
 from snapmart.session import run_together
 from snapmart.sources.warehouse import Warehouse
-from snapmart.tables import DIM_COIN, DIM_COIN_HISTORY, DIM_DATE, FCT_PRICES, RAW, SUMMARY_VIEW
+from snapmart.tables import DIM_COIN, DIM_COIN_HISTORY, DIM_DATE, FCT_PRICES, SUMMARY_VIEW
 
 
 def rebuild_fact(warehouse: Warehouse, snapshots: DataFrame) -> None:
@@ -56,9 +57,11 @@ def read_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_all(warehouse: Warehouse, snapshots: DataFrame | None = None) -> None:
-    """Rebuild the dimensions, the fact, the history and the view, by default from the raw table."""
-    if snapshots is None:
-        snapshots = warehouse.read(RAW)
+    """Rebuild the dimensions, the fact, the history and the view, by default from the raw table.
+
+    Quotes that were withdrawn stay out.
+    """
+    snapshots = standing_snapshots(warehouse, snapshots)
     run_together(
         warehouse.spark,
         lambda: _rebuild_fact_and_dependants(warehouse, snapshots),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmart.functions.columns import ColumnOrName, column
+from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.schemas import SNAPSHOT_SCHEMA
 from snapmart.sources.landing import NO_AGE_LIMIT
 
@@ -31,6 +32,13 @@ def in_arrival_order(archive: DataFrame, arrived_at: str, deliveries: int) -> li
     return [*parts, rest]
 
 
+def runs_in_arrival_order(responses: DataFrame, deliveries: int) -> list[DataFrame]:
+    """Cut feed responses into successive parts. A run arrives whole, with its last page."""
+    ends = responses.groupBy("run_id").agg(F.max("received_at").alias("ended_at"))
+    timed = lookup(responses, broadcast_if_small(ends), ["run_id"], "inner")
+    return [part.drop("ended_at") for part in in_arrival_order(timed, "ended_at", deliveries)]
+
+
 def stream_snapshots(spark: SparkSession, inbox: str) -> DataFrame:
     """The Parquet files of snapshots that arrive in a folder, as a stream."""
     return spark.readStream.schema(SNAPSHOT_SCHEMA).options(**NO_AGE_LIMIT).parquet(inbox)

@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -174,6 +175,14 @@ class Warehouse:
             rows = rows.withColumn(LOAD_ID, F.coalesce(_SETTLED_FROM, LOAD_ID))
         return rows.drop(_SHARD, _SETTLED_FROM)
 
+    def read_unsettled(self, table: Table) -> DataFrame:
+        """The rows of the loads that :meth:`settle` has not folded yet. No other file is read."""
+        return self._scan(self.ensure(table)).where(F.col(LOAD_ID) != _SETTLED).drop(_SETTLED_FROM)
+
+    def was_written(self, table: Table) -> bool:
+        """Whether a partitioned table ever got rows. Asking neither creates nor reads it."""
+        return bool(list_matching(self.spark, self._folder(table), "*=*"))
+
     def read_shards(self, table: Table, rows: DataFrame) -> DataFrame:
         """The current rows of only those shards in which the keys of ``rows`` belong."""
         shards = self._with_hidden_columns(table, rows).agg(F.collect_set(_SHARD)).first()[0]
@@ -187,6 +196,12 @@ class Warehouse:
         """Make ``rows`` the content of the partitions that they fall in, and count them."""
         return self._overwrite_partitions(table, rows)
 
+    def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> int:
+        """Like :meth:`replace_partitions`, and empty those of ``days`` that get no rows."""
+        listed = _as_listed((day,) for day in days)
+        replaced = [partition for partition in self._partitions(table) if partition[:1] in listed]
+        return self._overwrite_partitions(table, rows, replaced)
+
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> int:
         """Add ``rows`` beside all earlier loads, and return their number.
 

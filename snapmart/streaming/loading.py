@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmart.ingest.files import load_lines
-from snapmart.ingest.raw import append_snapshots
+from snapmart.ingest.raw import append_snapshots, standing_snapshots
 from snapmart.plans.merge import merge_all
 from snapmart.plans.refresh import publish_summary
 from snapmart.session import run_together
@@ -27,7 +27,7 @@ def refresh_with(batch: Batch) -> None:
     """Append a batch of snapshots to the raw table and merge it into all models."""
     run_together(
         batch.warehouse.spark,
-        lambda: merge_all(batch.warehouse, batch.rows),
+        lambda: merge_all(batch.warehouse, standing_snapshots(batch.warehouse, batch.rows)),
         lambda: append_snapshots(batch.warehouse, batch.rows, batch.load_id),
     )
 

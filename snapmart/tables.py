@@ -16,6 +16,14 @@ RAW_COMPACTED = Table(
     f"{SNAPSHOT_SCHEMA}, copies bigint, snapshot_date date",
     partition_by=("snapshot_date",),
 )
+# The runs and files that the raw table is known to hold in full.
+LOADED_SOURCES = Table("loaded_sources", "source string", shard_by="source")
+# Raw rows that no model may use. They stay in the raw table, where each has ``copies`` rows.
+WITHDRAWN_QUOTES = Table(
+    "withdrawn_quotes",
+    f"{RAW_SCHEMA}, reason string, copies bigint, fetched_in date",
+    partition_by=("fetched_in",),
+)
 REJECTED_RESPONSES = Table(
     "rejected_responses",
     "response_id bigint, run_id bigint, watchlist_id bigint, page int, received_at timestamp, "
@@ -61,6 +69,12 @@ DIM_COIN_HISTORY = Table(
     shard_by="coin_id",
 )
 SUMMARY_VIEW = "daily_summary"
+SUMMARY_ARCHIVE = Table(
+    "summary_archive",
+    f"{COIN_SCHEMA}, full_date date, price_usd double, market_cap double, market_cap_rank bigint, "
+    "price_change_24h double, rank_changed_on date, previous_rank bigint, as_of_date date",
+    partition_by=("as_of_date",),
+)
 
 # Commentary. ``topic`` names the job that asked, and ``prompt_digest`` what it asked.
 # A failed call leaves a row without commentary, and its reason in ``error``.
@@ -71,6 +85,19 @@ COMMENTARY = Table(
     "topic string, load_id string",
     partition_by=("topic", "load_id"),
 )
+HELD_COMMENTARY = Table(
+    "held_commentary",
+    "reply_id bigint, watchlist_id bigint, model string, commentary string, "
+    "generated_at timestamp, reasons array<string>, snapshot_date date",
+    partition_by=("snapshot_date",),
+)
+PUBLISHED_COMMENTARY = Table(
+    "published_commentary",
+    "watchlist_id bigint, status string, answer_count bigint, held_count bigint, reply_id bigint, "
+    "model string, commentary string, snapshot_date date",
+    partition_by=("snapshot_date",),
+    shard_by="watchlist_id",
+)
 
 # Analytics.
 DAILY_COIN_SKETCHES = Table(
