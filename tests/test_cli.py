@@ -65,6 +65,24 @@ def test_a_run_whose_fetch_is_refused_fails(run, tmp_path):
         run("run", "--responses", tmp_path / "feed_responses.parquet")
 
 
+def test_upkeep_fails_only_if_every_offered_run_is_bad(run, tmp_path):
+    # Made-up feed pages: a refusal, and a good run with one usable and one unusable price.
+    refused = (1, 1, 1, 1, 100, at("03-03 18:00"), 429, "busy")
+    coins = [{"id": "fed", "current_price": 2}, {"id": "free", "current_price": 0}]
+    good = (2, 2, 1, 1, 100, at("03-03 19:00"), 200, json.dumps(coins))
+    responses = tmp_path / "feed_responses.parquet"
+    write_tables(tmp_path, feed_responses=[refused, good])
+    assert "folded=1" in run("upkeep", "--responses", responses, "--refresh")
+    write_tables(tmp_path, feed_responses=[refused])
+    with pytest.raises(SystemExit, match="Every feed run was bad"):
+        run("upkeep", "--responses", responses)
+
+    assert "2 rows archived" in run("archive")
+    assert "deleted" in run("repair")
+    assert "current" in run("verify")
+    assert "answer_count" in run("publish", tmp_path / "model_replies.parquet", "--coins", "fed")
+
+
 def test_a_stream_catches_up_and_ends(run, tmp_path):
     write_tables(tmp_path, coin_snapshots=MARKET)
     (tmp_path / "inbox").mkdir()
