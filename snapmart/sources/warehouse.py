@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -19,7 +20,14 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.columns import is_among
 from snapmart.operators.joins import BROADCAST_BYTES, lookup, row_bytes, without
-from snapmart.session import list_matching, make_folder, materialize_measuring, scratch_folder
+from snapmart.session import (
+    list_matching,
+    make_folder,
+    materialize_measuring,
+    run_together,
+    scratch_folder,
+    session_with,
+)
 
 LOAD_ID = "load_id"
 DEFAULT_SHARDS = 32
@@ -32,6 +40,12 @@ _SETTLED = "_settled"
 _SETTLED_FROM = "settled_from"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
+_PARALLEL_DROPS = 8
+# Jobs that write no file can share a table's folder if none tidies it up or marks it as done.
+_SHARING_A_FOLDER = {
+    "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -383,8 +397,8 @@ class Warehouse:
         )
         observed.write.insertInto(name, overwrite=True)
         written = observation.get
-        for partition in _as_listed(replacing) - _as_listed(written["partitions"]):
-            self._drop_partition(table, partition)
+        if emptied := _as_listed(replacing) - _as_listed(written["partitions"]):
+            self._drop_partitions(table, sorted(emptied))
         return written["rows"]
 
     def _partitions(self, table: Table) -> set[tuple]:
@@ -395,6 +409,16 @@ class Warehouse:
             tuple(unquote(part.partition("=")[2]) for part in row[0].split("/")) for row in listing
         }
 
+    def _drop_partitions(self, table: Table, partitions: Sequence[tuple]) -> None:
+        """Each takes a job that does next to nothing, so several run at a time."""
+        shared = self.using(session_with(self.spark, _SHARING_A_FOLDER))
+
+        def drop(lane: int) -> None:
+            for partition in partitions[lane::_PARALLEL_DROPS]:
+                shared._drop_partition(table, partition)
+
+        run_together(self.spark, *(partial(drop, lane) for lane in range(_PARALLEL_DROPS)))
+
     def _drop_partition(self, table: Table, partition: tuple) -> None:
         """Empty a partition before dropping it, or a later session would pick its rows up again."""
         name, layout = self.qualified(table.name), table.partition_columns
