@@ -10,7 +10,7 @@ from snapmart.functions.strict_json import is_json, opens_with, parse_object
 from snapmart.ingest.raw import PIECE_KEY, LoadReport, append_snapshots, not_loaded_yet
 from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.schemas import COIN_SCHEMA, MEASURE_SCHEMA, RAW_COLUMNS
-from snapmart.session import materialize, materialize_measuring, run_together
+from snapmart.session import materialize_columns, materialize_measuring, run_together
 from snapmart.sources.landing import hidden_files, read_lines
 from snapmart.sources.warehouse import LOAD_ID, Warehouse, new_load_id
 from snapmart.tables import REJECTED_FILES, REJECTED_LINES
@@ -82,7 +82,7 @@ def load_lines(
     if skip_known and load_id:
         raise ValueError("A repeated load id would replace the very rows that are skipped.")
     load_id = load_id or new_load_id()
-    judged = materialize(judge_lines(lines).drop("line_text"))
+    judged = materialize_columns(judge_lines(lines).drop("line_text"))
     bad = judged.where(F.isnotnull("reason"))
     bad_files = broadcast_if_small(bad.groupBy("file_name").agg(F.count("*").alias("bad_lines")))
     good = lookup(judged, bad_files, ["file_name"], "left_anti")

@@ -94,6 +94,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: compressed, and readable one column at a time."""
+    spark = df.sparkSession
+    folder = f"{scratch_folder(spark, 'result')}/rows"
+    df.write.parquet(folder, compression="zstd")
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def materialize_measuring(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, and evaluate one small aggregate in the same pass."""
     observation = Observation()
