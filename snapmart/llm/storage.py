@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.session import make_folder, scratch_folder
+from snapmart.session import make_folder, materialize_columns
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -18,10 +18,7 @@ def store(df: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the result is compressed and can be read one column at a time.
     """
-    spark = df.sparkSession
-    folder = f"{scratch_folder(spark, 'corpus')}/rows"
-    df.write.parquet(folder, compression="zstd")
-    return spark.read.schema(df.schema).parquet(folder)
+    return materialize_columns(df)
 
 
 class BucketedTable:

@@ -11,8 +11,9 @@ joined by a shuffle. How many are broadcast affects the cost, never the result.
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from tokenizers import Tokenizer
 
 from snapmart.llm import documents
 from snapmart.llm.arrays import as_lists, text_slices
-from snapmart.llm.pretokens import PreTokenizer, byte_alphabet, read_definition
+from snapmart.llm.pretokens import PreTokenizer, byte_alphabet
+from snapmart.llm.sentence_pieces import WordSplitter, word_counter
 from snapmart.llm.storage import store
 
 # Together these bound the broadcast at about 10 MB of data.
@@ -31,7 +33,7 @@ COMMON_PRETOKENS = 250_000
 _COMMON_PRETOKEN_BYTES = 32
 
 
-def pretoken_frequencies(docs: DataFrame, pretokenizer: PreTokenizer) -> DataFrame:
+def pretoken_frequencies(docs: DataFrame, pretokenizer: PreTokenizer | WordSplitter) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes`` and ``uses``: its distinct pre-tokens and their counts."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,21 +55,29 @@ def pretoken_frequencies(docs: DataFrame, pretokenizer: PreTokenizer) -> DataFra
     )
 
 
-def with_piece_counts(vocabulary: DataFrame, definition: dict) -> DataFrame:
-    """Add the number of ``pieces`` of each ``pretoken``. A special token is one piece."""
-    shipped = vocabulary.sparkSession.sparkContext.broadcast(json.dumps(definition))
-    special = {token["content"] for token in definition["added_tokens"]}
-    alphabet = byte_alphabet()
+def byte_level_counter(definition: bytes) -> Callable[[str], int]:
+    """A function that gives the number of pieces of a pre-token. A special token is one piece."""
+    library, alphabet = Tokenizer.from_buffer(definition), byte_alphabet()
+    special = {token.content for token in library.get_added_tokens_decoder().values()}
+    tokenize = library.model.tokenize
 
-    @F.arrow_udf("int")
-    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenize = Tokenizer.from_str(shipped.value).model.tokenize
+    def count(pretoken: str) -> int:
+        if pretoken in special:
+            return 1
+        return len(tokenize(pretoken.encode().decode("latin-1").translate(alphabet)))
+
+    return count
 
-        def count(pretoken: str) -> int:
-            if pretoken in special:
-                return 1
-            return len(tokenize(pretoken.encode().decode("latin-1").translate(alphabet)))
 
+def with_piece_counts(
+    vocabulary: DataFrame, model: bytes, counter: Callable[[bytes], Callable[[str], int]]
+) -> DataFrame:
+    """Add the number of ``pieces`` of each ``pretoken``. Each task makes one ``counter(model)``."""
+    shipped = vocabulary.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("int")
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        count = counter(shipped.value)
         for batch in batches:
             yield pa.array(map(count, batch.to_pylist()), pa.int32())
 
@@ -77,15 +87,19 @@ def with_piece_counts(vocabulary: DataFrame, definition: dict) -> DataFrame:
 def count_tokens(docs: DataFrame, tokenizer_file: str, common: int = COMMON_PRETOKENS) -> DataFrame:
     """Return ``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` for each row.
 
-    The count is that of the ``tokenizers`` library for the whole text, without truncation, padding
-    or added markers. A special token's string in a text is one token, and a null or empty text has
+    The count is that of ``sentencepiece`` for a ``.model`` file and else that of ``tokenizers``,
+    for the whole text, without truncation, padding or added markers. A special token's string in a
+    text is ordinary text to the former and one token to the latter. A null or empty text has
     none. Null ids, repeated rows, other columns and empty tables follow
     :mod:`snapmart.llm.documents`. The texts are split twice, which saves storing the frequencies.
     """
-    definition = read_definition(tokenizer_file)
-    pretokenizer = PreTokenizer(definition)
+    model = Path(tokenizer_file).read_bytes()
+    if Path(tokenizer_file).suffix == ".model":
+        pretokenizer, counter = WordSplitter(model), word_counter
+    else:
+        pretokenizer, counter = PreTokenizer(json.loads(model)), byte_level_counter
     found = pretoken_frequencies(docs, pretokenizer).select(F.inline("uses"))
-    vocabulary = store(with_piece_counts(found.groupBy("pretoken").count(), definition))
+    vocabulary = store(with_piece_counts(found.groupBy("pretoken").count(), model, counter))
     short = vocabulary.where(F.octet_length("pretoken") <= _COMMON_PRETOKEN_BYTES)
     widespread = short.where(F.col("count") > _cutoff(short, common)).drop("count")
 

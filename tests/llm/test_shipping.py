@@ -5,7 +5,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from snapmart.llm import bpe, minmax, substrings, toxicity, warc
+from snapmart.llm import bpe, minmax, substrings, token_counts, toxicity, warc
 from snapmart.llm.pretokens import PreTokenizer
 
 
@@ -16,6 +16,7 @@ def test_task_code_travels_by_value(tmp_path):
         minmax.sign,
         minmax.join_similar,
         substrings.remove_repeated_passages,
+        token_counts.count_tokens,
         toxicity.ToxicityChain,
         warc.read_warc,
     ]

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from snapmart.llm import queries
@@ -65,6 +66,17 @@ def test_counts_match_the_library_however_much_is_broadcast(scattered, path, com
     assert bag(count_tokens(docs_of(scattered, rows), path, common)) == bag(expected)
 
 
+def test_counts_match_a_sentencepiece_model(spark, regular):
+    path, chance = tokenizer_path("piece_bpe_32k.model"), random.Random(2)
+    parts = ["a", "the", " ", "   ", "\n", "\u2581", "<s>", "\0", "é", "\U0001e900"]
+    noise = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(300)]
+    rows = [*enumerate(AWKWARD + noise), *odd_rows()]
+    rows += stored_rows(regular, "documents", "doc_id", "text")
+    encode = SentencePieceProcessor(model_file=path).encode
+    expected = [(at, len((text or "").encode()), len(encode(text or ""))) for at, text in rows]
+    assert bag(count_tokens(docs_of(spark, rows), path)) == bag(expected)
+
+
 def test_ids_match_the_library_and_decode_to_the_text(spark):
     chance = random.Random(0)
     noise = ["".join(chance.choices("aabe tion0=é", k=chance.randrange(400))) for _ in range(200)]
