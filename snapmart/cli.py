@@ -301,7 +301,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(archive, _storage_options)
 
     options = command(summary, _storage_options, _output_options)
-    options.add_argument("--as-of", type=date.fromisoformat, help="show this day's archived edition")
+    options.add_argument("--as-of", type=date.fromisoformat, help="show a day's archived edition")
 
     options = command(dashboard, _storage_options, _output_options)
     options.add_argument("--day", **day)

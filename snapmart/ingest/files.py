@@ -77,7 +77,8 @@ def load_lines(
 
     A name that starts with '_' or '.' marks an unfinished file, and Spark gives no lines for it.
     Such files in ``folder``, where the lines came from, are named too. They load once renamed.
-    With ``skip_known``, a file that the raw table already holds under its name adds nothing.
+    With ``skip_known``, a file that the raw table already holds under its name adds nothing, and
+    one that is refused just as before is not named again.
     """
     if skip_known and load_id:
         raise ValueError("A repeated load id would replace the very rows that are skipped.")
@@ -87,9 +88,10 @@ def load_lines(
     bad_files = broadcast_if_small(bad.groupBy("file_name").agg(F.count("*").alias("bad_lines")))
     good = lookup(judged, bad_files, ["file_name"], "left_anti")
     rows = good.withColumnRenamed("file_name", "source")
+    refused = bad_files.withColumn("reason", F.lit("bad_lines"))
     if skip_known:
         rows = _of_new_files(warehouse, rows)
-    refused = bad_files.withColumn("reason", F.lit("bad_lines"))
+        refused = refused.join(warehouse.read(REJECTED_FILES), refused.columns, "left_anti")
     if folder:
         refused = _with_hidden_files(warehouse, refused, folder, load_id)
     loaded, rejected = run_together(

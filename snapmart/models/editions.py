@@ -3,7 +3,7 @@
 All editions come from one reduction of the snapshots instead of one rebuild each. While a coin's
 days arrive in order, its history only grows at the end, so one pass over the days serves all
 editions. Only a load that alters or precedes a day already known starts a new *era*, for which the
-pass is repeated. After the reduction, the calendar bounds a coin's rows, however often it is polled.
+pass is repeated. After the reduction, the calendar bounds even the rows of a hot coin.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -49,7 +49,7 @@ def _newest_days(dated: DataFrame) -> DataFrame:
 
 
 def _revisions(dated: DataFrame) -> DataFrame:
-    """The snapshots that were their coin's and day's last from ``known_from`` up to ``known_to``."""
+    """Each snapshot that was its coin's and day's last from ``known_from`` up to ``known_to``."""
     day = ["coin_id", "full_date"]
     usable = identified(dated).where(F.isnotnull("full_date"))
     # All further windows share this one shuffle by coin.

@@ -1,7 +1,8 @@
 -- For every day of loading, the summary rebuilt from the snapshots loaded by its end.
 -- uses: sequenced_snapshots
 WITH facts AS (
-    SELECT *, snapshot_date AS full_date, max(snapshot_date) OVER (PARTITION BY as_of_date) AS newest
+    SELECT *, snapshot_date AS full_date,
+        max(snapshot_date) OVER (PARTITION BY as_of_date) AS newest
     FROM (SELECT DISTINCT loaded_at::DATE AS as_of_date FROM sequenced_snapshots)
     JOIN sequenced_snapshots ON loaded_at::DATE <= as_of_date
     QUALIFY seq = max(seq) OVER (PARTITION BY as_of_date, coin_id, snapshot_date)

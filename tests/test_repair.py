@@ -47,9 +47,10 @@ def test_a_stopped_repair_ends_as_a_rebuild_and_then_changes_nothing(spark, ware
     assert_same_rows(stale_models(warehouse, frame(spark, MARKET)), [])
     assert_same_rows(read_summary(warehouse), SUMMARY)
     assert standing_snapshots(warehouse).count() == len(MARKET)
+    unusable = [(coin, "unusable_price", 1) for coin in ("beta", "ghost", "kappa")]
     assert_same_rows(
         warehouse.read(WITHDRAWN_QUOTES).select("coin_id", "reason", "copies"),
-        [("alpha", "spike", 2), *((id_, "unusable_price", 1) for id_ in ("beta", "ghost", "kappa"))],
+        [("alpha", "spike", 2), *unusable],
     )
     tables = (RAW, WITHDRAWN_QUOTES, FCT_PRICES, DIM_COIN, DIM_DATE, DIM_COIN_HISTORY)
     repaired = files_of(warehouse, *tables)

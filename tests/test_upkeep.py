@@ -7,8 +7,8 @@ from snapmart.ingest.raw import append_snapshots
 from snapmart.plans.upkeep import load_and_compact
 from snapmart.schemas import SNAPSHOT_SCHEMA
 from snapmart.sources.inputs import INPUT_SCHEMAS
-from snapmart.tables import LOADED_SOURCES, RAW
-from tests.compare import assert_same_rows
+from snapmart.tables import LOADED_SOURCES, RAW, REJECTED_FILES
+from tests.compare import assert_same_rows, column_of
 from tests.faults import stopping_after_write_to
 from tests.market import MAR_01, MAR_02, at, frame, quote
 
@@ -49,9 +49,10 @@ def test_days_stay_one_file_and_loads_are_known_by_name_after_compaction(spark,
 def test_a_half_stored_file_is_completed_across_stops_at_every_step(spark, warehouse):
     first_day = [(*quote("landed", "03-01 12:00"), "a")]
     append_snapshots(warehouse, frame(spark, first_day, f"{SNAPSHOT_SCHEMA}, source string"))
-    lines = file(spark, "a", MAR_01, MAR_02)
+    lines = file(spark, "a", MAR_01, MAR_02).union(file(spark, "bad", "someday"))
     for table in (RAW, LOADED_SOURCES):
         with stopping_after_write_to(table):
             load_and_compact(warehouse, lines=lines)
     assert load_and_compact(warehouse, lines=lines).folded == 2
     assert_same_rows(pieces(warehouse), [("a", MAR_01, 1), ("a", MAR_02, 1)])
+    assert column_of(warehouse.read(REJECTED_FILES), "file_name") == ["bad"]
