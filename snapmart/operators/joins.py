@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapmart.session import materialize_measuring
+from snapmart.session import materialize, materialize_measuring
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 # Hot keys are looked for in this share of the rows, and must occur this often there.
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_SIGHTINGS = 100
+# A Bloom filter has this many numbered 64-bit words, which keeps it within BROADCAST_BYTES.
+FILTER_WORDS = 2**20
+# With this many keys it lets half of all other keys through, and no longer pays for its scan.
+FILTER_KEYS = 32 * FILTER_WORDS
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -65,9 +69,50 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     return F.broadcast(stored) if (size or 0) <= limit else stored
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those whose key may be in ``table`` and the others.
+
+    The test is a Bloom filter in which a key sets three bits of one word, so building it is an
+    aggregate and asking it one broadcast join. The keys must have the same types on both sides.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(code, F.lit(FILTER_WORDS))
+
+    def bit(skipped: int) -> Column:
+        place = F.shiftright(code, skipped).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    mask = bit(40).bitwiseOR(bit(46)).bitwiseOR(bit(52))
+    words = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    asked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return asked.where(passes).drop(*words.columns), asked.where(~passes).drop(*words.columns)
+
+
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A 'left' or 'left_anti' :func:`lookup` for wide rows of which many have no partner.
+
+    A small ``table`` is broadcast. With a larger one, only the rows that pass :func:`sift` are
+    shuffled, and with more keys than the filter can tell apart, all are. The choice affects the
+    cost, never the result. ``rows`` may be read twice, so it should be stored.
+    """
+    if how not in ("left", "left_anti"):
+        raise ValueError(f"Not a join that keeps the rows without a partner: {how!r}")
+    measures = F.array(F.sum(row_bytes(table.columns)), F.count("*"))
+    stored, (size, count) = materialize_measuring(table, measures)
+    if (size or 0) <= BROADCAST_BYTES:
+        return lookup(rows, F.broadcast(stored), keys, how)
+    if count > FILTER_KEYS or rows.select(*keys).dtypes != stored.select(*keys).dtypes:
+        return lookup(rows, stored, keys, how)
+    likely, alone = sift(rows, stored, keys)
+    return lookup(likely, stored, keys, how).unionByName(alone, allowMissingColumns=True)
+
+
 def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows whose ``keys`` occur in ``unwanted``. If few do, ``rows`` is not shuffled."""
-    return lookup(rows, broadcast_if_small(unwanted.select(*keys)), keys, "left_anti")
+    """Drop the rows whose ``keys`` occur in ``unwanted``, by a :func:`sparse_lookup`."""
+    return sparse_lookup(rows, unwanted.select(*keys), keys, "left_anti")
 
 
 def attach_attributes(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
