@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from snapmart.functions.columns import ColumnOrName
 from snapmart.functions.dates import utc_day
 from snapmart.functions.strict_json import is_json, opens_with, parse_objects
-from snapmart.ingest.raw import LoadReport, append_snapshots, not_loaded_yet, stamp_batch
+from snapmart.ingest.raw import (
+    LoadReport,
+    append_snapshots,
+    not_loaded_yet,
+    not_recorded,
+    stamp_batch,
+)
 from snapmart.ingest.watchlists import members
 from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.schemas import FEED_KEYS, FEED_RECORD_SCHEMA
@@ -121,13 +127,16 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> FeedReport:
     """Append the good runs to the raw table and quarantine the responses of the others.
 
     Runs that the table already holds are skipped, so the job can be started again after any stop.
+    Those that are recorded as loaded count as good without being parsed again.
     """
-    load_id = new_load_id()
-    judged, loads = materialize(judge_responses(responses).drop("body")), F.col("run_loads")
+    load_id, unknown = new_load_id(), not_recorded(warehouse, responses, _run_source())
+    judged, loads = materialize(judge_responses(unknown).drop("body")), F.col("run_loads")
     runs, (days, good_runs, bad_runs) = materialize_measuring(
         run_outcomes(judged),
         F.struct(F.collect_set(utc_day("run_stamp")), F.count_if(loads), F.count_if(~loads)),
     )
+    if unknown is not responses:
+        good_runs = responses.select("run_id").distinct().count() - bad_runs
     rows = run_rows(judged, _new_runs(warehouse, runs, days))
     audit = lookup(judged, runs, ["run_id"])
     loaded, rejected = run_together(

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.dates import parse_instant, with_snapshot_date
 from snapmart.functions.strict_json import is_json, opens_with, parse_object
-from snapmart.ingest.raw import PIECE_KEY, LoadReport, append_snapshots, not_loaded_yet
+from snapmart.ingest.raw import (
+    PIECE_KEY,
+    LoadReport,
+    append_snapshots,
+    not_loaded_yet,
+    not_recorded,
+)
 from snapmart.operators.joins import broadcast_if_small, lookup
 from snapmart.schemas import COIN_SCHEMA, MEASURE_SCHEMA, RAW_COLUMNS
 from snapmart.session import materialize_columns, materialize_measuring, run_together
@@ -83,6 +89,8 @@ def load_lines(
     if skip_known and load_id:
         raise ValueError("A repeated load id would replace the very rows that are skipped.")
     load_id = load_id or new_load_id()
+    if skip_known:
+        lines = not_recorded(warehouse, lines, F.col("file_name"))
     judged = materialize_columns(judge_lines(lines).drop("line_text"))
     bad = judged.where(F.isnotnull("reason"))
     bad_files = broadcast_if_small(bad.groupBy("file_name").agg(F.count("*").alias("bad_lines")))

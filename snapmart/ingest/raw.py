@@ -50,17 +50,26 @@ def append_snapshots(warehouse: Warehouse, rows: DataFrame, load_id: str | None
     return warehouse.append(RAW, with_snapshot_date(complete), load_id)
 
 
+def not_recorded(warehouse: Warehouse, offered: DataFrame, source: Column) -> DataFrame:
+    """The pages or lines whose ``source`` is not recorded as loaded. None has to be parsed."""
+    if not warehouse.was_written(LOADED_SOURCES):
+        return offered
+    recorded = warehouse.read(LOADED_SOURCES).toDF("_source")
+    return without(offered.withColumn("_source", source), recorded, ["_source"]).drop("_source")
+
+
 def not_loaded_yet(
     warehouse: Warehouse, pieces: DataFrame, days: Iterable[date | None]
 ) -> DataFrame:
     """Those ``pieces``, each a ``source`` and one of ``days``, that the raw table lacks.
 
-    A recorded source is known by its name alone. Any other is looked for on those days, since a
-    job may have stopped after storing some or all of it.
+    Even a source that is :func:`not_recorded` must be looked for, since a job may have stopped
+    after storing some or all of it.
     """
-    unknown = pieces.join(warehouse.read(LOADED_SOURCES), "source", "left_anti")
+    if not warehouse.was_written(RAW):
+        return pieces
     stored = warehouse.read(RAW).where(is_among("snapshot_date", days) & F.isnotnull("source"))
-    return lookup(unknown, stored.select(*PIECE_KEY).distinct(), PIECE_KEY, "left_anti")
+    return lookup(pieces, stored.select(*PIECE_KEY).distinct(), PIECE_KEY, "left_anti")
 
 
 def record_sources(warehouse: Warehouse) -> None:

@@ -33,9 +33,9 @@ def load_and_compact(
     """Append the new runs and files, then fold each day that got rows into one partition.
 
     ``lines`` are those of landed files, read from ``folder`` if that is given. A run is known by
-    its id and a file by its name, across compactions, so offering them again adds nothing. Every
-    row is kept, repeats included, and days without new rows are not rewritten. After a stop at
-    any step, the same call finishes the work.
+    its id and a file by its name, across compactions, so one that is offered again is neither
+    parsed nor added. Every row is kept, repeats included, and days without new rows are not
+    rewritten. After a stop at any step, the same call finishes the work.
     """
     feed = files = None
     if responses is not None:

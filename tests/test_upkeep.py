@@ -2,12 +2,14 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from snapmart.ingest.files import split_lines
 from snapmart.ingest.raw import append_snapshots
 from snapmart.plans.upkeep import load_and_compact
 from snapmart.schemas import SNAPSHOT_SCHEMA
 from snapmart.sources.inputs import INPUT_SCHEMAS
-from snapmart.tables import LOADED_SOURCES, RAW, REJECTED_FILES
+from snapmart.tables import LOADED_SOURCES, RAW, REJECTED_FILES, REJECTED_RESPONSES
 from tests.compare import assert_same_rows, column_of
 from tests.faults import stopping_after_write_to
 from tests.market import MAR_01, MAR_02, at, frame, quote
@@ -46,6 +48,18 @@ def test_days_stay_one_file_and_loads_are_known_by_name_after_compaction(spark,
     )
 
 
+def test_recorded_runs_and_files_are_not_parsed_again(spark, warehouse):
+    load_and_compact(warehouse, run(spark, 1, "03-01 10:00"), file(spark, "a", MAR_02))
+
+    # Parsing would refuse all of these. Only the second run is new.
+    runs = run(spark, 1, "03-01 10:00").union(run(spark, 2, "03-01 11:00"))
+    spoilt = runs.withColumn("body", F.lit("[{"))
+    report = load_and_compact(warehouse, spoilt, file(spark, "a", "someday"))
+
+    assert (report.feed.good_runs, report.feed.bad_runs, report.files.rejected) == (1, 1, 0)
+    assert column_of(warehouse.read(REJECTED_RESPONSES), "run_id") == [2]
+
+
 def test_a_half_stored_file_is_completed_across_stops_at_every_step(spark, warehouse):
     first_day = [(*quote("landed", "03-01 12:00"), "a")]
     append_snapshots(warehouse, frame(spark, first_day, f"{SNAPSHOT_SCHEMA}, source string"))
