@@ -163,4 +163,5 @@ def bad_quote_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw the bad quotes from the models of all loads, and list the facts that changed."""
     warehouse, snapshots = _for_merges(spark, data_dir), read_snapshots(spark, data_dir)
     refresh.refresh_all(warehouse, snapshots)
-    return repair.withdraw_quotes(warehouse, snapshots, repair.bad_quotes(snapshots))
+    repair.withdraw_quotes(warehouse, snapshots, repair.bad_quotes(snapshots))
+    return repair.read_repairs(warehouse)

@@ -20,9 +20,9 @@ from snapmart.plans.merge import FACT_KEY, apply_edits, revise_history
 from snapmart.plans.reconcile import difference
 from snapmart.quality.quotes import price_spikes
 from snapmart.schemas import MEASURES, RAW_COLUMNS
-from snapmart.session import materialize_measuring, run_together
+from snapmart.session import materialize, materialize_measuring, run_together
 from snapmart.sources.warehouse import Warehouse
-from snapmart.tables import DIM_COIN, DIM_DATE, FCT_PRICES, WITHDRAWN_QUOTES
+from snapmart.tables import DIM_COIN, DIM_DATE, FACT_REPAIRS, FCT_PRICES, WITHDRAWN_QUOTES
 
 
 def bad_quotes(snapshots: DataFrame) -> DataFrame:
@@ -47,6 +47,7 @@ def withdraw_quotes(warehouse: Warehouse, snapshots: DataFrame, quotes: DataFram
     that changes nothing.
 
     The report has the fact rows that this call 'deleted', or 'updated' in any measure.
+    :func:`read_repairs` has those of all calls, including any that stopped.
     """
     distinct = quotes.groupBy(*RAW_COLUMNS).agg(
         F.min("reason").alias("reason"), F.count("*").alias("copies")
@@ -56,33 +57,43 @@ def withdraw_quotes(warehouse: Warehouse, snapshots: DataFrame, quotes: DataFram
         F.collect_set(F.struct("full_date")),
     )
     days = [day for (day,) in found]
-    filed = withdrawn.withColumn("fetched_in", F.trunc("full_date", "month")).drop("full_date")
-    warehouse.upsert(WITHDRAWN_QUOTES, filed, RAW_COLUMNS)
+    warehouse.upsert(WITHDRAWN_QUOTES, _by_month(withdrawn).drop("full_date"), RAW_COLUMNS)
 
     remaining = standing_snapshots(warehouse, with_snapshot_date(snapshots))
-    removed, added = _repair_fact(warehouse, remaining, withdrawn, days)
+    changed = _repair_fact(warehouse, remaining, withdrawn, days)
     run_together(
         warehouse.spark,
         lambda: revise_history(warehouse, withdrawn),
         lambda: _repair_coins(warehouse, remaining, withdrawn),
         lambda: _repair_dates(warehouse, days),
     )
-    return _changed_facts(removed, added)
+    return changed
+
+
+def read_repairs(warehouse: Warehouse) -> DataFrame:
+    """Every change that withdrawals made to the fact, as :func:`withdraw_quotes` reports it."""
+    return warehouse.read(FACT_REPAIRS).drop("fetched_in")
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fetched_in", F.trunc("full_date", "month"))
 
 
 def _repair_fact(
     warehouse: Warehouse, remaining: DataFrame, withdrawn: DataFrame, days: Sequence[date]
-) -> tuple[DataFrame, DataFrame]:
-    """Pick the last snapshot again for each coin and day that lost one."""
+) -> DataFrame:
+    """Pick the last snapshot again for each coin and day that lost one, and log what changes."""
     shaken = broadcast_if_small(withdrawn.select(*FACT_KEY).distinct())
     stored = warehouse.read(FCT_PRICES).where(is_among("full_date", days))
     rivals = remaining.where(is_among("snapshot_date", days))
     rivals = rivals.withColumn("full_date", F.col("snapshot_date"))
-    edits = difference(
-        star.daily_snapshots(lookup(rivals, shaken, FACT_KEY, "left_semi")),
-        lookup(stored, shaken, FACT_KEY, "left_semi"),
-    )
-    return apply_edits(warehouse, FCT_PRICES, edits, FACT_KEY)
+    wanted = star.daily_snapshots(lookup(rivals, shaken, FACT_KEY, "left_semi"))
+    edits = materialize(difference(wanted, lookup(stored, shaken, FACT_KEY, "left_semi")))
+    changed = _changed_facts(edits)
+    # The log comes first: once the fact is written, its old rows are gone.
+    warehouse.upsert(FACT_REPAIRS, _by_month(changed), changed.columns)
+    apply_edits(warehouse, FCT_PRICES, edits, FACT_KEY)
+    return changed
 
 
 def _repair_coins(warehouse: Warehouse, remaining: DataFrame, withdrawn: DataFrame) -> None:
@@ -105,11 +116,11 @@ def _repair_dates(warehouse: Warehouse, days: Sequence[date]) -> None:
     apply_edits(warehouse, DIM_DATE, edits, ["full_date"])
 
 
-def _changed_facts(removed: DataFrame, added: DataFrame) -> DataFrame:
-    old, new = F.col("old"), F.col("new")
+def _changed_facts(edits: DataFrame) -> DataFrame:
+    old, new, is_added = F.col("old"), F.col("new"), F.col("balance") > 0
     paired = lookup(
-        removed.select(*FACT_KEY, F.struct(*MEASURES).alias("old")),
-        added.select(*FACT_KEY, F.struct(*MEASURES).alias("new")),
+        edits.where(~is_added).select(*FACT_KEY, F.struct(*MEASURES).alias("old")),
+        edits.where(is_added).select(*FACT_KEY, F.struct(*MEASURES).alias("new")),
         FACT_KEY,
     )
     return paired.where(~old.eqNullSafe(new)).select(

@@ -24,6 +24,13 @@ WITHDRAWN_QUOTES = Table(
     f"{RAW_SCHEMA}, reason string, copies bigint, fetched_in date",
     partition_by=("fetched_in",),
 )
+# Every fact row that a withdrawal has changed, with the price before and the measures after.
+FACT_REPAIRS = Table(
+    "fact_repairs",
+    "coin_id string, full_date date, repair_action string, old_price_usd double, "
+    f"{MEASURE_SCHEMA}, fetched_in date",
+    partition_by=("fetched_in",),
+)
 REJECTED_RESPONSES = Table(
     "rejected_responses",
     "response_id bigint, run_id bigint, watchlist_id bigint, page int, received_at timestamp, "

@@ -3,8 +3,16 @@
 from snapmart.ingest.raw import append_snapshots, standing_snapshots
 from snapmart.plans.reconcile import stale_models
 from snapmart.plans.refresh import read_summary, refresh_all
-from snapmart.plans.repair import bad_quotes, withdraw_quotes
-from snapmart.tables import DIM_COIN, DIM_COIN_HISTORY, DIM_DATE, FCT_PRICES, RAW, WITHDRAWN_QUOTES
+from snapmart.plans.repair import bad_quotes, read_repairs, withdraw_quotes
+from snapmart.tables import (
+    DIM_COIN,
+    DIM_COIN_HISTORY,
+    DIM_DATE,
+    FACT_REPAIRS,
+    FCT_PRICES,
+    RAW,
+    WITHDRAWN_QUOTES,
+)
 from tests.compare import assert_same_rows
 from tests.faults import stopping_after_write_to
 from tests.market import FEB_28, FEB_29, MAR_02, MARKET, SUMMARY, frame, quote
@@ -40,10 +48,15 @@ def test_a_stopped_repair_ends_as_a_rebuild_and_then_changes_nothing(spark, ware
     untouched, raw = clean_day | files_of(warehouse, RAW), warehouse.read(RAW)
     quotes = bad_quotes(raw)
 
-    with stopping_after_write_to(FCT_PRICES):
-        withdraw_quotes(warehouse, raw, quotes)
+    for table in (FACT_REPAIRS, FCT_PRICES):
+        with stopping_after_write_to(table):
+            withdraw_quotes(warehouse, raw, quotes)
     withdraw_quotes(warehouse, raw, quotes)
 
+    assert_same_rows(
+        read_repairs(warehouse).select("coin_id", "repair_action"),
+        [("alpha", "updated"), ("beta", "deleted"), ("ghost", "deleted"), ("kappa", "updated")],
+    )
     assert_same_rows(stale_models(warehouse, frame(spark, MARKET)), [])
     assert_same_rows(read_summary(warehouse), SUMMARY)
     assert standing_snapshots(warehouse).count() == len(MARKET)
@@ -52,7 +65,8 @@ def test_a_stopped_repair_ends_as_a_rebuild_and_then_changes_nothing(spark, ware
         warehouse.read(WITHDRAWN_QUOTES).select("coin_id", "reason", "copies"),
         [("alpha", "spike", 2), *unusable],
     )
-    tables = (RAW, WITHDRAWN_QUOTES, FCT_PRICES, DIM_COIN, DIM_DATE, DIM_COIN_HISTORY)
+    models = (FCT_PRICES, DIM_COIN, DIM_DATE, DIM_COIN_HISTORY)
+    tables = (RAW, WITHDRAWN_QUOTES, FACT_REPAIRS, *models)
     repaired = files_of(warehouse, *tables)
     assert clean_day and untouched <= repaired
     assert withdraw_quotes(warehouse, raw, quotes).isEmpty()
