@@ -31,7 +31,7 @@ from snapmart.llm.arrays import (
     word_hashes,
 )
 from snapmart.llm.storage import shuffle_partitions, store
-from snapmart.operators.joins import broadcast_if_small, lookup
+from snapmart.operators.joins import broadcast_if_small, lookup, sparse_lookup
 
 # A bucket counts the windows of this much text: under a million as a rule, and never three.
 _BYTES_PER_BUCKET = 5 * 1024 * 1024
@@ -68,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     starts = _repeated_windows(texts, window, buckets).groupBy(*_DOCUMENT)
     ordered = starts.agg(F.sort_array(F.collect_set("start")).alias("starts"))
     spans = ordered.select(*_DOCUMENT, _merged(F.col("starts"), window).alias("spans"))
-    return lookup(texts, broadcast_if_small(spans), _DOCUMENT).mapInArrow(
+    return sparse_lookup(texts, spans, _DOCUMENT).mapInArrow(
         _cut,
         "doc_id long, n_words long, n_removed long, spans array<struct<start int, end int>>, "
         "text string",

@@ -7,6 +7,7 @@ import pytest
 
 from snapmart.llm import arrays, queries, substrings
 from snapmart.llm.substrings import remove_repeated_passages
+from snapmart.operators import joins
 from tests.compare import assert_same_table
 from tests.llm.corpus import bag, defined, docs_of, edited, odd_rows, prose, words_of
 
@@ -45,6 +46,13 @@ def test_odd_rows_match_brute_force(scattered, monkeypatch, window, slice_bytes)
     assert bag(found, *REPORT) == bag(expected_cuts(rows, window))
 
 
+def test_spans_too_large_to_broadcast_are_cut_alike(scattered, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = [(100 + number, prose(number % 7, 60)) for number in range(10)] + [*odd_rows()]
+    found = remove_repeated_passages(docs_of(scattered, rows))
+    assert bag(found, *REPORT) == bag(expected_cuts(rows, 50))
+
+
 def test_touching_windows_merge_and_the_first_document_keeps_its_own_repeats(spark):
     rows = [(1, "a b c - d e f - a b c"), (2, "a b c d e f x a b c"), (3, "A b c"), (4, "c d e")]
     found = {row.doc_id: row for row in remove_repeated_passages(docs_of(spark, rows), 3).collect()}
