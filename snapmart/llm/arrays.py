@@ -12,6 +12,8 @@ import xxhash
 SLICE_BYTES = 2 * 1024 * 1024
 # An odd multiplier, so that it has an inverse modulo 2**64.
 _ROLLING_BASE = 0x9E3779B97F4A7C13
+# The numbers from which a varint needs 2, 3, ... 10 bytes of seven bits each.
+_VARINT_LIMITS = np.array([2 ** (7 * size) for size in range(1, 10)], np.uint64)
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
@@ -24,6 +26,37 @@ def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
 
 
+def places_in_runs(counts: np.ndarray) -> np.ndarray:
+    """Number the items of consecutive runs of these lengths, from 0 in each."""
+    offsets = offsets_of(counts)
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], counts)
+
+
+def pack_runs(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """Each run of integers as zigzag varints of its differences: close values take a byte each."""
+    values = values.astype(np.int64)
+    steps = np.where(places_in_runs(counts) == 0, values, np.diff(values, prepend=0))
+    zigzag = ((steps << 1) ^ (steps >> 63)).view(np.uint64)
+    sizes = np.searchsorted(_VARINT_LIMITS, zigzag, side="right") + 1
+    shifts, bounds = 7 * places_in_runs(sizes).view(np.uint64), offsets_of(sizes)
+    data = (np.repeat(zigzag, sizes) >> shifts).astype(np.uint8) | 0x80
+    data[bounds[1:] - 1] &= 0x7F
+    buffers = [None, pa.py_buffer(bounds[offsets_of(counts)].astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
+def unpack_runs(runs: pa.Array) -> np.ndarray:
+    """The integers of all these :func:`pack_runs`, in a row."""
+    data = np.frombuffer(b"".join(runs.to_numpy(zero_copy_only=False)), np.uint8)
+    ends = np.flatnonzero(data < 0x80) + 1
+    sizes = np.diff(ends, prepend=0)
+    digits = (data & 0x7F).astype(np.uint64) << 7 * places_in_runs(sizes).view(np.uint64)
+    zigzag = np.add.reduceat(digits, ends - sizes)
+    sums = offsets_of((zigzag >> 1).view(np.int64) ^ -(zigzag & 1).view(np.int64))
+    firsts = np.searchsorted(ends, offsets_of(pc.binary_length(runs).to_numpy()), side="right")
+    return sums[1:] - np.repeat(sums[firsts[:-1]], np.diff(firsts))
+
+
 def slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows whose sizes exceed ``limit`` by at most one row."""
     part = offsets_of(sizes.fill_null(0).to_numpy())[:-1] // limit

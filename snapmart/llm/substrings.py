@@ -4,7 +4,7 @@ Every window of a fixed number of words gets two independent Rabin-Karp hashes.
 bucket by which Spark groups and counts the window, and the other identifies it there. All
 occurrences outside the first document are repeats, and a document's merge into maximal spans.
 
-Windows are as many as words, so they travel in arrays, one row per bucket and slice of text.
+Windows are as many as words, so they travel packed, one row per bucket and slice of text.
 Each slice is counted before the shuffle. A passage in a third of all documents therefore sends
 only its first occurrence per slice to its bucket, and its other occurrences spread evenly.
 
@@ -25,9 +25,12 @@ from snapmart.llm import documents
 from snapmart.llm.arrays import (
     as_lists,
     offsets_of,
+    pack_runs,
+    places_in_runs,
     rolling_hashes,
     split_words,
     text_slices,
+    unpack_runs,
     word_hashes,
 )
 from snapmart.llm.storage import shuffle_partitions, store
@@ -36,8 +39,9 @@ from snapmart.operators.joins import broadcast_if_small, lookup, sparse_lookup
 # A bucket counts the windows of this much text: under a million as a rule, and never three.
 _BYTES_PER_BUCKET = 5 * 1024 * 1024
 _WINDOWS_PER_FOLD = 1_000_000
-_DOCUMENT = ("doc_id", "variant")
-_PLACES = "doc_id array<long>, variant array<long>, start array<int>"
+# A document's ``number`` is its id, or the largest long if that is null.
+_DOCUMENT = ("number", "variant")
+_PLACE = (*_DOCUMENT, "start")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -53,9 +57,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    texts = docs.select(documents.doc_id(), documents.text())
+    number = F.coalesce(documents.doc_id(), F.lit(2**63 - 1)).alias("number")
+    texts = docs.select(documents.doc_id(), number, documents.text())
     size = F.sum(F.octet_length("text")).alias("bytes")
-    ids = store(texts.groupBy("doc_id").agg(F.count("*").alias("rows"), size))
+    ids = store(texts.groupBy("number").agg(F.count("*").alias("rows"), size))
     buckets = max(
         math.ceil((ids.agg(F.sum("bytes")).first()[0] or 0) / _BYTES_PER_BUCKET),
         shuffle_partitions(docs.sparkSession),
@@ -63,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     # Only rows that share an id need their text's hash to be told apart. Zeros travel for free.
     shared = broadcast_if_small(ids.where(F.col("rows") > 1).drop("bytes"))
     variant = F.when(F.isnotnull("rows"), F.xxhash64("text")).otherwise(0).alias("variant")
-    texts = lookup(texts, shared, ["doc_id"]).select("doc_id", variant, "text")
+    texts = lookup(texts, shared, ["number"]).select("doc_id", "number", variant, "text")
 
     starts = _repeated_windows(texts, window, buckets).groupBy(*_DOCUMENT)
     ordered = starts.agg(F.sort_array(F.collect_set("start")).alias("starts"))
@@ -86,10 +91,11 @@ def _repeated_windows(texts: DataFrame, window: int, buckets: int) -> DataFrame:
 
     # Sorting makes a retried task cut the same slices, whatever order its rows arrive in.
     dealt = texts.sortWithinPartitions(*_DOCUMENT).mapInArrow(
-        deal, f"bucket int, hash array<long>, {_PLACES}"
+        deal, "bucket int, hash array<long>, number binary, variant binary, start binary"
+    )
+    return dealt.groupBy("bucket").applyInArrow(
+        _count_bucket, "number long, variant long, start int"
     )
-    repeats = dealt.groupBy("bucket").applyInArrow(_count_bucket, _PLACES)
-    return repeats.select(F.inline(F.arrays_zip(*repeats.columns)))
 
 
 def _windows(batch: pa.RecordBatch, window: int, buckets: int) -> pa.Table:
@@ -97,13 +103,13 @@ def _windows(batch: pa.RecordBatch, window: int, buckets: int) -> pa.Table:
     words, counts = split_words(batch["text"])
     fitting = np.maximum(counts - window + 1, 0)
     owner = np.repeat(np.arange(len(batch)), fitting)
-    start = np.arange(len(owner)) - offsets_of(fitting)[owner]
+    start = places_in_runs(fitting)
     route, name = rolling_hashes(word_hashes(words), window)[:, offsets_of(counts)[owner] + start]
     return pa.table(
         {
             "bucket": ((route >> 32) % buckets).astype(np.int32),
             "hash": name.astype(np.int64),
-            "doc_id": batch["doc_id"].take(owner),
+            "number": batch["number"].take(owner),
             "variant": batch["variant"].take(owner),
             "start": start.astype(np.int32),
         }
@@ -117,7 +123,7 @@ def _count(windows: pa.Table) -> tuple[pa.Table, pa.Table]:
     hashes, buckets = windows["hash"].to_numpy(), windows["bucket"].to_numpy()
     order = np.argsort(hashes)
     opens = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(buckets[order]) != 0))
-    ids = windows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[order]
+    ids = windows["number"].to_numpy()[order]
     repeated = np.empty(len(windows), bool)
     repeated[order] = ids > np.minimum.reduceat(ids, np.flatnonzero(opens))[np.cumsum(opens) - 1]
     return windows.filter(~repeated), windows.filter(repeated)
@@ -125,43 +131,47 @@ def _count(windows: pa.Table) -> tuple[pa.Table, pa.Table]:
 
 def _spread(repeats: pa.Table, buckets: int) -> pa.Table:
     """Known repeats need no counting, so they drop their hash and travel by document."""
-    bucket = repeats["doc_id"].fill_null(0).to_numpy() % buckets
+    bucket = repeats["number"].to_numpy() % buckets
     return repeats.drop_columns("hash").set_column(0, "bucket", [bucket.astype(np.int32)])
 
 
 def _packed(windows: pa.Table) -> pa.RecordBatch:
-    """One row of arrays for each bucket. Where the hashes were dropped, theirs is null."""
+    """One row for each bucket. Where the hashes were dropped, theirs is null."""
     ordered = windows.sort_by("bucket")
     buckets, counts = np.unique(ordered["bucket"].to_numpy(), return_counts=True)
-    columns = {"bucket": buckets, "hash": pa.nulls(len(counts), pa.list_(pa.int64()))}
-    for name in ordered.column_names[1:]:
-        columns[name] = as_lists(ordered[name].combine_chunks(), counts)
-    return pa.record_batch(columns)
+    hashes = pa.nulls(len(counts), pa.list_(pa.int64()))
+    if "hash" in ordered.column_names:
+        hashes = as_lists(ordered["hash"].combine_chunks(), counts)
+    places = {name: pack_runs(ordered[name].to_numpy(), counts) for name in _PLACE}
+    return pa.record_batch({"bucket": buckets, "hash": hashes, **places})
+
+
+def _places(packed: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The document and start of every window in these rows."""
+    number, variant, start = (unpack_runs(packed[name]) for name in _PLACE)
+    return {"number": number, "variant": variant, "start": start.astype(np.int32)}
 
 
 def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find a bucket's repeats. They are handed on as they show, so memory holds only firsts."""
-    places = [*_DOCUMENT, "start"]
     held, unfolded = [], 0
 
-    def fold() -> pa.RecordBatch:
+    def fold() -> list[pa.RecordBatch]:
         firsts, repeats = _count(pa.concat_tables(held))
         held[:] = [firsts]
-        size = np.array([len(repeats)])
-        return pa.record_batch({at: as_lists(repeats[at].combine_chunks(), size) for at in places})
+        return repeats.select(_PLACE).to_batches()
 
     for batch in batches:
-        yield batch.filter(batch["hash"].is_null()).select(places)
+        yield pa.record_batch(_places(batch.filter(batch["hash"].is_null())))
         rows = batch.filter(batch["hash"].is_valid())
-        columns = {name: rows[name].flatten() for name in ("hash", *places)}
         bucket = rows["bucket"].take(pc.list_parent_indices(rows["hash"]))
-        held.append(pa.table({"bucket": bucket, **columns}))
+        held.append(pa.table({"bucket": bucket, "hash": rows["hash"].flatten(), **_places(rows)}))
         unfolded += len(bucket)
         if unfolded >= _WINDOWS_PER_FOLD:
             unfolded = 0
-            yield fold()
+            yield from fold()
     if unfolded:
-        yield fold()
+        yield from fold()
 
 
 def _merged(starts: Column, window: int) -> Column:

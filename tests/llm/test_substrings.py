@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 
 from snapmart.llm import arrays, queries, substrings
 from snapmart.llm.substrings import remove_repeated_passages
@@ -68,6 +70,20 @@ def test_a_window_has_the_same_hash_wherever_it_starts():
     assert rolled.tolist() == alone and len(set(alone)) == 151
 
 
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1))))
+@example([[2**63 - 1, -(2**63), 0], [], [63, 127, -1]])
+def test_packed_runs_come_back_in_any_order(runs):
+    values, counts = np.array(sum(runs, []), np.int64), np.array([*map(len, runs)], np.int64)
+    packed = arrays.pack_runs(values, counts)
+    assert arrays.unpack_runs(packed).tolist() == sum(runs, [])
+    assert arrays.unpack_runs(packed[::-1]).tolist() == sum(runs[::-1], [])
+
+
+def test_close_values_take_a_byte_each():
+    (run,) = arrays.pack_runs(10**12 + 20 * np.arange(100), np.array([100])).to_pylist()
+    assert len(run) == 6 + 99
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_tables_without_words(spark, rows):
     found = remove_repeated_passages(docs_of(spark, rows))
