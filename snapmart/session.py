@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small load still writes a file for each of its days, which several tasks do sooner than one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the default type, this one carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a long-running stream release the intermediate results of finished batches.
