@@ -117,9 +117,10 @@ def quarantine_responses(
 ) -> int:
     """Store the responses of rejected runs with body and verdict, and count those that are new."""
     verdicts = broadcast_if_small(audit.where(~F.col("run_loads")).select("response_id", "verdict"))
-    new = responses.join(verdicts, "response_id").join(
-        warehouse.read(REJECTED_RESPONSES), ["response_id", "received_at"], "left_anti"
-    )
+    # Unless these are stored, Spark does the second join first and shuffles every body for it.
+    rejected = materialize(responses.join(verdicts, "response_id"))
+    known = warehouse.read(REJECTED_RESPONSES)
+    new = rejected.join(known, ["response_id", "received_at"], "left_anti")
     return warehouse.append(REJECTED_RESPONSES, new, load_id)
 
 

@@ -14,6 +14,9 @@ from snapmart.plans.merge import FACT_KEY
 from snapmart.sources.warehouse import Warehouse
 from snapmart.tables import FCT_PRICES, RAW
 
+# With this many rows on one day, a load is worth a file of its own.
+BULK_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class UpkeepReport:
@@ -30,12 +33,15 @@ def load_and_compact(
     lines: DataFrame | None = None,
     folder: str | None = None,
 ) -> UpkeepReport:
-    """Append the new runs and files, then fold each day that got rows into one partition.
+    """Append the new runs and files, then fold the loads of each day that got rows.
 
     ``lines`` are those of landed files, read from ``folder`` if that is given. A run is known by
     its id and a file by its name, across compactions, so one that is offered again is neither
     parsed nor added. Every row is kept, repeats included, and days without new rows are not
     rewritten. After a stop at any step, the same call finishes the work.
+
+    A day ends up in one partition, or in two if one large load, such as a backfill, holds most of
+    its rows: that load is not copied again for every few rows that join it.
     """
     feed = files = None
     if responses is not None:
@@ -43,7 +49,7 @@ def load_and_compact(
     if lines is not None:
         files = load_lines(warehouse, lines, folder=folder, skip_known=True)
     record_sources(warehouse)
-    return UpkeepReport(feed, files, warehouse.settle(RAW))
+    return UpkeepReport(feed, files, warehouse.settle(RAW, bulk_rows=BULK_ROWS))
 
 
 def fact_with_raw_rows(warehouse: Warehouse) -> DataFrame:

@@ -172,7 +172,7 @@ class Warehouse:
             layout = ", ".join(table.partition_columns)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema}) USING parquet "
-                f"OPTIONS ({_DYNAMIC_OVERWRITE}) "
+                f"OPTIONS ({_DYNAMIC_OVERWRITE}, 'compression' = 'zstd') "
                 + (f"PARTITIONED BY ({layout}) " if layout else "")
                 + "LOCATION {folder}",
                 folder=make_folder(self.spark, self._folder(table)),
@@ -232,17 +232,26 @@ class Warehouse:
         marked = rows.withColumn(LOAD_ID, F.lit(load_id or new_load_id()))
         return self._overwrite_partitions(table, marked)
 
-    def settle(self, table: Table, min_loads: int = 1, where: Column | None = None) -> int:
+    def settle(
+        self,
+        table: Table,
+        min_loads: int = 1,
+        where: Column | None = None,
+        bulk_rows: int | None = None,
+    ) -> int:
         """Fold the partitions of appended loads into one per day; return how many were folded.
 
         A day, or whatever else the table is partitioned by, is folded once it has ``min_loads``
         new loads. The rows stay as they are, with their load ids, and a ledger keeps those loads
         from being appended again. Readers can see rows twice until the job ends. If it is
         stopped, running it again finishes the work.
+
+        A load with at least ``bulk_rows`` rows on a day stays as it is for as long as it outweighs
+        the rest of that day. Such a day has two partitions, and only the smaller is rewritten.
         """
         rows = self._scan(self.ensure(table)).where(F.lit(True) if where is None else where)
         is_new = F.col(LOAD_ID) != _SETTLED
-        due = _Staged(table, self._due_loads(table, rows.where(is_new), min_loads))
+        due = _Staged(table, self._due_loads(table, rows, min_loads, bulk_rows))
         if not due.partitions:
             return 0
         self.upsert(_SETTLED_LOADS, due.rows.drop(*table.partition_by), ["id", "part"])
@@ -356,7 +365,9 @@ class Warehouse:
             rows = rows.withColumn(_SETTLED_FROM, F.lit(None).cast("string"))
         return rows
 
-    def _due_loads(self, table: Table, unsettled: DataFrame, min_loads: int) -> DataFrame:
+    def _due_loads(
+        self, table: Table, rows: DataFrame, min_loads: int, bulk_rows: int | None
+    ) -> DataFrame:
         """The partitions to fold, with their ledger entries: of crowded and of unfinished days."""
         groups = [part for part in table.partition_by if part != LOAD_ID]
         entry = {
@@ -364,12 +375,17 @@ class Warehouse:
             "part": F.concat_ws("/", *groups),
             "table_name": F.lit(table.name),
         }
-        loads = unsettled.select(*table.partition_by).distinct().withColumns(entry)
+        day, size = Window.partitionBy("table_name", "part"), F.col("count")
+        is_new = F.col(LOAD_ID) != _SETTLED
+        counted = rows.where(is_new) if bulk_rows is None else rows
+        pieces = counted.groupBy(*table.partition_by).count().withColumns(entry)
         ledger = self.read(_SETTLED_LOADS).withColumn("begun", F.lit(True))
-        day = Window.partitionBy("table_name", "part")
+        loads = pieces.join(ledger, list(entry), "left")
+        if bulk_rows is not None:
+            is_bulk = (size >= bulk_rows) & (2 * size > F.sum(size).over(day)) & F.isnull("begun")
+            loads = loads.withColumn("folds", is_new & ~is_bulk).where("folds")
         due = (F.count("*").over(day) >= min_loads) | (F.count("begun").over(day) > 0)
-        marked = loads.join(ledger, list(entry), "left").withColumn("due", due)
-        return marked.where("due").select(*loads.columns)
+        return loads.withColumn("due", due).where("due").select(*table.partition_by, *entry)
 
     def _is_settled(self, table: Table, load_id: str) -> bool:
         if not list_matching(self.spark, self._folder(_SETTLED_LOADS), f"*={table.name}"):

@@ -70,3 +70,14 @@ def test_a_half_stored_file_is_completed_across_stops_at_every_step(spark, wareh
     assert load_and_compact(warehouse, lines=lines).folded == 2
     assert_same_rows(pieces(warehouse), [("a", MAR_01, 1), ("a", MAR_02, 1)])
     assert column_of(warehouse.read(REJECTED_FILES), "file_name") == ["bad"]
+
+
+def test_small_loads_neither_rewrite_a_backfill_nor_pile_up_beside_it(spark, warehouse):
+    append_snapshots(warehouse, frame(spark, [quote("old", "03-01 08:00")] * 10_000))
+    backfill = set(warehouse.read(RAW).inputFiles())
+    for run_id in (1, 2):
+        assert load_and_compact(warehouse, run(spark, run_id, "03-01 10:00")).folded == 1
+        files = set(warehouse.read(RAW).inputFiles())
+        assert backfill < files and len(files - backfill) == 1
+    expected = [(None, MAR_01, 10_000), ("run:1", MAR_01, 2), ("run:2", MAR_01, 2)]
+    assert_same_rows(pieces(warehouse), expected)

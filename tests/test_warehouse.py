@@ -157,3 +157,12 @@ def test_a_log_without_days_settles_into_one_partition(spark, warehouse):
         assert warehouse.settle(flat) == 1
     assert len(warehouse.read(flat).inputFiles()) == 1
     assert_same_rows(warehouse.read(flat).drop("load_id"), ROWS * 2)
+
+
+def test_a_bulk_load_is_folded_once_the_rest_of_its_day_is_as_large(spark, warehouse):
+    folded = []
+    for copies in (2, 1, 1):
+        warehouse.append(LOG, frame(spark, ROWS[:1] * copies, SCHEMA))
+        folded.append(warehouse.settle(LOG, bulk_rows=2))
+    assert folded == [0, 1, 2] and len(warehouse.read(LOG).inputFiles()) == 1
+    assert_same_rows(warehouse.read(LOG).drop("load_id"), ROWS[:1] * 4)
