@@ -89,6 +89,15 @@ def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     return asked.where(passes).drop(*words.columns), asked.where(~passes).drop(*words.columns)
 
 
+def _sparse_side(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, bool]:
+    """``table``, computed and marked for broadcast if small, and whether :func:`sift` pays."""
+    measures = F.array(F.sum(row_bytes(table.columns)), F.count("*"))
+    stored, (size, count) = materialize_measuring(table, measures)
+    if (size or 0) <= BROADCAST_BYTES:
+        return F.broadcast(stored), False
+    return stored, count <= FILTER_KEYS and rows.select(*keys).dtypes == stored.select(*keys).dtypes
+
+
 def sparse_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -100,11 +109,8 @@ def sparse_lookup(
     """
     if how not in ("left", "left_anti"):
         raise ValueError(f"Not a join that keeps the rows without a partner: {how!r}")
-    measures = F.array(F.sum(row_bytes(table.columns)), F.count("*"))
-    stored, (size, count) = materialize_measuring(table, measures)
-    if (size or 0) <= BROADCAST_BYTES:
-        return lookup(rows, F.broadcast(stored), keys, how)
-    if count > FILTER_KEYS or rows.select(*keys).dtypes != stored.select(*keys).dtypes:
+    stored, worth_sifting = _sparse_side(rows, table, keys)
+    if not worth_sifting:
         return lookup(rows, stored, keys, how)
     likely, alone = sift(rows, stored, keys)
     return lookup(likely, stored, keys, how).unionByName(alone, allowMissingColumns=True)
@@ -115,6 +121,13 @@ def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFr
     return sparse_lookup(rows, unwanted.select(*keys), keys, "left_anti")
 
 
+def having(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows that :func:`without` drops. Most of the others are never shuffled."""
+    stored, worth_sifting = _sparse_side(rows, wanted.select(*keys), keys)
+    likely = sift(rows, stored, keys)[0] if worth_sifting else rows
+    return lookup(likely, stored, keys, "left_semi")
+
+
 def attach_attributes(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Inner-join a dimension. Null keys drop out, and a repeated dimension key repeats the fact."""
     return lookup(fact, dim.where(F.col(key).isNotNull()), [key], "inner")

@@ -36,7 +36,7 @@ def merge_dates(warehouse: Warehouse, snapshots: DataFrame) -> None:
 
 def merge_fact(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Let the snapshots compete with the stored fact rows of their days; other days stay."""
-    warehouse.fold_in(FCT_PRICES, star.daily_snapshots(snapshots), FACT_KEY, star.daily_snapshots)
+    warehouse.fold_in(FCT_PRICES, snapshots, FACT_KEY, star.daily_snapshots)
 
 
 def merge_fact_reporting(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:

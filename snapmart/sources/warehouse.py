@@ -6,24 +6,24 @@ was, and a write may read the table that it changes. The swap goes partition by
 so a table takes one writer at a time, apart from appends under different load ids.
 """
 
+import functools
 import math
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapmart.functions.columns import is_among
-from snapmart.operators.joins import BROADCAST_BYTES, lookup, row_bytes, without
+from snapmart.operators.joins import BROADCAST_BYTES, having, lookup, without
 from snapmart.session import (
     list_matching,
     make_folder,
-    materialize_measuring,
+    materialize,
     run_together,
     scratch_folder,
     session_with,
@@ -41,6 +41,8 @@ _SETTLED_FROM = "settled_from"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DYNAMIC_OVERWRITE = "'partitionOverwriteMode' = 'dynamic'"
 _PARALLEL_DROPS = 8
+# What one field of a key takes in a broadcast, apart from its text.
+_FIELD_BYTES = 16
 # Jobs that write no file can share a table's folder if none tidies it up or marks it as done.
 _SHARING_A_FOLDER = {
     "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
@@ -104,29 +106,60 @@ def _as_listed(partitions: Iterable[tuple]) -> set[tuple[str, ...]]:
     }
 
 
+@dataclass(frozen=True)
 class _Staged:
     """Rows for a table, computed once, with the partitions that they fall in and their keys."""
 
-    def __init__(self, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> None:
-        layout = table.partition_columns
-        name = f"xxhash64({', '.join(f'string({part})' for part in layout)})"
-        self.key_columns = list(dict.fromkeys((*keys, *layout)))
-        measures = F.struct(
-            F.collect_set(F.struct(F.expr(name), *layout)), F.sum(row_bytes(self.key_columns))
+    layout: tuple[str, ...]
+    rows: DataFrame
+    key_columns: list[str]
+    touched: list[Row]
+
+    @classmethod
+    def of(cls, table: Table, rows: DataFrame, keys: Sequence[str] = ()) -> "_Staged":
+        """Compute ``rows``, and list their partitions with a name and the size of their keys."""
+        layout, stored = table.partition_columns, materialize(rows)
+        key_columns = list(dict.fromkeys((*keys, *layout)))
+        texts = [name for name, kind in stored.dtypes if name in key_columns and kind == "string"]
+        fields = F.lit(_FIELD_BYTES * len(key_columns))
+        key_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fields)
+        touched = stored.groupBy(*layout).agg(F.sum(key_bytes).alias("key_bytes"))
+        described = touched.select(
+            F.struct(*layout).alias("values"), F.expr(cls._name(layout)).alias("name"), "key_bytes"
         )
-        self.rows, (touched, key_bytes) = materialize_measuring(rows, measures)
-        self.partitions = [row[1:] for row in touched]
-        self._keys_are_few = (key_bytes or 0) <= BROADCAST_BYTES
+        return cls(layout, stored, key_columns, described.collect())
+
+    @staticmethod
+    def _name(layout: Sequence[str]) -> str:
+        return f"xxhash64({', '.join(f'string({part})' for part in layout)})"
+
+    @property
+    def partitions(self) -> list[tuple]:
+        """The values of the partitions that the rows fall in."""
+        return [tuple(partition["values"]) for partition in self.touched]
+
+    @property
+    def in_partitions(self) -> Column:
+        """A filter for those partitions."""
         # A metastore can prune by the first column. The names then pick the exact partitions.
-        named = F.expr(f"{name} IN ({', '.join(str(row[0]) for row in touched) or 'NULL'})")
-        first_values = (partition[0] for partition in self.partitions)
-        self.in_partitions = is_among(layout[0], first_values) & named
+        names = ", ".join(str(partition["name"]) for partition in self.touched)
+        named = F.expr(f"{self._name(self.layout)} IN ({names or 'NULL'})")
+        return is_among(self.layout[0], (partition[0] for partition in self.partitions)) & named
+
+    def split(self, listed: set[tuple]) -> tuple["_Staged", "_Staged"]:
+        """The part that falls in the ``listed`` partitions, and the rest."""
+        inside, outside = [], []
+        for partition in self.touched:
+            (inside if _as_listed([partition["values"]]) <= listed else outside).append(partition)
+        parts = (replace(self, touched=touched) for touched in (inside, outside))
+        return tuple(replace(part, rows=self.rows.where(part.in_partitions)) for part in parts)
 
     def against(self, stored: DataFrame, how: str) -> DataFrame:
         """Semi- or anti-join the stored rows of these partitions with the staged keys."""
-        keys = self.rows.select(*self.key_columns)
-        keys = F.broadcast(keys) if self._keys_are_few else keys
-        return lookup(stored.where(self.in_partitions), keys, self.key_columns, how)
+        rows, keys = stored.where(self.in_partitions), self.rows.select(*self.key_columns)
+        if sum(partition["key_bytes"] for partition in self.touched) <= BROADCAST_BYTES:
+            return lookup(rows, F.broadcast(keys), self.key_columns, how)
+        return {"left_semi": having, "left_anti": without}[how](rows, keys, self.key_columns)
 
 
 @dataclass(frozen=True)
@@ -251,7 +284,7 @@ class Warehouse:
         """
         rows = self._scan(self.ensure(table)).where(F.lit(True) if where is None else where)
         is_new = F.col(LOAD_ID) != _SETTLED
-        due = _Staged(table, self._due_loads(table, rows, min_loads, bulk_rows))
+        due = _Staged.of(table, self._due_loads(table, rows, min_loads, bulk_rows))
         if not due.partitions:
             return 0
         self.upsert(_SETTLED_LOADS, due.rows.drop(*table.partition_by), ["id", "part"])
@@ -276,7 +309,7 @@ class Warehouse:
 
         Other partitions are neither read nor written. Returns ``rows``, computed before the write.
         """
-        staged = _Staged(table, self._with_hidden_columns(table, rows))
+        staged = _Staged.of(table, self._with_hidden_columns(table, rows))
         if staged.partitions:
             stored = self._scan(self.ensure(table)).where(staged.in_partitions)
             self._overwrite_partitions(table, combine(stored, staged.rows), staged.partitions)
@@ -296,8 +329,13 @@ class Warehouse:
         keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Upsert what ``reduce`` makes of ``rows`` and the stored rows with their keys together."""
-        self._merge_by_key(table, rows, keys, lambda rivals, new: reduce(rivals.unionByName(new)))
+        """Upsert what ``reduce`` makes of ``rows`` and the stored rows with their keys together.
+
+        ``rows`` are reduced on their own first, so ``reduce`` must not depend on any split.
+        """
+        self._merge_by_key(
+            table, reduce(rows), keys, lambda rivals, new: reduce(rivals.unionByName(new))
+        )
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view, which follows its tables from then on."""
@@ -319,16 +357,22 @@ class Warehouse:
         keys: Sequence[str],
         resolve: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> None:
-        offered = _Staged(table, self._with_hidden_columns(table, rows), keys)
+        """Rows that open a partition have no rivals, so only the others are compared."""
+        offered = _Staged.of(table, self._with_hidden_columns(table, rows), keys)
         if not offered.partitions:
             return
-        stored = self._scan(self.ensure(table))
-        rivals = offered.against(stored, "left_semi").select(*rows.columns)
-        outcome = resolve(rivals, offered.rows.select(*rows.columns)).select(*rows.columns)
-        changed = _Staged(table, self._with_hidden_columns(table, outcome.exceptAll(rivals)), keys)
-        if changed.partitions:
-            untouched = changed.against(stored, "left_anti")
-            self._overwrite_partitions(table, untouched.unionByName(changed.rows))
+        contested, opening = offered.split(self._partitions(table))
+        parts = [opening.rows] if opening.partitions else []
+        if contested.partitions:
+            stored = self._scan(self.ensure(table))
+            rivals = materialize(contested.against(stored, "left_semi").select(*rows.columns))
+            outcome = resolve(rivals, contested.rows.select(*rows.columns)).select(*rows.columns)
+            differing = self._with_hidden_columns(table, outcome.exceptAll(rivals))
+            changed = _Staged.of(table, differing, keys)
+            if changed.partitions:
+                parts += [changed.against(stored, "left_anti"), changed.rows]
+        if parts:
+            self._overwrite_partitions(table, functools.reduce(DataFrame.unionByName, parts))
 
     def _ensure_namespace(self) -> str:
         """Create the namespace if it is missing, and return its folder."""
@@ -405,15 +449,13 @@ class Warehouse:
         complete = self._with_hidden_columns(table, rows)
         # Rebalancing gathers a small partition into one file and spreads a large one over many.
         laid_out = complete.hint("rebalance", *table.partition_columns)
-        observation = Observation()
-        observed = laid_out.select(self.spark.table(name).columns).observe(
-            observation,
-            F.count("*").alias("rows"),
-            F.collect_set(F.struct(*table.partition_columns)).alias("partitions"),
-        )
+        observation, measures = Observation(), [F.count("*").alias("rows")]
+        if replaced := _as_listed(replacing):
+            measures.append(F.collect_set(F.struct(*table.partition_columns)).alias("partitions"))
+        observed = laid_out.select(self.spark.table(name).columns).observe(observation, *measures)
         observed.write.insertInto(name, overwrite=True)
         written = observation.get
-        if emptied := _as_listed(replacing) - _as_listed(written["partitions"]):
+        if emptied := replaced - _as_listed(written.get("partitions", ())):
             self._drop_partitions(table, sorted(emptied))
         return written["rows"]
 
@@ -433,7 +475,8 @@ class Warehouse:
             for partition in partitions[lane::_PARALLEL_DROPS]:
                 shared._drop_partition(table, partition)
 
-        run_together(self.spark, *(partial(drop, lane) for lane in range(_PARALLEL_DROPS)))
+        lanes = (functools.partial(drop, lane) for lane in range(_PARALLEL_DROPS))
+        run_together(self.spark, *lanes)
 
     def _drop_partition(self, table: Table, partition: tuple) -> None:
         """Empty a partition before dropping it, or a later session would pick its rows up again."""

@@ -36,8 +36,8 @@ def stream_latest_quotes(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
 
 def update_market_totals(batch: Batch) -> None:
     """Let a batch replace its coins' daily contributions, then add up its days again."""
-    warehouse, last_of_day = batch.warehouse, daily_snapshots(batch.rows)
-    warehouse.fold_in(MARKET_CONTRIBUTIONS, last_of_day, ["coin_id", "full_date"], daily_snapshots)
+    warehouse = batch.warehouse
+    warehouse.fold_in(MARKET_CONTRIBUTIONS, batch.rows, ["coin_id", "full_date"], daily_snapshots)
     days = (day for (day,) in batch.rows.select(utc_day("fetched_at")).distinct().collect())
     contributions = warehouse.read(MARKET_CONTRIBUTIONS).where(is_among("full_date", days))
     totals = contributions.groupBy(F.col("full_date").alias("snapshot_date")).agg(

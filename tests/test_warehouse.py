@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.operators import joins
 from snapmart.session import build_session, session_with, shared_root
 from snapmart.sources.warehouse import Table, Warehouse, shards_for
 from tests.compare import assert_same_rows
@@ -166,3 +167,29 @@ def test_a_bulk_load_is_folded_once_the_rest_of_its_day_is_as_large(spark, wareh
         folded.append(warehouse.settle(LOG, bulk_rows=2))
     assert folded == [0, 1, 2] and len(warehouse.read(LOG).inputFiles()) == 1
     assert_same_rows(warehouse.read(LOG).drop("load_id"), ROWS[:1] * 4)
+
+
+def test_only_rows_of_stored_partitions_are_compared_with_stored_rows(spark, warehouse):
+    warehouse.replace_table(BY_DAY, frame(spark, ROWS[:2], SCHEMA))
+    reduced = []
+
+    def greatest(rows):
+        reduced.append(rows.select("key", "value", "day"))
+        return rows.groupBy("key", "day").agg(F.max("value").alias("value"))
+
+    new = [("a", 5, MAR_01), ("b", 7, MAR_03), ("c", 3, None), ("b", 6, MAR_03)]
+    warehouse.fold_in(BY_DAY, frame(spark, new, SCHEMA), ["key"], greatest)
+    assert_same_rows(warehouse.read(BY_DAY), [ROWS[1], *new[:3]])
+    assert_same_rows(reduced[-1], [ROWS[0], new[0]])
+
+
+def test_an_upsert_with_too_many_keys_to_broadcast_sifts_the_stored_rows(spark, monkeypatch):
+    for module in ("operators.joins", "sources.warehouse"):
+        monkeypatch.setattr(f"snapmart.{module}.BROADCAST_BYTES", 0)
+    warehouse, kept = Warehouse.scratch(spark), [("b", 2, MAR_02), ("d", 4, None)]
+    warehouse.replace_table(BY_DAY, frame(spark, ROWS + kept, SCHEMA))
+    changes = [ROWS[0], (None, 20, MAR_02), ("c", 30, None), ("e", 5, MAR_03)]
+    with patch.object(joins, "sift", wraps=joins.sift) as sift:
+        warehouse.upsert(BY_DAY, frame(spark, changes, SCHEMA), ["key"])
+    assert sift.call_count == 2
+    assert_same_rows(warehouse.read(BY_DAY), changes + kept)
