@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapmart.functions.columns import ColumnOrName
 from snapmart.functions.dates import utc_day, utc_hour
 from snapmart.functions.numbers import is_positive
 from snapmart.models.star import identified
@@ -23,8 +24,8 @@ def _point() -> Column:
     return F.struct("fetched_at", "price_usd")
 
 
-def _summarise(points: DataFrame, period: Column) -> DataFrame:
-    return points.groupBy("coin_id", period).agg(
+def _summarise(points: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    return points.groupBy(*keys).agg(
         F.min(_point()).alias("first"),
         F.max("price_usd").alias("high_price"),
         F.min("price_usd").alias("low_price"),
@@ -42,8 +43,15 @@ def _as_candles(summaries: DataFrame) -> DataFrame:
 
 def hourly_candles(snapshots: DataFrame) -> DataFrame:
     """Open, high, low and close per coin and UTC clock hour."""
-    hour = utc_hour("fetched_at").alias("hour_start")
-    return _as_candles(_summarise(price_points(snapshots), hour))
+    return hourly_candles_of_points(price_points(snapshots))
+
+
+def hourly_candles_of_points(points: DataFrame) -> DataFrame:
+    """:func:`hourly_candles` of rows that are :func:`price_points` already."""
+    hour = utc_hour("fetched_at")
+    # Leading with a hash lets the sort tell most rows apart by comparing one number.
+    keys = F.hash("coin_id", hour).alias("_code"), "coin_id", hour.alias("hour_start")
+    return _as_candles(_summarise(points, *keys)).drop("_code")
 
 
 def price_candles(snapshots: DataFrame) -> DataFrame:
@@ -52,7 +60,7 @@ def price_candles(snapshots: DataFrame) -> DataFrame:
     Weeks and months are rolled up from the days, so the points are aggregated once, and
     the days are shuffled once for all three grains.
     """
-    daily = _summarise(price_points(snapshots), utc_day("fetched_at").alias("day"))
+    daily = _summarise(price_points(snapshots), "coin_id", utc_day("fetched_at").alias("day"))
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
     periods = [
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))

@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapmart.analytics.candles import hourly_candles, price_points, usable_quotes
+from snapmart.analytics.candles import (
+    hourly_candles,
+    hourly_candles_of_points,
+    price_points,
+    usable_quotes,
+)
 from snapmart.functions.columns import is_among
 from snapmart.functions.dates import HOUR, time_bucket, utc_day, with_snapshot_date
 from snapmart.functions.numbers import total
 from snapmart.models.star import daily_snapshots, identified
-from snapmart.operators.joins import broadcast_if_small, lookup
+from snapmart.operators.joins import having
 from snapmart.schemas import SNAPSHOT_ORDER
+from snapmart.sources.warehouse import LOAD_ID
 from snapmart.streaming.batches import Batch, Sink
 from snapmart.tables import (
     HOURLY_CANDLES,
@@ -57,17 +63,26 @@ def stream_market_totals(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
 def update_hourly_candles(batch: Batch) -> None:
     """Store a batch's points, then derive the candles of its hours from all their points.
 
-    The points are kept because only they can tell a replay from a new quote.
+    The points are kept because only they can tell a replay from a new quote. On a day where no
+    other batch has points in these hours, there is neither a replay nor a candle to pass over.
     """
     warehouse, hour = batch.warehouse, time_bucket("fetched_at", HOUR).alias("hour")
     new_points = with_snapshot_date(price_points(batch.rows).select("*", hour))
     warehouse.append(PRICE_POINTS, new_points, batch.load_id)
     quotes = with_snapshot_date(usable_quotes(batch.rows))
-    touched = broadcast_if_small(quotes.select("coin_id", hour, "snapshot_date").distinct())
+    touched = quotes.select("snapshot_date", hour).distinct()
     days, hours = touched.agg(F.collect_set("snapshot_date"), F.collect_set("hour")).first()
-    in_hours = is_among("snapshot_date", days) & is_among("hour", hours)
-    points = warehouse.read(PRICE_POINTS).where(in_hours)
-    candles = hourly_candles(lookup(points, touched, ["coin_id", "hour"], "left_semi"))
+    in_hours = F.expr(f"hour IN ({', '.join(map(str, hours)) or 'NULL'})")
+    points = warehouse.read(PRICE_POINTS).where(is_among("snapshot_date", days) & in_hours)
+    is_own = F.col(LOAD_ID) == batch.load_id
+    of_others = points.where(~is_own).select("snapshot_date").distinct()
+    shared_days = [day for (day,) in of_others.collect()]
+    is_shared = is_among("snapshot_date", shared_days)
+    candles = hourly_candles_of_points(points.where(~is_shared))
+    if shared_days:
+        shared = points.where(is_shared)
+        revised = having(shared, shared.where(is_own), ["coin_id", "hour"])
+        candles = candles.unionByName(hourly_candles(revised))
     dated = candles.withColumn("snapshot_date", utc_day("hour_start"))
     warehouse.upsert(HOURLY_CANDLES, dated, _CANDLE_KEY)
 

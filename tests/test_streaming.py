@@ -18,7 +18,7 @@ from snapmart.streaming import alerts, live, loading
 from snapmart.streaming.batches import Batch, Sink
 from tests.compare import assert_same_rows, column_of, defined
 from tests.faults import stopping_after_write_to
-from tests.market import MARKET, at, frame
+from tests.market import MARKET, at, frame, quote
 
 
 @pytest.fixture
@@ -177,3 +177,20 @@ def test_deliveries_keep_order_and_instants_together(spark):
     parts = [column_of(part, "loaded_at") for part in deliveries]
     assert len(parts) == 3 and sum(map(len, parts)) == len(MARKET)
     assert all(earlier[-1] < later[0] for earlier, later in zip(parts, parts[1:]))
+
+
+def test_only_hours_beside_earlier_points_are_searched_for_replays(spark, warehouse):
+    first = [quote("a", "03-01 08:30", 2), quote("b", "03-01 08:30", 9)]
+    second = [first[0], quote("a", "03-01 08:10", 3), *[quote("a", "03-02 08:00", 5)] * 2]
+    live.update_hourly_candles(Batch(warehouse, frame(spark, first), "first"))
+    with patch.object(live, "hourly_candles", wraps=live.hourly_candles) as searching:
+        live.update_hourly_candles(Batch(warehouse, frame(spark, second), "second"))
+    assert column_of(searching.call_args.args[0], "price_usd") == [2, 2, 3]
+    assert_same_rows(
+        warehouse.read(tables.HOURLY_CANDLES).drop("snapshot_date"),
+        [
+            ("a", at("03-01 08:00"), 3.0, 3.0, 2.0, 2.0, 2),
+            ("b", at("03-01 08:00"), 9.0, 9.0, 9.0, 9.0, 1),
+            ("a", at("03-02 08:00"), 5.0, 5.0, 5.0, 5.0, 1),
+        ],
+    )
