@@ -1,5 +1,6 @@
 """Whether the loads were complete, punctual and free of repeats."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,16 +12,25 @@ from snapmart.functions.numbers import is_positive
 from snapmart.models.star import identified, newest_day
 from snapmart.schemas import RAW_COLUMNS
 
+# Nearly all snapshots are distinct, so a task that compares them holds about all that it reads.
+ROWS_PER_TASK = 250_000
+
 
 def load_audit(snapshots: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
     """Exact daily counts of rows, batches, coins, replays, conflicts, late rows and missing values.
 
     Rows are folded into distinct snapshots, those into coin and instant, and those into days.
-    A conflict is a coin with two different snapshots at one instant.
+    A conflict is a coin with two different snapshots at one instant. The rows are counted first
+    and dealt to as many tasks as it takes, so a larger table needs no more memory in each.
     """
+    slots = snapshots.sparkSession.sparkContext.defaultParallelism
+    tasks = max(slots, math.ceil(snapshots.count() / ROWS_PER_TASK))
     is_late = F.col("loaded_at") > shifted("fetched_at", late_after)
-    distinct = snapshots.groupBy(*RAW_COLUMNS).agg(
-        F.count("*").alias("copies"), F.count_if(is_late).alias("late")
+    marked = snapshots.select(*RAW_COLUMNS, is_late.alias("is_late"))
+    distinct = (
+        marked.repartition(tasks, "coin_id", "fetched_at")
+        .groupBy(*RAW_COLUMNS)
+        .agg(F.count("*").alias("copies"), F.count_if("is_late").alias("late"))
     )
 
     def rows_unless(fine: Column) -> Column:
@@ -37,11 +47,16 @@ def load_audit(snapshots: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
     instants = distinct.groupBy("coin_id", "fetched_at").agg(
         F.sum("copies").alias("row_count"), *(tally.alias(name) for name, tally in tallies.items())
     )
-    return instants.groupBy(utc_day("fetched_at").alias("snapshot_date")).agg(
-        F.sum("row_count").alias("row_count"),
-        F.count_distinct("fetched_at").alias("batch_count"),
-        F.count_distinct("coin_id").alias("coin_count"),
-        *(F.sum(name).alias(name) for name in tallies),
+    day = utc_day("fetched_at").alias("snapshot_date")
+    counts = instants.select(day, "row_count", *tallies)
+    # Counted apart, each distinct value is held without a set of tallies beside it.
+    varieties = {"batch_count": "fetched_at", "coin_count": "coin_id"}
+    for name, counted in varieties.items():
+        values = snapshots.select(day, counted).distinct()
+        ones = values.select("snapshot_date", F.isnotnull(counted).cast("long").alias(name))
+        counts = counts.unionByName(ones, allowMissingColumns=True)
+    return counts.groupBy("snapshot_date").agg(
+        *(F.sum(name).alias(name) for name in ("row_count", *varieties, *tallies))
     )
 
 
