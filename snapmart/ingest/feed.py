@@ -132,9 +132,9 @@ def ingest_responses(warehouse: Warehouse, responses: DataFrame) -> FeedReport:
     """
     load_id, unknown = new_load_id(), not_recorded(warehouse, responses, _run_source())
     judged, loads = materialize(judge_responses(unknown).drop("body")), F.col("run_loads")
+    loading_days = F.collect_set(F.when(loads, utc_day("run_stamp")))
     runs, (days, good_runs, bad_runs) = materialize_measuring(
-        run_outcomes(judged),
-        F.struct(F.collect_set(utc_day("run_stamp")), F.count_if(loads), F.count_if(~loads)),
+        run_outcomes(judged), F.struct(loading_days, F.count_if(loads), F.count_if(~loads))
     )
     if unknown is not responses:
         good_runs = responses.select("run_id").distinct().count() - bad_runs

@@ -74,7 +74,8 @@ def not_loaded_yet(
 
 def record_sources(warehouse: Warehouse) -> None:
     """Note the runs and files of the loads since the last compaction as loaded in full."""
-    sources = warehouse.read_unsettled(RAW).select("source").dropna().distinct()
+    # Unlike dropna, this filter reaches the Parquet reader, which then skips a backfill's files.
+    sources = warehouse.read_unsettled(RAW).where(F.isnotnull("source")).select("source").distinct()
     warehouse.upsert(LOADED_SOURCES, sources, ["source"])
 
 

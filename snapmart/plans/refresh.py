@@ -31,7 +31,8 @@ def rebuild_fact_and_history(warehouse: Warehouse, snapshots: DataFrame) -> None
 def _rebuild_fact_and_dependants(warehouse: Warehouse, snapshots: DataFrame) -> None:
     rebuild_fact(warehouse, snapshots)
     fact = warehouse.read(FCT_PRICES)
-    days = fact.select(F.col("full_date").alias("snapshot_date"))
+    # A table that was just replaced has no partition without rows.
+    days = warehouse.read_partitions(FCT_PRICES).select(F.col("full_date").alias("snapshot_date"))
     run_together(
         warehouse.spark,
         lambda: warehouse.replace_table(DIM_COIN_HISTORY, resumable_history(fact)),

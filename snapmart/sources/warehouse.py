@@ -15,6 +15,7 @@ from dataclasses import dataclass, field, replace
 from datetime import date
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +49,11 @@ _SHARING_A_FOLDER = {
     "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+# Only the newer Parquet reader takes counts from file footers, and catalog tables never use it.
+_COUNTING_BY_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -106,6 +112,14 @@ def _as_listed(partitions: Iterable[tuple]) -> set[tuple[str, ...]]:
     }
 
 
+def _on_days_of(table: Table, rows: DataFrame, loads: Sequence[tuple]) -> DataFrame:
+    """Keep the days, or other parts of the table, on which the partitions ``loads`` lie."""
+    for place, part in enumerate(table.partition_by):
+        if part != LOAD_ID:
+            rows = rows.where(is_among(part, (load[place] for load in loads)))
+    return rows
+
+
 @dataclass(frozen=True)
 class _Staged:
     """Rows for a table, computed once, with the partitions that they fall in and their keys."""
@@ -226,6 +240,16 @@ class Warehouse:
         """The rows of the loads that :meth:`settle` has not folded yet. No other file is read."""
         return self._scan(self.ensure(table)).where(F.col(LOAD_ID) != _SETTLED).drop(_SETTLED_FROM)
 
+    def read_partitions(self, table: Table) -> DataFrame:
+        """The values of each partition that the catalog lists. No file is opened."""
+        layout, kinds = table.partition_columns, dict(self.spark.table(self.ensure(table)).dtypes)
+        listed = pa.Table.from_pylist(
+            [dict(zip(layout, partition)) for partition in self._partitions(table)],
+            pa.schema((part, pa.string()) for part in layout),
+        )
+        typed = {part: F.nullif(part, F.lit(_NULL_PARTITION)).cast(kinds[part]) for part in layout}
+        return self.spark.createDataFrame(listed).withColumns(typed)
+
     def was_written(self, table: Table) -> bool:
         """Whether a partitioned table ever got rows. Asking neither creates nor reads it."""
         return bool(list_matching(self.spark, self._folder(table), "*=*"))
@@ -277,22 +301,23 @@ class Warehouse:
         A day, or whatever else the table is partitioned by, is folded once it has ``min_loads``
         new loads. The rows stay as they are, with their load ids, and a ledger keeps those loads
         from being appended again. Readers can see rows twice until the job ends. If it is
-        stopped, running it again finishes the work.
+        stopped, running it again finishes the work. ``where`` is a filter on partition columns.
 
         A load with at least ``bulk_rows`` rows on a day stays as it is for as long as it outweighs
         the rest of that day. Such a day has two partitions, and only the smaller is rewritten.
         """
-        rows = self._scan(self.ensure(table)).where(F.lit(True) if where is None else where)
-        is_new = F.col(LOAD_ID) != _SETTLED
-        due = _Staged.of(table, self._due_loads(table, rows, min_loads, bulk_rows))
+        chosen, is_new = F.lit(True) if where is None else where, F.col(LOAD_ID) != _SETTLED
+        rows = self._scan(self.ensure(table)).where(chosen)
+        if bulk_rows is None:
+            sizes = rows.where(is_new).groupBy(*table.partition_by).count()
+        else:
+            sizes = self._partition_sizes(table, chosen)
+        due = _Staged.of(table, self._due_loads(table, sizes, min_loads, bulk_rows))
         if not due.partitions:
             return 0
         self.upsert(_SETTLED_LOADS, due.rows.drop(*table.partition_by), ["id", "part"])
 
-        earlier = rows.where(~is_new)
-        for part, values in zip(table.partition_by, zip(*due.partitions)):
-            if part != LOAD_ID:
-                earlier = earlier.where(is_among(part, values))
+        earlier = _on_days_of(table, rows.where(~is_new), due.partitions)
         earlier = earlier.withColumn(LOAD_ID, F.col(_SETTLED_FROM))
         # A job that was stopped has left some loads both settled and in their own partitions.
         folded = without(earlier, due.rows, table.partition_by).unionByName(
@@ -409,8 +434,23 @@ class Warehouse:
             rows = rows.withColumn(_SETTLED_FROM, F.lit(None).cast("string"))
         return rows
 
+    def _footer_counts(self, table: Table) -> DataFrame:
+        """The ``count`` of rows in each partition of the table's folder, without reading a row."""
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._folder(table))
+        reader = session_with(self.spark, _COUNTING_BY_FOOTERS).read.schema(table.stored_schema)
+        return reader.parquet(folder).groupBy(*table.partition_by).count()
+
+    def _partition_sizes(self, table: Table, chosen: Column) -> DataFrame:
+        """The ``count`` of rows in the ``chosen`` partitions of the days with unsettled loads."""
+        listed = self.read_partitions(table).where(chosen)
+        loads = listed.where(F.col(LOAD_ID) != _SETTLED).collect()
+        counts = _on_days_of(table, self._footer_counts(table), loads).where(F.col("count") > 0)
+        sizes = self.spark.createDataFrame(counts.toArrow())
+        # A load whose files the catalog does not know yet would be dropped without being copied.
+        return lookup(sizes, listed, table.partition_by, "left_semi")
+
     def _due_loads(
-        self, table: Table, rows: DataFrame, min_loads: int, bulk_rows: int | None
+        self, table: Table, sizes: DataFrame, min_loads: int, bulk_rows: int | None
     ) -> DataFrame:
         """The partitions to fold, with their ledger entries: of crowded and of unfinished days."""
         groups = [part for part in table.partition_by if part != LOAD_ID]
@@ -421,10 +461,8 @@ class Warehouse:
         }
         day, size = Window.partitionBy("table_name", "part"), F.col("count")
         is_new = F.col(LOAD_ID) != _SETTLED
-        counted = rows.where(is_new) if bulk_rows is None else rows
-        pieces = counted.groupBy(*table.partition_by).count().withColumns(entry)
         ledger = self.read(_SETTLED_LOADS).withColumn("begun", F.lit(True))
-        loads = pieces.join(ledger, list(entry), "left")
+        loads = sizes.withColumns(entry).join(ledger, list(entry), "left")
         if bulk_rows is not None:
             is_bulk = (size >= bulk_rows) & (2 * size > F.sum(size).over(day)) & F.isnull("begun")
             loads = loads.withColumn("folds", is_new & ~is_bulk).where("folds")

@@ -1,7 +1,9 @@
-"""Stopping a job at a chosen point, to see what a restart makes of it."""
+"""Stopping a job at a chosen point to see what a restart makes of it, and watching its reads."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -22,3 +24,21 @@ def stopping_after_write_to(table: Table) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Warehouse, "_overwrite_partitions", write_then_stop)
         yield
+
+
+@contextmanager
+def unreadable_rows(files: Iterable[str]) -> Iterator[None]:
+    """Make the enclosed job fail if it reads these Parquet files. Their footers stay intact."""
+    paths = [Path(unquote(urlparse(file).path)) for file in files]
+    checksums = [path.with_name(f".{path.name}.crc") for path in paths]
+    saved = {path: path.read_bytes() for path in paths + checksums}
+    for path, checksum in zip(paths, checksums):
+        # The damage is made up for the test: zeros take the place of all data pages.
+        footer = len(saved[path]) - 8 - int.from_bytes(saved[path][-8:-4], "little")
+        path.write_bytes(bytes(footer) + saved[path][footer:])
+        checksum.write_bytes(b"")
+    try:
+        yield
+    finally:
+        for path, content in saved.items():
+            path.write_bytes(content)

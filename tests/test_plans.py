@@ -17,6 +17,9 @@ from tests.compare import assert_same_rows, assert_same_table, defined, run_sql
 from tests.faults import stopping_after_write_to
 from tests.market import FEB_28, FEB_29, HISTORY, MAR_01, MAR_03, MARKET, SUMMARY, at, frame, quote
 
+# A repeat, a quote without a coin, and one without a time.
+ODD_QUOTES = [MARKET[0], quote(None, "03-05 08:00"), (*MARKET[6][:-2], None, at("03-05 08:00"))]
+
 
 def assert_equal_to_a_rebuild(warehouse, rows: list[tuple]) -> None:
     snapshots = frame(warehouse.spark, rows)
@@ -73,6 +76,16 @@ def test_an_upsert_rewrites_only_days_on_which_a_new_row_wins(spark, warehouse):
     assert_same_rows(merged, star.fct_prices(frame(spark, MARKET + new)))
 
 
+def test_a_rebuild_finds_its_days_without_reading_the_fact(spark):
+    warehouse = Warehouse.scratch(spark, shards=3)
+    refresh.rebuild_fact(warehouse, frame(spark, [quote("stale", "05-05 00:00")]))
+    for rows in ([], MARKET + ODD_QUOTES):
+        with patch.object(star, "dim_date", wraps=star.dim_date) as dating:
+            refresh.refresh_all(warehouse, frame(spark, rows))
+        assert not dating.call_args.args[0].inputFiles()
+        assert_equal_to_a_rebuild(warehouse, rows)
+
+
 def test_a_merge_rewrites_only_the_shards_in_which_a_row_changes(spark):
     warehouse = Warehouse.scratch(spark, shards=32)
     models = (FCT_PRICES, DIM_COIN, DIM_COIN_HISTORY, DIM_DATE)

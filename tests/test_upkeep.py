@@ -11,7 +11,7 @@ from snapmart.schemas import SNAPSHOT_SCHEMA
 from snapmart.sources.inputs import INPUT_SCHEMAS
 from snapmart.tables import LOADED_SOURCES, RAW, REJECTED_FILES, REJECTED_RESPONSES
 from tests.compare import assert_same_rows, column_of
-from tests.faults import stopping_after_write_to
+from tests.faults import stopping_after_write_to, unreadable_rows
 from tests.market import MAR_01, MAR_02, at, frame, quote
 
 
@@ -81,3 +81,22 @@ def test_small_loads_neither_rewrite_a_backfill_nor_pile_up_beside_it(spark, war
         assert backfill < files and len(files - backfill) == 1
     expected = [(None, MAR_01, 10_000), ("run:1", MAR_01, 2), ("run:2", MAR_01, 2)]
     assert_same_rows(pieces(warehouse), expected)
+
+
+def test_a_small_load_reads_no_row_of_a_backfill(spark, warehouse):
+    append_snapshots(warehouse, frame(spark, [quote(None, "03-01 08:00")] * 10_000))
+    lines = file(spark, "a", MAR_01, MAR_01, None)
+    with unreadable_rows(warehouse.read(RAW).inputFiles()):
+        assert load_and_compact(warehouse, run(spark, 1, "03-01 10:00"), lines).folded == 3
+    expected = [(None, MAR_01, 10_000), ("run:1", MAR_01, 2), ("a", MAR_01, 2), ("a", None, 1)]
+    assert_same_rows(pieces(warehouse), expected)
+
+
+def test_a_refused_run_is_not_looked_for_in_the_raw_table(spark, warehouse):
+    spoilt = run(spark, 2, "03-01 11:00").withColumn("body", F.lit("[{"))
+    assert load_and_compact(warehouse, spoilt).folded == 0
+    load_and_compact(warehouse, run(spark, 1, "03-01 10:00"))
+    with unreadable_rows(warehouse.read(RAW).inputFiles()):
+        report = load_and_compact(warehouse, spoilt.union(run(spark, 3, "03-02 10:00")))
+    assert (report.feed.good_runs, report.feed.bad_runs, report.folded) == (1, 1, 1)
+    assert_same_rows(pieces(warehouse), [("run:1", MAR_01, 2), ("run:3", MAR_02, 2)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snapmart.operators import joins
 from snapmart.session import build_session, session_with, shared_root
 from snapmart.sources.warehouse import Table, Warehouse, shards_for
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, final_plan
 from tests.faults import stopping_after_write_to
 from tests.market import MAR_01, MAR_02, MAR_03, frame
 
@@ -169,6 +169,29 @@ def test_a_bulk_load_is_folded_once_the_rest_of_its_day_is_as_large(spark, wareh
     assert_same_rows(warehouse.read(LOG).drop("load_id"), ROWS[:1] * 4)
 
 
+def test_partitions_are_listed_and_counted_without_reading_rows(spark, tmp_path):
+    warehouse, load = Warehouse(spark, "counted", str(tmp_path / "odd [name]")), "9:00/a+b 1%"
+    assert warehouse.read_partitions(LOG).isEmpty()
+    warehouse.append(LOG, frame(spark, ROWS + ROWS[1:], SCHEMA), load)
+    expected = [(MAR_01, load, 1), (MAR_02, load, 2), (None, load, 2)]
+    assert_same_rows(warehouse.read_partitions(LOG), [row[:2] for row in expected])
+    counts = warehouse._footer_counts(LOG)
+    assert_same_rows(counts, expected)
+    assert "PushedAggregation: [COUNT(*)]" in final_plan(counts)
+
+
+def test_weighing_loads_passes_over_emptied_and_unregistered_partitions(spark, warehouse):
+    rows = frame(spark, ROWS[:1], SCHEMA)
+    warehouse.append(LOG, rows, "first")
+    assert warehouse.settle(LOG, bulk_rows=9) == 1
+    # What a stop between emptying a partition and dropping it leaves behind.
+    emptied = f"day = '{MAR_01}', load_id = 'first'"
+    spark.sql(f"ALTER TABLE {warehouse.ensure(LOG)} ADD PARTITION ({emptied})")
+    reopened(warehouse).append(LOG, rows, "elsewhere")
+    assert warehouse.settle(LOG, bulk_rows=9) == 0
+    assert_same_rows(reopened(warehouse).read(LOG), [(*ROWS[0], "first"), (*ROWS[0], "elsewhere")])
+
+
 def test_only_rows_of_stored_partitions_are_compared_with_stored_rows(spark, warehouse):
     warehouse.replace_table(BY_DAY, frame(spark, ROWS[:2], SCHEMA))
     reduced = []
