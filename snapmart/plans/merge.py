Reuse the reduced batch for history and dates in incremental_refresh

Symptom: incremental_refresh read every batch five times, and scanned the stored history twice to find its edits.
Evidence: On 2,967,210 snapshots, finding the batches' days and each coin's earliest day read 2.97 million rows each, and the second history scan 0.66 million.
Fix: Reuse what a merge has already computed: history and dates start from the daily rows that the fact merge stored, and the affected versions are looked up once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2150 -> 1605 s, shuffle 6.08 -> 6.16 GB, spill 0.00 -> 0.00 GB, read 8.51 -> 6.07 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8465 -> 6262 s, shuffle 40.57 -> 41.53 GB, spill 0.00 -> 0.00 GB, read 54.46 -> 39.38 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1342 -> 604 MB; with hot keys, at 1 GB of input CPU 2153 -> 1551 s, shuffle 5.89 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 8.46 -> 6.02 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -4,9 +4,10 @@ However late, repeated or out of order the rows are, each table ends up as a ful
 would leave it. Only the shards in which a row changes are rewritten, so a replay writes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from snapmart.functions.columns import is_among
@@ -34,9 +35,12 @@ def merge_dates(warehouse: Warehouse, snapshots: DataFrame) -> None:
     warehouse.upsert(DIM_DATE, star.dim_date(snapshots), ["full_date"])
 
 
-def merge_fact(warehouse: Warehouse, snapshots: DataFrame) -> None:
-    """Let the snapshots compete with the stored fact rows of their days; other days stay."""
-    warehouse.fold_in(FCT_PRICES, snapshots, FACT_KEY, star.daily_snapshots)
+def merge_fact(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+    """Let the snapshots compete with the stored fact rows of their days; other days stay.
+
+    Returns the last of them for each coin and day, already computed, whether it won or not.
+    """
+    return warehouse.fold_in(FCT_PRICES, snapshots, FACT_KEY, star.daily_snapshots)
 
 
 def merge_fact_reporting(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
@@ -66,16 +70,15 @@ def _history_edits(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     A late row can split, join or remove old versions. So each coin's versions are derived again
     from the earliest day on which the snapshots touch it; no older day or other shard is read.
     """
-    day, since = F.col("full_date"), F.col("since")
-    coins = broadcast_if_small(
-        snapshots.groupBy("coin_id").agg(utc_day(F.min("fetched_at")).alias("since"))
-    )
-    earliest = F.lit(coins.agg(F.min(since)).first()[0]).cast("date")
+    day, since, start = F.col("full_date"), F.col("since"), Observation()
+    touched = snapshots.groupBy("coin_id").agg(utc_day(F.min("fetched_at")).alias("since"))
+    coins = broadcast_if_small(touched.observe(start, F.min(since).alias("day")))
+    earliest = F.lit(start.get["day"]).cast("date")
     recent = warehouse.read_shards(DIM_COIN_HISTORY, coins).where(
         F.isnull("closed_in") | (F.col("closed_in") >= F.trunc(earliest, "month"))
     )
-    shaken = lookup(recent, coins, ["coin_id"], "inner").where(
-        F.coalesce("valid_to", since) >= since
+    shaken = materialize(
+        lookup(recent, coins, ["coin_id"], "inner").where(F.coalesce("valid_to", since) >= since)
     )
     days = warehouse.read_shards(FCT_PRICES, coins).where(day >= earliest)
     fact = lookup(days, coins, ["coin_id"], "inner")
@@ -104,17 +107,26 @@ def revise_history(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     return history_changes(*apply_edits(warehouse, DIM_COIN_HISTORY, edits, VERSION_KEY))
 
 
-def merge_history(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
-    """Merge the snapshots into the fact and the history, and return the versions that changed."""
-    merge_fact(warehouse, snapshots)
-    return revise_history(warehouse, snapshots)
+def merge_history(
+    warehouse: Warehouse,
+    snapshots: DataFrame,
+    alongside: Sequence[Callable[[Warehouse, DataFrame], object]] = (),
+) -> DataFrame:
+    """Merge the snapshots into the fact and the history, and return the versions that changed.
+
+    The snapshots are read once, for the fact. The history, and any merges that run ``alongside``
+    it, get only each coin's last snapshot of each day.
+    """
+    daily = merge_fact(warehouse, snapshots)
+    steps = (partial(step, warehouse, daily) for step in (revise_history, *alongside))
+    return run_together(warehouse.spark, *steps)[0]
 
 
 def merge_all(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Bring both dimensions, the fact and the history up to date. The summary view follows."""
     run_together(
         warehouse.spark,
-        lambda: merge_history(warehouse, snapshots),
+        lambda: merge_history(warehouse, snapshots, alongside=[merge_dates]),
+        # A coin's first sighting need not be the last snapshot of its day.
         lambda: merge_coins(warehouse, snapshots),
-        lambda: merge_dates(warehouse, snapshots),
     )

@@ -353,14 +353,16 @@ class Warehouse:
         rows: DataFrame,
         keys: Sequence[str],
         reduce: Callable[[DataFrame], DataFrame],
-    ) -> None:
+    ) -> DataFrame:
         """Upsert what ``reduce`` makes of ``rows`` and the stored rows with their keys together.
 
         ``rows`` are reduced on their own first, so ``reduce`` must not depend on any split.
+        Returns those reduced rows, which can be read again without reading ``rows``.
         """
-        self._merge_by_key(
+        offered = self._merge_by_key(
             table, reduce(rows), keys, lambda rivals, new: reduce(rivals.unionByName(new))
         )
+        return offered.rows.drop(_SHARD, _SETTLED_FROM)
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view, which follows its tables from then on."""
@@ -381,11 +383,11 @@ class Warehouse:
         rows: DataFrame,
         keys: Sequence[str],
         resolve: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
+    ) -> _Staged:
         """Rows that open a partition have no rivals, so only the others are compared."""
         offered = _Staged.of(table, self._with_hidden_columns(table, rows), keys)
         if not offered.partitions:
-            return
+            return offered
         contested, opening = offered.split(self._partitions(table))
         parts = [opening.rows] if opening.partitions else []
         if contested.partitions:
@@ -398,6 +400,7 @@ class Warehouse:
                 parts += [changed.against(stored, "left_anti"), changed.rows]
         if parts:
             self._overwrite_partitions(table, functools.reduce(DataFrame.unionByName, parts))
+        return offered
 
     def _ensure_namespace(self) -> str:
         """Create the namespace if it is missing, and return its folder."""

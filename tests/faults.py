@@ -1,11 +1,12 @@
 """Stopping a job at a chosen point to see what a restart makes of it, and watching its reads."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.sql import DataFrame
 
 from snapmart.sources.warehouse import Table, Warehouse
 
@@ -42,3 +43,16 @@ def unreadable_rows(files: Iterable[str]) -> Iterator[None]:
     finally:
         for path, content in saved.items():
             path.write_bytes(content)
+
+
+def counting_reads(rows: DataFrame, folder: Path) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that tells how many were read so far, over all passes."""
+    log = folder / "rows read"
+
+    def count(batches):
+        for batch in batches:
+            with log.open("a") as counts:
+                counts.write(f"{batch.num_rows}\n")
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), lambda: sum(map(int, log.read_text().split()))

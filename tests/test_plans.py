@@ -14,7 +14,7 @@ from snapmart.sources.inputs import INPUT_SCHEMAS
 from snapmart.sources.warehouse import Warehouse
 from snapmart.tables import COMMENTARY, DIM_COIN, DIM_COIN_HISTORY, DIM_DATE, FCT_PRICES, RAW
 from tests.compare import assert_same_rows, assert_same_table, defined, run_sql
-from tests.faults import stopping_after_write_to
+from tests.faults import counting_reads, stopping_after_write_to
 from tests.market import FEB_28, FEB_29, HISTORY, MAR_01, MAR_03, MARKET, SUMMARY, at, frame, quote
 
 # A repeat, a quote without a coin, and one without a time.
@@ -105,6 +105,23 @@ def test_a_merge_rewrites_only_the_shards_in_which_a_row_changes(spark):
     assert_equal_to_a_rebuild(warehouse, stored + batch)
 
 
+def test_a_merge_reads_its_batch_only_for_the_fact_and_the_coins(spark, warehouse, tmp_path):
+    stored, batch = MARKET[::2], MARKET[1::2] + ODD_QUOTES * 2
+    refresh.refresh_all(warehouse, frame(spark, stored))
+    snapshots, rows_read = counting_reads(frame(spark, batch), tmp_path)
+    merge.merge_all(warehouse, snapshots)
+    merge.merge_all(warehouse, frame(spark, []))
+    assert_equal_to_a_rebuild(warehouse, stored + batch)
+    assert rows_read() == 2 * len(batch)
+
+
+def test_versions_are_resumed_and_compared_without_scanning_the_history_again(spark, warehouse):
+    refresh.rebuild_fact_and_history(warehouse, frame(spark, MARKET))
+    edits = merge._history_edits(warehouse, frame(spark, MARKET))
+    assert edits.isEmpty()
+    assert set(edits.inputFiles()).isdisjoint(warehouse.read(DIM_COIN_HISTORY).inputFiles())
+
+
 def test_late_rows_join_and_split_old_versions(spark, warehouse):
     refresh.rebuild_fact_and_history(warehouse, frame(spark, MARKET))
     before = warehouse.read(DIM_COIN_HISTORY).inputFiles()
