@@ -240,6 +240,20 @@ class Warehouse:
         """The rows of the loads that :meth:`settle` has not folded yet. No other file is read."""
         return self._scan(self.ensure(table)).where(F.col(LOAD_ID) != _SETTLED).drop(_SETTLED_FROM)
 
+    def read_load(self, table: Table, load_id: str) -> DataFrame:
+        """The rows of one load. Until it is settled, no other load's file is opened."""
+        homes = [load_id, _SETTLED] if self._is_settled(table, load_id) else [load_id]
+        rows = self._scan(self.ensure(table)).where(is_among(LOAD_ID, homes))
+        return rows.where(is_among(_SETTLED_FROM, [load_id, None])).drop(LOAD_ID, _SETTLED_FROM)
+
+    def read_beside(self, table: Table, load_id: str) -> DataFrame:
+        """The rows outside the partitions of one load, whose files are not opened.
+
+        These are the rows of all other loads and, once it is settled, its own as well.
+        """
+        rows = self._scan(self.ensure(table)).where(F.col(LOAD_ID) != load_id)
+        return rows.drop(LOAD_ID, _SETTLED_FROM)
+
     def read_partitions(self, table: Table) -> DataFrame:
         """The values of each partition that the catalog lists. No file is opened."""
         layout, kinds = table.partition_columns, dict(self.spark.table(self.ensure(table)).dtypes)

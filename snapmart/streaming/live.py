@@ -1,15 +1,12 @@
 """Live tables for dashboards. None depends on how batches are cut, ordered or replayed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snapmart.analytics.candles import (
-    hourly_candles,
-    hourly_candles_of_points,
-    price_points,
-    usable_quotes,
-)
+from snapmart.analytics.candles import hourly_candles, hourly_candles_of_points, price_points
 from snapmart.functions.columns import is_among
 from snapmart.functions.dates import HOUR, time_bucket, utc_day, with_snapshot_date
 from snapmart.functions.numbers import total
@@ -60,28 +57,35 @@ def stream_market_totals(snapshots: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start(snapshots, update_market_totals)
 
 
+def _earlier_points(batch: Batch, own: DataFrame) -> tuple[DataFrame, list[date]]:
+    """The points stored beside a batch's ``own`` in the same hours, and the days they may be on."""
+    warehouse = batch.warehouse
+    others = warehouse.read_partitions(PRICE_POINTS).where(F.col(LOAD_ID) != batch.load_id)
+    known_days = (day for (day,) in others.select("snapshot_date").collect())
+    touched = own.where(is_among("snapshot_date", known_days)).select("snapshot_date", "hour")
+    days, hours = touched.distinct().agg(*map(F.collect_set, touched.columns)).first()
+    in_hours = F.expr(f"hour IN ({', '.join(map(str, hours)) or 'NULL'})")
+    beside = warehouse.read_beside(PRICE_POINTS, batch.load_id)
+    earlier = beside.where(is_among("snapshot_date", days) & in_hours)
+    return earlier, [] if earlier.isEmpty() else days
+
+
 def update_hourly_candles(batch: Batch) -> None:
     """Store a batch's points, then derive the candles of its hours from all their points.
 
-    The points are kept because only they can tell a replay from a new quote. On a day where no
-    other batch has points in these hours, there is neither a replay nor a candle to pass over.
+    The points are kept because only they can tell a replay from a new quote. There is neither a
+    replay nor a candle to pass over on a day that the batch opens, or if all its hours are new.
     """
     warehouse, hour = batch.warehouse, time_bucket("fetched_at", HOUR).alias("hour")
     new_points = with_snapshot_date(price_points(batch.rows).select("*", hour))
     warehouse.append(PRICE_POINTS, new_points, batch.load_id)
-    quotes = with_snapshot_date(usable_quotes(batch.rows))
-    touched = quotes.select("snapshot_date", hour).distinct()
-    days, hours = touched.agg(F.collect_set("snapshot_date"), F.collect_set("hour")).first()
-    in_hours = F.expr(f"hour IN ({', '.join(map(str, hours)) or 'NULL'})")
-    points = warehouse.read(PRICE_POINTS).where(is_among("snapshot_date", days) & in_hours)
-    is_own = F.col(LOAD_ID) == batch.load_id
-    of_others = points.where(~is_own).select("snapshot_date").distinct()
-    shared_days = [day for (day,) in of_others.collect()]
+    own = warehouse.read_load(PRICE_POINTS, batch.load_id).where(F.isnotnull("snapshot_date"))
+    earlier, shared_days = _earlier_points(batch, own)
     is_shared = is_among("snapshot_date", shared_days)
-    candles = hourly_candles_of_points(points.where(~is_shared))
+    candles = hourly_candles_of_points(own.where(~is_shared))
     if shared_days:
-        shared = points.where(is_shared)
-        revised = having(shared, shared.where(is_own), ["coin_id", "hour"])
+        shared = own.where(is_shared)
+        revised = shared.unionByName(having(earlier, shared, ["coin_id", "hour"]))
         candles = candles.unionByName(hourly_candles(revised))
     dated = candles.withColumn("snapshot_date", utc_day("hour_start"))
     warehouse.upsert(HOURLY_CANDLES, dated, _CANDLE_KEY)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from snapmart import tables
+from snapmart.analytics.candles import hourly_candles
 from snapmart.plans.refresh import read_summary, refresh_all
 from snapmart.sources.inputs import read_input
 from snapmart.sources.replay import in_arrival_order, stream_snapshots
@@ -17,7 +18,7 @@ from snapmart.sources.warehouse import Warehouse
 from snapmart.streaming import alerts, live, loading
 from snapmart.streaming.batches import Batch, Sink
 from tests.compare import assert_same_rows, column_of, defined
-from tests.faults import stopping_after_write_to
+from tests.faults import counting_reads, stopping_after_write_to
 from tests.market import MARKET, at, frame, quote
 
 
@@ -194,3 +195,31 @@ def test_only_hours_beside_earlier_points_are_searched_for_replays(spark, wareho
             ("a", at("03-02 08:00"), 5.0, 5.0, 5.0, 5.0, 1),
         ],
     )
+
+
+def test_candles_take_one_pass_over_a_batch(spark, warehouse, tmp_path):
+    unusable = [quote(None, "03-01 12:00"), *(quote("a", "03-01 12:00", p) for p in (None, 0))]
+    untimed = (*MARKET[0][:-2], None, at("03-01 12:00"))
+    first, second = [*MARKET[::2], untimed], [*MARKET, *MARKET[:2], *unusable, untimed]
+    for load, rows in {"empty": [], "unusable": unusable, "first": first}.items():
+        live.update_hourly_candles(Batch(warehouse, frame(spark, rows), load))
+    snapshots, rows_read = counting_reads(frame(spark, second), tmp_path)
+    live.update_hourly_candles(Batch(warehouse, snapshots, "second"))
+    candles = warehouse.read(tables.HOURLY_CANDLES).drop("snapshot_date")
+    assert_same_rows(candles, hourly_candles(frame(spark, MARKET)))
+    assert rows_read() == len(second)
+
+
+def test_candles_are_finished_from_points_that_were_settled_during_a_stop(spark, warehouse):
+    first, second = [quote("a", "03-01 08:30")], [quote("a", "03-01 09:30")]
+    with patch.object(live, "hourly_candles", side_effect=AssertionError("no hour is shared")):
+        live.update_hourly_candles(Batch(warehouse, frame(spark, first), "first"))
+        live.update_hourly_candles(Batch(warehouse, frame(spark, second), "second"))
+    late = [*first, quote("a", "03-01 08:40", 2), quote("a", "03-02 08:00")]
+    batch = Batch(warehouse, frame(spark, late), "late")
+    with stopping_after_write_to(tables.PRICE_POINTS):
+        live.update_hourly_candles(batch)
+    warehouse.settle(tables.PRICE_POINTS)
+    live.update_hourly_candles(batch)
+    candles = warehouse.read(tables.HOURLY_CANDLES).drop("snapshot_date")
+    assert_same_rows(candles, hourly_candles(frame(spark, second + late)))

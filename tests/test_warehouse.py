@@ -169,6 +169,17 @@ def test_a_bulk_load_is_folded_once_the_rest_of_its_day_is_as_large(spark, wareh
     assert_same_rows(warehouse.read(LOG).drop("load_id"), ROWS[:1] * 4)
 
 
+def test_one_load_is_read_apart_from_the_files_beside_it(spark, warehouse):
+    warehouse.append(LOG, frame(spark, ROWS, SCHEMA), "first")
+    warehouse.append(LOG, frame(spark, ROWS[1:] * 2, SCHEMA), "second")
+    own, beside = warehouse.read_load(LOG, "second"), warehouse.read_beside(LOG, "second")
+    assert_same_rows(own, ROWS[1:] * 2)
+    assert_same_rows(beside, ROWS)
+    assert (len(own.inputFiles()), len(beside.inputFiles())) == (2, 3)
+    warehouse.settle(LOG, where=F.isnull("day"))
+    assert_same_rows(warehouse.read_load(LOG, "second"), ROWS[1:] * 2)
+
+
 def test_partitions_are_listed_and_counted_without_reading_rows(spark, tmp_path):
     warehouse, load = Warehouse(spark, "counted", str(tmp_path / "odd [name]")), "9:00/a+b 1%"
     assert warehouse.read_partitions(LOG).isEmpty()
